@@ -1,0 +1,162 @@
+"""Boosted trees that each keep to one feature (Lou, Caruana and Gehrke, KDD 2012).
+
+Under squared loss such a tree depends only on the sum of residuals in each bin of its feature,
+and adding it changes the sums of any other feature by a product with their contingency table.
+So Spark counts all rows into one table per pair of features, once, and every round follows
+exactly from those tables. Their size depends on the bins alone, never on the number of rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from shelfcast.models.params import Boosting
+from shelfcast.models.trees import ModelColumn, Node, TreeModel
+from shelfcast.operators.frames import project
+
+# Bins of all features together. The tables then take at most 512 MiB.
+MAX_TOTAL_BINS = 8192
+
+_TABLE_SCHEMA = "feature bigint, cells binary"
+
+
+@dataclass(frozen=True)
+class BinStatistics:
+    """All that boosting needs of the training rows. Feature i owns the bins in ``spans[i]``.
+
+    ``edges`` are the upper ends of a feature's bins, or its categories. ``pair_counts`` has the
+    number of rows in each two bins and ``label_sums`` the sum of the labels in each bin.
+    """
+
+    columns: tuple[ModelColumn, ...]
+    edges: list[np.ndarray]
+    spans: list[slice]
+    pair_counts: np.ndarray
+    label_sums: np.ndarray
+
+
+def count_bins(rows: DataFrame, label: str, columns: Sequence[ModelColumn], max_bins: int) -> BinStatistics:
+    """Bin every feature at its quantiles and aggregate all rows, which must be finite."""
+    numeric = [column.feature for column in columns if column.dtype != "category"]
+    levels = [step / max_bins for step in range(max_bins)]
+    quantiles = dict(zip(numeric, rows.approxQuantile(numeric, levels, 0.25 / max_bins)))
+    edges = [np.unique(quantiles.get(column.feature, column.categories)) for column in columns]
+    borders = [0, *accumulate(len(ends) + 1 for ends in edges)]
+    if borders[-1] > MAX_TOTAL_BINS:
+        raise ValueError(f"{borders[-1]} bins in all; lower max_bins or allow interactions")
+    spans = [slice(*ends) for ends in pairwise(borders)]
+
+    counts, sums = np.zeros((borders[-1], borders[-1])), np.zeros(borders[-1])
+    values = project(rows, label, *(column.feature for column in columns))
+    for row in _contingency_tables(values, edges, spans).toArrow().to_pylist():
+        span = spans[row["feature"]]
+        table = np.frombuffer(row["cells"]).reshape(span.stop + 1, -1)
+        counts[: span.stop, span], counts[span, : span.stop] = table[:-1], table[:-1].T
+        sums[span] = table[-1]
+    return BinStatistics(tuple(columns), edges, spans, counts, sums)
+
+
+def boost(statistics: BinStatistics, params: Boosting) -> TreeModel:
+    """Start from the mean label and add ``max_rounds`` trees, each on the most telling feature."""
+    counts, first = statistics.pair_counts.diagonal(), statistics.spans[0]
+    mean = statistics.label_sums[first].sum() / counts[first].sum()
+    residuals = statistics.label_sums - mean * counts
+    trees = {}
+    for number in range(1, params.max_rounds + 1):
+        candidates = [
+            _Feature(column, edges, span, counts[span], residuals[span], params)
+            for column, edges, span in zip(statistics.columns, statistics.edges, statistics.spans)
+        ]
+        feature = max(candidates, key=lambda candidate: candidate.best_cut(candidate.bins)[0])
+        trees[number], steps = feature.grow(base=mean if number == 1 else 0.0)
+        residuals = residuals - np.einsum("i,ij->j", steps, statistics.pair_counts[feature.span])
+    return TreeModel(statistics.columns, trees)
+
+
+class _Feature:
+    """One feature's occupied bins in the order in which a tree may cut them."""
+
+    def __init__(
+        self,
+        column: ModelColumn,
+        edges: np.ndarray,
+        span: slice,
+        counts: np.ndarray,
+        residuals: np.ndarray,
+        params: Boosting,
+    ) -> None:
+        self.column, self.edges, self.span = column, edges, span
+        self.counts, self.residuals, self.params = counts, residuals, params
+        self.bins = counts.nonzero()[0]
+        if column.dtype == "category":
+            self.bins = self.bins[np.argsort(residuals[self.bins] / counts[self.bins])]
+
+    def best_cut(self, bins: np.ndarray) -> tuple[float, int]:
+        """The largest fall in squared error from cutting ``bins`` in two, and the left size."""
+        rows, total = self.counts[bins].cumsum(), self.residuals[bins].cumsum()
+        rest = rows[-1] - rows
+        allowed = np.minimum(rows, rest) >= self.params.min_leaf_rows
+        surplus = total - rows * (total[-1] / rows[-1])
+        gains = allowed * surplus**2 * rows[-1] / (rows * np.maximum(rest, 1))
+        best = int(gains.argmax())
+        return gains[best], best + 1
+
+    def grow(self, base: float) -> tuple[dict[int, Node], np.ndarray]:
+        """A tree whose leaves include ``base``, and the step that it takes in each bin."""
+        tree, steps = {}, np.zeros(len(self.counts))
+        pending = [(self.bins, 0)]
+        for number, (bins, depth) in enumerate(pending):
+            gain, size = self.best_cut(bins) if depth < self.params.max_depth else (0.0, 0)
+            if gain > 0:
+                tree[number] = self._test(bins[:size], left_node=len(pending))
+                pending += [(bins[:size], depth + 1), (bins[size:], depth + 1)]
+            else:
+                mean_residual = self.residuals[bins].sum() / self.counts[bins].sum()
+                steps[bins] = step = self.params.learning_rate * mean_residual
+                tree[number] = Node("leaf", leaf_value=float(base + step))
+        return tree, steps
+
+    def _test(self, left_bins: np.ndarray, left_node: int) -> Node:
+        links = {"feature": self.column.feature, "left_node": left_node, "right_node": left_node + 1}
+        if self.column.dtype == "category":
+            return Node("in_set", categories=tuple(sorted(self.edges[left_bins].tolist())), **links)
+        return Node("at_most", threshold=float(self.edges[left_bins[-1]]), **links)
+
+
+def _contingency_tables(values: DataFrame, edges: list[np.ndarray], spans: list[slice]) -> DataFrame:
+    """Per feature: its row counts against all bins up to its own, then its label sums.
+
+    Every task fills one set of tables, so there are no more tasks than the cluster has cores.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [np.zeros((span.stop + 1, span.stop - span.start)) for span in spans]
+        for batch in batches:
+            labels, *features = (column.to_numpy() for column in batch.columns)
+            bins = [np.searchsorted(ends, feature) for ends, feature in zip(edges, features)]
+            for number, (table, own) in enumerate(zip(tables, bins)):
+                width = table.shape[1]
+                table[-1] += np.bincount(own, labels, width)
+                for span, other in zip(spans[: number + 1], bins):
+                    cells = np.bincount(other * width + own, minlength=table[span].size)
+                    table[span] += cells.reshape(-1, width)
+        for number, table in enumerate(tables):
+            yield pa.record_batch({"feature": [number], "cells": [table.tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, cells in zip(batch["feature"].to_pylist(), batch["cells"]):
+                totals[number] = totals.get(number, 0) + np.frombuffer(cells.as_buffer())
+        for number, total in totals.items():
+            yield pa.record_batch({"feature": [number], "cells": [total.tobytes()]})
+
+    cores = values.sparkSession.sparkContext.defaultParallelism
+    partial = values.coalesce(cores).mapInArrow(count, _TABLE_SCHEMA)
+    return partial.repartition("feature").mapInArrow(add_up, _TABLE_SCHEMA)

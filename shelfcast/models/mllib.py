@@ -1,0 +1,77 @@
+"""Boosted trees with interactions, trained by MLlib and converted to the common model form."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.functions.values import listed, literal
+from shelfcast.models.params import Boosting
+from shelfcast.models.trees import ModelColumn, Node, TreeModel
+from shelfcast.operators.frames import assign
+from shelfcast.sources.scratch import Scratch, shared_root
+
+# Training runs several jobs per tree, so smaller tasks would be mostly scheduling.
+MIN_TASK_ROWS = 50_000
+
+
+def assemble(rows: DataFrame, columns: Sequence[ModelColumn]) -> DataFrame:
+    """Add the ``features`` vector. Categories become indexes; unseen ones share the last index."""
+    for column in (column for column in columns if column.dtype == "category"):
+        name, size = column.feature, len(column.categories)
+        place = f"array_position(array({listed(map(literal, column.categories))}), {name})"
+        rows = assign(rows, **{name: f"double(coalesce(nullif({place}, 0) - 1, {size}))"})
+        rows = rows.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+    names = [column.feature for column in columns]
+    return VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+
+
+def fit(
+    rows: DataFrame, n_rows: int, label: str, columns: Sequence[ModelColumn], params: Boosting
+) -> GBTRegressionModel:
+    """Fit ``max_rounds`` trees. MLlib starts from a full first tree rather than from the mean."""
+    shared_root(rows.sparkSession)
+    regressor = GBTRegressor(
+        labelCol=label,
+        lossType="squared",
+        # MLlib's gradient of the squared loss is twice the residual.
+        stepSize=params.learning_rate / 2,
+        maxIter=params.max_rounds,
+        maxDepth=params.max_depth,
+        minInstancesPerNode=params.min_leaf_rows,
+        maxBins=max(params.max_bins, *(len(column.categories) + 2 for column in columns)),
+        seed=params.seed,
+    )
+    return regressor.fit(assemble(rows, columns).coalesce(math.ceil(n_rows / MIN_TASK_ROWS)))
+
+
+def to_tree_model(
+    spark: SparkSession, fitted: GBTRegressionModel, columns: Sequence[ModelColumn]
+) -> TreeModel:
+    """Read the trees out of MLlib's saved form, with each tree's weight folded into its leaves."""
+    with Scratch(spark) as scratch:
+        path = scratch.new_path()
+        fitted.save(path)
+        saved = spark.read.parquet(f"{path}/data").selectExpr("treeID", "nodeData.*").toArrow()
+    weights = fitted.treeWeights
+    trees: dict[int, dict[int, Node]] = {}
+    for node in saved.to_pylist():
+        tree = trees.setdefault(node["treeID"] + 1, {})
+        tree[node["id"]] = _convert(node, weights[node["treeID"]], columns)
+    return TreeModel(tuple(columns), trees)
+
+
+def _convert(node: dict, weight: float, columns: Sequence[ModelColumn]) -> Node:
+    if node["leftChild"] < 0:
+        return Node("leaf", leaf_value=weight * node["prediction"])
+    column = columns[node["split"]["featureIndex"]]
+    left = node["split"]["leftCategoriesOrThreshold"]
+    links = {"left_node": node["leftChild"], "right_node": node["rightChild"]}
+    if column.dtype == "category":
+        categories = tuple(column.categories[int(index)] for index in sorted(left))
+        return Node("in_set", column.feature, categories=categories, **links)
+    return Node("at_most", column.feature, threshold=left[0], **links)
