@@ -74,6 +74,6 @@ def json_object(text: str, fields: Iterable[str]) -> str:
     return f"transform(array({items}), items -> {first})[0]"
 
 
-def json_source(text: str, field: str) -> str:
-    """One top-level field as JSON, in which a string keeps its quotes. Parses the text again."""
-    return f"to_json(from_json({text}, '{field} variant').{field})"
+def json_variant(text: str, field: str) -> str:
+    """One top-level field with its JSON type, at the price of parsing the text again."""
+    return f"from_json({text}, '{field} variant').{field}"

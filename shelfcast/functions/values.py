@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+# A dollar sign could otherwise start one of Spark's ``${...}`` substitutions.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: str | int) -> str:
     """A text or whole-number constant."""
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(int(value))
+    return f"'{value.translate(_ESCAPES)}'" if isinstance(value, str) else str(int(value))
 
 
 def listed(expressions: Iterable[str]) -> str:

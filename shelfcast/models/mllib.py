@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -15,9 +14,6 @@ from shelfcast.models.trees import ModelColumn, Node, TreeModel
 from shelfcast.operators.frames import assign
 from shelfcast.sources.scratch import Scratch, shared_root
 
-# Training runs several jobs per tree, so smaller tasks would be mostly scheduling.
-MIN_TASK_ROWS = 50_000
-
 
 def assemble(rows: DataFrame, columns: Sequence[ModelColumn]) -> DataFrame:
     """Add the ``features`` vector. Categories become indexes; unseen ones share the last index."""
@@ -31,7 +27,7 @@ def assemble(rows: DataFrame, columns: Sequence[ModelColumn]) -> DataFrame:
 
 
 def fit(
-    rows: DataFrame, n_rows: int, label: str, columns: Sequence[ModelColumn], params: Boosting
+    rows: DataFrame, label: str, columns: Sequence[ModelColumn], params: Boosting
 ) -> GBTRegressionModel:
     """Fit ``max_rounds`` trees. MLlib starts from a full first tree rather than from the mean."""
     shared_root(rows.sparkSession)
@@ -46,7 +42,7 @@ def fit(
         maxBins=max(params.max_bins, *(len(column.categories) + 2 for column in columns)),
         seed=params.seed,
     )
-    return regressor.fit(assemble(rows, columns).coalesce(math.ceil(n_rows / MIN_TASK_ROWS)))
+    return regressor.fit(assemble(rows, columns))
 
 
 def to_tree_model(

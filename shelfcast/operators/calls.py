@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.dates import date_of_key
-from shelfcast.functions.text import decimal_number, json_object, json_source, matches, whole_number
+from shelfcast.functions.text import (
+    decimal_number,
+    json_object,
+    json_variant,
+    matches,
+    whole_number,
+)
 from shelfcast.functions.values import (
     all_present,
     finite,
@@ -108,14 +114,14 @@ def _typed_values(calls: DataFrame) -> DataFrame:
     so only the rare other values need a second look at the payload.
     """
     is_sku = f"""{matches("body.sku", "-?[0-9]++")}
-        or startswith({json_source("payload", "sku")}, '"')"""
+        or schema_of_variant({json_variant("payload", "sku")}) = 'STRING'"""
     is_digits = matches("body.time_key", " *+[0-9]++ *+")
     texts = assign(
         calls,
         sku=only_if(f"body is not null and ({is_sku})", "body.sku"),
         time_key=f"""case
             when {is_digits} then trim(body.time_key)
-            when body is not null then {json_source("payload", "time_key")}
+            when body is not null then to_json({json_variant("payload", "time_key")})
         end""",
         **{
             column: only_if(IS_REPORT, decimal_number(f"trim(body.{field})"))

@@ -15,8 +15,8 @@ from shelfcast.operators.daily import DAILY_KEY, observations
 from shelfcast.operators.digests import DEVIATIONS
 from shelfcast.operators.frames import assign, project
 from shelfcast.operators.joins import narrow_to_skus
-from shelfcast.operators.ordering import by_sku
 from shelfcast.operators.rivals import TIMELINE, Market
+from shelfcast.operators.skew import by_sku
 from shelfcast.operators.volatility import NEXT_DEVIATIONS, deviations_at_day_edges
 from shelfcast.sellers import SELLERS, Sellers
 
@@ -86,7 +86,8 @@ class History:
         """Market days with the competitors' deviations: the part that reads the raw prices."""
         if self.stored_days is not None:
             return self.stored_days
-        rows = deviations_at_day_edges(observations(self.prices, self.sellers.everyone))
+        observed = observations(self.prices, self.sellers.everyone)
+        rows = deviations_at_day_edges(observed, self.sellers.competitors)
         closing = [*NEXT_DEVIATIONS.values(), "series_std"]
         return self.market.days(rows, opening=_OF_FIRST_ROW, closing=closing)
 

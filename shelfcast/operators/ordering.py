@@ -9,45 +9,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.functions.values import listed
 from shelfcast.functions.windows import Ordered
 from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.joins import fits_broadcast, lookup, sized
+from shelfcast.operators.skew import split_hot_skus, task_count
 from shelfcast.schemas import SERIES_KEY, SERIES_ORDER
 from shelfcast.sources.scratch import checkpoint
 
 BLOCK_KEY = [*SERIES_KEY, "block"]
+SERIES_ROWS = Ordered(SERIES_KEY, SERIES_ORDER)
 SERIES_BLOCKS = Ordered(SERIES_KEY, ["block"])
 
-# The smallest share of rows that Spark's frequent-items pass can look for.
-_SMALLEST_SHARE = 1e-4
 # Part files are numbered with five digits, so name order is row order only up to here.
 _MOST_BLOCKS = 100_000
 
 
-def task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def by_sku(rows: DataFrame) -> DataFrame:
-    """Partition by sku. The count is fixed so that such frames can be unioned without a shuffle."""
-    return rows.repartition(task_count(rows), "sku")
-
-
-def split_hot_skus(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide rows that have a sku into those of ordinary skus and those of hot ones.
-
-    No ordinary sku fills more than a quarter of an average shuffle partition (or 0.01% of the
-    table), so those rows can be shuffled by sku as they are. The hot list has at most 10,000
-    entries. It may name ordinary skus too, which costs a little time and changes no result.
-    """
-    share = max(1 / (4 * task_count(rows)), _SMALLEST_SHARE)
-    is_hot = F.col("sku").isin(rows.freqItems(["sku"], share).first()[0])
-    return rows.where(~is_hot), rows.where(is_hot)
-
-
 def cut_into_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows into evenly filled partitions; add ``block`` and a ``row_id`` that counts in it.
 
@@ -76,15 +54,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
 def with_series_position(observations: DataFrame) -> DataFrame:
     """Add ``series_position``: 1, 2, ... within a seller and sku, by day and then file order."""
     ordinary, hot = split_hot_skus(observations)
+    numbered = assign(ordinary, series_position=f"bigint(row_number() {SERIES_ROWS.over})")
+    if hot is None:
+        return numbered
     blocks = cut_into_blocks(hot, [*SERIES_KEY, *SERIES_ORDER])
     offsets = aggregate(blocks, BLOCK_KEY, rows_before=f"sum(count(*)) {SERIES_BLOCKS.before}")
     placed = lookup(blocks, sized(offsets, fits_broadcast(offsets)), BLOCK_KEY)
-    in_block = f"row_number() {Ordered(BLOCK_KEY, SERIES_ORDER).over}"
-    return project(
-        placed.unionByName(ordinary, allowMissingColumns=True),
-        *observations.columns,
-        series_position=f"{in_block} + coalesce(rows_before, 0L)",
-    )
+    position = f"row_number() {Ordered(BLOCK_KEY, SERIES_ORDER).over} + coalesce(rows_before, 0L)"
+    return numbered.union(project(placed, *observations.columns, series_position=position))
 
 
 def top_skus(rows: DataFrame, group: Sequence[str], score: str, rank: str, count: int) -> DataFrame:

@@ -11,33 +11,40 @@ the rest, as ``so_far_std`` and ``series_std``. The results are the same either
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfcast.functions import moments
 from shelfcast.functions.promotions import leaflet_code
-from shelfcast.functions.values import finite, first_known, last_items, only_if, struct, without_nan
+from shelfcast.functions.values import (
+    finite,
+    first_known,
+    last_items,
+    one_of,
+    only_if,
+    struct,
+    without_nan,
+)
 from shelfcast.functions.windows import Ordered
-from shelfcast.operators.daily import SERIES_DAYS
+from shelfcast.operators.daily import SERIES_DAYS, collapse_days
 from shelfcast.operators.digests import DEVIATIONS, TAIL_ROWS, digest
 from shelfcast.operators.frames import assign, project
-from shelfcast.operators.ordering import (
-    BLOCK_KEY,
-    SERIES_BLOCKS,
-    by_sku,
-    cut_into_blocks,
-    split_hot_skus,
-)
+from shelfcast.operators.ordering import BLOCK_KEY, SERIES_BLOCKS, SERIES_ROWS, cut_into_blocks
+from shelfcast.operators.skew import by_sku, split_hot_skus
 from shelfcast.schemas import DAY_KEY, SERIES_KEY, SERIES_ORDER
 
 # For each deviation, the column with the value that a following row without a price would get.
 NEXT_DEVIATIONS = {name: f"next_{name}" for name in DEVIATIONS}
 
-_SERIES_ROWS = Ordered(SERIES_KEY, SERIES_ORDER)
-
 
 def observation_deviations(observations: DataFrame) -> DataFrame:
     """The rolling deviations at every single observation. Hot series are cut into blocks."""
+    columns = ["src_ord", "competitor", "sku", "time_key", *DEVIATIONS]
     ordinary, hot = split_hot_skus(project(observations, *DAY_KEY, "src_ord", "pvp_was"))
+    whole_series = project(_with_deviations(_as_whole_series(ordinary), SERIES_ROWS), *columns)
+    if hot is None:
+        return whole_series
     in_block = Ordered(BLOCK_KEY, ["side", *SERIES_ORDER])
     blocks = _with_surroundings(cut_into_blocks(hot, [*SERIES_KEY, *SERIES_ORDER]))
     blocks = assign(
@@ -45,24 +52,32 @@ def observation_deviations(observations: DataFrame) -> DataFrame:
         so_far_std=moments.deviation("so_far"),
         series_std=moments.deviation("whole"),
     )
-    columns = ["src_ord", "competitor", "sku", "time_key", *DEVIATIONS]
-    whole_series = _with_deviations(_as_whole_series(ordinary), _SERIES_ROWS)
     cut_series = _with_deviations(blocks, in_block).where("side = 0")
-    return project(whole_series, *columns).union(project(cut_series, *columns))
+    return whole_series.union(project(cut_series, *columns))
 
 
-def deviations_at_day_edges(observations: DataFrame) -> DataFrame:
-    """Rows, partitioned by sku, whose deviations are exact on the first and last row of each day.
+def deviations_at_day_edges(observations: DataFrame, sellers: Sequence[str]) -> DataFrame:
+    """Rows, partitioned by sku, with the deviations of ``sellers`` at each day's first and last row.
 
     That is all that daily features read, so a hot sku's days are reduced to their first row and
     the rows within reach of later days. Ordinary skus pass through a single shuffle as they are.
     A day's first row has its ``first_row_price`` and ``leaflet`` code, its first non-null
     ``pvp_was`` is the day's price, and its ``n_rows`` add up to the number of observations.
+    Other sellers' days come along without deviations.
     """
     rows = project(observations, *DAY_KEY, "src_ord", "pvp_was", leaflet=leaflet_code("leaflet"))
     ordinary, hot = split_hot_skus(rows)
-    ordinary = assign(_as_whole_series(ordinary), first_row_price="pvp_was", n_rows="1L")
-    return _with_deviations(by_sku(ordinary.unionByName(_day_edges(hot))), _SERIES_ROWS)
+    ordinary = assign(ordinary, first_row_price="pvp_was", n_rows="1L")
+    is_measured = one_of("competitor", sellers)
+    measured = _as_whole_series(ordinary.where(is_measured))
+    others = ordinary.where(f"not {is_measured}")
+    if hot is not None:
+        measured = measured.unionByName(_day_edges(hot.where(is_measured)))
+        hot_days = collapse_days(hot.where(f"not {is_measured}"))
+        others = others.unionByName(assign(hot_days, src_ord="0L"))
+    return _with_deviations(by_sku(measured), SERIES_ROWS).unionByName(
+        by_sku(others), allowMissingColumns=True
+    )
 
 
 def _with_deviations(rows: DataFrame, series: Ordered) -> DataFrame:

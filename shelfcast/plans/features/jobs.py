@@ -95,7 +95,8 @@ def refresh_training_features(
     next_ord = scalar(history.prices, "coalesce(max(src_ord) + 1, 0)")
     arrived = Scratch(spark).stage(number_rows(lines, LINE_KEY, "src_ord", start=next_ord))
     history = history.narrowed_to(arrived).extended_by(conform(arrived, "product_prices"))
-    table.add(training_rows(history))
+    rebuilt = training_rows(history)
+    table.add(project(rebuilt.join(arrived.select("sku").distinct(), "sku"), *rebuilt.columns))
     absorbed.add(arrived)
     return assign(table.read().join(known, DAILY_KEY, "left"), is_new="coalesce(is_new, true)")
 

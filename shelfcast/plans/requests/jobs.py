@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.dates import date_key
-from shelfcast.functions.values import (
-    choose,
-    listed,
-    literal,
-    one_of,
-    one_row_each,
-    only_if,
-)
+from shelfcast.functions.values import choose, listed, literal, one_of, one_row_each, only_if
 from shelfcast.functions.windows import Ordered
 from shelfcast.models.scoring import input_vector_of_row
 from shelfcast.models.storage import load_column_lists
@@ -28,6 +21,7 @@ from shelfcast.operators.requests import (
     features_per_request,
     valid_requests,
 )
+from shelfcast.operators.skew import frequent_skus
 from shelfcast.plans.inputs import HOLDOUT_DAYS, cutoff_day, read_history
 from shelfcast.schemas import LEDGER_KEY, SERIES_KEY
 from shelfcast.sellers import COMPETITORS
@@ -35,11 +29,6 @@ from shelfcast.sources.scratch import output_folder
 from shelfcast.sources.store import Table
 from shelfcast.sources.tables import read_table
 
-# A frequent-items sketch of this many skus counts each to within 0.043% of all requests.
-_TRACKED_SKUS = 4096
-# Sketches are merged in this many groups first, so that no task merges them all.
-_SKETCH_GROUPS = 256
-
 
 def request_features(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build both competitors' 30 features for every request: observed, gap, future or unknown.
@@ -132,29 +121,13 @@ def request_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(lookup(requests, cases, LEDGER_KEY), "seq", *DAILY_KEY, *findings)
 
 
-def approx_hot_skus(spark: SparkSession, data_dir: str, *, share: float = 0.0045) -> DataFrame:
-    """Find the skus that draw at least about ``share`` of all requests, in one pass.
+def approx_hot_skus(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
+    """Find the skus that draw at least ``share`` of all requests, from a sketch.
 
-    With the default, every sku at 0.5% or more is reported and none under 0.4%.
+    Counts can be too high by a tenth of that share, so a sku just under it may be listed too.
     """
-    if not 0.001 <= share <= 1:
-        raise ValueError(f"share must lie between 0.001 and 1, got {share}")
-    requests = _requests(spark, data_dir).where("sku is not null")
-    sketches = aggregate(
-        assign(requests, lot=f"spark_partition_id() % {_SKETCH_GROUPS}"),
-        ["lot"],
-        sketch=f"approx_top_k_accumulate(sku, {_TRACKED_SKUS})",
-        n_rows="count(*)",
-    )
-    merged = aggregate(
-        sketches,
-        [],
-        sketch=f"approx_top_k_combine(sketch, {_TRACKED_SKUS})",
-        total_requests="sum(n_rows)",
-    ).where("total_requests > 0")
-    top = project(merged, f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))", "*")
-    hot = top.where(f"count >= {share}d * total_requests")
-    return project(hot, sku="item", n_requests="count", total_requests="total_requests")
+    hot = frequent_skus(_requests(spark, data_dir), share, error=share / 10)
+    return hot.toDF("sku", "n_requests", "total_requests")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

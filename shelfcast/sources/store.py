@@ -18,11 +18,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.values import literal
 from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.joins import lookup
 from shelfcast.sources.folders import Folder
 
 _PREFIX = "commit="
+_DAY = "time_key"
+_MOST_DAY_RANGES = 64
 
 
 class _Commit(NamedTuple):
@@ -148,7 +151,8 @@ class KeyedTable(Table):
     """A table with one row per non-null key, in which added rows replace those of their keys.
 
     An upsert writes only the changed rows. After ``max_upserts`` of them the table is written
-    afresh, so that a read never has to reconcile more than that many.
+    afresh, so that a read never has to reconcile more than that many. If the key has a
+    ``time_key``, files are sorted by it and lookups skip the days that they do not ask for.
     """
 
     def __init__(
@@ -168,7 +172,8 @@ class KeyedTable(Table):
         paths = self.commits.current()
         if among is not None:
             shared = [name for name in self.key if name in among.columns]
-            rows = lookup(self._scan(paths), project(among, *shared).distinct(), shared, "left_semi")
+            rows = self._scan(paths).where(_days_of(among) if _DAY in shared else "true")
+            rows = lookup(rows, project(among, *shared).distinct(), shared, "left_semi")
             return self._newest(rows) if len(paths) > 1 else rows.drop("commit")
         base = self._scan(paths[:1]).drop("commit")
         if len(paths) == 1:
@@ -177,8 +182,23 @@ class KeyedTable(Table):
         untouched = base.join(upserts, self.key, "left_anti")
         return untouched.unionByName(upserts).selectExpr(*base.columns)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (rows.sortWithinPartitions(_DAY) if _DAY in self.key else rows).write
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "commit"]
         numbered = assign(rows, commit="bigint(substring_index(commit, '-', 1))")
         values = {name: f"max_by({name}, commit)" for name in columns if name not in self.key}
         return project(aggregate(numbered, self.key, **values), *columns)
+
+
+def _days_of(rows: DataFrame) -> str:
+    """A filter, fit to push down, that passes at least the days in ``rows``: a range per month."""
+    days = project(rows.where(f"{_DAY} is not null"), _DAY, text=f"string({_DAY})")
+    months = assign(days, month="left(text, length(text) - 2)")
+    spans = aggregate(months, ["month"], low=f"string(min({_DAY}))", high=f"string(max({_DAY}))")
+    ranges = [
+        f"({_DAY} >= {literal(span.low)} and {_DAY} <= {literal(span.high)})"
+        for span in spans.take(_MOST_DAY_RANGES + 1)
+    ]
+    return " or ".join(["false", *ranges]) if len(ranges) <= _MOST_DAY_RANGES else "true"

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schemas import table_ddl
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import Scratch
+from shelfcast.sources.tables import small_table
 
 # No row is ever too late, so there are no watermarks and state only grows: keep it off the heap.
 _STATE_SETTINGS = {
@@ -59,6 +61,9 @@ class Inbox:
             query.awaitTermination()
         finally:
             query.stop()
+        if not Folder(spark, f"{output}/checkpoint/commits").names():
+            # Nothing has ever arrived: an empty batch still brings the job's tables into being.
+            apply(small_table(spark, [], rows.schema.toDDL()), "opening")
 
 
 @contextmanager
