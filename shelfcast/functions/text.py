@@ -15,7 +15,11 @@ _DECIMAL = r"[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # Possessive, so that matching takes linear time and no stack however long a field is.
 _CSV_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt'
+)"""
 
 
 def matches(text: str, pattern: str) -> str:
@@ -63,15 +67,17 @@ def json_object(text: str, fields: Iterable[str]) -> str:
     """Top-level fields as a struct of text; null unless ``text`` is one standard JSON object.
 
     Strings come back decoded and other values as JSON; of a repeated name the last counts.
-    Spark stops reading after the first value, so the text is parsed as the first of two array
-    items. The second holds the text's own hash, which trailing content cannot imitate.
+    Spark stops reading after the first value, so the text is parsed as the middle one of three
+    array items. The outer two hold the text's own hash, which no trailing content can imitate.
     """
-    schema = f"array<struct<{listed(f'{name}: string' for name in (*fields, 'seal'))}>>"
-    seal = f"string(xxhash64({text}))"
-    pair = f"""concat('[', {text}, ',{{"seal":', {seal}, '}}]')"""
-    items = f"from_json({pair}, {literal(schema)}, {_STANDARD_JSON})"
-    first = only_if(f"size(items) = 2 and get(items, 1).seal = {seal}", "get(items, 0)")
-    return f"transform(array({items}), items -> {first})[0]"
+    item = f"struct<{listed(f'{name}: string' for name in (*fields, 'seal'))}>"
+    code = f"string(xxhash64({text}))"
+    seal = f"""'{{"seal":', {code}, '}}'"""
+    wrapped = f"""concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    parsed = f"from_json({wrapped}, 'items array<{item}>, corrupt string', {_STRICT_JSON})"
+    is_sealed = f"get(doc.items, 0).seal = {code} and get(doc.items, 2).seal = {code}"
+    content = only_if(f"doc.corrupt is null and {is_sealed}", "get(doc.items, 1)")
+    return f"transform(array({parsed}), doc -> {content})[0]"
 
 
 def json_variant(text: str, field: str) -> str:

@@ -41,7 +41,9 @@ class BinStatistics:
     label_sums: np.ndarray
 
 
-def count_bins(rows: DataFrame, label: str, columns: Sequence[ModelColumn], max_bins: int) -> BinStatistics:
+def count_bins(
+    rows: DataFrame, label: str, columns: Sequence[ModelColumn], max_bins: int
+) -> BinStatistics:
     """Bin every feature at its quantiles and aggregate all rows, which must be finite."""
     numeric = [column.feature for column in columns if column.dtype != "category"]
     levels = [step / max_bins for step in range(max_bins)]
@@ -64,72 +66,73 @@ def count_bins(rows: DataFrame, label: str, columns: Sequence[ModelColumn], max_
 
 def boost(statistics: BinStatistics, params: Boosting) -> TreeModel:
     """Start from the mean label and add ``max_rounds`` trees, each on the most telling feature."""
-    counts, first = statistics.pair_counts.diagonal(), statistics.spans[0]
-    mean = statistics.label_sums[first].sum() / counts[first].sum()
+    counts, spans = statistics.pair_counts.diagonal(), statistics.spans
+    mean = statistics.label_sums.sum() / counts.sum()
     residuals = statistics.label_sums - mean * counts
+
+    # One row of occupied bins per feature, so that all first cuts are weighed at once.
+    occupied = [span.start + counts[span].nonzero()[0] for span in spans]
+    is_bin = np.arange(max(map(len, occupied))) < np.array([[len(bins)] for bins in occupied])
+    grid = np.zeros(is_bin.shape, dtype=int)
+    categorical = [b for b, c in zip(occupied, statistics.columns) if c.dtype == "category"]
+
     trees = {}
     for number in range(1, params.max_rounds + 1):
-        candidates = [
-            _Feature(column, edges, span, counts[span], residuals[span], params)
-            for column, edges, span in zip(statistics.columns, statistics.edges, statistics.spans)
-        ]
-        feature = max(candidates, key=lambda candidate: candidate.best_cut(candidate.bins)[0])
-        trees[number], steps = feature.grow(base=mean if number == 1 else 0.0)
-        residuals = residuals - np.einsum("i,ij->j", steps, statistics.pair_counts[feature.span])
+        for bins in categorical:
+            bins[:] = bins[np.argsort(residuals[bins] / counts[bins])]
+        grid[is_bin] = np.concatenate(occupied)
+        gains = _gains(counts[grid] * is_bin, residuals[grid] * is_bin, params.min_leaf_rows)
+        feature = int(gains.max(axis=1).argmax())
+        base = mean if number == 1 else 0.0
+        bins, span = occupied[feature], spans[feature]
+        trees[number], steps = _grow(statistics, feature, bins, residuals, base, params)
+        residuals -= np.einsum("i,ij->j", steps[span], statistics.pair_counts[span])
     return TreeModel(statistics.columns, trees)
 
 
-class _Feature:
-    """One feature's occupied bins in the order in which a tree may cut them."""
-
-    def __init__(
-        self,
-        column: ModelColumn,
-        edges: np.ndarray,
-        span: slice,
-        counts: np.ndarray,
-        residuals: np.ndarray,
-        params: Boosting,
-    ) -> None:
-        self.column, self.edges, self.span = column, edges, span
-        self.counts, self.residuals, self.params = counts, residuals, params
-        self.bins = counts.nonzero()[0]
-        if column.dtype == "category":
-            self.bins = self.bins[np.argsort(residuals[self.bins] / counts[self.bins])]
-
-    def best_cut(self, bins: np.ndarray) -> tuple[float, int]:
-        """The largest fall in squared error from cutting ``bins`` in two, and the left size."""
-        rows, total = self.counts[bins].cumsum(), self.residuals[bins].cumsum()
-        rest = rows[-1] - rows
-        allowed = np.minimum(rows, rest) >= self.params.min_leaf_rows
-        surplus = total - rows * (total[-1] / rows[-1])
-        gains = allowed * surplus**2 * rows[-1] / (rows * np.maximum(rest, 1))
-        best = int(gains.argmax())
-        return gains[best], best + 1
-
-    def grow(self, base: float) -> tuple[dict[int, Node], np.ndarray]:
-        """A tree whose leaves include ``base``, and the step that it takes in each bin."""
-        tree, steps = {}, np.zeros(len(self.counts))
-        pending = [(self.bins, 0)]
-        for number, (bins, depth) in enumerate(pending):
-            gain, size = self.best_cut(bins) if depth < self.params.max_depth else (0.0, 0)
-            if gain > 0:
-                tree[number] = self._test(bins[:size], left_node=len(pending))
-                pending += [(bins[:size], depth + 1), (bins[size:], depth + 1)]
-            else:
-                mean_residual = self.residuals[bins].sum() / self.counts[bins].sum()
-                steps[bins] = step = self.params.learning_rate * mean_residual
-                tree[number] = Node("leaf", leaf_value=float(base + step))
-        return tree, steps
-
-    def _test(self, left_bins: np.ndarray, left_node: int) -> Node:
-        links = {"feature": self.column.feature, "left_node": left_node, "right_node": left_node + 1}
-        if self.column.dtype == "category":
-            return Node("in_set", categories=tuple(sorted(self.edges[left_bins].tolist())), **links)
-        return Node("at_most", threshold=float(self.edges[left_bins[-1]]), **links)
-
-
-def _contingency_tables(values: DataFrame, edges: list[np.ndarray], spans: list[slice]) -> DataFrame:
+def _gains(counts: np.ndarray, residuals: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """The fall in squared error from cutting after each bin; 0 where a side would be too small."""
+    left_rows, left_sums = counts.cumsum(axis=-1), residuals.cumsum(axis=-1)
+    rows, sums = left_rows[..., -1:], left_sums[..., -1:]
+    allowed = np.minimum(left_rows, rows - left_rows) >= min_leaf_rows
+    surplus = left_sums - left_rows * (sums / rows)
+    return allowed * surplus**2 * rows / np.maximum(left_rows * (rows - left_rows), 1)
+
+
+def _grow(
+    statistics: BinStatistics,
+    feature: int,
+    ordered_bins: np.ndarray,
+    residuals: np.ndarray,
+    base: float,
+    params: Boosting,
+) -> tuple[dict[int, Node], np.ndarray]:
+    """A tree on one feature, with ``base`` added to its leaves, and its step in each bin."""
+    name, dtype, _ = statistics.columns[feature]
+    counts, first_bin = statistics.pair_counts.diagonal(), statistics.spans[feature].start
+    tree, steps = {}, np.zeros(len(counts))
+    nodes = [(ordered_bins, 0)]
+    for number, (bins, depth) in enumerate(nodes):
+        rows, sums = counts[bins], residuals[bins]
+        gains = _gains(rows, sums, params.min_leaf_rows) if depth < params.max_depth else None
+        if gains is None or not gains.any():
+            steps[bins] = step = params.learning_rate * sums.sum() / rows.sum()
+            tree[number] = Node("leaf", leaf_value=float(base + step))
+            continue
+        left, right = np.split(bins, [gains.argmax() + 1])
+        ends = statistics.edges[feature][left - first_bin].tolist()
+        links = {"left_node": len(nodes), "right_node": len(nodes) + 1}
+        if dtype == "category":
+            tree[number] = Node("in_set", name, categories=tuple(sorted(ends)), **links)
+        else:
+            tree[number] = Node("at_most", name, threshold=ends[-1], **links)
+        nodes += [(left, depth + 1), (right, depth + 1)]
+    return tree, steps
+
+
+def _contingency_tables(
+    values: DataFrame, edges: list[np.ndarray], spans: list[slice]
+) -> DataFrame:
     """Per feature: its row counts against all bins up to its own, then its label sums.
 
     Every task fills one set of tables, so there are no more tasks than the cluster has cores.

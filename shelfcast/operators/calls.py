@@ -90,20 +90,24 @@ def reports_as_calls(reports: DataFrame) -> DataFrame:
     return assign(reports, endpoint=literal(ACTUALS_ENDPOINT), error=error)
 
 
-def json_responses(answers: DataFrame) -> DataFrame:
-    """``seq`` and the JSON ``response`` of each accepted call.
+def with_json_response(answers: DataFrame) -> DataFrame:
+    """Add the JSON ``response`` to answered calls.
 
-    A forecast call gets its key and both forecasts; a report also gets both actuals. Nulls are
-    written out, and stand for non-finite numbers too, which JSON cannot hold.
+    A forecast call gets its key and both forecasts, a report also both actuals, and a rejected
+    call only its error. Nulls are written out, and stand for non-finite numbers too.
     """
-    key = {name: name for name in LEDGER_KEY}
-    forecasts = {field: finite(column) for field, column in _FORECAST_FIELDS.items()}
-    short, long = (
-        f"to_json({struct(**key, **forecasts, **actuals)}, map('ignoreNullFields', 'false'))"
-        for actuals in ({}, _ACTUAL_FIELDS)
-    )
-    accepted = answers.where("error is null")
-    return project(accepted, "seq", response=f"if({IS_REPORT}, {long}, {short})")
+
+    def json(fields: dict[str, str]) -> str:
+        return f"to_json({struct(**fields)}, map('ignoreNullFields', 'false'))"
+
+    forecast = {name: name for name in LEDGER_KEY}
+    forecast |= {field: finite(column) for field, column in _FORECAST_FIELDS.items()}
+    response = f"""case
+        when error is not null then {json({"error": "error"})}
+        when {IS_REPORT} then {json(forecast | _ACTUAL_FIELDS)}
+        else {json(forecast)}
+    end"""
+    return assign(answers, response=response)
 
 
 def _typed_values(calls: DataFrame) -> DataFrame:

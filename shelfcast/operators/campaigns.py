@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.promotions import campaign_type
 from shelfcast.functions.values import all_present, flag, listed
 from shelfcast.operators.frames import aggregate, assign, project
-from shelfcast.operators.joins import fits_broadcast, lookup, sized
+from shelfcast.operators.joins import fits_broadcast, lookup
 
 SELLER_DAY = ["competitor", "time_key"]
 # Where campaigns overlap, the one that is greatest in these columns wins.
@@ -49,7 +49,7 @@ def with_campaign(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add the seller's ``chain_campaign`` of the day, ``campaign_active`` and ``campaign_type``."""
     calendar = project(campaign_calendar(campaigns), *SELLER_DAY, "chain_campaign")
     return assign(
-        lookup(rows, sized(calendar, covered_days_fit_broadcast(campaigns)), SELLER_DAY),
+        lookup(rows, calendar, SELLER_DAY, small=covered_days_fit_broadcast(campaigns)),
         campaign_active=flag("chain_campaign is not null"),
         campaign_type=campaign_type("chain_campaign"),
     )

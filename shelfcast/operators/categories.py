@@ -18,8 +18,8 @@ def first_categories(structures: DataFrame) -> DataFrame:
 
 
 def categorise_observations(rows: DataFrame, structures: DataFrame) -> DataFrame:
-    """Add the category, or null, to rows of which one sku may own any share."""
-    return lookup(rows, first_categories(structures), ["sku"])
+    """Add the category, or null, to price rows, of which one sku may own any share."""
+    return lookup(rows, first_categories(structures), ["sku"], salt_by="src_ord")
 
 
 def with_category(rows: DataFrame, structures: DataFrame) -> DataFrame:

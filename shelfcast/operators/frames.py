@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,11 +23,11 @@ def assign(rows: DataFrame, /, **computed: str) -> DataFrame:
     return rows.selectExpr(*{**unchanged, **changed}.values())
 
 
-def aggregate(rows: DataFrame, key: Sequence[str | Column], /, **totals: str) -> DataFrame:
+def aggregate(rows: DataFrame, key: Sequence[str], /, **totals: str) -> DataFrame:
     """One row per value of ``key`` with the named aggregates."""
     return rows.groupBy(*key).agg(*(F.expr(f"{sql} as `{name}`") for name, sql in totals.items()))
 
 
-def scalar(rows: DataFrame, total: str) -> object:
+def scalar(rows: DataFrame, total: str) -> Any:
     """Run one aggregate over all rows and return its value."""
     return rows.selectExpr(total).first()[0]

@@ -2,28 +2,52 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import all_present, listed
-from shelfcast.operators.frames import project, scalar
+from shelfcast.functions.values import all_present, listed, one_of
+from shelfcast.operators.frames import assign, project, scalar
+from shelfcast.operators.skew import hot_values
 
 BROADCAST_BYTES = 32 * 2**20
 
+# A hot key is cut into this many pieces for each shuffle partition that it would fill.
+_PIECES_PER_PARTITION = 4
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    *,
+    small: bool | None = None,
+    salt_by: str | None = None,
+) -> DataFrame:
     """Join ``rows`` to a table with few rows per key. Null keys match nothing.
 
-    Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the
-    partitions of hot keys, but only if both sides come straight from a shuffle, and a table that
-    was just grouped by the key does not. Joining on the key packed in a struct gives it one.
+    ``small`` passes on a measurement of the table: it is broadcast if true and shuffled if false.
+    That is worth it where the planner's own estimate is far off, as after an explode.
+
+    With ``salt_by``, a column that tells rows of one key apart, a first pass over ``rows`` finds
+    the hot keys; their rows are dealt out over many tasks and their table rows repeated for each.
+
+    Adaptive execution can split what skew remains, but only if both sides come straight from a
+    shuffle. Joining on the key packed in a struct gives one even to a table grouped by the key.
     """
-    packed = f"struct({listed(key)})"
     values = [name for name in table.columns if name not in key]
-    entries = project(table.where(all_present(key)), *values, lookup_key=packed)
-    return rows.join(entries, F.expr(f"{packed} = lookup_key"), how).drop("lookup_key")
+    table = table.where(all_present(key))
+    if salt_by and not small and (hot := hot_values(rows, _hash_of(key))):
+        rows, table = _salted(rows, table, key, hot, salt_by)
+        key = [*key, "salt"]
+    packed = f"struct({listed(key)})"
+    entries = project(table, *values, lookup_key=packed)
+    if small is not None:
+        entries = entries.hint("broadcast" if small else "merge")
+    return rows.join(entries, F.expr(f"{packed} = lookup_key"), how).drop("lookup_key", "salt")
 
 
 def fits_broadcast(table: DataFrame, copies: str = "1") -> bool:
@@ -32,14 +56,6 @@ def fits_broadcast(table: DataFrame, copies: str = "1") -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def sized(table: DataFrame, small: bool) -> DataFrame:
-    """Pass a measurement on to the planner: broadcast the table if ``small``, else shuffle it.
-
-    Worth it where the planner's own estimate is far off, as after an explode or a sharp filter.
-    """
-    return table.hint("broadcast" if small else "merge")
-
-
 def narrow_to_skus(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Skip the rows of skus absent from ``wanted``, if that can be done without a shuffle.
 
@@ -47,3 +63,19 @@ def narrow_to_skus(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     skus = wanted.select("sku").distinct()
     return rows.join(F.broadcast(skus), "sku", "left_semi") if fits_broadcast(skus) else rows
+
+
+def _hash_of(key: Sequence[str]) -> str:
+    return f"xxhash64({listed(key)})"
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], hot: dict[int, float], salt_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt`` column, which is 0 for every key whose hash is not in ``hot``."""
+    counts = (f"{code}L, {math.ceil(fills * _PIECES_PER_PARTITION)}" for code, fills in hot.items())
+    pieces = f"if({one_of(_hash_of(key), hot)}, map({listed(counts)})[{_hash_of(key)}], 1)"
+    return (
+        assign(rows, salt=f"pmod(hash({salt_by}), {pieces})"),
+        assign(table, salt=f"explode(sequence(0, {pieces} - 1))"),
+    )

@@ -101,7 +101,7 @@ def answer(calls: DataFrame, settled: DataFrame) -> DataFrame:
     ``already_stored`` those whose key was in the ledger before any call.
     """
     entry = f"struct({listed([*FORECASTS, *CALL_NUMBERS, 'fresh'])})"
-    rows = lookup(calls, project(settled, *LEDGER_KEY, entry=entry), LEDGER_KEY)
+    rows = lookup(calls, project(settled, *LEDGER_KEY, entry=entry), LEDGER_KEY, salt_by="seq")
     unknown_key = f"{IS_REPORT} and (entry is null or entry.forecast_seq > seq)"
     rows = assign(rows, error=f"coalesce(error, {only_if(unknown_key, literal('not_found'))})")
     return assign(

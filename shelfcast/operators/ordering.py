@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.values import listed
 from shelfcast.functions.windows import Ordered
 from shelfcast.operators.frames import aggregate, assign, project
-from shelfcast.operators.joins import fits_broadcast, lookup, sized
+from shelfcast.operators.joins import fits_broadcast, lookup
 from shelfcast.operators.skew import split_hot_skus, task_count
 from shelfcast.schemas import SERIES_KEY, SERIES_ORDER
 from shelfcast.sources.scratch import checkpoint
@@ -59,7 +59,7 @@ def with_series_position(observations: DataFrame) -> DataFrame:
         return numbered
     blocks = cut_into_blocks(hot, [*SERIES_KEY, *SERIES_ORDER])
     offsets = aggregate(blocks, BLOCK_KEY, rows_before=f"sum(count(*)) {SERIES_BLOCKS.before}")
-    placed = lookup(blocks, sized(offsets, fits_broadcast(offsets)), BLOCK_KEY)
+    placed = lookup(blocks, offsets, BLOCK_KEY, small=fits_broadcast(offsets))
     position = f"row_number() {Ordered(BLOCK_KEY, SERIES_ORDER).over} + coalesce(rows_before, 0L)"
     return numbered.union(project(placed, *observations.columns, series_position=position))
 

@@ -27,5 +27,5 @@ def features_per_request(requests: DataFrame, history: History) -> DataFrame:
     """One row per valid request and competitor with the 30 features."""
     requests = valid_requests(requests)
     features = target_rows(history.narrowed_to(requests), distinct_keys(requests))
-    rows = lookup(requests, features, LEDGER_KEY)
+    rows = lookup(requests, features, LEDGER_KEY, salt_by="seq")
     return project(rows, "seq", "competitor", *LEDGER_KEY, *FEATURES)

@@ -1,4 +1,4 @@
-"""Finding the skus that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.frames import aggregate, assign, project
 
-# No sku with less than this share of the rows counts as hot, which bounds the list of hot ones.
+# No key with less than this share of the rows counts as hot, which bounds the list of hot ones.
 _SMALLEST_HOT_SHARE = 1e-4
 # Sketches are merged in this many groups first, so that no task merges them all.
 _SKETCH_GROUPS = 256
@@ -24,38 +24,47 @@ def by_sku(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows), "sku")
 
 
-def frequent_skus(rows: DataFrame, share: float, error: float) -> DataFrame:
-    """The skus with an estimated ``n_rows`` of at least ``share`` of ``total_rows``, in one pass.
+def frequent_values(rows: DataFrame, value: str, share: float, error: float) -> DataFrame:
+    """Each ``value`` with an estimated ``n_rows`` of at least ``share`` of ``total_rows``.
 
-    An estimate is never too low, and too high by at most ``error`` times the total. ``error``
-    must be under half of ``share``. Rows without a sku do not count.
+    It takes one pass and shuffles only sketches. An estimate is never too low, and too high by
+    at most ``error`` times the total; ``error`` must be under half of ``share``.
+    Rows whose value is null do not count.
     """
     tracked = math.ceil(3 / error)
+    values = project(rows, value=value).where("value is not null")
     sketches = aggregate(
-        assign(rows.where("sku is not null"), lot=f"spark_partition_id() % {_SKETCH_GROUPS}"),
+        assign(values, lot=f"spark_partition_id() % {_SKETCH_GROUPS}"),
         ["lot"],
-        sketch=f"approx_top_k_accumulate(sku, {tracked})",
+        sketch=f"approx_top_k_accumulate(value, {tracked})",
         n_rows="count(*)",
     )
+    # Grouping by a constant gives no row, rather than an unreadable sketch, for an empty table.
     merged = aggregate(
-        sketches,
-        [F.lit("all")],
+        assign(sketches, lot="0"),
+        ["lot"],
         sketch=f"approx_top_k_combine(sketch, {tracked})",
         total_rows="sum(n_rows)",
     )
-    top = project(merged, f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_rows")
-    frequent = top.where(f"count >= {share}d * total_rows")
-    return project(frequent, sku="item", n_rows="count", total_rows="total_rows")
+    counts = f"inline(approx_top_k_estimate(sketch, {tracked})) as (value, n_rows)"
+    return project(merged, counts, "total_rows").where(f"n_rows / total_rows >= {share}d")
 
 
-def split_hot_skus(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Divide rows that have a sku into those of ordinary skus and those of hot ones, if any.
+def hot_values(rows: DataFrame, value: str) -> dict[str | int, float]:
+    """The values that alone would fill an average shuffle partition, and how many they would fill.
 
-    A sku is hot if it alone would fill an average shuffle partition, so the ordinary rows can be
-    shuffled by sku as they are. There are at most 15,000 hot skus, whatever the size of the table.
+    The hottest comes first. There are at most 15,000, whatever the size of the table.
     """
-    share = max(1 / task_count(rows), _SMALLEST_HOT_SHARE)
-    hot = sorted(row.sku for row in frequent_skus(rows, share, share / 3).collect())
+    tasks = task_count(rows)
+    share = max(1 / tasks, _SMALLEST_HOT_SHARE)
+    found = frequent_values(rows, value, share, error=share / 3).collect()
+    hottest_first = sorted(found, key=lambda row: (-row.n_rows, row.value))
+    return {row.value: tasks * row.n_rows / row.total_rows for row in hottest_first}
+
+
+def split_hot_skus(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Divide rows that have a sku: those safe to shuffle by sku, and those of hot skus, if any."""
+    hot = sorted(hot_values(rows, "sku"))
     if not hot:
         return rows, None
     is_hot = F.col("sku").isin(hot)

@@ -57,7 +57,7 @@ def observation_deviations(observations: DataFrame) -> DataFrame:
 
 
 def deviations_at_day_edges(observations: DataFrame, sellers: Sequence[str]) -> DataFrame:
-    """Rows, partitioned by sku, with the deviations of ``sellers`` at each day's first and last row.
+    """Rows partitioned by sku, with ``sellers``' deviations at each day's first and last row.
 
     That is all that daily features read, so a hot sku's days are reduced to their first row and
     the rows within reach of later days. Ordinary skus pass through a single shuffle as they are.

@@ -34,7 +34,7 @@ def score_requests(spark: SparkSession, data_dir: str, *, models: str | None = N
     requests = valid_requests(read_table(spark, data_dir, "forecast_requests"))
     stored = load_models(spark, models or data_dir)
     forecaster = model_forecaster(read_history(spark, data_dir), stored)
-    return lookup(requests, forecaster(distinct_keys(requests)), LEDGER_KEY)
+    return lookup(requests, forecaster(distinct_keys(requests)), LEDGER_KEY, salt_by="seq")
 
 
 def forecast_next_week(

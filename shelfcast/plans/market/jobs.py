@@ -45,7 +45,7 @@ from shelfcast.operators.daily import (
     shelf_prices_side_by_side,
 )
 from shelfcast.operators.frames import aggregate, assign, project
-from shelfcast.operators.joins import lookup, sized
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.ordering import top_skus
 from shelfcast.schemas import SERIES_KEY
 from shelfcast.sellers import COMPETITORS, SELLERS
@@ -173,12 +173,12 @@ def campaign_price_effect(spark: SparkSession, data_dir: str, *, lead_days: int
     """Compare prices during each campaign with the same skus' prices in the days before it."""
     campaigns = read_table(spark, data_dir, "chain_campaigns")
     is_small = covered_days_fit_broadcast(campaigns, lead_days)
-    calendar = sized(covered_days(campaigns, lead_days), is_small)
+    days, calendar = shelf_prices(_prices(spark, data_dir)), covered_days(campaigns, lead_days)
     during, before = (
         f"avg({only_if(f'time_key {side} start_date', 'pvp_was')})" for side in (">=", "<")
     )
     skus = aggregate(
-        lookup(shelf_prices(_prices(spark, data_dir)), calendar, SELLER_DAY, "inner"),
+        lookup(days, calendar, SELLER_DAY, "inner", small=is_small),
         [*CAMPAIGN_KEY, "sku"],
         ratio=f"{during} / {before}",
     )
@@ -187,7 +187,7 @@ def campaign_price_effect(spark: SparkSession, data_dir: str, *, lead_days: int
 
 
 def leaflet_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each kind of leaflet cuts the latest regular price, per seller and category."""
+    """Measure how far each kind of leaflet cuts the last regular price, per seller and category."""
     offered = is_offer("leaflet")
     regular = f"last({only_if(f'not {offered}', 'pvp_was')}, true) {SERIES_DAYS.so_far}"
     days = assign(shelf_prices(_prices(spark, data_dir)), regular=regular)
@@ -204,7 +204,10 @@ def leaflet_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_volatile_skus(
     spark: SparkSession, data_dir: str, *, recent_days: int = 30, top: int = 10
 ) -> DataFrame:
-    """List the skus whose latest shelf prices vary most around their mean, per seller and category."""
+    """List the skus whose latest shelf prices vary most, per seller and category.
+
+    ``variation`` is the sample deviation of those prices over their mean.
+    """
     newest_first = Ordered(SERIES_KEY, ["time_key desc"])
     days = assign(shelf_prices(_prices(spark, data_dir)), age=f"row_number() {newest_first.over}")
     series = aggregate(

@@ -14,14 +14,14 @@ from shelfcast.operators.calls import requests_as_calls
 from shelfcast.operators.daily import DAILY_KEY, DAILY_VALUES, last_observed_day, observations
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.frames import aggregate, assign, project
-from shelfcast.operators.joins import fits_broadcast, lookup, sized
+from shelfcast.operators.joins import fits_broadcast, lookup
 from shelfcast.operators.requests import (
     REQUEST_DAY,
     distinct_keys,
     features_per_request,
     valid_requests,
 )
-from shelfcast.operators.skew import frequent_skus
+from shelfcast.operators.skew import frequent_values
 from shelfcast.plans.inputs import HOLDOUT_DAYS, cutoff_day, read_history
 from shelfcast.schemas import LEDGER_KEY, SERIES_KEY
 from shelfcast.sellers import COMPETITORS
@@ -53,7 +53,9 @@ def cutoff_request_features(
     return project(rows, "seq", "competitor", *LEDGER_KEY, f"{cutoff} as cutoff", *FEATURES)
 
 
-def align_model_inputs(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
+def align_model_inputs(
+    spark: SparkSession, data_dir: str, *, models: str | None = None
+) -> DataFrame:
     """List each request's inputs as the stored model gets them, one row per input.
 
     An unseen category is null, and so is a listed column that no job builds. An ``int`` column
@@ -85,8 +87,14 @@ def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_table(spark, data_dir, "product_prices")
     requests = valid_requests(_requests(spark, data_dir))
     skus = requests.select("sku").distinct()
-    wanted = sized(skus, fits_broadcast(skus))
-    history = lookup(observations(prices, COMPETITORS), wanted, ["sku"], "left_semi")
+    history = lookup(
+        observations(prices, COMPETITORS),
+        skus,
+        ["sku"],
+        "left_semi",
+        small=fits_broadcast(skus),
+        salt_by="src_ord",
+    )
     rows = project(history, *DAILY_KEY, "src_ord", *DAILY_VALUES, is_target="false").unionByName(
         assign(_requested_days(requests), is_target="true"), allowMissingColumns=True
     )
@@ -118,7 +126,8 @@ def request_cases(spark: SparkSession, data_dir: str) -> DataFrame:
         "days_since_seen": f"datediff(time_key, {last_seen})",
     }
     cases = assign(days, time_key=date_key("time_key"), **findings).where("is_asked")
-    return project(lookup(requests, cases, LEDGER_KEY), "seq", *DAILY_KEY, *findings)
+    answered = lookup(requests, cases, LEDGER_KEY, salt_by="seq")
+    return project(answered, "seq", *DAILY_KEY, *findings)
 
 
 def approx_hot_skus(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
@@ -126,7 +135,7 @@ def approx_hot_skus(spark: SparkSession, data_dir: str, *, share: float = 0.005)
 
     Counts can be too high by a tenth of that share, so a sku just under it may be listed too.
     """
-    hot = frequent_skus(_requests(spark, data_dir), share, error=share / 10)
+    hot = frequent_values(_requests(spark, data_dir), "sku", share, error=share / 10)
     return hot.toDF("sku", "n_requests", "total_requests")
 
 

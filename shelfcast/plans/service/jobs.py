@@ -20,10 +20,18 @@ from shelfcast.operators.calls import (
     parse_calls,
     reports_as_calls,
     requests_as_calls,
+    with_json_response,
 )
 from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.ledger import Forecaster, backfilled_rows, latest_price_forecaster
+from shelfcast.operators.ledger import (
+    Forecaster,
+    answer,
+    backfilled_rows,
+    latest_price_forecaster,
+    settle,
+    with_call_numbers,
+)
 from shelfcast.operators.requests import valid_requests
 from shelfcast.plans.inputs import read_history
 from shelfcast.plans.service.desk import Desk, open_ledger
@@ -116,6 +124,25 @@ def replay_service_calls(
     return desk.ledger.read()
 
 
+def service_responses(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    calls: str | None = None,
+    history: str | None = None,
+    models: str | None = None,
+) -> DataFrame:
+    """Work out the JSON answer to every logged call, errors included, without storing anything.
+
+    It is a dry run of ``replay_service_calls``: what callers would be told, say by other models.
+    """
+    parsed = Scratch(spark).stage(parse_calls(_call_log(spark, data_dir, calls)))
+    ledger = with_call_numbers(read_table(spark, data_dir, "forecast_prices"))
+    settled = settle(ledger, parsed, _forecaster(spark, history or data_dir, models or data_dir))
+    responses = with_json_response(answer(parsed, settled))
+    return project(responses, "seq", "endpoint", accepted="error is null", response="response")
+
+
 def ledger_insert(
     spark: SparkSession, data_dir: str, *, ledger: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -167,7 +194,7 @@ def match_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
         else 'never_forecast'
     end"""
     return project(
-        lookup(reports, known, LEDGER_KEY),
+        lookup(reports, known, LEDGER_KEY, salt_by="seq"),
         "seq",
         *LEDGER_KEY,
         outcome=outcome,

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark averages shuffle block sizes, which would hide skew from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A feature plan alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

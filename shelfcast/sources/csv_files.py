@@ -14,7 +14,7 @@ from shelfcast.functions.text import csv_fields, decimal_number, iso_date, whole
 from shelfcast.functions.values import literal, one_of, only_if, struct, without_nan
 from shelfcast.functions.windows import Ordered
 from shelfcast.operators.frames import aggregate, assign, project
-from shelfcast.operators.joins import fits_broadcast, lookup, sized
+from shelfcast.operators.joins import fits_broadcast, lookup
 from shelfcast.schemas import TABLE_SCHEMAS
 from shelfcast.sources.scratch import Scratch
 from shelfcast.sources.store import Commits
@@ -55,7 +55,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     lines_before = f"sum(count(*)) {Ordered(['file_name'], ['split_start']).before}"
     shifts = aggregate(lines, split, shift=f"coalesce({lines_before}, 0) + 1 - min(row_id)")
-    placed = lookup(lines, sized(shifts, fits_broadcast(shifts)), split)
+    placed = lookup(lines, shifts, split, small=fits_broadcast(shifts))
     return project(placed, "file_name", line_no="row_id + shift", line_text="line_text")
 
 
@@ -64,15 +64,12 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
 
     Line 1 names a file's columns in any order; extra ones are ignored and absent ones are null.
     Empty lines and repeated headers are skipped. A line with broken quoting, the wrong number of
-    fields or no header is ``bad_shape``. A line with an error keeps its ``line_text`` and no values.
+    fields or no header is ``bad_shape``. A bad line keeps its ``line_text`` and has no values.
     """
     declared = {name: kind for name, kind in TABLE_SCHEMAS[table].items() if name != "src_ord"}
     headers = _headers(lines, list(declared))
-    rows = lookup(
-        lines.where("line_no > 1 and line_text != ''"),
-        sized(headers, fits_broadcast(headers)),
-        ["file_name"],
-    )
+    data = lines.where("line_no > 1 and line_text != ''")
+    rows = lookup(data, headers, ["file_name"], small=fits_broadcast(headers), salt_by="line_no")
     rows = assign(rows.where("line_text is distinct from header"), fields=csv_fields("line_text"))
     raw = {name: f"get(fields, places.{name})" for name in declared}
     texts = {name: only_if(f"not {one_of(at, MISSING_MARKERS)}", at) for name, at in raw.items()}

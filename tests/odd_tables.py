@@ -67,7 +67,8 @@ def _odd_rows() -> dict[str, list[tuple]]:
 
     def call() -> tuple:
         sku, key = draw.choice(loose_keys)
-        actuals = {f"pvp_is_{name}_actual": draw.choice([2, " 2.5 ", "1e1", "x"]) for name in (A, B)}
+        prices = [2, " 2.5 ", "1e1", "x"]
+        actuals = {f"pvp_is_{name}_actual": draw.choice(prices) for name in (A, B)}
         sent_at = draw.choice([None, datetime(2024, 10, 27) + timedelta(hours=draw.randrange(30))])
         endpoint = draw.choice([FORECAST_ENDPOINT, ACTUALS_ENDPOINT] * 5 + [""])
         return sent_at, endpoint, json.dumps({"sku": sku, "time_key": key, **actuals})

@@ -53,6 +53,6 @@ def write_service_tables(folder: Path) -> str:
         forecast_prices=[("old", DAY, 1.0, None, None, None)],
         model_columns=[(name, 1, "month", "int", []) for name in leaves],
         model_nodes=[
-            (name, 1, 0, "leaf", "", 0.0, [], False, -1, -1, value) for name, value in leaves.items()
+            (name, 1, 0, "leaf", "", 0.0, [], False, -1, -1, leaves[name]) for name in leaves
         ],
     )

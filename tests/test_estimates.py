@@ -108,7 +108,8 @@ def test_rolling_forward_equals_appending_each_forecast_to_the_history(spark, od
     with connect(odd_dir) as database:
         database.sql("CREATE TABLE growing AS FROM product_prices")
         database.sql("CREATE OR REPLACE VIEW product_prices AS FROM growing")
-        ((today, last_ord),) = database.sql("SELECT max(time_key), max(src_ord) FROM growing").fetchall()
+        latest = database.sql("SELECT max(time_key), max(src_ord) FROM growing")
+        ((today, last_ord),) = latest.fetchall()
         for horizon in range(1, 5):
             expected = database.sql(next_day).to_arrow_table().drop("horizon")
             assert_same_rows(rolled.where(f"horizon = {horizon}").drop("horizon"), expected)

@@ -168,7 +168,8 @@ def test_other_sellers_and_replacing_one_competitor(spark, tmp_path, caplog):
 
 def test_inputs_are_checked_against_their_schemas(spark):
     rows = spark.sql("select 1 as src_ord, 5 as sku")
-    with pytest.raises(SchemaError, match="sku must be string but is int; structure_level_2 .* absent"):
+    problems = "sku must be string but is int; structure_level_2 must be bigint but is absent"
+    with pytest.raises(SchemaError, match=problems):
         conform(rows, "product_structures")
     widened = conform(rows.selectExpr("1 seq", "'a' sku", "2 time_key", "3 x"), "forecast_requests")
     assert widened.dtypes == [("seq", "bigint"), ("sku", "string"), ("time_key", "int")]

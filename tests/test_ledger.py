@@ -1,11 +1,21 @@
 import json
+import math
+
+import pyarrow.parquet as pq
+import pytest
 
 from shelfcast.plans.exports.jobs import export_ledger_csv
 from shelfcast.plans.service.desk import open_ledger
-from shelfcast.plans.service.jobs import parse_forecast_calls, replay_service_calls
+from shelfcast.plans.service.jobs import (
+    parse_forecast_calls,
+    replay_service_calls,
+    service_responses,
+)
+from shelfcast.schemas import ACTUAL_COLUMNS, FORECAST_COLUMNS
 from shelfcast.sources.store import Commits, Table
+from tests.comparison import defined_result
 from tests.service_log import DAY, FINAL_LEDGER, REJECTED, write_service_tables
-from tests.tables import tuples
+from tests.tables import A, B, tuples
 
 
 def test_first_forecast_and_last_report_win_and_a_rerun_changes_nothing(spark, tmp_path):
@@ -34,6 +44,31 @@ def test_first_forecast_and_last_report_win_and_a_rerun_changes_nothing(spark, t
     assert tuples(exported) == [row[:6] for row in FINAL_LEDGER]
 
 
+def test_responses_are_those_of_a_service_that_takes_calls_one_by_one(spark, odd_dir):
+    def forecasts_of(row):
+        values = {f"pvp_is_{name}": row[FORECAST_COLUMNS[name]] for name in (A, B)}
+        return {field: v if v is None or math.isfinite(v) else None for field, v in values.items()}
+
+    stored = pq.read_table(f"{odd_dir}/forecast_prices.parquet").to_pylist()
+    ledger = {(row["sku"], row["time_key"]): forecasts_of(row) for row in stored}
+    scored = {row["seq"]: row for row in defined_result(odd_dir, "forecast_batch").to_pylist()}
+    calls = defined_result(odd_dir, "checked_calls").sort_by("seq").to_pylist()
+    for call, got in zip(calls, sorted(service_responses(spark, odd_dir).collect()), strict=True):
+        key = (call["sku"], call["time_key"])
+        expected = dict(zip(("sku", "time_key"), key))
+        if call["error"] or (call["seq"] not in scored and key not in ledger):
+            expected = {"error": call["error"] or "not_found"}
+        elif call["seq"] in scored:
+            expected |= forecasts_of(scored[call["seq"]])
+            ledger.setdefault(key, expected)
+        else:
+            expected |= ledger[key]
+            expected |= {f"pvp_is_{name}_actual": call[ACTUAL_COLUMNS[name]] for name in (A, B)}
+        assert (got.seq, got.accepted) == (call["seq"], "error" not in expected)
+        prices = {field: pytest.approx(v) for field, v in expected.items() if type(v) is float}
+        assert json.loads(got.response) == expected | prices
+
+
 def test_a_ledger_without_a_predecessor_starts_empty(spark, tmp_path):
     assert open_ledger(spark, tmp_path, tmp_path / "ledger").read().isEmpty()
 

@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfcast.operators import joins
-from shelfcast.operators.categories import categorise_observations
+from shelfcast.operators.categories import categorise_observations, first_categories
 from shelfcast.operators.daily import observations
 from shelfcast.operators.digests import digest
 from shelfcast.operators.features import target_rows, training_rows
@@ -39,16 +40,34 @@ def test_only_a_sku_that_would_fill_a_partition_is_hot(spark, sample_dir, odd_di
     assert set(tuples(hot_rows(odd_dir), "sku")) == {(HOT_SKU,)}
 
 
-def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, capsys):
-    prices = spark.range(0, 60_000, 1, 8).selectExpr("id", "string(if(id % 3 = 0, 0, id % 999)) sku")
-    structures = spark.range(999).selectExpr("id src_ord", "string(id) sku", "id structure_level_2")
+@pytest.fixture
+def skewed(spark):
+    """Prices of which sku 0 holds a third and a null sku a sixth, and their hierarchy."""
+    sku = "case when id % 3 = 0 then 0 when id % 6 != 1 then id % 997 end"
+    prices = spark.range(0, 60_000, 1, 8).selectExpr("id src_ord", f"string({sku}) sku")
+    structures = spark.range(997).selectExpr("id src_ord", "string(id) sku", "id structure_level_2")
+    return prices, structures
+
+
+def test_salting_evens_out_a_join_without_adaptive_execution(spark, skewed):
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, NO_BROADCASTS | unaided):
+        joined = categorise_observations(*skewed)
+        rows = joined.selectExpr("*", "spark_partition_id() task").toPandas()
+    assert sorted(rows.src_ord) == list(range(60_000))
+    assert rows.structure_level_2.equals(rows.sku.astype(float))
+    assert rows.task.value_counts().max() < 2 * 60_000 / 16
+
+
+def test_adaptive_execution_splits_a_hot_key_against_a_grouped_table(spark, skewed, capsys):
+    prices, structures = skewed
     small_limits = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, NO_BROADCASTS | small_limits):
-        joined = categorise_observations(prices, structures)
+        joined = joins.lookup(prices, first_categories(structures), ["sku"])
         assert len(joined.collect()) == 60_000
         assert "SortMergeJoin(skew=true)" in plan_of(joined, capsys)
 
@@ -88,6 +107,7 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, monk
 def test_the_ordered_export_is_spread_over_files_that_follow_each_other(spark, odd_dir, tmp_path):
     n_rows = ordered_price_series(spark, odd_dir, output=tmp_path).count()
     (folder,) = Commits(spark, tmp_path / "ordered_prices").current()
-    parts = [pq.read_table(part)["file_position"] for part in sorted(Path(folder).glob("*.parquet"))]
+    files = sorted(Path(folder).glob("*.parquet"))
+    parts = [pq.read_table(file)["file_position"] for file in files]
     assert max(map(len, parts)) < n_rows / 2
     assert [position for part in parts for position in part.to_pylist()] == list(range(n_rows))

@@ -46,8 +46,9 @@ def assert_deviations(row, expected):
 
 @pytest.mark.parametrize("partitions", [1, 4, 90], ids=["unsplit", "long blocks", "short blocks"])
 def test_every_observation(spark, expected, partitions):
+    observed = observations(frame(spark, "product_prices", PRICES))
     with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        rows = observation_deviations(observations(frame(spark, "product_prices", PRICES))).collect()
+        rows = observation_deviations(observed).collect()
     assert sorted(row.src_ord for row in rows) == sorted(expected)
     for row in rows:
         assert_deviations(row, expected[row.src_ord])
