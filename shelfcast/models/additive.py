@@ -44,7 +44,10 @@ class BinStatistics:
 def count_bins(
     rows: DataFrame, label: str, columns: Sequence[ModelColumn], max_bins: int
 ) -> BinStatistics:
-    """Bin every feature at its quantiles and aggregate all rows, which must be finite."""
+    """Bin every feature at its quantiles and aggregate all rows, which must be finite.
+
+    Every partition fills a full set of tables, so few large partitions are best.
+    """
     numeric = [column.feature for column in columns if column.dtype != "category"]
     levels = [step / max_bins for step in range(max_bins)]
     quantiles = dict(zip(numeric, rows.approxQuantile(numeric, levels, 0.25 / max_bins)))
@@ -133,10 +136,7 @@ def _grow(
 def _contingency_tables(
     values: DataFrame, edges: list[np.ndarray], spans: list[slice]
 ) -> DataFrame:
-    """Per feature: its row counts against all bins up to its own, then its label sums.
-
-    Every task fills one set of tables, so there are no more tasks than the cluster has cores.
-    """
+    """Per feature: its row counts against all bins up to its own, then its label sums."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [np.zeros((span.stop + 1, span.stop - span.start)) for span in spans]
@@ -160,6 +160,5 @@ def _contingency_tables(
         for number, total in totals.items():
             yield pa.record_batch({"feature": [number], "cells": [total.tobytes()]})
 
-    cores = values.sparkSession.sparkContext.defaultParallelism
-    partial = values.coalesce(cores).mapInArrow(count, _TABLE_SCHEMA)
+    partial = values.mapInArrow(count, _TABLE_SCHEMA)
     return partial.repartition("feature").mapInArrow(add_up, _TABLE_SCHEMA)

@@ -43,8 +43,7 @@ def save_models(
         for table, rows in {"model_columns": columns, "model_nodes": nodes}.items():
             frame = small_table(spark, rows, table_ddl(table))
             frame.coalesce(1).write.parquet(f"{path}/{table}.parquet")
-        # Written last and into the commit folder itself, so its marker completes the commit.
-        small_table(spark, notes, "line string").coalesce(1).write.mode("append").text(path)
+        small_table(spark, notes, "line string").coalesce(1).write.text(f"{path}/parameters")
 
     Commits(spark, location).write(save, full=True)
 

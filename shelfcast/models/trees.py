@@ -102,13 +102,14 @@ class TreeModel(NamedTuple):
         """The sum of the leaves that ``size`` rows reach in some rounds, by default in all."""
         total = np.zeros(size)
         for number in self.rounds if rounds is None else rounds:
-            pending = [(0, np.arange(size))]
-            while pending:
-                node_no, rows = pending.pop()
-                node = self.trees[number][node_no]
-                if node.node_kind == "leaf":
-                    total[rows] += node.leaf_value
-                elif len(rows):
-                    left = node.sends_left(batch[node.feature][rows])
-                    pending += [(node.left_node, rows[left]), (node.right_node, rows[~left])]
+            total += _leaf_values(self.trees[number], 0, batch)
         return total
+
+
+def _leaf_values(tree: Tree, node_no: int, batch: Batch) -> np.ndarray | float:
+    """Every test is made on whole columns, which for small trees beats dividing up the rows."""
+    node = tree[node_no]
+    if node.node_kind == "leaf":
+        return node.leaf_value
+    left, right = (_leaf_values(tree, child, batch) for child in (node.left_node, node.right_node))
+    return np.where(node.sends_left(batch[node.feature]), left, right)

@@ -19,6 +19,7 @@ from shelfcast.operators.rivals import TIMELINE, Market
 from shelfcast.operators.skew import by_sku
 from shelfcast.operators.volatility import NEXT_DEVIATIONS, deviations_at_day_edges
 from shelfcast.sellers import SELLERS, Sellers
+from shelfcast.sources.scratch import Scratch
 
 _MARKET = Market(SELLERS.competitor_rivalries)
 _CALENDAR = calendar_columns("time_key")
@@ -82,6 +83,10 @@ class History:
             return replace(self, stored_days=narrow_to_skus(self.stored_days, wanted))
         return replace(self, prices=narrow_to_skus(self.prices, wanted))
 
+    def staged(self) -> History:
+        """The history with its days built now, for a job that derives several tables from it."""
+        return replace(self, stored_days=Scratch(self.prices.sparkSession).stage(self.days()))
+
     def days(self) -> DataFrame:
         """Market days with the competitors' deviations: the part that reads the raw prices."""
         if self.stored_days is not None:
@@ -98,7 +103,7 @@ def training_rows(history: History) -> DataFrame:
     Days without a price still take window slots and carry rival prices; they are dropped last.
     """
     market = history.market
-    rows = market.per_seller(market.with_past(history.days()), _OF_FIRST_ROW)
+    rows = market.per_seller(market.with_past(by_sku(history.days())), _OF_FIRST_ROW)
     return _complete(rows.where(f"{LABEL} is not null"), history)
 
 

@@ -39,6 +39,11 @@ def cut_into_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def by_block(rows: DataFrame) -> DataFrame:
+    """Give each block a partition of its own; hashing would put several in one."""
+    return rows.repartitionById(task_count(rows), "block")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Number all rows without gaps by a unique ``order``, and leave them sorted by it."""
     blocks = cut_into_blocks(rows, order)
@@ -58,10 +63,20 @@ def with_series_position(observations: DataFrame) -> DataFrame:
     if hot is None:
         return numbered
     blocks = cut_into_blocks(hot, [*SERIES_KEY, *SERIES_ORDER])
-    offsets = aggregate(blocks, BLOCK_KEY, rows_before=f"sum(count(*)) {SERIES_BLOCKS.before}")
-    placed = lookup(blocks, offsets, BLOCK_KEY, small=fits_broadcast(offsets))
-    position = f"row_number() {Ordered(BLOCK_KEY, SERIES_ORDER).over} + coalesce(rows_before, 0L)"
-    return numbered.union(project(placed, *observations.columns, series_position=position))
+    placed = with_position_in_group(blocks, SERIES_BLOCKS, "series_position")
+    return numbered.union(project(placed, *numbered.columns))
+
+
+def with_position_in_group(rows: DataFrame, blocks: Ordered, name: str) -> DataFrame:
+    """Number each group's rows from 1, given a stable ``row_id`` that counts within its ``blocks``.
+
+    Only one row per block is shuffled, as long as those fit a broadcast.
+    """
+    key = [*blocks.key, *blocks.order]
+    shift = f"coalesce(sum(count(*)) {blocks.before}, 0) + 1 - min(row_id)"
+    shifts = aggregate(rows, key, shift=shift)
+    placed = lookup(rows, shifts, key, small=fits_broadcast(shifts))
+    return assign(placed, **{name: "row_id + shift"})
 
 
 def top_skus(rows: DataFrame, group: Sequence[str], score: str, rank: str, count: int) -> DataFrame:

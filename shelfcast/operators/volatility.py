@@ -30,7 +30,13 @@ from shelfcast.functions.windows import Ordered
 from shelfcast.operators.daily import SERIES_DAYS, collapse_days
 from shelfcast.operators.digests import DEVIATIONS, TAIL_ROWS, digest
 from shelfcast.operators.frames import assign, project
-from shelfcast.operators.ordering import BLOCK_KEY, SERIES_BLOCKS, SERIES_ROWS, cut_into_blocks
+from shelfcast.operators.ordering import (
+    BLOCK_KEY,
+    SERIES_BLOCKS,
+    SERIES_ROWS,
+    by_block,
+    cut_into_blocks,
+)
 from shelfcast.operators.skew import by_sku, split_hot_skus
 from shelfcast.schemas import DAY_KEY, SERIES_KEY, SERIES_ORDER
 
@@ -42,11 +48,12 @@ def observation_deviations(observations: DataFrame) -> DataFrame:
     """The rolling deviations at every single observation. Hot series are cut into blocks."""
     columns = ["src_ord", "competitor", "sku", "time_key", *DEVIATIONS]
     ordinary, hot = split_hot_skus(project(observations, *DAY_KEY, "src_ord", "pvp_was"))
-    whole_series = project(_with_deviations(_as_whole_series(ordinary), SERIES_ROWS), *columns)
+    ordinary = _as_whole_series(by_sku(ordinary))
+    whole_series = project(_with_deviations(ordinary, SERIES_ROWS), *columns)
     if hot is None:
         return whole_series
     in_block = Ordered(BLOCK_KEY, ["side", *SERIES_ORDER])
-    blocks = _with_surroundings(cut_into_blocks(hot, [*SERIES_KEY, *SERIES_ORDER]))
+    blocks = by_block(_with_surroundings(cut_into_blocks(hot, [*SERIES_KEY, *SERIES_ORDER])))
     blocks = assign(
         _with_pooled(blocks, in_block, so_far=in_block.so_far, whole=in_block.whole),
         so_far_std=moments.deviation("so_far"),

@@ -1,4 +1,7 @@
-"""Reports on the ledger. A *pair* is one competitor's finite forecast with its finite actual."""
+"""Reports on the ledger: the one stored at ``ledger``, or by default ``forecast_prices``.
+
+A *pair* is one competitor's finite forecast with its finite actual.
+"""
 
 from __future__ import annotations
 
@@ -14,16 +17,19 @@ from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.ledger import ERROR_TOTALS, dated_pairs, forecast_pairs
 from shelfcast.operators.ordering import top_skus
 from shelfcast.operators.requests import REQUEST_DAY
+from shelfcast.plans.inputs import read_ledger
 from shelfcast.schemas import ACTUALS, SERIES_KEY
 from shelfcast.sellers import COMPETITORS
 from shelfcast.sources.tables import read_table
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy(
+    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+) -> DataFrame:
     """Report bias and absolute, squared and relative error per competitor, category and month."""
     structures = read_table(spark, data_dir, "product_structures")
     return aggregate(
-        with_category(dated_pairs(_ledger(spark, data_dir)), structures),
+        with_category(dated_pairs(read_ledger(spark, data_dir, ledger)), structures),
         ["competitor", CATEGORY, "month_key"],
         **ERROR_TOTALS,
         rmse="sqrt(avg(error * error))",
@@ -31,26 +37,32 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_error_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_by_campaign(
+    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+) -> DataFrame:
     """Report errors per competitor and campaign code; days without a campaign have a null code."""
     campaigns = read_table(spark, data_dir, "chain_campaigns")
-    pairs = with_campaign(dated_pairs(_ledger(spark, data_dir)), campaigns)
+    pairs = with_campaign(dated_pairs(read_ledger(spark, data_dir, ledger)), campaigns)
     return aggregate(pairs, ["competitor", "chain_campaign"], **ERROR_TOTALS)
 
 
-def worst_forecast_skus(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+def worst_forecast_skus(
+    spark: SparkSession, data_dir: str, *, top: int = 10, ledger: str | None = None
+) -> DataFrame:
     """List the skus with the largest mean absolute error for each competitor and category."""
-    pairs = forecast_pairs(_ledger(spark, data_dir))
+    pairs = forecast_pairs(read_ledger(spark, data_dir, ledger))
     structures = read_table(spark, data_dir, "product_structures")
     skus = with_category(aggregate(pairs, SERIES_KEY, **ERROR_TOTALS), structures)
     worst = top_skus(skus, ["competitor", CATEGORY], "mae", "error_rank", top)
     return project(worst, "competitor", CATEGORY, "error_rank", "sku", "n_pairs", "mae")
 
 
-def forecast_vs_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_vs_last_price(
+    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+) -> DataFrame:
     """Test per month whether forecasts beat repeating the last shelf price before their day."""
     prices = shelf_prices(read_table(spark, data_dir, "product_prices"), COMPETITORS)
-    timeline = dated_pairs(_ledger(spark, data_dir)).unionByName(
+    timeline = dated_pairs(read_ledger(spark, data_dir, ledger)).unionByName(
         project(prices, *DAILY_KEY, "pvp_was"), allowMissingColumns=True
     )
     # A pair has no shelf price, so it sorts before the price of its own day.
@@ -66,13 +78,13 @@ def forecast_vs_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overdue_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_actuals(spark: SparkSession, data_dir: str, *, ledger: str | None = None) -> DataFrame:
     """List skus whose forecasts, for days that the history has reached, still lack an actual."""
     today = last_observed_day(read_table(spark, data_dir, "product_prices"))
-    due = assign(_ledger(spark, data_dir), day=REQUEST_DAY).where(f"day <= {today}")
+    rows = assign(read_ledger(spark, data_dir, ledger), day=REQUEST_DAY)
     overdue_day = only_if(f"not {all_present(map(without_nan, ACTUALS))}", "day")
     skus = aggregate(
-        due,
+        rows.where(f"day <= {today}"),
         ["sku"],
         n_due="count(*)",
         n_overdue=f"count({overdue_day})",
@@ -81,15 +93,13 @@ def overdue_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign(skus.where("n_overdue > 0"), days_waiting=f"datediff({today}, oldest_overdue)")
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(
+    spark: SparkSession, data_dir: str, *, ledger: str | None = None
+) -> DataFrame:
     """Show the median and the tail of the absolute error per competitor and month."""
     return aggregate(
-        dated_pairs(_ledger(spark, data_dir)),
+        dated_pairs(read_ledger(spark, data_dir, ledger)),
         ["competitor", "month_key"],
         n_pairs="count(*)",
         **quantile_columns("abs(error)", (50, 90, 95)),
     )
-
-
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_prices")

@@ -210,7 +210,7 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     Features made from the day's own price are 0 on any day that has not been observed, which
     shows here as a jump in the share of zeros.
     """
-    history = read_history(spark, data_dir)
+    history = read_history(spark, data_dir).staged()
     served = features_per_request(read_table(spark, data_dir, "forecast_requests"), history)
     grid = [(name, *feature) for name in COMPETITORS for feature in enumerate(FEATURES)]
     report = small_table(spark, grid, "competitor string, place int, feature string")

@@ -13,7 +13,7 @@ from shelfcast.functions.values import finite, one_row_each, only_if
 from shelfcast.models.evaluation import error_curve, with_validation_flag
 from shelfcast.models.params import Boosting
 from shelfcast.models.recursion import roll_forward
-from shelfcast.models.scoring import forecast_days, forecast_keys, model_forecaster
+from shelfcast.models.scoring import forecast_days, forecast_keys
 from shelfcast.models.storage import load_models
 from shelfcast.operators.daily import DAILY_KEY, SERIES_DAYS, last_observed_day, shelf_prices
 from shelfcast.operators.features import History, training_rows, without_infinite
@@ -21,7 +21,13 @@ from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ledger import per_competitor
 from shelfcast.operators.requests import distinct_keys, valid_requests
-from shelfcast.plans.inputs import HOLDOUT_DAYS, cutoff_day, read_history
+from shelfcast.plans.inputs import (
+    HOLDOUT_DAYS,
+    cutoff_day,
+    read_history,
+    read_ledger,
+    stored_forecaster,
+)
 from shelfcast.schemas import FORECAST_COLUMNS, FORECASTS, LEDGER_KEY
 from shelfcast.sellers import COMPETITORS
 from shelfcast.sources.scratch import output_folder
@@ -32,8 +38,7 @@ from shelfcast.sources.tables import read_table
 def score_requests(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Forecast both competitors' prices for every valid request, unknown skus included."""
     requests = valid_requests(read_table(spark, data_dir, "forecast_requests"))
-    stored = load_models(spark, models or data_dir)
-    forecaster = model_forecaster(read_history(spark, data_dir), stored)
+    forecaster = stored_forecaster(spark, data_dir, models or data_dir)
     return lookup(requests, forecaster(distinct_keys(requests)), LEDGER_KEY, salt_by="seq")
 
 
@@ -68,13 +73,14 @@ def recursive_forecast(
     return _with_horizon(forecasts, today)
 
 
-def rescore_ledger(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
+def rescore_ledger(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, ledger: str | None = None
+) -> DataFrame:
     """Score every ledger key again and show the drift from the stored forecast."""
-    ledger = valid_requests(read_table(spark, data_dir, "forecast_prices"))
-    stored = load_models(spark, models or data_dir)
-    fresh = model_forecaster(read_history(spark, data_dir), stored)(project(ledger, *LEDGER_KEY))
+    entries = valid_requests(read_ledger(spark, data_dir, ledger))
+    fresh = stored_forecaster(spark, data_dir, models or data_dir)(project(entries, *LEDGER_KEY))
     kept = {name: f"stored_{column}" for name, column in FORECAST_COLUMNS.items()}
-    old = project(ledger, *LEDGER_KEY, **{kept[n]: finite(c) for n, c in FORECAST_COLUMNS.items()})
+    old = project(entries, *LEDGER_KEY, **dict(zip(kept.values(), map(finite, FORECASTS))))
     rows = per_competitor(
         old.join(fresh, LEDGER_KEY), stored_forecast=kept, new_forecast=FORECAST_COLUMNS
     )

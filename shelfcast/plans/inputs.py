@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.models.scoring import model_forecaster
+from shelfcast.models.storage import load_models
 from shelfcast.operators.daily import last_observed_day
 from shelfcast.operators.features import History
+from shelfcast.operators.ledger import Forecaster
+from shelfcast.schemas import LEDGER_KEY
 from shelfcast.sellers import SELLERS, Sellers
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.store import KeyedTable
+from shelfcast.sources.tables import conform, read_table
 
 # The stretch at the end of the history that validation and backtests hold out.
 HOLDOUT_DAYS = 28
@@ -19,6 +24,18 @@ def read_history(spark: SparkSession, data_dir: str, sellers: Sellers = SELLERS)
     return History(*(read_table(spark, data_dir, table) for table in tables), sellers)
 
 
+def read_ledger(spark: SparkSession, data_dir: str, ledger: str | None) -> DataFrame:
+    """The ledger that service jobs keep at ``ledger``, or else the table ``forecast_prices``."""
+    if ledger is None:
+        return read_table(spark, data_dir, "forecast_prices")
+    return conform(KeyedTable(spark, ledger, LEDGER_KEY).read(), "forecast_prices")
+
+
+def stored_forecaster(spark: SparkSession, history: str, models: str) -> Forecaster:
+    """A forecaster from the history tables in one folder and the models stored in another."""
+    return model_forecaster(read_history(spark, history), load_models(spark, models))
+
+
 def cutoff_day(history: History, days_back: int) -> str:
     """The date ``days_back`` days before the history ends, as a SQL constant."""
     return f"date_sub({last_observed_day(history.prices)}, {days_back})"

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.values import only_if
 from shelfcast.functions.windows import Ordered
-from shelfcast.models.scoring import model_forecaster
-from shelfcast.models.storage import load_models
 from shelfcast.operators.calls import (
     ACTUALS_ENDPOINT,
     ENDPOINTS,
@@ -25,7 +23,6 @@ from shelfcast.operators.calls import (
 from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ledger import (
-    Forecaster,
     answer,
     backfilled_rows,
     latest_price_forecaster,
@@ -33,7 +30,7 @@ from shelfcast.operators.ledger import (
     with_call_numbers,
 )
 from shelfcast.operators.requests import valid_requests
-from shelfcast.plans.inputs import read_history
+from shelfcast.plans.inputs import stored_forecaster
 from shelfcast.plans.service.desk import Desk, open_ledger
 from shelfcast.schemas import ACTUALS, FORECASTS, LEDGER_COLUMNS, LEDGER_KEY
 from shelfcast.sources.scratch import Scratch, output_folder
@@ -89,7 +86,7 @@ def forecast_batch(
     """
     desk = Desk(spark, data_dir, ledger, output)
     parsed = parse_calls(_call_log(spark, data_dir, calls), FORECAST_ENDPOINT)
-    desk.handle(parsed, _forecaster(spark, history or data_dir, models or data_dir))
+    desk.handle(parsed, stored_forecaster(spark, history or data_dir, models or data_dir))
     return project(desk.answers.read(), "seq", *LEDGER_KEY, *FORECASTS, "inserted", "error")
 
 
@@ -120,7 +117,7 @@ def replay_service_calls(
     """Rebuild the ledger from the whole call log, as if applied one by one in order of arrival."""
     desk = Desk(spark, data_dir, ledger, output)
     parsed = parse_calls(_call_log(spark, data_dir, calls))
-    desk.handle(parsed, _forecaster(spark, history or data_dir, models or data_dir))
+    desk.handle(parsed, stored_forecaster(spark, history or data_dir, models or data_dir))
     return desk.ledger.read()
 
 
@@ -138,8 +135,8 @@ def service_responses(
     """
     parsed = Scratch(spark).stage(parse_calls(_call_log(spark, data_dir, calls)))
     ledger = with_call_numbers(read_table(spark, data_dir, "forecast_prices"))
-    settled = settle(ledger, parsed, _forecaster(spark, history or data_dir, models or data_dir))
-    responses = with_json_response(answer(parsed, settled))
+    forecaster = stored_forecaster(spark, history or data_dir, models or data_dir)
+    responses = with_json_response(answer(parsed, settle(ledger, parsed, forecaster)))
     return project(responses, "seq", "endpoint", accepted="error is null", response="response")
 
 
@@ -208,10 +205,6 @@ def _call_log(spark: SparkSession, data_dir: str, calls: str | None) -> DataFram
     return conform(spark.read.parquet(calls), "service_calls")
 
 
-def _forecaster(spark: SparkSession, history: str, models: str) -> Forecaster:
-    return model_forecaster(read_history(spark, history), load_models(spark, models))
-
-
 def _sort_out(parsed: DataFrame, columns: list[str], output: str, kind: str) -> DataFrame:
     """Write valid and rejected calls to tables of their own, and return them together."""
     spark = parsed.sparkSession

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.text import csv_fields, decimal_number, iso_date, whole_number
 from shelfcast.functions.values import literal, one_of, only_if, struct, without_nan
 from shelfcast.functions.windows import Ordered
-from shelfcast.operators.frames import aggregate, assign, project
+from shelfcast.operators.frames import assign, project
 from shelfcast.operators.joins import fits_broadcast, lookup
+from shelfcast.operators.ordering import with_position_in_group
 from shelfcast.schemas import TABLE_SCHEMAS
 from shelfcast.sources.scratch import Scratch
 from shelfcast.sources.store import Commits
@@ -43,7 +44,6 @@ _EXPORT_DIALECT = {
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as numbered lines."""
-    split = ["file_name", "split_start"]
     lines = Scratch(spark).stage(
         project(
             spark.read.text(str(folder)),
@@ -53,10 +53,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             line_text="value",
         )
     )
-    lines_before = f"sum(count(*)) {Ordered(['file_name'], ['split_start']).before}"
-    shifts = aggregate(lines, split, shift=f"coalesce({lines_before}, 0) + 1 - min(row_id)")
-    placed = lookup(lines, shifts, split, small=fits_broadcast(shifts))
-    return project(placed, "file_name", line_no="row_id + shift", line_text="line_text")
+    numbered = with_position_in_group(lines, Ordered(["file_name"], ["split_start"]), "line_no")
+    return project(numbered, *LINE_KEY, "line_text")
 
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:

@@ -21,6 +21,10 @@ class Folder:
         """Whether a file or folder exists at a relative path."""
         return self._files.exists(self._handle.suffix(f"/{name}"))
 
+    def touch(self, name: str) -> None:
+        """Create an empty file at a relative path."""
+        self._files.createNewFile(self._handle.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """The folder's entries in name order; none if it does not exist."""
         if not self.exists():

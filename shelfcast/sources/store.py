@@ -1,6 +1,6 @@
 """Results that are only ever added to, so that a failed run leaves the previous state readable.
 
-Every write goes to a new numbered folder and counts once Spark has put ``_SUCCESS`` in it::
+Every write goes to a new numbered folder and counts once a ``_COMMITTED`` file follows it::
 
     ledger/commit=00000001-full-unlabelled-5f0c.../
     ledger/commit=00000002-more-<label>-a41e.../
@@ -24,6 +24,7 @@ from shelfcast.operators.joins import lookup
 from shelfcast.sources.folders import Folder
 
 _PREFIX = "commit="
+_MARKER = "_COMMITTED"
 _DAY = "time_key"
 _MOST_DAY_RANGES = 64
 
@@ -54,9 +55,10 @@ class Commits(Folder):
             return earlier
         number = max((int(commit.number) for commit in self._attempts()), default=0) + 1
         kind = "full" if full else "more"
-        path = self._path(_Commit(f"{number:08d}", kind, label or "unlabelled", uuid4().hex))
-        save(path)
-        return path
+        commit = _Commit(f"{number:08d}", kind, label or "unlabelled", uuid4().hex)
+        save(self._path(commit))
+        self.touch(f"{commit.name}/{_MARKER}")
+        return self._path(commit)
 
     def labelled(self, label: str) -> str | None:
         """The path of the finished commit with this label, if there is one."""
@@ -77,7 +79,7 @@ class Commits(Folder):
         return [_Commit(*name.split("-")) for name in names]
 
     def _finished(self, commit: _Commit) -> bool:
-        return self.holds(f"{commit.name}/_SUCCESS")
+        return self.holds(f"{commit.name}/{_MARKER}")
 
     def _path(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.name}"

@@ -36,8 +36,9 @@ class Inbox:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The delivered rows, oldest files first, under the declared schema of ``table``."""
-        reader = spark.readStream.schema(table_ddl(table))
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(str(self.path))
+        # By default Spark would skip a file that is dated a week before the newest one.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.schema(table_ddl(table)).options(**options).parquet(str(self.path))
 
     def run(self, rows: DataFrame, apply: Callable[[DataFrame, str], None], output: str) -> None:
         """Hand each micro-batch's new and updated rows to ``apply``, with the batch's label.
