@@ -1,5 +1,5 @@
 """Builders of Spark SQL expressions. They take and return SQL text and use built-in functions only.
 
 Text reaches the JVM in one call, where the same formula made of ``Column`` objects takes several
-calls per operator; for the wide feature plans that is the difference of seconds.
+calls per operator. For the wide feature plans that saves thousands of calls.
 """

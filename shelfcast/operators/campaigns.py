@@ -45,11 +45,15 @@ def campaign_calendar(campaigns: DataFrame) -> DataFrame:
     return project(days, *SELLER_DAY, "winner.*", "n_campaigns")
 
 
-def with_campaign(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Add the seller's ``chain_campaign`` of the day, ``campaign_active`` and ``campaign_type``."""
+def with_campaign(rows: DataFrame, campaigns: DataFrame, salt_by: str = "sku") -> DataFrame:
+    """Add the seller's ``chain_campaign`` of the day, ``campaign_active`` and ``campaign_type``.
+
+    If the calendar is too large to broadcast, a crowded day is spread out by ``salt_by``.
+    """
     calendar = project(campaign_calendar(campaigns), *SELLER_DAY, "chain_campaign")
+    is_small = covered_days_fit_broadcast(campaigns)
     return assign(
-        lookup(rows, calendar, SELLER_DAY, small=covered_days_fit_broadcast(campaigns)),
+        lookup(rows, calendar, SELLER_DAY, small=is_small, salt_by=salt_by),
         campaign_active=flag("chain_campaign is not null"),
         campaign_type=campaign_type("chain_campaign"),
     )

@@ -118,6 +118,7 @@ def target_rows(history: History, keys: DataFrame) -> DataFrame:
     asked = project(keys, "sku", time_key=date_of_key("time_key"), is_observed="false")
     timeline = by_sku(days).unionByName(by_sku(asked), allowMissingColumns=True)
 
+    # A key's deviation is its own day's, else that left by the last day before, else the series'.
     inherited, deviations = {}, {}
     for seller in history.sellers.competitors:
         series_std = market.column(seller, "series_std")
@@ -126,6 +127,8 @@ def target_rows(history: History, keys: DataFrame) -> DataFrame:
             own, upcoming = market.column(seller, name), market.column(seller, next_name)
             inherited[upcoming] = f"last({upcoming}, true) {TIMELINE.so_far}"
             deviations[own] = f"coalesce({own}, {upcoming}, {series_std})"
+
+    # All else comes from the observed row of the same date, which follows the key directly.
     of_the_day = [name for name in days.columns if name not in (*asked.columns, *inherited)]
     next_row = f"lead(struct(time_key, {listed(of_the_day)})) {TIMELINE.over}"
     same_day = {

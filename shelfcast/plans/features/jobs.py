@@ -114,7 +114,8 @@ def encode_leaflets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every price row with whether its seller ran a campaign that day, and of which kind."""
-    rows = with_campaign(_prices(spark, data_dir), read_table(spark, data_dir, "chain_campaigns"))
+    campaigns = read_table(spark, data_dir, "chain_campaigns")
+    rows = with_campaign(_prices(spark, data_dir), campaigns, salt_by="src_ord")
     return project(rows, "src_ord", *SELLER_DAY, "campaign_active", "campaign_type")
 
 
