@@ -11,6 +11,8 @@ from shelfcast.operators.frames import aggregate, assign, project
 
 # No key with less than this share of the rows counts as hot, which bounds the list of hot ones.
 _SMALLEST_HOT_SHARE = 1e-4
+# Nor does one with fewer rows than this: splitting it would cost more than it saves.
+_FEWEST_HOT_ROWS = 256
 # Sketches are merged in this many groups first, so that no task merges them all.
 _SKETCH_GROUPS = 256
 
@@ -57,7 +59,8 @@ def hot_values(rows: DataFrame, value: str) -> dict[str | int, float]:
     """
     tasks = task_count(rows)
     share = max(1 / tasks, _SMALLEST_HOT_SHARE)
-    found = frequent_values(rows, value, share, error=share / 3).collect()
+    frequent = frequent_values(rows, value, share, error=share / 3)
+    found = frequent.where(f"n_rows >= {_FEWEST_HOT_ROWS}").collect()
     hottest_first = sorted(found, key=lambda row: (-row.n_rows, row.value))
     return {row.value: tasks * row.n_rows / row.total_rows for row in hottest_first}
 

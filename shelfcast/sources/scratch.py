@@ -22,14 +22,12 @@ def shared_root(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor reaches")
-        root = tempfile.mkdtemp(prefix="shelfcast-")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor reaches")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfcast-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

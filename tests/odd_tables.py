@@ -60,20 +60,24 @@ def write_with_odd_rows(sample_dir: str, folder: Path) -> str:
 def _odd_rows() -> dict[str, list[tuple]]:
     draw = random.Random(7)
     keys = [(sku, key) for sku in SKUS for key in DATE_KEYS + NO_DATE_KEYS]
-    loose_keys = [*keys, (None, 20241101), (HOT_SKU, None), *[(HOT_SKU, 20241102)] * 60]
+    loose_keys = [*keys, (None, 20241101), (HOT_SKU, None)]
+    hot_key = (HOT_SKU, 20241102)
+
+    def arrivals(spread: int, hot: int) -> list[tuple]:
+        """Keys in random order, one of them often enough to be salted."""
+        return draw.sample(draw.choices(loose_keys, k=spread) + [hot_key] * hot, spread + hot)
 
     def amounts(count: int) -> list[float | None]:
         return draw.choices([None, None, nan, inf, 0.0, -2.5, 1.25, 2.0, 3.75, 4.5], k=count)
 
-    def call() -> tuple:
-        sku, key = draw.choice(loose_keys)
+    def call(sku: str | None, key: int | None) -> tuple:
         prices = [2, " 2.5 ", "1e1", "x"]
         actuals = {f"pvp_is_{name}_actual": draw.choice(prices) for name in (A, B)}
         sent_at = draw.choice([None, datetime(2024, 10, 27) + timedelta(hours=draw.randrange(30))])
         endpoint = draw.choice([FORECAST_ENDPOINT, ACTUALS_ENDPOINT] * 5 + [""])
         return sent_at, endpoint, json.dumps({"sku": sku, "time_key": key, **actuals})
 
-    calls = numbered((call() for _ in range(300)), _FAR_FROM_SAMPLE)
+    calls = numbered((call(*key) for key in arrivals(300, 1200)), _FAR_FROM_SAMPLE)
     return {
         "product_prices": odd_prices(seed=1, hot_rows=3600, other_rows=600),
         "chain_campaigns": [
@@ -89,9 +93,9 @@ def _odd_rows() -> dict[str, list[tuple]]:
         "product_structures": numbered(
             [(HOT_SKU, None), (HOT_SKU, 101), ("", -5), ("007", 2**40), (None, 7)], start=-9
         ),
-        "forecast_requests": numbered(draw.choices(loose_keys, k=250), _FAR_FROM_SAMPLE),
+        "forecast_requests": numbered(arrivals(250, 300), _FAR_FROM_SAMPLE),
         "actual_prices": numbered(
-            ((*key, *amounts(2)) for key in draw.choices(loose_keys, k=250)), _FAR_FROM_SAMPLE
+            ((*key, *amounts(2)) for key in arrivals(250, 300)), _FAR_FROM_SAMPLE
         ),
         "forecast_prices": [(*key, *amounts(4)) for key in draw.sample(keys, 70)],
         "service_calls": calls + calls[:20],

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -54,3 +55,9 @@ def test_scratch_space_lies_in_the_shared_folder_and_goes_with_its_block(spark):
         assert scratch.stage(spark.range(3)).count() == 3
         assert Path(scratch.path).parent == Path(shared_root(spark))
     assert not scratch.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
