@@ -5,16 +5,11 @@ Stored and newly trained models share this form, so every scoring job can serve
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Tasks get this module inside their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Columns of the training table that a model may list but is never given.
 NON_FEATURES = ("pvp_was", "time_key", "sku", "competitor")
