@@ -6,10 +6,3 @@ operator that adds columns replaces input columns of the same name and keeps all
 
 Words, shingles, lines and rows are compared by 64-bit hashes.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

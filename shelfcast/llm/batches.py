@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Working arrays are some 40 times the size of their text; at this size they stay in the cache.
-SLICE_BYTES = 2**18
+SLICE_BYTES = 2**16
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

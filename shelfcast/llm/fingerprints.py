@@ -48,18 +48,19 @@ class Fingerprinter:
         size = _PACK_BITS // 8
         lowest_bits = sum(1 << place for place in range(0, _PACK_BITS, self.bits))
 
-        def unpacked(fingerprint: Column | str, part: Column) -> Column:
-            digits = F.hex(F.substring(fingerprint, part * size + 1, size))
-            return F.conv(digits, 16, 10).cast("long")
+        def unpacked(fingerprint: Column) -> Column:
+            def number(part: Column) -> Column:
+                digits = F.hex(F.substring(fingerprint, part * size + 1, size))
+                return F.conv(digits, 16, 10).cast("long")
+
+            return F.transform(_range(self.bins * self.bits // _PACK_BITS), number)
 
         def unequal_bins(difference: Column) -> Column:
             shifted = (F.shiftright(difference, places) for places in range(self.bits))
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        differences = F.transform(
-            _range(self.bins * self.bits // _PACK_BITS),
-            lambda part: unpacked(left, part).bitwiseXOR(unpacked(right, part)),
-        )
+        sides = (_let(left, unpacked), _let(right, unpacked))
+        differences = F.zip_with(*sides, lambda a, b: a.bitwiseXOR(b))
         unequal = F.aggregate(differences, F.lit(0), lambda total, x: total + unequal_bins(x))
         estimate = 1 - unequal / (self.bins * (1 - 2.0**-self.bits))
         return _let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
@@ -130,6 +131,6 @@ def _range(count: int) -> Column:
     return F.sequence(F.lit(0), F.lit(count - 1))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def _let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row; used directly in a lambda it would be redone per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
