@@ -11,9 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.decontamination import find_benchmark_overlap
+from shelfcast.llm.identifiers import KINDS
 from shelfcast.llm.language import fit_language_model
+from shelfcast.llm.line_dedup import remove_repeated_blocks
+from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.mixing import mix_sources, source_rates
+from shelfcast.llm.near_duplicates import find_near_duplicates
+from shelfcast.llm.sanitisation import Sanitiser
+from shelfcast.llm.text_likelihood import fit_suffix_tree
 from shelfcast.llm.token_counts import count_tokens
+from shelfcast.llm.toxicity import TOXIC_FROM, fit_toxicity_model
 from shelfcast.operators.frames import project
 
 
@@ -21,6 +28,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, linked by a similarity of five-word shingles from 0.85."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir), MinHash(threshold=0.85))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from four fifths of them."""
     docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, of=5)
@@ -28,6 +40,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.selectExpr("doc_id", f"{held_out} as held_out", "lang_pred", "score")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that earlier ones hold, and how much it lost."""
+    docs = project(read_corpus_table(spark, data_dir), "doc_id", "text", before="length(text)")
+    return project(
+        remove_repeated_blocks(docs),
+        "doc_id",
+        "text",
+        n_lines_removed="bigint(size(removed_lines))",
+        n_chars_removed="bigint(coalesce(before - length(text), 0))",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its identifiers by kind, a digest of their spans, and all spans to mask."""
+
+    def joined(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return project(
+        Sanitiser().sanitise(read_corpus_table(spark, data_dir).select("doc_id", "text")),
+        "doc_id",
+        **{f"n_{kind}": f"bigint(size(filter(spans, s -> s.kind = '{kind}')))" for kind in KINDS},
+        base_sha256=f"sha2({joined(f'filter(spans, s -> s.kind in {KINDS})')}, 256)",
+        spans=joined("spans"),
+    )
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = 2048
 ) -> DataFrame:
@@ -44,6 +83,34 @@ def token_counts(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from three quarters of the labels."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(2, of=4)
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"not {held_out}")
+    return project(
+        fit_toxicity_model(docs, labels).score(docs),
+        "doc_id",
+        held_out=held_out,
+        score="toxicity",
+        predicted=f"int(toxicity >= {TOXIC_FROM}d)",
+    )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of nine tenths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, of=10)
+    model = fit_suffix_tree(docs.where(f"not {held_out}"))
+    return model.score(docs).selectExpr(
+        "doc_id",
+        f"{held_out} as held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.train_tokens}L as train_tokens",
+        "base_score",
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document come from the benchmark, and from which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
