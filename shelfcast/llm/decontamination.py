@@ -184,7 +184,7 @@ def _fingerprints(
         if sieve is not None:
             passed = sieve.passes(hashes)
             positions, hashes = positions[passed], hashes[passed]
-        owner = np.searchsorted(words.offsets, positions, side="right") - 1
+        owner = words.owners_of(positions)
         steps = np.arange(span - gram)
         fields = {
             "hash": hashes,

@@ -25,9 +25,10 @@ TIERS = (0.45, 0.58, 0.7, 0.85)
 # A term's share of toxic documents is smoothed by this many documents of average toxicity.
 PRIOR_DOCS = 2
 FEATURES = (
-    *(f"lexicon_{measure}_{tier}" for tier in TIERS for measure in ("hits", "density")),
+    *(f"lexicon_density_{tier}" for tier in TIERS),
     "second_person_density",
     "addressed_density",
+    "peak_hits",
     "capital_rate",
     "punctuation_rate",
     "exclamation_rate",
@@ -36,6 +37,8 @@ FEATURES = (
 )
 
 _NEAR_WORDS = 5
+# The most hits of the top tier in this many words; it finds an outburst in a long text.
+_PEAK_WORDS = 100
 # Densities are damped by this many extra words, so that one hit in a short text is not extreme.
 _DAMPING_WORDS = 30
 _SEED_HASHES = Words.of([SEED_WORDS], LETTERS_AND_DIGITS).hashes
@@ -79,9 +82,9 @@ class Lexicon:
         words, codes = reading.words, reading.codes
         strength = self._strength(reading, labels)
         damped = words.counts + _DAMPING_WORDS
-        hits = [count_between(strength >= tier, words.offsets) for tier in TIERS]
+        hits = [strength >= tier for tier in TIERS]
         second_person = np.isin(words.hashes, _SECOND_PERSON_HASHES)
-        word_marks = (second_person, _near(strength >= TIERS[1], second_person, words))
+        word_marks = (*hits, second_person, _near(hits[1], second_person, words))
         character_marks = (
             LETTERS_AND_DIGITS.to_lower.take(codes, mode="clip") != 0,
             ~reading.in_word & (codes > ord(" ")),
@@ -92,8 +95,8 @@ class Lexicon:
         starts = words.text_starts
         return np.column_stack(
             [
-                *(measure for count in hits for measure in (count, count / damped)),
                 *(count_between(marks, words.offsets) / damped for marks in word_marks),
+                _peak(hits[-1], words),
                 *(count_between(marks, starts) / np.diff(starts) for marks in character_marks),
             ]
         )
@@ -107,7 +110,7 @@ class Lexicon:
             at = np.flatnonzero(entries >= 0)
             toxic, clean = self.toxic[entries[at]], self.clean[entries[at]]
             if labels is not None:
-                own = labels[np.searchsorted(words.offsets, at, side="right") - 1]
+                own = labels[words.owners_of(at)]
                 toxic, clean = toxic - own, clean - (1 - own)
             strength[at] = np.maximum(strength[at], term_strength(toxic, clean, self.toxic_share))
         return strength
@@ -121,9 +124,18 @@ def term_strength[Counts](toxic: Counts, clean: Counts, toxic_share: float) -> C
 def _near(marks: np.ndarray, targets: np.ndarray, words: Words) -> np.ndarray:
     """Those of the marked words that have a target word close by in the same text."""
     at, before = np.flatnonzero(marks), offsets_of(targets)
-    text = np.searchsorted(words.offsets, at, side="right") - 1
+    text = words.owners_of(at)
     start = np.maximum(at - _NEAR_WORDS, words.offsets[text])
     end = np.minimum(at + _NEAR_WORDS + 1, words.offsets[text + 1])
     near = np.zeros_like(marks)
     near[at] = before[end] > before[start]
     return near
+
+
+def _peak(marks: np.ndarray, words: Words) -> np.ndarray:
+    at = np.flatnonzero(marks)
+    text = words.owners_of(at)
+    reach = np.searchsorted(at, np.minimum(at + _PEAK_WORDS, words.offsets[text + 1]))
+    peaks = np.zeros(len(words.counts), np.int64)
+    np.maximum.at(peaks, text, reach - np.arange(len(at)))
+    return peaks

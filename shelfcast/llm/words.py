@@ -71,9 +71,9 @@ class Words:
     def of(cls, texts: Sequence[str], alphabet: Alphabet) -> Words:
         return cls(*code_points(texts), alphabet)
 
-    def owners(self) -> np.ndarray:
-        """The number of each word's text."""
-        return np.repeat(np.arange(len(self.counts)), self.counts)
+    def owners_of(self, positions: np.ndarray) -> np.ndarray:
+        """The number of the text that each of some words belongs to."""
+        return np.searchsorted(self.offsets, positions, side="right") - 1
 
     def stems(self, length: int) -> np.ndarray:
         """A hash of each word's first ``length`` code points, distinct from hashes of words."""
@@ -81,7 +81,8 @@ class Words:
 
     def spaced(self, gap: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes with ``gap`` zeros around every text, and each word's place among them."""
-        places = np.arange(len(self.hashes)) + gap * (self.owners() + 1)
+        gaps_before = np.repeat(np.arange(1, len(self.offsets)), self.counts)
+        places = np.arange(len(self.hashes)) + gap * gaps_before
         padded = np.zeros(len(self.hashes) + gap * (len(self.counts) + 1), np.int64)
         padded[places] = self.hashes
         return padded, places
