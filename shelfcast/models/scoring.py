@@ -6,7 +6,7 @@ trees written out as SQL would be far more than Spark can plan or compile in goo
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_key, date_of_key
 from shelfcast.functions.values import choose, listed, literal, one_of, only_if
-from shelfcast.models.trees import ModelColumn, TreeModel
+from shelfcast.models.trees import ModelColumn, ModelError, TreeModel
 from shelfcast.operators.daily import DAILY_KEY
 from shelfcast.operators.features import FEATURES, History, target_rows
 from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.ledger import Forecaster
-from shelfcast.schemas import FORECAST_COLUMNS, LEDGER_KEY
+from shelfcast.schemas import FORECASTS, LEDGER_KEY
+from shelfcast.sources.scratch import Scratch
 
 Models = Mapping[str, TreeModel]
 
@@ -30,10 +31,13 @@ def input_vector(model: TreeModel, features: Mapping[str, str] | None = None) ->
 
     ``features`` maps feature names to expressions; by default each is the column of its name.
     A feature that is not on offer is null, and so is a category that the model has never seen.
+    An ``int`` column cannot be null, so its absence is an error.
     """
     offered = features or {name: name for name in FEATURES}
 
     def value(column: ModelColumn) -> str:
+        if column.dtype == "int" and column.feature not in offered:
+            raise ModelError(f"a model needs the int column {column.feature!r}, which is not built")
         source = offered.get(column.feature, "null")
         is_category = column.dtype == "category"
         return only_if(one_of(source, column.categories), source) if is_category else source
@@ -42,9 +46,10 @@ def input_vector(model: TreeModel, features: Mapping[str, str] | None = None) ->
     return f"cast(array({values}) as array<double>)"
 
 
-def input_vector_of_row(models: Models) -> str:
+def input_vector_of_row(models: Models, features: Sequence[str] = FEATURES) -> str:
     """The input vector for the model of each row's ``competitor``."""
-    vectors = {name: input_vector(model) for name, model in models.items()}
+    offered = {name: name for name in features}
+    vectors = {name: input_vector(model, offered) for name, model in models.items()}
     return choose("competitor", vectors, default="cast(null as array<double>)")
 
 
@@ -58,7 +63,7 @@ def prediction(model: TreeModel, features: Mapping[str, str] | None = None) -> C
     return forecast(F.expr(input_vector(model, features)))
 
 
-def prediction_of_row(models: Models) -> Column:
+def prediction_of_row(models: Models, features: Sequence[str] = FEATURES) -> Column:
     """The forecast of the model of each row's ``competitor``; null if it has none."""
 
     @F.arrow_udf("double")
@@ -71,14 +76,14 @@ def prediction_of_row(models: Models) -> Column:
             result = pc.replace_with_mask(result, is_own, values)
         return result
 
-    return forecast("competitor", F.expr(input_vector_of_row(models)))
+    return forecast("competitor", F.expr(input_vector_of_row(models, features)))
 
 
 def forecast_keys(keys: DataFrame, history: History, models: Models) -> DataFrame:
-    """Both competitors' forecasts for distinct keys; null for a competitor without a model."""
+    """Both competitors' forecasts for distinct keys, in their order; null without a model."""
     forecasts = {
         column: f"max({only_if(f'competitor = {literal(name)}', 'prediction')})"
-        for name, column in FORECAST_COLUMNS.items()
+        for name, column in zip(history.sellers.competitors, FORECASTS)
     }
     return aggregate(_predictions(keys, history, models), LEDGER_KEY, **forecasts)
 
@@ -92,9 +97,14 @@ def forecast_days(days: DataFrame, history: History, models: Models) -> DataFram
 
 def model_forecaster(history: History, models: Models) -> Forecaster:
     """A forecaster that reads only as much of the history as each batch of keys needs."""
-    return lambda keys: forecast_keys(keys, history.narrowed_to(keys), models)
+
+    def forecast(keys: DataFrame) -> DataFrame:
+        keys = Scratch(keys.sparkSession).stage(keys)
+        return forecast_keys(keys, history.narrowed_to(keys), models)
+
+    return forecast
 
 
 def _predictions(keys: DataFrame, history: History, models: Models) -> DataFrame:
-    features = target_rows(history, keys)
-    return features.select(*DAILY_KEY, prediction_of_row(models).alias("prediction"))
+    predicted = prediction_of_row(models, history.features)
+    return target_rows(history, keys).select(*DAILY_KEY, predicted.alias("prediction"))

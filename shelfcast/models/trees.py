@@ -5,7 +5,7 @@ Stored and newly trained models share this form, so every scoring job can serve
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -39,11 +39,6 @@ class Node(NamedTuple):
     right_node: int = -1
     leaf_value: float = 0.0
 
-    def sends_left(self, values: np.ndarray) -> np.ndarray:
-        if self.node_kind == "at_most":
-            return ~(values > self.threshold) if self.null_left else values <= self.threshold
-        return np.isin(values, self.categories) | (np.isnan(values) & self.null_left)
-
 
 Tree = Mapping[int, Node]
 Batch = Mapping[str, np.ndarray]
@@ -95,16 +90,37 @@ class TreeModel(NamedTuple):
 
     def predict(self, batch: Batch, size: int, rounds: Iterable[int] | None = None) -> np.ndarray:
         """The sum of the leaves that ``size`` rows reach in some rounds, by default in all."""
-        total = np.zeros(size)
+        return sum(self.leaf_values(batch, size, rounds), np.zeros(size))
+
+    def leaf_values(
+        self, batch: Batch, size: int, rounds: Iterable[int] | None = None
+    ) -> Iterator[np.ndarray]:
+        """Round by round, the leaf that each row reaches."""
+        values = np.concatenate([np.zeros(size), *batch.values()])
+        starts = {name: place * size for place, name in enumerate(["", *batch])}
         for number in self.rounds if rounds is None else rounds:
-            total += _leaf_values(self.trees[number], 0, batch)
-        return total
-
-
-def _leaf_values(tree: Tree, node_no: int, batch: Batch) -> np.ndarray | float:
-    """Every test is made on whole columns, which for small trees beats dividing up the rows."""
-    node = tree[node_no]
-    if node.node_kind == "leaf":
-        return node.leaf_value
-    left, right = (_leaf_values(tree, child, batch) for child in (node.left_node, node.right_node))
-    return np.where(node.sends_left(batch[node.feature]), left, right)
+            yield _descend(self.trees[number], values, starts, size)
+
+
+def _descend(tree: Tree, values: np.ndarray, starts: Mapping[str, int], size: int) -> np.ndarray:
+    """Move all rows down one level at a time, with one gather however many nodes the level has."""
+    level, rows = [tree[0]], np.arange(size)
+    places = np.zeros_like(rows)
+    while any(node.node_kind != "leaf" for node in level):
+        inputs = values.take(np.take([starts.get(node.feature, 0) for node in level], places) + rows)
+        left = inputs <= np.take([node.threshold for node in level], places)
+        for place, node in enumerate(level):
+            if node.node_kind == "in_set":
+                here = np.flatnonzero(places == place)
+                left[here] = np.isin(inputs[here], node.categories)
+        if any(takes_null := [node.null_left for node in level]):
+            left |= np.isnan(inputs) & np.take(takes_null, places)
+
+        # A leaf moves down as it is, so that its rows need no special care.
+        below, targets = [], []
+        for node in level:
+            is_leaf = node.node_kind == "leaf"
+            targets += [len(below), len(below) + (not is_leaf)]
+            below += [node] if is_leaf else [tree[node.right_node], tree[node.left_node]]
+        level, places = below, np.take(targets, 2 * places + left)
+    return np.take([node.leaf_value for node in level], places)

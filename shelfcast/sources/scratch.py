@@ -56,6 +56,9 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self.close()
+
+    def close(self) -> None:
         self._files.cancelDeleteOnExit(self._handle)
         self._files.delete(self._handle, True)
 

@@ -1,17 +1,18 @@
-"""Scoring, storage and the two learners, on rows built here."""
+"""Scoring, storage and boosting, on rows built here."""
 
 from math import inf
 
 import numpy as np
 import pytest
 
-from shelfcast.models import additive, mllib
+from shelfcast.models import passes
 from shelfcast.models.evaluation import with_early_stop
 from shelfcast.models.params import Boosting
 from shelfcast.models.scoring import prediction
 from shelfcast.models.storage import load_models, save_models
-from shelfcast.models.training import train_with_early_stopping
+from shelfcast.models.training import recorded_errors, train, train_on_all
 from shelfcast.models.trees import ModelColumn, ModelError, Node, TreeModel
+from shelfcast.plans.forecasts.jobs import score_requests
 from shelfcast.plans.requests.jobs import align_model_inputs
 from shelfcast.sources.tables import small_table
 from tests.tables import A, B, tuples, write_tables
@@ -21,6 +22,7 @@ COLUMNS = (
     ModelColumn("month", "int"),
     ModelColumn("leaflet", "category", (0, 2, 3)),
 )
+FEATURE_NAMES = [column.feature for column in COLUMNS]
 ROW_SCHEMA = "pvp_was_peer double, month int, leaflet int, pvp_was double"
 
 
@@ -81,64 +83,87 @@ def test_the_models_saved_last_are_loaded_unchanged(spark, tmp_path):
         load_models(spark, tmp_path)
 
 
-def test_an_absent_int_column_stops_the_alignment(spark, tmp_path):
-    data = write_tables(tmp_path, model_columns=[(A, 1, "shelf_count", "int", [])])
+@pytest.mark.parametrize("job", [align_model_inputs, score_requests])
+def test_an_absent_int_column_stops_the_job(spark, tmp_path, job):
+    data = write_tables(
+        tmp_path,
+        model_columns=[(name, 1, "shelf_count", "int", []) for name in (A, B)],
+        model_nodes=[(name, 1, 0, *Node("leaf")) for name in (A, B)],
+    )
     with pytest.raises(ModelError, match="shelf_count"):
-        align_model_inputs(spark, data)
+        job(spark, data)
 
 
-def boost_row_by_row(inputs, labels, params):
-    """Greedy single-feature trees, fitted to every row's residual in every round."""
+def split_rows(spark, training, validation=()):
+    rows = [*((*row, A, False) for row in training), *((*row, A, True) for row in validation)]
+    return small_table(spark, rows, f"{ROW_SCHEMA}, competitor string, is_validation boolean")
 
-    def best_split(values, residuals, is_category):
+
+def predictions(model, samples):
+    return model.predict(dict(zip(FEATURE_NAMES, np.array(samples).T)), len(samples))
+
+
+def boost_row_by_row(samples, params):
+    """Greedy trees over all features, fitted to every row's residual in every round."""
+    inputs, labels = np.array(samples)[:, :-1], np.array(samples)[:, -1]
+
+    def splits(values, residuals, is_category):
         groups = np.unique(values)
         if is_category:
             groups = sorted(groups, key=lambda group: residuals[values == group].mean())
-        splits = [np.isin(values, groups[:size]) for size in range(1, len(groups))]
-        scored = [
-            (sum(residuals[side].sum() ** 2 / side.sum() for side in (left, ~left)), left)
-            for left in splits
-            if min(left.sum(), (~left).sum()) >= params.min_leaf_rows
+        for left in (np.isin(values, groups[:size]) for size in range(1, len(groups))):
+            if min(left.sum(), (~left).sum()) >= params.min_leaf_rows:
+                yield sum(residuals[side].sum() ** 2 / side.sum() for side in (left, ~left)), left
+
+    def grow(rows, residuals, depth):
+        fitted = np.full(len(rows), residuals.mean())
+        options = [
+            split
+            for column, values in zip(COLUMNS, rows.T if depth else ())
+            for split in splits(values, residuals, column.dtype == "category")
         ]
-        return max(scored, key=lambda split: split[0], default=(0, None))
-
-    def grow(values, residuals, is_category, depth):
-        fitted = np.full(len(values), residuals.mean())
-        _, left = best_split(values, residuals, is_category)
-        if depth and left is not None:
+        if options:
+            _, left = max(options, key=lambda split: split[0])
             for side in (left, ~left):
-                fitted[side] = grow(values[side], residuals[side], is_category, depth - 1)
+                fitted[side] = grow(rows[side], residuals[side], depth - 1)
         return fitted
 
     predicted = np.full(len(labels), labels.mean())
     for _ in range(params.max_rounds):
-        options = [(inputs[c.feature], labels - predicted, c.dtype == "category") for c in COLUMNS]
-        chosen = max(options, key=lambda option: best_split(*option)[0])
-        predicted += params.learning_rate * grow(*chosen, params.max_depth)
+        predicted += params.learning_rate * grow(inputs, labels - predicted, params.max_depth)
     return predicted
 
 
-def test_boosting_from_one_pass_equals_boosting_row_by_row(spark, samples):
-    params = Boosting(max_rounds=80, max_depth=2, learning_rate=0.1)
-    rows = small_table(spark, samples, ROW_SCHEMA)
-    model = additive.boost(additive.count_bins(rows, "pvp_was", COLUMNS, params.max_bins), params)
-    *features, labels = np.array(samples).T
-    inputs = {column.feature: values for column, values in zip(COLUMNS, features)}
-    assert all(model.rounds_using(name) for name in inputs)
-    expected = boost_row_by_row(inputs, labels, params)
-    assert model.predict(inputs, len(labels)) == pytest.approx(expected, abs=1e-9)
+def test_boosting_from_histograms_equals_boosting_row_by_row(spark, samples):
+    params = Boosting(max_rounds=80, max_depth=3, learning_rate=0.1)
+    model = train(split_rows(spark, samples), FEATURE_NAMES, params)[A].model
+    assert all(model.rounds_using(name) for name in FEATURE_NAMES)
+    assert predictions(model, samples) == pytest.approx(boost_row_by_row(samples, params), abs=1e-6)
+
+
+def test_rows_spread_over_tasks_give_the_same_trees(spark, samples, monkeypatch):
+    rows = split_rows(spark, samples[:500], samples[500:]).repartition(3)
+    params = Boosting(max_rounds=3, max_depth=2, learning_rate=0.5)
+    held = train(rows, FEATURE_NAMES, params)[A]
+    monkeypatch.setattr(passes, "TASK_ROWS", 100)
+    monkeypatch.setattr(passes, "_ROUNDS_PER_WRITE", 2)
+    spread = train(rows, FEATURE_NAMES, params)[A]
+    assert spread.model == held.model
+    assert np.array(spread.errors) == pytest.approx(np.array(held.errors))
+
+
+def test_a_label_that_needs_two_features_at_once_is_learned(spark, samples):
+    crossed = [(peer, month, 0, 10.0 * ((peer > 6) != (month > 6))) for peer, month, *_ in samples]
+    fit = train(split_rows(spark, crossed[:500], crossed[500:]), FEATURE_NAMES, Boosting())[A]
+    assert fit.validation_mae < 0.05
+    assert fit.errors[0][0] > 0.9 * 5
 
 
-def test_a_converted_mllib_model_predicts_what_mllib_does(spark, samples):
-    params = Boosting(max_rounds=4, max_depth=4, interactions=True)
-    fitted = mllib.fit(small_table(spark, samples, ROW_SCHEMA), "pvp_was", COLUMNS, params)
-    model = mllib.to_tree_model(spark, fitted, COLUMNS)
-    unusual = [(3.0, 5, 1, 0.0), (inf, 99, 2, 0.0), (-inf, 0, 7, 0.0)]
-    rows = small_table(spark, samples + unusual, ROW_SCHEMA)
-    native = fitted.transform(mllib.assemble(rows, COLUMNS)).select("prediction").collect()
-    converted = rows.select(prediction(model)).collect()
-    assert model.rounds_using("leaflet")
-    assert np.array(converted) == pytest.approx(np.array(native), abs=1e-12)
+def test_absolute_loss_ignores_outliers_that_squared_loss_follows(spark):
+    rows = [(peer, 1, 0, peer * (100 if n % 10 == 0 else 1)) for peer in (2.0, 5.0) for n in range(50)]
+    for loss, factor in {"absolute": 1, "squared": 10.9}.items():
+        model = train(split_rows(spark, rows), FEATURE_NAMES, Boosting(loss=loss))[A].model
+        assert predictions(model, rows[::50]) == pytest.approx([2 * factor, 5 * factor], rel=1e-3)
 
 
 def test_a_run_stops_after_its_patience_even_if_a_better_round_would_follow(spark):
@@ -150,14 +175,13 @@ def test_a_run_stops_after_its_patience_even_if_a_better_round_would_follow(spar
     assert tuples(marked.where("not reached"), "competitor", "round_no") == [(A, 6)]
 
 
-@pytest.mark.parametrize("interactions", [False, True])
-def test_early_stopping_keeps_the_model_of_the_best_round(spark, samples, interactions):
+def test_early_stopping_keeps_the_model_of_the_best_round(spark, samples):
     # Validation prices move only half as much, so fitting the training rows ever better hurts.
-    validation = [(*row[:3], (row[3] + 5) / 2, A, True) for row in samples]
-    rows = [(*row, A, False) for row in samples] + validation
-    rows = small_table(spark, rows, f"{ROW_SCHEMA}, competitor string, is_validation boolean")
-    params = Boosting(0.2, max_rounds=40, patience=3, max_depth=1, interactions=interactions)
-    models, curve = train_with_early_stopping(rows, [c.feature for c in COLUMNS], params)
+    rows = split_rows(spark, samples, [(*row[:3], (row[3] + 5) / 2) for row in samples])
+    params = Boosting(0.2, max_rounds=40, patience=3, max_depth=1)
+    fits = train(rows, FEATURE_NAMES, params)
+    models, curve = {A: fits[A].model}, recorded_errors(spark, fits)
+    assert train_on_all(rows, FEATURE_NAMES, params)[A].rounds == models[A].rounds
 
     points = sorted(curve.collect())
     (best,) = (point for point in points if point.is_best)
