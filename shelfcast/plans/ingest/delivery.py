@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.values import literal
-from shelfcast.operators.frames import project
-from shelfcast.sources.csv_files import LINE_KEY, parse_lines, read_lines
+from shelfcast.operators.frames import assign, project, scalar
+from shelfcast.operators.ordering import number_rows
+from shelfcast.sources.csv_files import LINE_ID, LINE_KEY, parse_lines, read_lines
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import Scratch
 from shelfcast.sources.store import Table
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import conform, read_table
 
 # The kinds of delivered file, and the table whose declared schema each must follow.
 FEED_TABLES = {
@@ -25,15 +27,40 @@ def receive(
     """Parse a feed once and add its bad lines, with text and error, to ``quarantined_<feed>``."""
     if files is None:
         lines = read_table(spark, data_dir, "csv_lines").where(f"feed = {literal(feed)}")
+        folder = ""
     else:
-        lines = read_lines(spark, files)
-    parsed = Scratch(spark).stage(parse_lines(lines, FEED_TABLES[feed]))
-    bad = project(parsed.where("error is not null"), *LINE_KEY, "line_text", "error")
+        lines, folder = read_lines(spark, files), Folder(spark, files).full_path()
+    parsed = Scratch(spark).stage(parse_lines(lines, FEED_TABLES[feed], folder))
+    bad = project(parsed.where("error is not null"), *LINE_KEY, "line_text", "error", "file_id")
     quarantine = Table(spark, f"{output}/quarantined_{feed}")
-    quarantine.add(quarantine.lacking(bad, LINE_KEY))
+    quarantine.add(quarantine.lacking(bad, LINE_ID))
     return parsed
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
     """The typed rows of the lines without an error."""
     return parsed.where("error is null").drop("error", "line_text")
+
+
+def load(spark: SparkSession, data_dir: str, feed: str, files: str | None, output: str) -> DataFrame:
+    """Receive a feed, and add its new good rows to ``delivered_<feed>``, numbered by ``src_ord``."""
+    parsed = receive(spark, data_dir, feed, files, output)
+    table = Table(spark, f"{output}/delivered_{feed}")
+    start = next_position(table.read()) if table.exists() else 0
+    table.add(number_rows(table.lacking(good_rows(parsed), LINE_ID), LINE_KEY, "src_ord", start))
+    return parsed
+
+
+def with_delivered(rows: DataFrame, feed: str, output: str) -> DataFrame:
+    """An input table followed by all that was loaded for its feed into an output folder."""
+    table = Table(rows.sparkSession, f"{output}/delivered_{feed}")
+    if not table.exists():
+        return rows
+    delivered = conform(table.read(), FEED_TABLES[feed])
+    if "src_ord" in rows.columns:
+        delivered = assign(delivered, src_ord=f"src_ord + {next_position(rows)}")
+    return rows.unionByName(delivered, allowMissingColumns=True)
+
+
+def next_position(rows: DataFrame) -> int:
+    return scalar(rows, "coalesce(max(src_ord) + 1, 0)")

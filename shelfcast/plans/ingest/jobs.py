@@ -1,8 +1,9 @@
 """Jobs that load delivered CSV files.
 
 The delivery is the folder ``files`` if one is given, and otherwise the table ``csv_lines``, which
-holds such files line by line. Rows keep their place as ``file_name`` and ``line_no``, and a line
-that a table already has is never added again.
+holds such files line by line. Rows keep their place as ``file_name`` and ``line_no``. A file is
+known by its full path and content: the same file is never added twice, and another one under a
+used name is loaded in full. Jobs with a ``delivered`` option read the loaded tables.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from shelfcast.operators.daily import (
     observations,
 )
 from shelfcast.operators.frames import assign, project
-from shelfcast.plans.ingest.delivery import good_rows, receive
+from shelfcast.plans.ingest.delivery import good_rows, load, receive
 from shelfcast.sources.csv_files import LINE_KEY
 from shelfcast.sources.scratch import Scratch, output_folder
 from shelfcast.sources.store import KeyedTable, Table
@@ -72,8 +73,5 @@ def merge_price_files(
 def _load(
     spark: SparkSession, data_dir: str, feed: str, files: str | None, output: str | None
 ) -> DataFrame:
-    output = output_folder(spark, output)
-    parsed = receive(spark, data_dir, feed, files, output)
-    table = Table(spark, f"{output}/delivered_{feed}")
-    table.add(table.lacking(good_rows(parsed), LINE_KEY))
-    return parsed.drop("line_text")
+    parsed = load(spark, data_dir, feed, files, output_folder(spark, output))
+    return parsed.drop("line_text", "file_id")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.scoring import model_forecaster
 from shelfcast.models.storage import load_models
+from shelfcast.operators.calls import requests_as_calls
 from shelfcast.operators.daily import last_observed_day
 from shelfcast.operators.features import History
 from shelfcast.operators.ledger import Forecaster
+from shelfcast.plans.ingest.delivery import FEED_TABLES, with_delivered
 from shelfcast.schemas import LEDGER_KEY
 from shelfcast.sellers import SELLERS, Sellers
+from shelfcast.sources.publishing import publish
 from shelfcast.sources.store import KeyedTable
 from shelfcast.sources.tables import conform, read_table
 
@@ -18,10 +23,31 @@ from shelfcast.sources.tables import conform, read_table
 HOLDOUT_DAYS = 28
 
 
-def read_history(spark: SparkSession, data_dir: str, sellers: Sellers = SELLERS) -> History:
-    """Prices, campaigns and the hierarchy, each checked against its declared schema."""
-    tables = ("product_prices", "chain_campaigns", "product_structures")
-    return History(*(read_table(spark, data_dir, table) for table in tables), sellers)
+def read_history(
+    spark: SparkSession,
+    data_dir: str,
+    sellers: Sellers = SELLERS,
+    extra_columns: Sequence[str] = (),
+    delivered: str | None = None,
+) -> History:
+    """Prices, campaigns and the hierarchy, each checked against its declared schema.
+
+    ``extra_columns`` of the prices become features too. ``delivered`` is the output folder of the
+    CSV loaders, whose rows then follow those of the tables.
+    """
+    tables = {
+        feed: read_table(spark, data_dir, table, extra_columns if feed == "prices" else ())
+        for feed, table in FEED_TABLES.items()
+    }
+    if delivered is not None:
+        tables = {feed: with_delivered(rows, feed, delivered) for feed, rows in tables.items()}
+    return History(**tables, sellers=sellers, extras=tuple(extra_columns))
+
+
+def set_aside_invalid(requests: DataFrame, output: str) -> None:
+    """Publish the requests without a sku or a real date, with their error, as ``rejected_requests``."""
+    rejected = requests_as_calls(requests).where("error is not null")
+    publish(rejected.select(*requests.columns, "error"), f"{output}/rejected_requests")
 
 
 def read_ledger(spark: SparkSession, data_dir: str, ledger: str | None) -> DataFrame:

@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.text import csv_fields, decimal_number, iso_date, whole_number
 from shelfcast.functions.values import literal, one_of, only_if, struct, without_nan
 from shelfcast.functions.windows import Ordered
-from shelfcast.operators.frames import assign, project
+from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.joins import fits_broadcast, lookup
 from shelfcast.operators.ordering import with_position_in_group
 from shelfcast.schemas import TABLE_SCHEMAS
+from shelfcast.sources.publishing import publish_files
 from shelfcast.sources.scratch import Scratch
-from shelfcast.sources.store import Commits
 
+# The order of the lines within one delivery.
 LINE_KEY = ["file_name", "line_no"]
+# Identifies a line across deliveries: ``file_id`` is a digest of its file's full path and content.
+LINE_ID = ["file_id", "line_no"]
 
 # Field texts that mean "no value".
 MISSING_MARKERS = ("", "NA", "NaN", "null")
@@ -57,15 +60,16 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return project(numbered, *LINE_KEY, "line_text")
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
+def parse_lines(lines: DataFrame, table: str, folder: str = "") -> DataFrame:
     """One row per data line, with the columns that ``table`` declares and an ``error``.
 
     Line 1 names a file's columns in any order; extra ones are ignored and absent ones are null.
     Empty lines and repeated headers are skipped. A line with broken quoting, the wrong number of
     fields or no header is ``bad_shape``. A bad line keeps its ``line_text`` and has no values.
+    ``folder``, where the files lie, goes into their ``file_id``.
     """
     declared = {name: kind for name, kind in TABLE_SCHEMAS[table].items() if name != "src_ord"}
-    headers = _headers(lines, list(declared))
+    headers = Scratch(lines.sparkSession).stage(_headers(lines, list(declared), folder))
     data = lines.where("line_no > 1 and line_text != ''")
     rows = lookup(data, headers, ["file_name"], small=fits_broadcast(headers), salt_by="line_no")
     rows = assign(rows.where("line_text is distinct from header"), fields=csv_fields("line_text"))
@@ -85,18 +89,19 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
         **{name: only_if("error is null", name) for name in declared},
         error="error",
         line_text=only_if("error is not null", "line_text"),
+        file_id="file_id",
     )
 
 
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write UTF-8 CSV files with a header each, and return the subfolder that holds them.
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Write UTF-8 CSV files with a header each.
 
-    The export supersedes earlier ones in ``folder`` once it is complete. Null and NaN become
+    The export replaces the earlier one in ``folder`` once it is complete. Null and NaN become
     empty fields and empty text becomes ``""``; text is not trimmed and numbers are not rounded.
     """
     plain = {name: without_nan(name) for name, kind in rows.dtypes if kind == "double"}
     writer = assign(rows, **plain).write.options(**_EXPORT_DIALECT)
-    return Commits(rows.sparkSession, folder).write(writer.csv, full=True)
+    publish_files(rows.sparkSession, writer.csv, folder)
 
 
 def read_export(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -104,13 +109,19 @@ def read_export(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.options(**_EXPORT_DIALECT, multiLine=True, mode="FAILFAST").csv(path, ddl)
 
 
-def _headers(lines: DataFrame, wanted: list[str]) -> DataFrame:
-    """Per file: its first line, how many fields that has and where the wanted ones are."""
+def _headers(lines: DataFrame, wanted: list[str], folder: str) -> DataFrame:
+    """Per file: its id, its first line, how many fields that has and where the wanted ones are."""
+    identity = f"{literal(folder)}, file_name, count(*), bit_xor(xxhash64(line_no, line_text))"
+    files = aggregate(
+        lines,
+        ["file_name"],
+        file_id=f"md5(concat_ws('/', {identity}))",
+        header=f"get(collect_list({only_if('line_no = 1', 'line_text')}), 0)",
+    )
     places = {name: f"int(array_position(names, {literal(name)}) - 1)" for name in wanted}
     return project(
-        assign(lines.where("line_no = 1"), names=csv_fields("line_text")),
-        "file_name",
-        header="line_text",
+        assign(files, names=csv_fields("header")),
+        *files.columns,
         width="array_size(names)",
         places=struct(**places),
     )

@@ -14,6 +14,10 @@ class Folder:
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The absolute path with its scheme, however the folder was named."""
+        return self._files.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
@@ -30,3 +34,14 @@ class Folder:
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._handle).getLength()
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path that does not exist yet."""
+        target = Folder(self.spark, path)
+        self._files.mkdirs(target._handle.getParent())
+        if target.exists() or not self._files.rename(self._handle, target._handle):
+            raise OSError(f"cannot move {self.path} to {path}")

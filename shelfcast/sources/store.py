@@ -1,17 +1,21 @@
-"""Results that are only ever added to, so that a failed run leaves the previous state readable.
+"""State that jobs only ever add to, so that a failed run leaves the previous state readable.
 
 Every write goes to a new numbered folder and counts once a ``_COMMITTED`` file follows it::
 
     ledger/commit=00000001-full-unlabelled-5f0c.../
     ledger/commit=00000002-more-<label>-a41e.../
 
-A ``full`` commit supersedes everything before it. Nothing is renamed, overwritten or deleted,
-which also keeps running readers safe. Each location takes one writer at a time.
+A ``full`` commit supersedes everything before it, and a ``fold`` everything but the oldest current
+commit. Nothing is renamed, overwritten or deleted, which also keeps running readers safe. Each
+location takes one writer at a time.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
+from itertools import chain, count
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -41,7 +45,11 @@ class _Commit(NamedTuple):
 
 
 class Commits(Folder):
-    """The numbered writes to one location, in any file format."""
+    """The numbered writes to one location, in any file format.
+
+    The location is listed once. Being its only writer, an instance then keeps track by itself, so
+    the cost of a micro-batch does not grow with the age of its stream.
+    """
 
     def write(
         self, save: Callable[[str], None], *, full: bool = False, label: str | None = None
@@ -51,32 +59,43 @@ class Commits(Folder):
         A write under a ``label`` (letters, digits, underscores) that was committed before is
         skipped, which makes a replayed micro-batch harmless.
         """
-        if label and (earlier := self.labelled(label)):
-            return earlier
-        number = max((int(commit.number) for commit in self._attempts()), default=0) + 1
-        kind = "full" if full else "more"
+        earlier = next(filter(self._finished, self._attempts.get(label, ())), None)
+        return self._path(earlier) if earlier else self._commit(save, "full" if full else "more", label)
+
+    def fold(self, save: Callable[[str], None]) -> str:
+        """Commit a replacement for all current commits but the oldest."""
+        return self._commit(save, "fold", None)
+
+    def current(self) -> list[str]:
+        """Paths of the finished commits that nothing has superseded, oldest first."""
+        return [self._path(commit) for commit in self._current]
+
+    def _commit(self, save: Callable[[str], None], kind: str, label: str | None) -> str:
+        number = int(self._current[-1].number) + 1 if self._current else 1
         commit = _Commit(f"{number:08d}", kind, label or "unlabelled", uuid4().hex)
+        self._attempts[commit.label].append(commit)
         save(self._path(commit))
         self.touch(f"{commit.name}/{_MARKER}")
+        self._current = _followed_by(self._current, commit)
         return self._path(commit)
 
-    def labelled(self, label: str) -> str | None:
-        """The path of the finished commit with this label, if there is one."""
-        matches = (commit for commit in self._attempts() if commit.label == label)
-        return next((self._path(commit) for commit in matches if self._finished(commit)), None)
-
-    def current(self) -> list[str]:
-        """Paths of the newest full commit and the finished commits after it, oldest first."""
-        paths = []
-        for commit in filter(self._finished, reversed(self._attempts())):
-            paths.append(self._path(commit))
+    @cached_property
+    def _attempts(self) -> dict[str, list[_Commit]]:
+        """All commits that were begun, by label."""
+        attempts = defaultdict(list)
+        for name in (name for name in self.names() if name.startswith(_PREFIX)):
+            commit = _Commit(*name.removeprefix(_PREFIX).split("-"))
+            attempts[commit.label].append(commit)
+        return attempts
+
+    @cached_property
+    def _current(self) -> list[_Commit]:
+        since_full = []
+        for commit in filter(self._finished, sorted(chain(*self._attempts.values()), reverse=True)):
+            since_full.append(commit)
             if commit.kind == "full":
                 break
-        return paths[::-1]
-
-    def _attempts(self) -> list[_Commit]:
-        names = (name.removeprefix(_PREFIX) for name in self.names() if name.startswith(_PREFIX))
-        return [_Commit(*name.split("-")) for name in names]
+        return reduce(_followed_by, reversed(since_full), [])
 
     def _finished(self, commit: _Commit) -> bool:
         return self.holds(f"{commit.name}/{_MARKER}")
@@ -85,6 +104,11 @@ class Commits(Folder):
         return f"{self.path}/{commit.name}"
 
 
+def _followed_by(current: list[_Commit], commit: _Commit) -> list[_Commit]:
+    current[{"full": 0, "fold": 1}.get(commit.kind, len(current)) :] = [commit]
+    return current
+
+
 class Table:
     """A Parquet table whose rows are appended or replaced as a whole."""
 
@@ -129,32 +153,13 @@ class Table:
         return reader.option("basePath", self.commits.path).parquet(*paths)
 
 
-class PartitionedTable(Table):
-    """A table in which added rows replace the partitions that they belong to."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
-        super().__init__(spark, path)
-        self.column = column
-
-    def read(self) -> DataFrame:
-        newest = {
-            name: f"{path}/{name}"
-            for path in self.commits.current()
-            for name in Folder(self.spark, path).names()
-            if name.startswith(f"{self.column}=")
-        }
-        return self._scan(list(newest.values())).drop("commit")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.column)
-
-
 class KeyedTable(Table):
     """A table with one row per non-null key, in which added rows replace those of their keys.
 
-    An upsert writes only the changed rows. After ``max_upserts`` of them the table is written
-    afresh, so that a read never has to reconcile more than that many. If the key has a
-    ``time_key``, files are sorted by it and lookups skip the days that they do not ask for.
+    An upsert writes only the changed rows. After ``max_upserts`` of them they are folded into one,
+    so that a read never has to reconcile more than that many; the untouched rows are written again
+    only once the changes are as large as they are. If the key has a ``time_key``, files are sorted
+    by it and lookups skip the days that they do not ask for.
     """
 
     def __init__(
@@ -166,7 +171,7 @@ class KeyedTable(Table):
 
     def add(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         if len(self.commits.current()) > self.max_upserts:
-            self.replace(self.read())
+            self._compact()
         return super().add(rows, label)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
@@ -174,7 +179,7 @@ class KeyedTable(Table):
         paths = self.commits.current()
         if among is not None:
             shared = [name for name in self.key if name in among.columns]
-            rows = self._scan(paths).where(_days_of(among) if _DAY in shared else "true")
+            rows = self._scan(paths).where(days_of(among) if _DAY in shared else "true")
             rows = lookup(rows, project(among, *shared).distinct(), shared, "left_semi")
             return self._newest(rows) if len(paths) > 1 else rows.drop("commit")
         base = self._scan(paths[:1]).drop("commit")
@@ -184,6 +189,14 @@ class KeyedTable(Table):
         untouched = base.join(upserts, self.key, "left_anti")
         return untouched.unionByName(upserts).selectExpr(*base.columns)
 
+    def _compact(self) -> None:
+        paths = self.commits.current()
+        base_size, *upsert_sizes = (Folder(self.spark, path).size() for path in paths)
+        if sum(upsert_sizes) >= base_size:
+            self.replace(self.read())
+        else:
+            self.commits.fold(self._writer(self._newest(self._scan(paths[1:]))).parquet)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (rows.sortWithinPartitions(_DAY) if _DAY in self.key else rows).write
 
@@ -194,13 +207,17 @@ class KeyedTable(Table):
         return project(aggregate(numbered, self.key, **values), *columns)
 
 
-def _days_of(rows: DataFrame) -> str:
-    """A filter, fit to push down, that passes at least the days in ``rows``: a range per month."""
+def days_of(rows: DataFrame) -> str:
+    """A filter, fit to push down, that passes at least the days in ``rows``.
+
+    It has a range per month or, if those are too many, per ever longer prefix of the day's digits.
+    """
     days = project(rows.where(f"{_DAY} is not null"), _DAY, text=f"string({_DAY})")
-    months = assign(days, month="left(text, length(text) - 2)")
-    spans = aggregate(months, ["month"], low=f"string(min({_DAY}))", high=f"string(max({_DAY}))")
-    ranges = [
-        f"({_DAY} >= {literal(span.low)} and {_DAY} <= {literal(span.high)})"
-        for span in spans.take(_MOST_DAY_RANGES + 1)
-    ]
-    return " or ".join(["false", *ranges]) if len(ranges) <= _MOST_DAY_RANGES else "true"
+    ends = {"low": f"string(min({_DAY}))", "high": f"string(max({_DAY}))"}
+    for digits in count(2):
+        periods = assign(days, period=f"left(text, length(text) - {digits})")
+        spans = aggregate(periods, ["period"], **ends).take(_MOST_DAY_RANGES + 1)
+        if len(spans) <= _MOST_DAY_RANGES:
+            break
+    ranges = (f"({_DAY} >= {literal(low)} and {_DAY} <= {literal(high)})" for _, low, high in spans)
+    return " or ".join(["false", *ranges])

@@ -7,9 +7,10 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
-from shelfcast.schemas import TABLE_SCHEMAS
+from shelfcast.schemas import TABLE_SCHEMAS, table_ddl
+from shelfcast.sources.folders import Folder
 
 # Stored types that are accepted in place of a declared one.
 _ACCEPTED_FOR = {
@@ -24,8 +25,8 @@ class SchemaError(ValueError):
     """A table lacks a declared column or stores it under another type."""
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns of ``table``, or an error that names every mismatch."""
+def conform(rows: DataFrame, table: str, extras: Sequence[str] = ()) -> DataFrame:
+    """The declared columns of ``table`` and numeric ``extras``, or an error naming every mismatch."""
     stored = {name.lower(): kind for name, kind in rows.dtypes}
     declared = TABLE_SCHEMAS[table]
     problems = [
@@ -33,6 +34,13 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
         for name, kind in declared.items()
         if stored.get(name) not in {kind, *_ACCEPTED_FOR.get(kind, ())}
     ]
+    numeric = {one.name.lower() for one in rows.schema if isinstance(one.dataType, NumericType)}
+    problems += [
+        f"{name} must be a further numeric column with a plain name"
+        for name in extras
+        if not name.isidentifier() or name.lower() not in numeric - declared.keys()
+    ]
+    declared = declared | dict.fromkeys(extras, "double")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
     if rows.dtypes == list(declared.items()):
@@ -40,9 +48,23 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*(f"cast({name} as {kind}) {name}" for name, kind in declared.items()))
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, extras: Sequence[str] = ()
+) -> DataFrame:
     """Read one input table and check it against its declared schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
+    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table, extras)
+
+
+def read_table_at(spark: SparkSession, path: str | None, data_dir: str, table: str) -> DataFrame:
+    """An input table from a location of its own, if one is given, or else from the data folder."""
+    return conform(spark.read.parquet(str(path or f"{data_dir}/{table}.parquet")), table)
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table that is empty if the data folder lacks it."""
+    if Folder(spark, data_dir).holds(f"{table}.parquet"):
+        return read_table(spark, data_dir, table)
+    return small_table(spark, [], table_ddl(table))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

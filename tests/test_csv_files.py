@@ -2,11 +2,12 @@
 
 import csv
 import math
-from pathlib import Path
 
 from shelfcast.functions.text import csv_fields
+from shelfcast.models.trees import Node
 from shelfcast.plans.exports.jobs import export_ledger_csv
 from shelfcast.plans.features.jobs import refresh_training_features, training_features
+from shelfcast.plans.forecasts.jobs import forecast_from_files
 from shelfcast.plans.ingest.jobs import load_price_files, merge_price_files
 from shelfcast.schemas import LEDGER_COLUMNS
 from shelfcast.sources.csv_files import read_lines
@@ -16,6 +17,11 @@ from tests.comparison import assert_same_rows
 from tests.tables import A, B, day, numbered, settings, tuples, write_tables
 
 HEADER = "sku,time_key,competitor,pvp_was,leaflet"
+CAMPAIGN_TREE = [
+    Node("at_most", "campaign_type", left_node=1, right_node=2),
+    Node("leaf", leaf_value=9.0),
+    Node("leaf", leaf_value=6.0),
+]
 
 
 def deliver(folder, name, *lines):
@@ -46,14 +52,47 @@ def test_loading_again_adds_only_the_new_files(spark, tmp_path):
     load_price_files(spark, "", files=files, output=tmp_path)
     deliver(tmp_path / "in", "2.csv", "pvp_was,remark,sku", '3,"x, y",8')
     load_price_files(spark, "", files=files, output=tmp_path)
-    assert tuples(Table(spark, tmp_path / "delivered_prices").read()) == [
-        ("1.csv", 2, "007", day(0), A, 2.5, None),
-        ("2.csv", 2, "8", None, None, 3.0, None),
+    assert tuples(Table(spark, tmp_path / "delivered_prices").read().drop("file_id")) == [
+        ("1.csv", 2, "007", day(0), A, 2.5, None, 0),
+        ("2.csv", 2, "8", None, None, 3.0, None, 1),
     ]
-    quarantine = Table(spark, tmp_path / "quarantined_prices").read()
+    quarantine = Table(spark, tmp_path / "quarantined_prices").read().drop("file_id")
     assert tuples(quarantine) == [("1.csv", 3, "007,oops", "bad_shape")]
 
 
+def test_other_files_under_a_used_name_are_loaded_too(spark, tmp_path):
+    data = write_tables(tmp_path / "data")
+    for folder, offset in [("mon", 0), ("tue", 1), ("tue", 2), ("tue", 2)]:
+        files = deliver(tmp_path / folder, "prices.csv", HEADER, f"1,{day(offset)},{A},5,")
+        load_price_files(spark, data, files=files, output=tmp_path)
+        if offset < 2:
+            refreshed = refresh_training_features(spark, data, files=files, output=tmp_path)
+    loaded = Table(spark, tmp_path / "delivered_prices").read()
+    assert tuples(loaded, "src_ord", "time_key") == [(0, day(0)), (1, day(1)), (2, day(2))]
+    assert tuples(refreshed, "time_key", "is_new") == [(day(0), False), (day(1), True)]
+
+
+def test_delivered_files_of_all_three_feeds_reach_the_forecasts(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        forecast_requests=[(1, "1", 20240903)],
+        model_columns=[(name, 1, "campaign_type", "int", []) for name in (A, B)],
+        model_nodes=[
+            (name, 1, number, *node) for name in (A, B) for number, node in enumerate(CAMPAIGN_TREE)
+        ],
+    )
+    inputs = {"requests": f"{data}/forecast_requests.parquet", "models": data, "output": tmp_path}
+    prices = deliver(tmp_path / "p", "a.csv", HEADER, f"1,{day(0)},{A},3,", f"1,{day(0)},{B},4,")
+    structures = deliver(tmp_path / "s", "a.csv", "sku,structure_level_2", "1,7", "1,8")
+    rows = forecast_from_files(spark, tmp_path, price_files=prices, structure_files=structures, **inputs)
+    assert [row[4:] for row in tuples(rows)] == [(0, 7, 4, 0, 9), (0, 7, 3, 0, 9)]
+
+    lines = ["competitor,start_date,end_date,chain_campaign", f"{A},{day(1)},{day(5)},A1"]
+    campaigns = deliver(tmp_path / "c", "a.csv", *lines)
+    rows = forecast_from_files(spark, tmp_path, campaign_files=campaigns, **inputs)
+    assert [row[4:] for row in tuples(rows)] == [(3, 7, 4, 0, 6), (0, 7, 3, 0, 9)]
+
+
 def test_merging_fills_but_never_overwrites_and_can_be_repeated(spark, tmp_path):
     old = [("1", day(0), A, 1.0, None), ("1", day(1), A, 2.0, "short")]
     data = write_tables(tmp_path / "data", product_prices=numbered(old))
@@ -86,17 +125,17 @@ def test_refreshing_takes_each_file_in_once_and_rewrites_only_its_skus(spark, tm
 def test_the_export_keeps_every_sku_and_replaces_the_one_before(spark, tmp_path):
     skus = ["", " 007 ", 'a,"b"', '""', '"', "a\nb", "a\r\nb", "\r", "#1", "\\", "sku", "﻿🛒"]
     ledger = [(sku, 20240501, 0.1 + 0.2, -math.inf, math.nan, None) for sku in skus]
-    export_ledger_csv(spark, write_tables(tmp_path / "empty"), output=tmp_path)
+    earlier = write_tables(tmp_path / "earlier", forecast_prices=ledger[:3])
+    export_ledger_csv(spark, earlier, output=tmp_path)
     data = write_tables(tmp_path / "data", forecast_prices=ledger)
     exported = export_ledger_csv(spark, data, output=tmp_path)
     assert tuples(exported) == sorted((*row[:4], None, None) for row in ledger)
 
-    (folder,) = Commits(spark, tmp_path / "ledger_csv").current()
     records = []
-    for part in Path(folder).glob("*.csv"):
+    for part in (tmp_path / "ledger_csv").rglob("*.csv"):
         with part.open(newline="", encoding="utf-8") as text:
             header, *rows = csv.reader(text)
-        assert header == LEDGER_COLUMNS
+        assert header == LEDGER_COLUMNS and part.parent.name == "ledger_csv"
         records += rows
     fields = ["20240501", "0.30000000000000004", "-Infinity", "", ""]
     assert sorted(records) == sorted([sku, *fields] for sku in skus)

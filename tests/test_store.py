@@ -3,8 +3,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from shelfcast.sources.publishing import publish
 from shelfcast.sources.scratch import Scratch, shared_root
-from shelfcast.sources.store import KeyedTable, Table
+from shelfcast.sources.store import KeyedTable, Table, days_of
 from shelfcast.sources.tables import small_table
 from tests.tables import tuples
 
@@ -16,7 +17,7 @@ def rows_of(spark, *rows):
 def test_upserts_replace_rows_by_key_also_across_a_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["sku", "time_key"], max_upserts=2)
     table.replace(rows_of(spark, ("a", 20240101, 1.0), ("b", 20240101, 1.0), ("b", -5, 1.0)))
-    table.add(rows_of(spark, ("a", 20240101, 2.0), ("c", 20240301, 2.0)))
+    table.add(rows_of(spark, ("a", 20240101, 2.0), ("b", -5, 1.0), ("c", 20240301, 2.0)))
     table.add(rows_of(spark, ("a", 20240101, None)))
     table.add(rows_of(spark, ("c", 20240301, 4.0)))
     assert len(table.commits.current()) == 2
@@ -28,6 +29,43 @@ def test_upserts_replace_rows_by_key_also_across_a_compaction(spark, tmp_path):
     assert tuples(reopened.read(among=wanted)) == expected[1::2]
 
 
+def test_small_upserts_are_folded_without_rewriting_or_listing_again(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, tmp_path, ["sku", "time_key"], max_upserts=2)
+    table.replace(rows_of(spark, *((str(number), 1, 0.0) for number in range(9000))))
+    (base,) = table.commits.current()
+    monkeypatch.setattr(table.commits, "names", None)
+    for number in range(1, 5):
+        table.add(rows_of(spark, (str(number % 3), 1, float(number))))
+    reopened = KeyedTable(spark, tmp_path, ["sku", "time_key"])
+    assert reopened.commits.current() == table.commits.current()
+    assert reopened.commits.current()[::3] == [base]
+    assert tuples(reopened.read().where("price > 0")) == [("0", 1, 3), ("1", 1, 4), ("2", 1, 2)]
+
+
+def test_days_from_very_many_months_still_give_a_tight_filter(spark):
+    keys = [year * 10000 + month * 100 + 5 for year in range(2010, 2025) for month in range(2, 12)]
+    others = [20091231, 20150101, 20151231]
+    wanted = days_of(rows_of(spark, *(("a", key, 0.0) for key in keys)))
+    passed = rows_of(spark, *(("a", key, 0.0) for key in keys + others)).where(wanted)
+    assert tuples(passed, "time_key") == [(key,) for key in keys]
+
+
+def test_a_plain_reader_sees_only_the_latest_published_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+
+    def stored():
+        return tuples(spark.read.parquet(path), "sku", "time_key")
+
+    publish(rows_of(spark, ("a", 1, 1.0), ("b", 2, 1.0)), path, "time_key")
+    publish(rows_of(spark, ("c", 2, 1.0), ("d", 3, 1.0)), path, "time_key", keep_others=True)
+    assert publish(rows_of(spark), path, "time_key", keep_others=True).isEmpty()
+    with pytest.raises(Exception, match="disk on fire"):
+        publish(spark.read.parquet(path).where("raise_error('disk on fire') is null"), path)
+    assert stored() == [("a", 1), ("c", 2), ("d", 3)]
+    publish(rows_of(spark, ("e", 3, 1.0)), path, "time_key")
+    assert stored() == [("e", 3)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(rows_of(spark, ("a", 1, 1.0)))
