@@ -4,9 +4,13 @@
 * A report overwrites both actuals of a key that is already there; ``actual_seq`` names the last.
 * A report that comes before its key's forecast is rejected for good.
 
+Calls come in *runs*: sources, such as one log or one stream, that each have their own ``seq``
+scale. Numbers are compared only within a run, whose name is stored beside them as ``forecast_run``
+and ``actual_run``. Whatever another run left counts as earlier, and applying the latest run again
+changes nothing.
+
 Only the first request and the last report of a key can leave a trace. A batch is therefore
-reduced to those two by an ordinary aggregate, instead of being replayed call by call. All calls
-applied to one ledger must be numbered on one ``seq`` scale; applying any again changes nothing.
+reduced to those two by an ordinary aggregate, instead of being replayed call by call.
 """
 
 from __future__ import annotations
@@ -34,7 +38,12 @@ from shelfcast.operators.requests import distinct_keys
 from shelfcast.schemas import ACTUAL_COLUMNS, ACTUALS, FORECAST_COLUMNS, FORECASTS, LEDGER_KEY
 from shelfcast.sellers import COMPETITORS
 
-CALL_NUMBERS = ["forecast_seq", "actual_seq"]
+CALL_NUMBERS = {
+    "forecast_run": "string",
+    "forecast_seq": "bigint",
+    "actual_run": "string",
+    "actual_seq": "bigint",
+}
 LEDGER_VALUES = [*FORECASTS, *ACTUALS, *CALL_NUMBERS]
 
 # Aggregates of forecast pairs: their number, the mean error and the mean absolute error.
@@ -44,12 +53,16 @@ ERROR_TOTALS = {"n_pairs": "count(*)", "bias": "avg(error)", "mae": "avg(abs(err
 Forecaster = Callable[[DataFrame], DataFrame]
 
 
-def with_call_numbers(forecast_prices: DataFrame) -> DataFrame:
-    """Ledger rows that no known call has touched."""
-    return assign(forecast_prices, **dict.fromkeys(CALL_NUMBERS, "bigint(null)"))
+def with_call_numbers(ledger: DataFrame) -> DataFrame:
+    """Ledger rows with all of ``CALL_NUMBERS``; those that they lack are null."""
+    known = {name: name if name in ledger.columns else "null" for name in CALL_NUMBERS}
+    numbers = {name: f"{kind}({known[name]})" for name, kind in CALL_NUMBERS.items()}
+    return project(ledger, *LEDGER_KEY, *FORECASTS, *ACTUALS, **numbers)
 
 
-def settle(ledger: DataFrame, calls: DataFrame, forecaster: Forecaster | None) -> DataFrame:
+def settle(
+    ledger: DataFrame, calls: DataFrame, run: str, forecaster: Forecaster | None
+) -> DataFrame:
     """Apply checked calls: the resulting ledger row of every key that they name and that has one.
 
     ``changed`` marks the rows to store. ``fresh`` holds the new forecasts of requested keys, also
@@ -74,14 +87,19 @@ def settle(ledger: DataFrame, calls: DataFrame, forecaster: Forecaster | None) -
     stored = project(ledger, *LEDGER_KEY, old=f"struct({listed(LEDGER_VALUES)})")
     rows = keys.join(stored, LEDGER_KEY, "left")
     rows = rows.where("old is not null or first_request is not null")
-    opened_by = "if(old is null, first_request, old.forecast_seq)"
-    is_latest = f"coalesce(last_report > greatest({opened_by}, old.actual_seq), true)"
+    opened_by = f"if(old is null, first_request, {_number_in(run, 'old.forecast')})"
+    is_latest = all_of(
+        f"coalesce(last_report {comparison}, true)"
+        for comparison in (f">= {opened_by}", f"> {_number_in(run, 'old.actual')}")
+    )
     return project(
         assign(rows, reported=f"last_report is not null and {is_latest}"),
         *LEDGER_KEY,
         **{name: f"if(old is null, fresh.{name}, old.{name})" for name in FORECASTS},
         **{name: f"if(reported, {name}, old.{name})" for name in ACTUALS},
-        forecast_seq=opened_by,
+        forecast_run=f"if(old is null, {literal(run)}, old.forecast_run)",
+        forecast_seq="if(old is null, first_request, old.forecast_seq)",
+        actual_run=f"if(reported, {literal(run)}, old.actual_run)",
         actual_seq="if(reported, last_report, old.actual_seq)",
         fresh="fresh",
         changed="old is null or reported",
@@ -93,16 +111,17 @@ def changed_rows(settled: DataFrame) -> DataFrame:
     return project(settled.where("changed"), *LEDGER_KEY, *LEDGER_VALUES)
 
 
-def answer(calls: DataFrame, settled: DataFrame) -> DataFrame:
+def answer(calls: DataFrame, run: str, settled: DataFrame) -> DataFrame:
     """Each checked call with its outcome.
 
     A forecast call gets fresh forecasts; a report gets the stored ones, or ``not_found``.
     ``inserted`` and ``is_final`` mark the calls whose forecasts and actuals the ledger holds, and
-    ``already_stored`` those whose key was in the ledger before any call.
+    ``already_stored`` those whose key was in the ledger before the run.
     """
     entry = f"struct({listed([*FORECASTS, *CALL_NUMBERS, 'fresh'])})"
     rows = lookup(calls, project(settled, *LEDGER_KEY, entry=entry), LEDGER_KEY, salt_by="seq")
-    unknown_key = f"{IS_REPORT} and (entry is null or entry.forecast_seq > seq)"
+    opened_by, reported_by = _number_in(run, "entry.forecast"), _number_in(run, "entry.actual")
+    unknown_key = f"{IS_REPORT} and (entry is null or {opened_by} > seq)"
     rows = assign(rows, error=f"coalesce(error, {only_if(unknown_key, literal('not_found'))})")
     return assign(
         rows,
@@ -110,9 +129,9 @@ def answer(calls: DataFrame, settled: DataFrame) -> DataFrame:
             name: only_if("error is null", f"if({IS_REPORT}, entry.{name}, entry.fresh.{name})")
             for name in FORECASTS
         },
-        inserted="error is null and seq <=> entry.forecast_seq",
-        is_final="error is null and seq <=> entry.actual_seq",
-        already_stored="error is null and entry.forecast_seq is null",
+        inserted=f"error is null and not {IS_REPORT} and seq <=> {opened_by}",
+        is_final=f"error is null and {IS_REPORT} and seq <=> {reported_by}",
+        already_stored=f"error is null and {opened_by} is null",
     ).drop("entry")
 
 
@@ -155,3 +174,8 @@ def dated_pairs(ledger: DataFrame) -> DataFrame:
     day = date_of_key("time_key")
     pairs = forecast_pairs(ledger.where(f"{day} is not null"))
     return assign(pairs, time_key=day, month_key="int(time_key div 100)")
+
+
+def _number_in(run: str, call: str) -> str:
+    """The stored ``seq`` of a call if it belongs to the run, else null."""
+    return only_if(f"{call}_run = {literal(run)}", f"{call}_seq")

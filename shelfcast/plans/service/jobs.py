@@ -3,10 +3,14 @@
 ``calls`` is a Parquet call log, ``history`` a folder with the three history tables and ``models``
 a model location; each defaults to the data folder. ``desk.Desk`` describes what the ledger jobs
 write, and ``operators.ledger`` the rules. Rerunning any of them leaves the ledger as it is.
+Each batch of calls is a run of its own, unless several are given the same ``run`` name because they
+are numbered on one scale.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.values import only_if
@@ -23,6 +27,7 @@ from shelfcast.operators.calls import (
 from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ledger import (
+    CALL_NUMBERS,
     answer,
     backfilled_rows,
     latest_price_forecaster,
@@ -33,9 +38,9 @@ from shelfcast.operators.requests import valid_requests
 from shelfcast.plans.inputs import stored_forecaster
 from shelfcast.plans.service.desk import Desk, open_ledger
 from shelfcast.schemas import ACTUALS, FORECASTS, LEDGER_COLUMNS, LEDGER_KEY
+from shelfcast.sources.publishing import publish
 from shelfcast.sources.scratch import Scratch, output_folder
-from shelfcast.sources.store import Table
-from shelfcast.sources.tables import conform, read_table
+from shelfcast.sources.tables import read_table, read_table_at
 
 
 def parse_forecast_calls(
@@ -77,6 +82,7 @@ def forecast_batch(
     calls: str | None = None,
     history: str | None = None,
     models: str | None = None,
+    run: str | None = None,
     ledger: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -86,7 +92,7 @@ def forecast_batch(
     """
     desk = Desk(spark, data_dir, ledger, output)
     parsed = parse_calls(_call_log(spark, data_dir, calls), FORECAST_ENDPOINT)
-    desk.handle(parsed, stored_forecaster(spark, history or data_dir, models or data_dir))
+    desk.handle(parsed, stored_forecaster(spark, history or data_dir, models or data_dir), run)
     return project(desk.answers.read(), "seq", *LEDGER_KEY, *FORECASTS, "inserted", "error")
 
 
@@ -95,12 +101,13 @@ def actuals_batch(
     data_dir: str,
     *,
     calls: str | None = None,
+    run: str | None = None,
     ledger: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Apply raw actual-price calls to the ledger, answering each with the stored forecasts."""
     desk = Desk(spark, data_dir, ledger, output)
-    desk.handle(parse_calls(_call_log(spark, data_dir, calls), ACTUALS_ENDPOINT))
+    desk.handle(parse_calls(_call_log(spark, data_dir, calls), ACTUALS_ENDPOINT), run=run)
     return project(desk.answers.read(), "seq", *LEDGER_COLUMNS, "is_final", "error")
 
 
@@ -111,14 +118,67 @@ def replay_service_calls(
     calls: str | None = None,
     history: str | None = None,
     models: str | None = None,
+    run: str | None = None,
     ledger: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Rebuild the ledger from the whole call log, as if applied one by one in order of arrival."""
     desk = Desk(spark, data_dir, ledger, output)
     parsed = parse_calls(_call_log(spark, data_dir, calls))
-    desk.handle(parsed, stored_forecaster(spark, history or data_dir, models or data_dir))
-    return desk.ledger.read()
+    desk.handle(parsed, stored_forecaster(spark, history or data_dir, models or data_dir), run)
+    return desk.ledger_rows("forecast_seq", "actual_seq")
+
+
+def apply_ledger_run(
+    spark: SparkSession,
+    data_dir: str,
+    ledger: str,
+    run: str,
+    *,
+    requests: str | None = None,
+    reports: str | None = None,
+    calls: str | None = None,
+    models: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Apply one named run to a stored ledger, and return the ledger with each value's run and call.
+
+    The run is any of a table of requests, a table of reports and a call log that share a ``seq``
+    scale; a request goes before a report with the same number.
+    """
+    sources = [
+        (requests, "forecast_requests", requests_as_calls),
+        (reports, "actual_prices", reports_as_calls),
+        (calls, "service_calls", parse_calls),
+    ]
+    checked = [check(read_table_at(spark, at, data_dir, table)) for at, table, check in sources if at]
+    if not checked:
+        raise ValueError("a run needs requests, reports or calls")
+    everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), checked)
+    forecaster = stored_forecaster(spark, data_dir, models or data_dir) if requests or calls else None
+    desk = Desk(spark, data_dir, ledger, output)
+    desk.handle(everything, forecaster, run)
+    return desk.ledger_rows(*CALL_NUMBERS)
+
+
+def ledger_across_runs(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Carry one ledger through the run ``bulk``, both bulk tables, and then ``calls``, the log.
+
+    Each run keeps its record in the subfolder of its name.
+    """
+    output = output_folder(spark, output)
+    runs = {
+        "bulk": {"requests": "forecast_requests", "reports": "actual_prices"},
+        "calls": {"calls": "service_calls"},
+    }
+    for run, tables in runs.items():
+        inputs = {kind: f"{data_dir}/{table}.parquet" for kind, table in tables.items()}
+        rows = apply_ledger_run(
+            spark, data_dir, f"{output}/ledger", run, **inputs, models=models, output=f"{output}/{run}"
+        )
+    return rows
 
 
 def service_responses(
@@ -136,7 +196,8 @@ def service_responses(
     parsed = Scratch(spark).stage(parse_calls(_call_log(spark, data_dir, calls)))
     ledger = with_call_numbers(read_table(spark, data_dir, "forecast_prices"))
     forecaster = stored_forecaster(spark, history or data_dir, models or data_dir)
-    responses = with_json_response(answer(parsed, settle(ledger, parsed, forecaster)))
+    settled = settle(ledger, parsed, "dry run", forecaster)
+    responses = with_json_response(answer(parsed, "dry run", settled))
     return project(responses, "seq", "endpoint", accepted="error is null", response="response")
 
 
@@ -150,7 +211,7 @@ def ledger_insert(
     desk = Desk(spark, data_dir, ledger, output)
     requests = requests_as_calls(read_table(spark, data_dir, "forecast_requests"))
     desk.handle(requests, latest_price_forecaster(read_table(spark, data_dir, "product_prices")))
-    return desk.ledger.read().drop("actual_seq")
+    return desk.ledger_rows("forecast_seq")
 
 
 def ledger_apply_actuals(
@@ -159,7 +220,7 @@ def ledger_apply_actuals(
     """Overwrite the ledger's actuals from the table of reports; the last one per key wins."""
     desk = Desk(spark, data_dir, ledger, output)
     desk.handle(reports_as_calls(read_table(spark, data_dir, "actual_prices")))
-    return desk.ledger.read().drop("forecast_seq")
+    return desk.ledger_rows("actual_seq")
 
 
 def backfill_ledger_actuals(
@@ -200,9 +261,7 @@ def match_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _call_log(spark: SparkSession, data_dir: str, calls: str | None) -> DataFrame:
-    if calls is None:
-        return read_table(spark, data_dir, "service_calls")
-    return conform(spark.read.parquet(calls), "service_calls")
+    return read_table_at(spark, calls, data_dir, "service_calls")
 
 
 def _sort_out(parsed: DataFrame, columns: list[str], output: str, kind: str) -> DataFrame:
@@ -210,6 +269,6 @@ def _sort_out(parsed: DataFrame, columns: list[str], output: str, kind: str) ->
     spark = parsed.sparkSession
     parsed = Scratch(spark).stage(project(parsed, *columns, "error", "payload"))
     valid, rejected = parsed.where("error is null"), parsed.where("error is not null")
-    Table(spark, f"{output}/valid_{kind}").replace(project(valid, *columns))
-    Table(spark, f"{output}/rejected_{kind}").replace(project(rejected, "seq", "error", "payload"))
+    publish(project(valid, *columns), f"{output}/valid_{kind}")
+    publish(project(rejected, "seq", "error", "payload"), f"{output}/rejected_{kind}")
     return parsed.drop("payload")

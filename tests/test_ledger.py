@@ -7,15 +7,18 @@ import pytest
 from shelfcast.plans.exports.jobs import export_ledger_csv
 from shelfcast.plans.service.desk import open_ledger
 from shelfcast.plans.service.jobs import (
+    actuals_batch,
+    apply_ledger_run,
+    ledger_insert,
     parse_forecast_calls,
     replay_service_calls,
     service_responses,
 )
 from shelfcast.schemas import ACTUAL_COLUMNS, FORECAST_COLUMNS
-from shelfcast.sources.store import Commits, Table
+from shelfcast.sources.store import Commits
 from tests.comparison import defined_result
-from tests.service_log import DAY, FINAL_LEDGER, REJECTED, write_service_tables
-from tests.tables import A, B, tuples
+from tests.service_log import DAY, FINAL_LEDGER, REJECTED, report, write_service_tables
+from tests.tables import A, B, tuples, write_tables
 
 
 def test_first_forecast_and_last_report_win_and_a_rerun_changes_nothing(spark, tmp_path):
@@ -69,6 +72,31 @@ def test_responses_are_those_of_a_service_that_takes_calls_one_by_one(spark, odd
         assert json.loads(got.response) == expected | prices
 
 
+def test_later_sources_win_even_with_lower_numbers(spark, tmp_path):
+    requests = write_tables(tmp_path / "bulk", forecast_requests=[(900, "1", DAY)])
+    ledger_insert(spark, requests, output=tmp_path)
+    for seq, price in [(51, 5.0), (1, 9.0), (1, 9.0)]:
+        log = write_tables(tmp_path / "log", service_calls=[(seq, *report("1", price))])
+        answers = actuals_batch(spark, log, output=tmp_path)
+        assert tuples(answers, "is_final", "error") == [(True, None)]
+    ledger = open_ledger(spark, "", tmp_path / "ledger")
+    assert tuples(ledger.read(), "forecast_seq", ACTUAL_COLUMNS[A], "actual_seq") == [(900, 9.0, 1)]
+    assert spark.read.parquet(ledger.commits.current()[-1]).isEmpty()
+
+
+def test_within_a_run_a_request_goes_before_a_report_with_its_number(spark, tmp_path):
+    data = write_service_tables(tmp_path / "data")
+    reports = [(5, "tie", DAY, 1.0, 1.0), (4, "early", DAY, 1.0, 1.0)]
+    requests = [(5, "tie", DAY), (6, "early", DAY)]
+    bulk = write_tables(tmp_path / "bulk", forecast_requests=requests, actual_prices=reports)
+    inputs = {"requests": f"{bulk}/forecast_requests.parquet", "reports": f"{bulk}/actual_prices.parquet"}
+    rows = apply_ledger_run(spark, data, tmp_path / "ledger", "monday", **inputs, output=tmp_path)
+    expected = [("early", "monday", None), ("old", None, None), ("tie", "monday", "monday")]
+    assert tuples(rows, "sku", "forecast_run", "actual_run") == expected
+    rejected = spark.read.parquet(*Commits(spark, tmp_path / "rejected").current())
+    assert tuples(rejected, "run", "seq", "error") == [("monday", 4, "not_found")]
+
+
 def test_a_ledger_without_a_predecessor_starts_empty(spark, tmp_path):
     assert open_ledger(spark, tmp_path, tmp_path / "ledger").read().isEmpty()
 
@@ -76,7 +104,7 @@ def test_a_ledger_without_a_predecessor_starts_empty(spark, tmp_path):
 def test_rejected_calls_are_kept_apart_with_their_payload(spark, tmp_path):
     log = f"{write_service_tables(tmp_path / 'data')}/service_calls.parquet"
     parse_forecast_calls(spark, "", calls=log, output=tmp_path)
-    valid = Table(spark, tmp_path / "valid_requests").read()
+    valid = spark.read.parquet(f"{tmp_path}/valid_requests")
     assert tuples(valid, "seq") == [(2,), (3,), (6,), (11,)]
-    rejected = Table(spark, tmp_path / "rejected_requests").read()
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_requests")
     assert tuples(rejected) == [(8, "bad_json", '{"sku":')]
