@@ -33,9 +33,9 @@ def lag_columns(own: str, label: str, lagged: Mapping[int, str]) -> dict[str, st
 
 
 def bound_columns(prices: Mapping[str, str]) -> dict[str, str]:
-    """The lowest and the highest of two or more rivals' prices."""
-    assumed = listed(map(_assumed, prices.values()))
-    return {"rival_min": f"least({assumed})", "rival_max": f"greatest({assumed})"}
+    """The lowest and the highest of the rivals' prices."""
+    assumed = f"array({listed(map(_assumed, prices.values()))})"
+    return {"rival_min": f"array_min({assumed})", "rival_max": f"array_max({assumed})"}
 
 
 def standing_columns(own: str, prices: Mapping[str, str]) -> dict[str, str]:

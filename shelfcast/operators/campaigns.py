@@ -23,21 +23,39 @@ def valid_campaigns(campaigns: DataFrame) -> DataFrame:
     return project(campaigns.where(_IS_VALID), *CAMPAIGN_KEY).distinct()
 
 
-def covered_days(campaigns: DataFrame, lead_days: int = 0) -> DataFrame:
-    """One row per valid campaign and day, both ends included, from ``lead_days`` before it."""
-    days = f"sequence(date_sub(start_date, {lead_days}), end_date)"
-    return assign(valid_campaigns(campaigns), time_key=f"explode({days})")
+def campaign_spans(campaigns: DataFrame, lead_days: int = 0) -> DataFrame:
+    """Valid campaigns with the ``first_day``, ``lead_days`` before each, and ``last_day`` to cover."""
+    first_day = f"date_sub(start_date, {lead_days})"
+    return assign(valid_campaigns(campaigns), first_day=first_day, last_day="end_date")
 
 
-def covered_days_fit_broadcast(campaigns: DataFrame, lead_days: int = 0) -> bool:
-    """Measure ``covered_days`` without expanding it: one open-ended campaign can make it large."""
-    return fits_broadcast(campaigns.where(_IS_VALID), copies=f"{CAMPAIGN_LENGTH} + {lead_days}")
+def spans_to_join(
+    campaigns: DataFrame, dated: DataFrame, lead_days: int = 0
+) -> tuple[DataFrame, bool]:
+    """Spans that cover the days of ``dated``, and whether all their days fit a broadcast.
+
+    One open-ended campaign has millions of days. Only then is it worth a pass over the dates to
+    clip the spans to their range.
+    """
+    spans, length = campaign_spans(campaigns, lead_days), "datediff(last_day, first_day) + 1"
+    if fits_broadcast(spans, copies=length):
+        return spans, True
+    ends = dated.selectExpr("min(unix_date(time_key))", "max(unix_date(time_key))").first()
+    low, high = (f"date_from_unix_date({end or 0})" for end in ends)
+    spans = assign(spans, first_day=f"greatest(first_day, {low})", last_day=f"least(last_day, {high})")
+    spans = spans.where("first_day <= last_day")
+    return spans, fits_broadcast(spans, copies=length)
+
+
+def covered_days(spans: DataFrame) -> DataFrame:
+    """One row per campaign and day of its span, both ends included."""
+    return project(spans, *CAMPAIGN_KEY, time_key="explode(sequence(first_day, last_day))")
 
 
-def campaign_calendar(campaigns: DataFrame) -> DataFrame:
+def campaign_calendar(spans: DataFrame) -> DataFrame:
     """Per seller and covered day: the winning campaign and the number of campaigns running."""
     days = aggregate(
-        covered_days(campaigns),
+        covered_days(spans),
         SELLER_DAY,
         winner=f"max(struct({listed(PRECEDENCE)}))",
         n_campaigns="count(*)",
@@ -45,13 +63,16 @@ def campaign_calendar(campaigns: DataFrame) -> DataFrame:
     return project(days, *SELLER_DAY, "winner.*", "n_campaigns")
 
 
-def with_campaign(rows: DataFrame, campaigns: DataFrame, salt_by: str = "sku") -> DataFrame:
+def with_campaign(
+    rows: DataFrame, campaigns: DataFrame, salt_by: str = "sku", dated: DataFrame | None = None
+) -> DataFrame:
     """Add the seller's ``chain_campaign`` of the day, ``campaign_active`` and ``campaign_type``.
 
-    If the calendar is too large to broadcast, a crowded day is spread out by ``salt_by``.
+    ``dated`` has the same range of days as ``rows`` but is cheaper to read. If the calendar is too
+    large to broadcast even within that range, a crowded day is spread out by ``salt_by``.
     """
-    calendar = project(campaign_calendar(campaigns), *SELLER_DAY, "chain_campaign")
-    is_small = covered_days_fit_broadcast(campaigns)
+    spans, is_small = spans_to_join(campaigns, rows if dated is None else dated)
+    calendar = project(campaign_calendar(spans), *SELLER_DAY, "chain_campaign")
     return assign(
         lookup(rows, calendar, SELLER_DAY, small=is_small, salt_by=salt_by),
         campaign_active=flag("chain_campaign is not null"),

@@ -5,15 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_columns
 from shelfcast.functions.dates import date_key, date_of_key
-from shelfcast.functions.values import is_finite, listed, only_if
+from shelfcast.functions.values import first_known, is_finite, listed, only_if, struct, without_nan
 from shelfcast.operators.campaigns import with_campaign
 from shelfcast.operators.categories import CATEGORY, with_category
 from shelfcast.operators.daily import DAILY_KEY, observations
 from shelfcast.operators.digests import DEVIATIONS
-from shelfcast.operators.frames import assign, project
+from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.joins import narrow_to_skus
 from shelfcast.operators.rivals import TIMELINE, Market
 from shelfcast.operators.skew import by_sku
@@ -56,14 +57,25 @@ FUTURE_DAY_FEATURES = [
 class History:
     """Everything that features are built from.
 
-    ``stored_days`` is an earlier result of ``days()`` to use in place of the raw prices.
+    ``extras`` are further columns of the prices that serve as features. ``stored_days`` and
+    ``stored_states`` are earlier results of ``days()`` and ``day_states`` to use in their place.
     """
 
     prices: DataFrame
     campaigns: DataFrame
     structures: DataFrame
     sellers: Sellers = SELLERS
+    extras: tuple[str, ...] = ()
     stored_days: DataFrame | None = None
+    stored_states: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if len({name.lower() for name in self.features}) < len(self.features):
+            raise ValueError(f"extra columns must be named unlike any feature, got {self.extras}")
+
+    @property
+    def features(self) -> list[str]:
+        return [*FEATURES, *self.extras]
 
     @property
     def market(self) -> Market:
@@ -71,17 +83,17 @@ class History:
 
     def until(self, cutoff: str) -> History:
         """The history without any seller's prices after a SQL date. Campaigns are known ahead."""
-        return replace(self, prices=self.prices.where(f"time_key <= {cutoff}"), stored_days=None)
+        return self._of(self.prices.where(f"time_key <= {cutoff}"))
 
     def extended_by(self, prices: DataFrame) -> History:
         """The history with more price rows."""
-        return replace(self, prices=self.prices.unionByName(prices), stored_days=None)
+        return self._of(self.prices.unionByName(prices))
 
     def narrowed_to(self, wanted: DataFrame) -> History:
         """A history that is complete for the skus in ``wanted`` and may lack the others."""
         if self.stored_days is not None:
             return replace(self, stored_days=narrow_to_skus(self.stored_days, wanted))
-        return replace(self, prices=narrow_to_skus(self.prices, wanted))
+        return replace(self, prices=narrow_to_skus(self.prices, wanted, salt_by="src_ord"))
 
     def staged(self) -> History:
         """The history with its days built now, for a job that derives several tables from it."""
@@ -96,6 +108,9 @@ class History:
         closing = [*NEXT_DEVIATIONS.values(), "series_std"]
         return self.market.days(rows, opening=_OF_FIRST_ROW, closing=closing)
 
+    def _of(self, prices: DataFrame) -> History:
+        return replace(self, prices=prices, stored_days=None, stored_states=None)
+
 
 def training_rows(history: History) -> DataFrame:
     """The price and the features for each competitor, sku and day that has a price.
@@ -104,40 +119,50 @@ def training_rows(history: History) -> DataFrame:
     """
     market = history.market
     rows = market.per_seller(market.with_past(by_sku(history.days())), _OF_FIRST_ROW)
-    return _complete(rows.where(f"{LABEL} is not null"), history)
+    return _complete(rows.where(f"{LABEL} is not null"), history, dated=history.prices)
 
 
 def target_rows(history: History, keys: DataFrame) -> DataFrame:
     """Both competitors' features for distinct ``keys``: a sku and a real yyyyMMdd ``time_key``.
 
     An observed day gets its history row. Any other day is treated as if it alone were added to
-    the series without a price. Keys join the timeline as rows without values: they read from
-    their observed neighbours and pass nothing on, so they never affect each other.
+    the series without a price, so keys never affect each other.
     """
-    market, days = history.market, history.days()
-    asked = project(keys, "sku", time_key=date_of_key("time_key"), is_observed="false")
-    timeline = by_sku(days).unionByName(by_sku(asked), allowMissingColumns=True)
+    market = history.market
+    asked = project(keys, "sku", time_key=date_of_key("time_key"))
+    find_past = _past_from_timeline if history.stored_states is None else _past_from_states
 
     # A key's deviation is its own day's, else that left by the last day before, else the series'.
-    inherited, deviations = {}, {}
+    deviations = {}
     for seller in history.sellers.competitors:
-        series_std = market.column(seller, "series_std")
-        inherited[series_std] = f"max({series_std}) {TIMELINE.whole}"
         for name, next_name in NEXT_DEVIATIONS.items():
-            own, upcoming = market.column(seller, name), market.column(seller, next_name)
-            inherited[upcoming] = f"last({upcoming}, true) {TIMELINE.so_far}"
-            deviations[own] = f"coalesce({own}, {upcoming}, {series_std})"
+            choices = [market.column(seller, one) for one in (name, next_name, "series_std")]
+            deviations[choices[0]] = f"coalesce({listed(choices)})"
 
-    # All else comes from the observed row of the same date, which follows the key directly.
-    of_the_day = [name for name in days.columns if name not in (*asked.columns, *inherited)]
-    next_row = f"lead(struct(time_key, {listed(of_the_day)})) {TIMELINE.over}"
-    same_day = {
-        name: only_if("next_row.time_key = time_key", f"next_row.{name}") for name in of_the_day
-    }
+    rows = market.per_seller(assign(find_past(history, asked), **deviations), _OF_FIRST_ROW)
+    return assign(_complete(rows, history, dated=asked).drop(LABEL), time_key=date_key("time_key"))
 
-    answered = market.with_past(timeline, next_row=next_row, **inherited).where("not is_observed")
-    rows = market.per_seller(assign(assign(answered, **same_day), **deviations), _OF_FIRST_ROW)
-    return assign(_complete(rows, history).drop(LABEL), time_key=date_key("time_key"))
+
+def day_states(history: History) -> DataFrame:
+    """All windows worked out ahead, so that a key needs one row instead of its sku's history.
+
+    A state holds from the market day ``since`` until just before ``until``, which is null for a
+    sku's closing state. ``of_the_day`` applies on the day itself, ``carried`` from then on, and
+    ``of_the_series`` also to days before the state that ``is_first``.
+    """
+    days, (carried, of_the_series) = history.days(), _inherited(history)
+    rows = history.market.with_past(by_sku(days), **carried, **of_the_series)
+    past = [name for name in rows.columns if name not in days.columns]
+    return project(
+        rows,
+        "sku",
+        since="time_key",
+        until=f"lead(time_key) {TIMELINE.over}",
+        is_first=f"row_number() {TIMELINE.over} = 1",
+        of_the_day=f"struct({listed(_of_the_day(days, history))})",
+        carried=f"struct({listed([*past, *carried])})",
+        of_the_series=f"struct({listed(of_the_series)})",
+    )
 
 
 def without_infinite(rows: DataFrame) -> DataFrame:
@@ -145,8 +170,60 @@ def without_infinite(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite(*(name for name, kind in rows.dtypes if kind == "double")))
 
 
-def _complete(rows: DataFrame, history: History) -> DataFrame:
-    """Add category, campaign and calendar to compared rows; a missing feature becomes 0."""
-    rows = with_campaign(with_category(rows, history.structures), history.campaigns)
-    filled = {name: f"coalesce({_CALENDAR.get(name, name)}, 0)" for name in FEATURES}
-    return project(rows, *DAILY_KEY, LABEL, **filled)
+def _inherited(history: History) -> tuple[dict[str, str], dict[str, str]]:
+    """Windows for the deviations that a day leaves to later ones, and for those of whole series."""
+    market, carried, of_the_series = history.market, {}, {}
+    for seller in history.sellers.competitors:
+        series_std = market.column(seller, "series_std")
+        of_the_series[series_std] = f"max({series_std}) {TIMELINE.whole}"
+        for upcoming in (market.column(seller, name) for name in NEXT_DEVIATIONS.values()):
+            carried[upcoming] = f"last({upcoming}, true) {TIMELINE.so_far}"
+    return carried, of_the_series
+
+
+def _of_the_day(days: DataFrame, history: History) -> list[str]:
+    others = set().union(TIMELINE.key, TIMELINE.order, *_inherited(history))
+    return [name for name in days.columns if name not in others]
+
+
+def _past_from_timeline(history: History, asked: DataFrame) -> DataFrame:
+    """Keys join the market days as rows without values, which read from their neighbours."""
+    days, (carried, of_the_series) = history.days(), _inherited(history)
+    asked = by_sku(assign(asked, is_observed="false"))
+    timeline = by_sku(days).unionByName(asked, allowMissingColumns=True)
+
+    # The observed row of the same date, if there is one, follows the key directly.
+    of_the_day = _of_the_day(days, history)
+    next_row = f"lead(struct(time_key, {listed(of_the_day)})) {TIMELINE.over}"
+    same_day = {
+        name: only_if("next_row.time_key = time_key", f"next_row.{name}") for name in of_the_day
+    }
+    rows = history.market.with_past(timeline, next_row=next_row, **carried, **of_the_series)
+    return assign(rows.where("not is_observed"), **same_day)
+
+
+def _past_from_states(history: History, asked: DataFrame) -> DataFrame:
+    states = history.stored_states.withColumnRenamed("sku", "state_sku")
+    holds = "sku = state_sku and (since <= time_key or is_first) and nvl(time_key < until, true)"
+    parts = {"of_the_day": "since = time_key", "carried": "since <= time_key", "of_the_series": "true"}
+    values = {
+        name: only_if(applies, f"{part}.{name}")
+        for part, applies in parts.items()
+        for name in states.schema[part].dataType.names
+    }
+    return project(asked.join(states, F.expr(holds), "left"), "sku", "time_key", **values)
+
+
+def _complete(rows: DataFrame, history: History, dated: DataFrame) -> DataFrame:
+    """Add category, extras, campaign and calendar to compared rows; a missing feature becomes 0.
+
+    An extra is the first known value among the competitor's own rows of that day.
+    """
+    rows = with_category(rows, history.structures)
+    if history.extras:
+        firsts = {name: first_known(without_nan(name), "src_ord") for name in history.extras}
+        own = observations(history.prices, history.sellers.competitors)
+        rows = rows.join(aggregate(own, DAILY_KEY, extras=struct(**firsts)), DAILY_KEY, "left")
+    sources = _CALENDAR | {name: f"extras.{name}" for name in history.extras}
+    filled = {name: f"coalesce({sources.get(name, name)}, 0)" for name in history.features}
+    return project(with_campaign(rows, history.campaigns, dated=dated), *DAILY_KEY, LABEL, **filled)

@@ -56,13 +56,12 @@ def fits_broadcast(table: DataFrame, copies: str = "1") -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def narrow_to_skus(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Skip the rows of skus absent from ``wanted``, if that can be done without a shuffle.
-
-    This only saves work: with too many wanted skus to broadcast, all rows are returned.
-    """
+def narrow_to_skus(rows: DataFrame, wanted: DataFrame, salt_by: str | None = None) -> DataFrame:
+    """The rows of the skus in ``wanted``, by broadcast if those fit and else by a salted join."""
     skus = wanted.select("sku").distinct()
-    return rows.join(F.broadcast(skus), "sku", "left_semi") if fits_broadcast(skus) else rows
+    if fits_broadcast(skus):
+        return rows.join(F.broadcast(skus), "sku", "left_semi")
+    return lookup(rows, skus, ["sku"], "left_semi", small=False, salt_by=salt_by)
 
 
 def _hash_of(key: Sequence[str]) -> str:

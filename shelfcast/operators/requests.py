@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.dates import date_of_key
-from shelfcast.operators.features import FEATURES, History, target_rows
+from shelfcast.operators.features import History, target_rows
 from shelfcast.operators.frames import project
 from shelfcast.operators.joins import lookup
 from shelfcast.schemas import LEDGER_KEY
@@ -24,8 +24,8 @@ def distinct_keys(requests: DataFrame) -> DataFrame:
 
 
 def features_per_request(requests: DataFrame, history: History) -> DataFrame:
-    """One row per valid request and competitor with the 30 features."""
+    """One row per valid request and competitor with the features."""
     requests = valid_requests(requests)
     features = target_rows(history.narrowed_to(requests), distinct_keys(requests))
     rows = lookup(requests, features, LEDGER_KEY, salt_by="seq")
-    return project(rows, "seq", "competitor", *LEDGER_KEY, *FEATURES)
+    return project(rows, "seq", "competitor", *LEDGER_KEY, *history.features)

@@ -11,7 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.functions import comparisons
-from shelfcast.functions.values import first_known, literal, one_row_per_struct, only_if, struct
+from shelfcast.functions.values import (
+    first_known,
+    flag,
+    literal,
+    one_row_per_struct,
+    only_if,
+    struct,
+)
 from shelfcast.functions.windows import Ordered
 from shelfcast.operators.daily import observations
 from shelfcast.operators.frames import aggregate, assign, project
@@ -23,6 +30,8 @@ LAGS = (1, 7)
 # A day that is only asked about sorts just before the observed day of the same date, if any.
 TIMELINE = Ordered(["sku"], ["time_key", "is_observed"])
 
+_OVERALL_STANDING = ("is_cheapest", "is_most_expensive", "price_rank")
+
 
 class Market:
     """The steps from price rows to comparisons, for given sellers and their rivals.
@@ -52,8 +61,35 @@ class Market:
 
     def compare(self, prices: DataFrame) -> DataFrame:
         """All steps at once: from raw prices to a row per described seller, sku and day."""
-        rows = assign(observations(prices, self.sellers), first_row_price="pvp_was", n_rows="1L")
-        return self.per_seller(self.with_past(self.days(rows))).where("n_rows > 0")
+        return self.per_seller(self._from_prices(prices)).where("n_rows > 0")
+
+    def compare_by_rival(self, prices: DataFrame) -> DataFrame:
+        """As ``compare``, with a row per rival, so that sellers may have any numbers of rivals."""
+        views = []
+        for seller, rivals in self.rivalries.items():
+            own = self.column(seller, "pvp_was")
+            seen = {label: self._seen_price(seller, label) for label in rivals}
+            standing = comparisons.standing_columns(own, seen)
+            for label, rival in rivals.items():
+                lagged = {lag: self._lagged_price(rival, lag) for lag in LAGS}
+                view = struct(
+                    competitor=literal(seller),
+                    sku="sku",
+                    time_key="time_key",
+                    rival=literal(rival),
+                    pvp_was=own,
+                    rival_price=seen[label],
+                    delta_price=comparisons.price_gap(own, seen[label]),
+                    price_missing=flag(f"{seen[label]} is null"),
+                    **{f"lag{lag}_price": f"coalesce({old}, 0d)" for lag, old in lagged.items()},
+                    **{f"delta_lag{n}": comparisons.price_gap(own, old) for n, old in lagged.items()},
+                    is_cheaper=standing[f"is_cheaper_than_{label}"],
+                    **{name: standing[name] for name in _OVERALL_STANDING},
+                    is_present=self._is_present(seller),
+                )
+                views.append(view)
+        rows = project(self._from_prices(prices), one_row_per_struct(views))
+        return rows.where("is_present").drop("is_present")
 
     def days(
         self, rows: DataFrame, opening: Sequence[str] = (), closing: Sequence[str] = ()
@@ -110,12 +146,9 @@ class Market:
             names = ["n_rows", "pvp_was", *own, *(f"seen_on_{label}" for label in self.labels)]
             fields = {name: self.column(seller, name) for name in names}
             for label in self.labels:
-                rival, seen = rivals[label], f"seen_{label}"
-                today, carried = self.column(rival, "pvp_was"), self.column(seller, seen)
-                fields[seen] = f"coalesce({today}, {carried})"
+                fields[f"seen_{label}"] = self._seen_price(seller, label)
                 for lag in LAGS:
-                    lagged = self.column(rival, f"lag{lag}")
-                    fields[f"lag{lag}_{label}"] = only_if(self._is_present(rival), lagged)
+                    fields[f"lag{lag}_{label}"] = self._lagged_price(rivals[label], lag)
             views.append(struct(competitor=literal(seller), **fields))
         return assign(
             project(days, "sku", "time_key", one_row_per_struct(views)),
@@ -125,5 +158,16 @@ class Market:
             **self.standing_columns,
         )
 
+    def _from_prices(self, prices: DataFrame) -> DataFrame:
+        rows = assign(observations(prices, self.sellers), first_row_price="pvp_was", n_rows="1L")
+        return self.with_past(self.days(rows))
+
+    def _seen_price(self, seller: str, label: str) -> str:
+        today = self.column(self.rivalries[seller][label], "pvp_was")
+        return f"coalesce({today}, {self.column(seller, f'seen_{label}')})"
+
+    def _lagged_price(self, rival: str, lag: int) -> str:
+        return only_if(self._is_present(rival), self.column(rival, f"lag{lag}"))
+
     def _is_present(self, seller: str) -> str:
         return f"{self.column(seller, 'n_rows')} is not null"

@@ -39,6 +39,7 @@ from shelfcast.operators.ordering import (
 )
 from shelfcast.operators.skew import by_sku, split_hot_skus
 from shelfcast.schemas import DAY_KEY, SERIES_KEY, SERIES_ORDER
+from shelfcast.sources.scratch import Scratch
 
 # For each deviation, the column with the value that a following row without a price would get.
 NEXT_DEVIATIONS = {name: f"next_{name}" for name in DEVIATIONS}
@@ -67,24 +68,22 @@ def deviations_at_day_edges(observations: DataFrame, sellers: Sequence[str]) ->
     """Rows partitioned by sku, with ``sellers``' deviations at each day's first and last row.
 
     That is all that daily features read, so a hot sku's days are reduced to their first row and
-    the rows within reach of later days. Ordinary skus pass through a single shuffle as they are.
+    the rows within reach of later days. Ordinary skus pass through one scan and one shuffle.
     A day's first row has its ``first_row_price`` and ``leaflet`` code, its first non-null
     ``pvp_was`` is the day's price, and its ``n_rows`` add up to the number of observations.
-    Other sellers' days come along without deviations.
+    Other sellers' days come along, each as a series of its own, which costs the windows little.
     """
     rows = project(observations, *DAY_KEY, "src_ord", "pvp_was", leaflet=leaflet_code("leaflet"))
     ordinary, hot = split_hot_skus(rows)
-    ordinary = assign(ordinary, first_row_price="pvp_was", n_rows="1L")
+    rows = _as_whole_series(assign(ordinary, first_row_price="pvp_was", n_rows="1L"))
     is_measured = one_of("competitor", sellers)
-    measured = _as_whole_series(ordinary.where(is_measured))
-    others = ordinary.where(f"not {is_measured}")
     if hot is not None:
-        measured = measured.unionByName(_day_edges(hot.where(is_measured)))
-        hot_days = collapse_days(hot.where(f"not {is_measured}"))
-        others = others.unionByName(assign(hot_days, src_ord="0L"))
-    return _with_deviations(by_sku(measured), SERIES_ROWS).unionByName(
-        by_sku(others), allowMissingColumns=True
-    )
+        hot = Scratch(hot.sparkSession).stage(hot)
+        other_days = assign(collapse_days(hot.where(f"not {is_measured}")), src_ord="0L")
+        rows = rows.unionByName(_day_edges(hot.where(is_measured)))
+        rows = rows.unionByName(other_days, allowMissingColumns=True)
+    rows = assign(by_sku(rows), lone_day=only_if(f"not {is_measured}", "time_key"))
+    return _with_deviations(rows, Ordered([*SERIES_KEY, "lone_day"], SERIES_ORDER))
 
 
 def _with_deviations(rows: DataFrame, series: Ordered) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,16 +25,17 @@ from shelfcast.operators.campaigns import SELLER_DAY, with_campaign
 from shelfcast.operators.categories import CATEGORY, categorise_observations, with_category
 from shelfcast.operators.daily import DAILY_KEY, observations
 from shelfcast.operators.features import FEATURES, training_rows
-from shelfcast.operators.frames import aggregate, assign, project, scalar
+from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.requests import features_per_request
 from shelfcast.operators.rivals import Market
-from shelfcast.plans.ingest.delivery import good_rows, receive
+from shelfcast.plans.ingest.delivery import good_rows, next_position, receive
 from shelfcast.plans.inputs import read_history
-from shelfcast.sellers import COMPETITORS, SELLERS, Sellers
-from shelfcast.sources.csv_files import LINE_KEY
+from shelfcast.sellers import COMPETITORS, RIVAL_LISTS, SELLERS, RivalLists, Sellers
+from shelfcast.sources.csv_files import LINE_ID, LINE_KEY
+from shelfcast.sources.publishing import publish
 from shelfcast.sources.scratch import Scratch, output_folder
-from shelfcast.sources.store import KeyedTable, PartitionedTable, Table
+from shelfcast.sources.store import KeyedTable, Table
 from shelfcast.sources.tables import conform, read_table, small_table
 
 logger = logging.getLogger(__name__)
@@ -47,6 +49,8 @@ def training_features(
     *,
     sellers: Sellers = SELLERS,
     competitor: str | None = None,
+    extra_columns: Sequence[str] = (),
+    delivered: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Build the training table: the price and 30 features per competitor, sku and priced day.
@@ -57,7 +61,8 @@ def training_features(
     """
     if competitor not in (None, *sellers.competitors):
         raise ValueError(f"{competitor!r} is not one of {sellers.competitors}")
-    history, repeats = read_history(spark, data_dir, sellers), Observation()
+    history = read_history(spark, data_dir, sellers, extra_columns, delivered)
+    repeats = Observation()
     counts = (
         F.expr(f"sum({history.market.column(name, 'n_rows')} - 1)").alias(name)
         for name in sellers.everyone
@@ -66,7 +71,7 @@ def training_features(
     if competitor is not None:
         rows = rows.where(f"competitor = {literal(competitor)}")
     path = f"{output_folder(spark, output)}/training_features"
-    written = PartitionedTable(spark, path, "competitor").add(rows)
+    written = publish(rows, path, "competitor", keep_others=competitor is not None)
     if not written.isEmpty():
         logger.warning("repeated price rows collapsed, per seller: %s", repeats.get)
     return written
@@ -91,12 +96,11 @@ def refresh_training_features(
         table.replace(training_rows(history))
     known = project(table.read(), *DAILY_KEY, is_new="false")
 
-    lines = absorbed.lacking(good_rows(receive(spark, data_dir, "prices", files, output)), LINE_KEY)
-    next_ord = scalar(history.prices, "coalesce(max(src_ord) + 1, 0)")
+    lines = absorbed.lacking(good_rows(receive(spark, data_dir, "prices", files, output)), LINE_ID)
+    next_ord = next_position(history.prices)
     arrived = Scratch(spark).stage(number_rows(lines, LINE_KEY, "src_ord", start=next_ord))
     history = history.narrowed_to(arrived).extended_by(conform(arrived, "product_prices"))
-    rebuilt = training_rows(history)
-    table.add(project(rebuilt.join(arrived.select("sku").distinct(), "sku"), *rebuilt.columns))
+    table.add(training_rows(history))
     absorbed.add(arrived)
     return assign(table.read().join(known, DAILY_KEY, "left"), is_new="coalesce(is_new, true)")
 
@@ -151,6 +155,19 @@ def chain_competitive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(market.compare(_prices(spark, data_dir)), "sku", "time_key", "pvp_was", *columns)
 
 
+def rival_list_features(
+    spark: SparkSession, data_dir: str, *, rivals: RivalLists = RIVAL_LISTS
+) -> DataFrame:
+    """Build the rival comparisons for any sellers and lists of rivals, one row per rival and day."""
+    if not rivals or not all(rivals.values()):
+        raise ValueError(f"every seller needs at least one rival, got {rivals}")
+    rivalries = {
+        seller: {f"rival{number}": name for number, name in enumerate(dict.fromkeys(names))}
+        for seller, names in rivals.items()
+    }
+    return Market(rivalries).compare_by_rival(_prices(spark, data_dir))
+
+
 def rival_price_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month how often rival prices in the features are fresh, carried or missing.
 
@@ -202,7 +219,7 @@ def derive_category_domains(
         n_days="count(*)",
     )
     path = f"{output_folder(spark, output)}/category_domains"
-    return PartitionedTable(spark, path, "competitor").add(domains)
+    return publish(domains, path, "competitor")
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.dates import date_key, date_of_key
@@ -13,7 +15,7 @@ from shelfcast.functions.values import finite, one_row_each, only_if
 from shelfcast.models.evaluation import error_curve, with_validation_flag
 from shelfcast.models.params import Boosting
 from shelfcast.models.recursion import roll_forward
-from shelfcast.models.scoring import forecast_days, forecast_keys
+from shelfcast.models.scoring import forecast_days, forecast_keys, model_forecaster
 from shelfcast.models.storage import load_models
 from shelfcast.operators.daily import DAILY_KEY, SERIES_DAYS, last_observed_day, shelf_prices
 from shelfcast.operators.features import History, training_rows, without_infinite
@@ -21,6 +23,8 @@ from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ledger import per_competitor
 from shelfcast.operators.requests import distinct_keys, valid_requests
+from shelfcast.plans.forecasts.serving import answer_requests
+from shelfcast.plans.ingest.delivery import FEED_TABLES, load, with_delivered
 from shelfcast.plans.inputs import (
     HOLDOUT_DAYS,
     cutoff_day,
@@ -29,17 +33,75 @@ from shelfcast.plans.inputs import (
     stored_forecaster,
 )
 from shelfcast.schemas import FORECAST_COLUMNS, FORECASTS, LEDGER_KEY
-from shelfcast.sellers import COMPETITORS
+from shelfcast.sellers import COMPETITORS, SELLERS, Sellers
+from shelfcast.sources.publishing import publish
 from shelfcast.sources.scratch import output_folder
-from shelfcast.sources.store import PartitionedTable
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_optional_table, read_table, read_table_at
 
 
-def score_requests(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
+def score_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: str | None = None,
+    sellers: Sellers = SELLERS,
+    extra_columns: Sequence[str] = (),
+    delivered: str | None = None,
+) -> DataFrame:
     """Forecast both competitors' prices for every valid request, unknown skus included."""
     requests = valid_requests(read_table(spark, data_dir, "forecast_requests"))
-    forecaster = stored_forecaster(spark, data_dir, models or data_dir)
-    return lookup(requests, forecaster(distinct_keys(requests)), LEDGER_KEY, salt_by="seq")
+    forecaster = model_forecaster(
+        read_history(spark, data_dir, sellers, extra_columns, delivered),
+        load_models(spark, models or data_dir, sellers.competitors),
+    )
+    rows = lookup(requests, forecaster(distinct_keys(requests)), LEDGER_KEY, salt_by="seq")
+    return rows.toDF(*requests.columns, *(f"pvp_is_{name.lower()}" for name in sellers.competitors))
+
+
+def forecast_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    price_files: str | None = None,
+    campaign_files: str | None = None,
+    structure_files: str | None = None,
+    requests: str | None = None,
+    models: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Go from delivered price, campaign and hierarchy CSV files to answered requests.
+
+    The named folders, or without any the table ``csv_lines``, are loaded as the ingest jobs do.
+    All that ``output`` has taken in so far then follows the data folder's history, which may be
+    absent. Each forecast comes with the features that the three feeds affect most.
+    """
+    output = output_folder(spark, output)
+    folders = dict(zip(FEED_TABLES, (price_files, campaign_files, structure_files)))
+    tables = {}
+    for feed, table in FEED_TABLES.items():
+        if folders[feed] or not any(folders.values()):
+            load(spark, data_dir, feed, folders[feed], output)
+        tables[feed] = with_delivered(read_optional_table(spark, data_dir, table), feed, output)
+    asked = read_table_at(spark, requests, data_dir, "forecast_requests")
+    shown = ["campaign_type", "structure_level_2", "pvp_was_peer", "pvp_was_chain"]
+    return answer_requests(asked, History(**tables), models or data_dir, shown, output)
+
+
+def forecast_with_extra_columns(
+    spark: SparkSession,
+    data_dir: str,
+    extra_columns: Sequence[str],
+    *,
+    models: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Forecast with further numeric columns of the price history as inputs, and show their values.
+
+    Such an input is the competitor's first known value for the sku on the requested day, else 0.
+    """
+    history = read_history(spark, data_dir, extra_columns=extra_columns)
+    requests, output = read_table(spark, data_dir, "forecast_requests"), output_folder(spark, output)
+    return answer_requests(requests, history, models or data_dir, extra_columns, output)
 
 
 def forecast_next_week(
@@ -58,8 +120,8 @@ def forecast_next_week(
     today = last_observed_day(history.prices)
     stored = load_models(spark, models or data_dir)
     forecasts = forecast_keys(_days_ahead(history, today, days), history, stored)
-    table = PartitionedTable(spark, f"{output_folder(spark, output)}/forecasts", "time_key")
-    return table.add(_with_horizon(forecasts, today))
+    path = f"{output_folder(spark, output)}/forecasts"
+    return publish(_with_horizon(forecasts, today), path, "time_key", keep_others=True)
 
 
 def recursive_forecast(

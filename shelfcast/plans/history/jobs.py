@@ -16,6 +16,7 @@ from shelfcast.operators.campaigns import (
     CAMPAIGN_LENGTH,
     SELLER_DAY,
     campaign_calendar,
+    campaign_spans,
 )
 from shelfcast.operators.categories import CATEGORY
 from shelfcast.operators.daily import (
@@ -30,8 +31,8 @@ from shelfcast.operators.ordering import number_rows, with_series_position
 from shelfcast.operators.requests import REQUEST_DAY
 from shelfcast.operators.rivals import LAGS
 from shelfcast.operators.volatility import observation_deviations
+from shelfcast.sources.publishing import publish
 from shelfcast.sources.scratch import output_folder
-from shelfcast.sources.store import Table
 from shelfcast.sources.tables import read_table
 
 
@@ -68,7 +69,7 @@ def ordered_price_series(
     """
     rows = project(_observations(spark, data_dir), "src_ord", *DAILY_KEY, "pvp_was")
     numbered = number_rows(with_series_position(rows), ["src_ord"], "file_position")
-    return Table(spark, f"{output_folder(spark, output)}/ordered_prices").replace(numbered)
+    return publish(numbered, f"{output_folder(spark, output)}/ordered_prices")
 
 
 def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand campaigns into a calendar; the latest start, then end, then code wins a day."""
     return project(
-        campaign_calendar(read_table(spark, data_dir, "chain_campaigns")),
+        campaign_calendar(campaign_spans(read_table(spark, data_dir, "chain_campaigns"))),
         *SELLER_DAY,
         "chain_campaign",
         campaign_type=campaign_type("chain_campaign"),
@@ -143,7 +144,7 @@ def campaign_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_table(spark, data_dir, "product_prices")
     rows_per_day = aggregate(prices, SELLER_DAY, n_rows="count(*)")
     wins = aggregate(
-        campaign_calendar(campaigns).join(rows_per_day, SELLER_DAY, "left"),
+        campaign_calendar(campaign_spans(campaigns)).join(rows_per_day, SELLER_DAY, "left"),
         CAMPAIGN_KEY,
         days_won="count(*)",
         n_price_rows="sum(n_rows)",

@@ -28,7 +28,7 @@ from shelfcast.operators.campaigns import (
     CAMPAIGN_KEY,
     SELLER_DAY,
     covered_days,
-    covered_days_fit_broadcast,
+    spans_to_join,
     valid_campaigns,
     with_campaign,
 )
@@ -172,13 +172,14 @@ def rival_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_price_effect(spark: SparkSession, data_dir: str, *, lead_days: int = 14) -> DataFrame:
     """Compare prices during each campaign with the same skus' prices in the days before it."""
     campaigns = read_table(spark, data_dir, "chain_campaigns")
-    is_small = covered_days_fit_broadcast(campaigns, lead_days)
-    days, calendar = shelf_prices(_prices(spark, data_dir)), covered_days(campaigns, lead_days)
+    prices = _prices(spark, data_dir)
+    spans, is_small = spans_to_join(campaigns, prices, lead_days)
+    days, calendar = shelf_prices(prices), covered_days(spans)
     during, before = (
         f"avg({only_if(f'time_key {side} start_date', 'pvp_was')})" for side in (">=", "<")
     )
     skus = aggregate(
-        lookup(days, calendar, SELLER_DAY, "inner", small=is_small),
+        lookup(days, calendar, SELLER_DAY, "inner", small=is_small, salt_by="sku"),
         [*CAMPAIGN_KEY, "sku"],
         ratio=f"{during} / {before}",
     )

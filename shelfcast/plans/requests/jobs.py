@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.dates import date_key
@@ -9,8 +11,7 @@ from shelfcast.functions.values import choose, listed, literal, one_of, one_row_
 from shelfcast.functions.windows import Ordered
 from shelfcast.models.scoring import input_vector_of_row
 from shelfcast.models.storage import load_column_lists
-from shelfcast.models.trees import ModelError, TreeModel
-from shelfcast.operators.calls import requests_as_calls
+from shelfcast.models.trees import TreeModel
 from shelfcast.operators.daily import DAILY_KEY, DAILY_VALUES, last_observed_day, observations
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.frames import aggregate, assign, project
@@ -22,25 +23,31 @@ from shelfcast.operators.requests import (
     valid_requests,
 )
 from shelfcast.operators.skew import frequent_values
-from shelfcast.plans.inputs import HOLDOUT_DAYS, cutoff_day, read_history
+from shelfcast.plans.inputs import HOLDOUT_DAYS, cutoff_day, read_history, set_aside_invalid
 from shelfcast.schemas import LEDGER_KEY, SERIES_KEY
-from shelfcast.sellers import COMPETITORS
+from shelfcast.sellers import COMPETITORS, SELLERS, Sellers
 from shelfcast.sources.scratch import output_folder
-from shelfcast.sources.store import Table
 from shelfcast.sources.tables import read_table
 
 
-def request_features(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def request_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sellers: Sellers = SELLERS,
+    extra_columns: Sequence[str] = (),
+    delivered: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Build both competitors' 30 features for every request: observed, gap, future or unknown.
 
     A request's rows are the same alone or in any batch. Invalid requests are set aside in
     ``rejected_requests`` with their error.
     """
     requests = _requests(spark, data_dir)
-    rejected = requests_as_calls(requests).where("error is not null")
-    path = f"{output_folder(spark, output)}/rejected_requests"
-    Table(spark, path).replace(project(rejected, *requests.columns, "error"))
-    return features_per_request(requests, read_history(spark, data_dir))
+    set_aside_invalid(requests, output_folder(spark, output))
+    history = read_history(spark, data_dir, sellers, extra_columns, delivered)
+    return features_per_request(requests, history)
 
 
 def cutoff_request_features(
@@ -63,13 +70,10 @@ def align_model_inputs(
     """
     lists = load_column_lists(spark, models or data_dir)
     shapes = {name: TreeModel(lists[name], {}) for name in COMPETITORS if name in lists}
-    names = {}
-    for competitor, model in shapes.items():
-        for column in model.inputs:
-            if column.dtype == "int" and column.feature not in FEATURES:
-                raise ModelError(f"{competitor} needs the int column {column.feature!r}: not built")
-        names[competitor] = f"array({listed(literal(column.feature) for column in model.inputs)})"
-
+    names = {
+        competitor: f"array({listed(literal(column.feature) for column in model.inputs)})"
+        for competitor, model in shapes.items()
+    }
     rows = features_per_request(_requests(spark, data_dir), read_history(spark, data_dir))
     inputs = f"posexplode({input_vector_of_row(shapes)}) as (place, input_value)"
     return project(

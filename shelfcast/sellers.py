@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 # For each seller being described: its rivals, keyed by the label used in column names.
 Rivalries = Mapping[str, Mapping[str, str]]
+# For each seller being described: one or more rivals.
+RivalLists = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
@@ -41,3 +43,7 @@ class Sellers:
 
 SELLERS = Sellers()
 COMPETITORS = SELLERS.competitors
+RIVAL_LISTS: RivalLists = {
+    "competitorA": ("chain", "competitorB", "competitorC"),
+    "competitorB": ("chain",),
+}

@@ -11,7 +11,6 @@ from shelfcast.operators.requests import features_per_request
 from shelfcast.plans.features.jobs import training_features
 from shelfcast.plans.requests.jobs import request_features
 from shelfcast.sellers import Sellers
-from shelfcast.sources.store import PartitionedTable, Table
 from shelfcast.sources.tables import SchemaError, conform
 from tests.comparison import defined_result
 from tests.odd_tables import HOT_SKU, odd_prices
@@ -146,24 +145,25 @@ def test_a_request_gets_the_row_that_an_added_empty_observation_would_get(spark,
         days = defined_result(alone, "observed_day_features").to_pylist()
         (same,) = (d for d in days if (d["competitor"], d["sku"], d["time_key"]) == (A, sku, when))
         assert [row[name] for name in FEATURES] == pytest.approx([same[name] for name in FEATURES])
-    rejected = Table(spark, tmp_path / "rejected_requests").read()
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_requests")
     assert tuples(rejected, "seq", "error") == [(7, "missing_field"), (8, "bad_date")]
 
 
 def test_other_sellers_and_replacing_one_competitor(spark, tmp_path, caplog):
     sellers = Sellers("us", ("Joe's", "mart"))
 
-    def build(price, **options):
-        rows = [("1", day(0), seller, price, None) for seller in (*sellers.everyone, "mart")]
+    def build(price, present=(*sellers.everyone, "mart"), **options):
+        rows = [("1", day(0), seller, price, None) for seller in present]
         data = write_tables(tmp_path / f"data_{price}", product_prices=numbered(rows))
         training_features(spark, data, sellers=sellers, output=tmp_path, **options)
+        stored = spark.read.parquet(f"{tmp_path}/training_features")
+        return tuples(stored, "competitor", "pvp_was_peer")
 
     with caplog.at_level(logging.WARNING):
         build(1.0)
     assert """{'us': 0, "Joe's": 0, 'mart': 1}""" in caplog.text
-    build(2.0, competitor="mart")
-    stored = PartitionedTable(spark, tmp_path / "training_features", "competitor").read()
-    assert tuples(stored, "competitor", "pvp_was_peer") == [("Joe's", 1.0), ("mart", 2.0)]
+    assert build(2.0, competitor="mart") == [("Joe's", 1.0), ("mart", 2.0)]
+    assert build(3.0, present=["mart"]) == [("mart", 0.0)]
 
 
 def test_inputs_are_checked_against_their_schemas(spark):

@@ -1,7 +1,5 @@
 """The plan shapes that the jobs rely on when tables are large or one key is hot."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,9 +13,9 @@ from shelfcast.operators.skew import split_hot_skus
 from shelfcast.plans.features.jobs import campaign_features
 from shelfcast.plans.history.jobs import ordered_price_series
 from shelfcast.plans.inputs import cutoff_day, read_history
+from shelfcast.plans.market.jobs import campaign_price_effect
 from shelfcast.plans.requests.jobs import request_features
 from shelfcast.schemas import SERIES_KEY
-from shelfcast.sources.store import Commits
 from shelfcast.sources.tables import read_table
 from tests.comparison import assert_same_rows, defined_result
 from tests.odd_tables import HOT_SKU
@@ -91,10 +89,37 @@ def test_a_digest_cuts_each_group_down_before_the_shuffle(spark, sample_dir, cap
     assert "row_number(), 30, Partial" in plan
 
 
-def test_an_open_ended_campaign_is_not_broadcast(spark, sample_dir, tmp_path, capsys):
-    assert "BroadcastHashJoin" in plan_of(campaign_features(spark, sample_dir), capsys)
-    endless = write_tables(tmp_path, chain_campaigns=[(A, day(0), day(2_900_000), "C1")])
-    assert "Broadcast" not in plan_of(campaign_features(spark, endless), capsys)
+def test_a_hot_sku_does_not_multiply_the_scans_of_the_prices(spark, odd_dir, capsys):
+    plan = plan_of(training_rows(read_history(spark, odd_dir)), capsys)
+    assert "row_number(), 30, Partial" in plan and plan.count("product_prices.parquet") == 1
+
+
+def test_an_open_ended_campaign_is_clipped_to_the_days_that_it_meets(spark, tmp_path, capsys):
+    endless = [(A, day(1), day(2_900_000), "C1"), (A, day(1), day(2_800_000), "C2")]
+    prices = numbered(("1", day(at), A, 4.0 / (1 + at), None) for at in (0, 1))
+    data = write_tables(tmp_path / "near", chain_campaigns=endless, product_prices=prices)
+    with settings(spark, NO_BROADCASTS):
+        features, effects = campaign_features(spark, data), campaign_price_effect(spark, data)
+        assert all("BroadcastHashJoin" in plan_of(rows, capsys) for rows in (features, effects))
+    assert tuples(features, "src_ord", "campaign_type") == [(1, 0), (2, 1)]
+    assert tuples(effects, "chain_campaign", "mean_ratio") == [("C1", 0.5), ("C2", 0.5)]
+
+
+def test_a_calendar_too_long_even_when_clipped_is_joined_with_salt(spark, tmp_path, capsys):
+    prices = numbered((str(sku), day(2_900_000 * (sku == 0)), A, 1.0, None) for sku in range(400))
+    endless = [(A, day(0), day(2_900_000), "C1")]
+    data = write_tables(tmp_path, chain_campaigns=endless, product_prices=prices)
+    for job in (campaign_features, campaign_price_effect):
+        plan = plan_of(job(spark, data), capsys)
+        assert "Broadcast" not in plan and "salt#" in plan
+
+
+def test_too_many_wanted_skus_to_broadcast_still_narrow_the_rows(spark, skewed, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    prices, structures = skewed
+    narrowed = joins.narrow_to_skus(prices, structures.where("src_ord < 2"), salt_by="src_ord")
+    assert "salt#" in plan_of(narrowed, capsys)
+    assert tuples(narrowed) == tuples(prices.where("sku in ('0', '1')"))
 
 
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, monkeypatch):
@@ -106,8 +131,7 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, monk
 
 def test_the_ordered_export_is_spread_over_files_that_follow_each_other(spark, odd_dir, tmp_path):
     n_rows = ordered_price_series(spark, odd_dir, output=tmp_path).count()
-    (folder,) = Commits(spark, tmp_path / "ordered_prices").current()
-    files = sorted(Path(folder).glob("*.parquet"))
+    files = sorted((tmp_path / "ordered_prices").glob("*.parquet"))
     parts = [pq.read_table(file)["file_position"] for file in files]
     assert max(map(len, parts)) < n_rows / 2
     assert [position for part in parts for position in part.to_pylist()] == list(range(n_rows))
