@@ -19,7 +19,7 @@ from shelfcast.schemas import SERIES_KEY
 from shelfcast.sources.tables import read_table
 from tests.comparison import assert_same_rows, defined_result
 from tests.odd_tables import HOT_SKU
-from tests.tables import A, day, settings, tuples, write_tables
+from tests.tables import A, day, numbered, settings, tuples, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
