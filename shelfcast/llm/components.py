@@ -15,7 +15,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``doc_id`` and ``component_id`` of each id that (doc_id, other) links tie to a smaller one.
 
     Every step points each id at its smallest neighbour's smallest neighbour and hands its other
-    links on to them (Liu and Tarjan, 2019). Links never multiply, long chains take a polylogarithmic
+    links on to them (Liu and Tarjan, 2019). Links never multiply, chains take a polylogarithmic
     number of steps, and no id's neighbours are ever gathered. Links with a null end are ignored.
     """
     edges = _descending(links, "doc_id", "other", moved="true")
@@ -38,4 +38,5 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _descending(rows: DataFrame, one: str, other: str, moved: str) -> DataFrame:
     rows = rows.where(f"{one} != {other}")
-    return project(rows, node=f"greatest({one}, {other})", parent=f"least({one}, {other})", moved=moved)
+    ends = f"({one}, {other})"
+    return project(rows, node=f"greatest{ends}", parent=f"least{ends}", moved=moved)

@@ -113,7 +113,9 @@ def _scan(
     items = stage(items.selectExpr("item_id", "inline(fingerprints)").drop("position").distinct())
     count, spans = items.selectExpr("count(*)", "collect_set(span)").first()
     scanned = project(docs, "text", doc_id=DOC_ID, row_key=ROW_KEY).mapInArrow(
-        partial(_fingerprint_docs, spans=spans or [window], gram=gram, sieve=_Sieve.of(items, count)),
+        partial(
+            _fingerprint_docs, spans=spans or [window], gram=gram, sieve=_Sieve.of(items, count)
+        ),
         f"doc_id long, row_key long, n_words long, fingerprints {_FINGERPRINTS}",
     )
     scanned = stage(scanned)
@@ -169,7 +171,7 @@ def _fingerprint_docs(
 ) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_slices(batches):
         words = Words.of(texts, NON_PUNCTUATION)
-        counted = rows.select(["doc_id", "row_key"]).append_column("n_words", pa.array(words.counts))
+        counted = rows.drop_columns("text").append_column("n_words", pa.array(words.counts))
         yield counted.append_column("fingerprints", _fingerprints(words, spans, gram, sieve))
 
 
@@ -202,7 +204,8 @@ def _fingerprints(
 
 
 def _neighbours(words: Words, owner: np.ndarray, positions: np.ndarray) -> pa.ListArray:
-    inside = (positions >= words.offsets[owner, None]) & (positions < words.offsets[owner + 1, None])
+    first, end = words.offsets[owner, None], words.offsets[owner + 1, None]
+    inside = (positions >= first) & (positions < end)
     hashes = np.zeros(positions.shape, np.int64)
     hashes[inside] = words.hashes[positions[inside]]
     return list_array(np.arange(len(owner) + 1) * positions.shape[1], hashes.ravel())

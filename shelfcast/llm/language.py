@@ -141,8 +141,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of documents; rows without a label or letter are skipped.
 
-    The network sees at most ``max_training_windows`` windows. They are chosen by hash, about
-    equally many per language, and are spread over the whole length of their texts.
+    The network sees at most ``max_training_windows`` distinct windows. They are chosen by hash,
+    about equally many per language, and are spread over the whole length of their texts.
     """
     sample = _sample_windows(labelled, max_training_windows)
     languages = sorted(set(sample["lang"].to_pylist()))
@@ -175,7 +175,7 @@ def _sample_windows(labelled: DataFrame, limit: int) -> pa.Table:
     drawn = rows.join(F.broadcast(quotas), "lang").where(
         F.expr(f"pmod(xxhash64(text), {2**40}) < share * {2**40}") & F.col("text").rlike(_LETTER)
     )
-    windows = drawn.mapInArrow(_spread_windows, "lang string, window binary")
+    windows = drawn.mapInArrow(_spread_windows, "lang string, window binary").distinct()
     return windows.orderBy(F.xxhash64("window"), "lang").limit(limit).toArrow()
 
 

@@ -59,7 +59,8 @@ def _cut(docs: DataFrame, min_block_chars: int) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         outlines = scratch.stage(_outlines(docs))
         pairs = _seen_lines(outlines, scratch).mapInArrow(
-            partial(_pair_up, min_chars=min_block_chars), "later_key long, later_id long, doc_id long"
+            partial(_pair_up, min_chars=min_block_chars),
+            "later_key long, later_id long, doc_id long",
         )
         sides = lookup(scratch.stage(pairs), outlines, ["doc_id"], "inner", salt_by="later_key")
         sides = sides.where("doc_id < later_id or row_key = later_key").repartition("later_key")

@@ -33,7 +33,9 @@ class MinHash:
         self, threshold: float = 0.8, shingle_words: int = 5, miss_probability: float = 1e-6
     ) -> None:
         if not (0.5 <= threshold < 1 and 0 < miss_probability < 1 and shingle_words >= 1):
-            raise ValueError("need 0.5 <= threshold < 1, 0 < miss_probability < 1, shingle_words > 0")
+            raise ValueError(
+                "need 0.5 <= threshold < 1, 0 < miss_probability < 1 and shingle_words >= 1"
+            )
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         self.shingle_words = shingle_words
         self.bands = math.ceil(math.log(miss_probability) / math.log1p(-(threshold**BAND_HASHES)))

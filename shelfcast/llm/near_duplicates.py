@@ -97,7 +97,8 @@ def _with_sets(
     families: DataFrame, texts: DataFrame, minhash: MinHash, scratch: Scratch
 ) -> DataFrame:
     members = project(families, doc_id="explode(array(doc_id, component_id))", group="component_id")
-    members = join_staged(texts.drop("row_key"), scratch.stage(members.distinct()), ["doc_id"], "inner")
+    members = scratch.stage(members.distinct())
+    members = join_staged(texts.drop("row_key"), members, ["doc_id"], "inner")
     fields = "group long, doc_id long, n_bytes long, shingles binary, signature binary"
     return scratch.stage(members.mapInArrow(partial(_spell_out, minhash=minhash), fields))
 

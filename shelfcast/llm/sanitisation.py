@@ -63,10 +63,10 @@ class Sanitiser:
             mentions = texts.mapInArrow(self._mentions, from_arrow_schema(_MENTIONS))
             mentions = scratch.stage(assign(mentions, entity="xxhash64(entity)"))
             unsafe = scratch.stage(self._unsafe_terms(texts, mentions, scratch))
-            verdicts = stage(_verdicts(mentions, unsafe))
+            to_mask = stage(_terms_to_mask(mentions, unsafe))
         fields = "spans array<struct<kind: string, start: long, end: long>>, sanitised string"
         rewritten = text_function(self._rewrite, fields)("doc.text", "unsafe_words", "unsafe_stems")
-        return unwrap(with_findings(docs, verdicts, "left", row_key=ROW_KEY), rewritten)
+        return unwrap(with_findings(docs, to_mask, "left", row_key=ROW_KEY), rewritten)
 
     def _unsafe_terms(self, texts: DataFrame, mentions: DataFrame, scratch: Scratch) -> DataFrame:
         """The pairs of ``entity`` and ``term`` (a word or a stem) that disclose too much."""
@@ -107,7 +107,8 @@ class Sanitiser:
             words = Words.of([text], LETTERS_AND_DIGITS)
             free = np.flatnonzero(_outside(words, spans))
             terms = np.column_stack([words.hashes, words.stems(self.stem_length)])[free]
-            for span, at in zip(spans, np.searchsorted(words.starts[free], [s.start for s in spans])):
+            places = np.searchsorted(words.starts[free], [span.start for span in spans])
+            for span, at in zip(spans, places):
                 near = terms[max(at - self.context_words, 0) : at + self.context_words]
                 contexts[canonical(text, span)].update(map(tuple, near.tolist()))
         return contexts
@@ -155,7 +156,7 @@ class Sanitiser:
         return "".join([*pieces, text[done:]])
 
 
-def _verdicts(mentions: DataFrame, unsafe: DataFrame) -> DataFrame:
+def _terms_to_mask(mentions: DataFrame, unsafe: DataFrame) -> DataFrame:
     """Per document, its unsafe words, and those of their stems that are unsafe too."""
     words = project(unsafe, "entity", word="term")
     stems = project(unsafe, "entity", stem="term", unsafe_stem="term")
@@ -171,5 +172,6 @@ def _outside(words: Words, spans: Sequence[Span]) -> np.ndarray:
     """Which words of one text overlap none of the spans."""
     free = np.ones(len(words.starts), bool)
     for span in spans:
-        free[words.ends.searchsorted(span.start, "right") : words.starts.searchsorted(span.end)] = False
+        first = words.ends.searchsorted(span.start, "right")
+        free[first : words.starts.searchsorted(span.end)] = False
     return free

@@ -21,7 +21,7 @@ PSEUDO_COUNT = 0.1
 
 
 def histories(texts: Sequence[str], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per token, itself and the ``depth`` tokens before it, nearest first; and its text's number."""
+    """Per token: itself and the ``depth`` before it, nearest first; and the number of its text."""
     words = Words.of(texts, NON_SPACE)
     owners = np.repeat(np.arange(len(texts)), words.counts + 1)
     windows = sliding_window_view(words.spaced(depth)[0], depth + 1)[:, ::-1]
@@ -41,7 +41,8 @@ class Contexts:
         self.parents = self._index.get_indexer(suffixes)
         self.depths = depths
         self.max_depth = max(int(depths.max()), 1)
-        self.cut_to = [self.longest_suffixes(depths <= depth) for depth in range(self.max_depth + 1)]
+        # By depth, each state's suffix that is no longer than that.
+        self.cut_to = [self.longest_suffixes(depths <= most) for most in range(self.max_depth + 1)]
 
     def __len__(self) -> int:
         return len(self.depths)

@@ -134,7 +134,8 @@ def _locally_frequent(
 ) -> Iterator[pa.RecordBatch]:
     sliced = (histories(texts, depth)[:1] for _, texts in text_slices(batches))
     for (history,) in gathered(sliced, _BLOCK_TOKENS):
-        yield pa.record_batch({"context": [ROOT], "suffix": [ROOT], "depth": [0], "n": [len(history)]})
+        root = {"context": ROOT, "suffix": ROOT, "depth": 0, "n": len(history)}
+        yield pa.RecordBatch.from_pylist([root])
         rows, suffixes = np.arange(len(history)), np.full(len(history), ROOT)
         for level in range(1, depth + 1):
             contexts = extended(suffixes, history[rows, level])
@@ -174,7 +175,9 @@ def _state_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _state_sums(states, total=counts, variety=np.ones_like(counts))
 
 
-def _state_gains(batches: Iterator[pa.RecordBatch], smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
+def _state_gains(
+    batches: Iterator[pa.RecordBatch], smoothing: Smoothing
+) -> Iterator[pa.RecordBatch]:
     for _, (parcel,) in _lanes(batches):
         tokens, states, seen = _arrays(parcel)
         chance = partial(smoothing.probability, Counts(tokens, states, seen), tokens, left_out=1)
@@ -212,7 +215,8 @@ def _ask(
         for shard, rows in _shard_rows(tokens, len(first_lanes) - 1):
             rows = rows[np.argsort(pd.factorize(tokens[rows])[0] << 32 | states[rows])]
             lane = first_lanes[shard] + keys[0] % (first_lanes[shard + 1] - first_lanes[shard])
-            yield _parcel(lane, [tokens[rows], states[rows], pa.array(keys[rows]).dictionary_encode()])
+            docs = pa.array(keys[rows]).dictionary_encode()
+            yield _parcel(lane, [tokens[rows], states[rows], docs])
 
 
 def _copy(batches: Iterator[pa.RecordBatch], first_lanes: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -81,9 +81,11 @@ def _crossed_blocks(marked: DataFrame, scratch: Scratch) -> DataFrame:
         loose="ceil(sum(if(joined, 0, load)))",
         tied="ceil(sum(if(joined, load, 0)))",
     )
-    rows = join_staged(marked, scratch.stage(counts.where("loose > 0")), ["group"], "inner", "doc_id")
+    unsettled = scratch.stage(counts.where("loose > 0"))
+    rows = join_staged(marked, unsettled, ["group"], "inner", "doc_id")
     block = "if(joined, loose + pmod(hash(doc_id), tied), pmod(hash(doc_id), loose))"
-    rows = assign(rows, block=block, partner="explode(sequence(0, loose + if(joined, 0, tied) - 1))")
+    partners = "explode(sequence(0, loose + if(joined, 0, tied) - 1))"
+    rows = assign(rows, block=block, partner=partners)
     return assign(
         rows,
         tile="least(block, partner) * (loose + tied) + greatest(block, partner)",
@@ -100,7 +102,8 @@ def _link_tiles(rows: DataFrame, compare: Comparer) -> DataFrame:
     ordered = rows.repartition("group", "tile").sortWithinPartitions(
         "group", "tile", rows["leads"].desc(), "doc_id"
     )
-    return ordered.mapInArrow(partial(_link, compare=compare), "group long, doc_id long, other long")
+    link = partial(_link, compare=compare)
+    return ordered.mapInArrow(link, "group long, doc_id long, other long")
 
 
 def _link(batches: Iterator[pa.RecordBatch], compare: Comparer) -> Iterator[pa.RecordBatch]:
@@ -112,7 +115,8 @@ def _link(batches: Iterator[pa.RecordBatch], compare: Comparer) -> Iterator[pa.R
 
 
 def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(run_starts(rows["group"].to_numpy()) | run_starts(rows["tile"].to_numpy()))
+    groups, tiles = rows["group"].to_numpy(), rows["tile"].to_numpy()
+    return np.flatnonzero(run_starts(groups) | run_starts(tiles))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

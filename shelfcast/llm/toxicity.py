@@ -94,8 +94,10 @@ def fit_toxicity_model(
 
         # A fixed order makes the trees independent of how the input was partitioned.
         growing = growing.orderBy("text_key").limit(count)
-        trees = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.2, maxBins=128, seed=0)
-        trees = trees.fit(growing.repartition(math.ceil(count / _ROWS_PER_TRAINING_TASK)))
+        booster = GBTClassifier(
+            maxIter=n_trees, maxDepth=max_depth, stepSize=0.2, maxBins=128, seed=0
+        )
+        trees = booster.fit(growing.repartition(math.ceil(count / _ROWS_PER_TRAINING_TASK)))
         calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="calibrated")
         return ToxicityModel(
             toxic_share, lexicon, trees, calibration.fit(_with_raw_score(calibrating, trees))
@@ -106,12 +108,13 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     labels = project(labels, doc_id=DOC_ID, label="int(int(toxic) > 0)").dropna()
     chosen = aggregate(labels, ["doc_id"], label="max(label)").orderBy(F.xxhash64("doc_id"))
     texts = project(docs, doc_id=DOC_ID, text="coalesce(text, '')")
-    texts = assign(texts.join(F.broadcast(chosen.limit(limit)), "doc_id"), text_key="xxhash64(text)")
+    texts = texts.join(F.broadcast(chosen.limit(limit)), "doc_id")
+    texts = assign(texts, text_key="xxhash64(text)")
     return aggregate(texts, ["text_key"], text="first(text)", label="max(label)")
 
 
 def _learn_lexicon(sample: DataFrame, toxic_share: float, limit: int) -> Lexicon:
-    tallies = sample.select("text", "label").mapInArrow(_term_tallies, "term long, label int, n long")
+    tallies = sample.drop("text_key").mapInArrow(_term_tallies, "term long, label int, n long")
     terms = aggregate(tallies, ["term"], toxic="sum(n * label)", clean="sum(n * (1 - label))")
     # A clean training text sees its terms without itself, and so a little stronger.
     strength = term_strength(F.col("toxic"), F.expr("greatest(clean - 1, 0)"), toxic_share)

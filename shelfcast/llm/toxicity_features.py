@@ -12,12 +12,23 @@ from shelfcast.llm.batches import count_between, offsets_of
 from shelfcast.llm.words import LETTERS_AND_DIGITS, Words, code_points
 
 # Common English insults and profanity. Labelled documents add the words of the corpus at hand.
-SEED_WORDS = """asshole bastard bitch dumb dumbass fuck fucking idiot idiots imbecile jerk loser moron
+SEED_WORDS = """
+    asshole bastard bitch dumb dumbass fuck fucking idiot idiots imbecile jerk loser moron
     pathetic scum scumbag shit stupid worthless"""
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = "you your yours yourself du dich dir dein deine tu toi ton vous votre tú usted eres"
 # Characters written for the letters they resemble, as in "id1ot".
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a"}
+LOOKALIKES = {
+    "0": "o",
+    "1": "i",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "7": "t",
+    "!": "i",
+    "$": "s",
+    "@": "a",
+}
 
 STEM_LENGTHS = (3, 4, 5, 6)
 # A word's strength runs from 0 (as common in clean documents) to 1 (only ever in toxic ones).

@@ -41,7 +41,8 @@ def test_every_shared_window_is_found_among_many_ties(spark, monkeypatch, gram,
     rows = [(number, babble(number)) for number in range(60)]
     rows += [(70, "rare rarely RARE"), (71, "a " * 30), (72, items[5][1]), (72, items[5][1])]
     rows += ODD_ROWS
-    found = find_benchmark_overlap(documents(spark, rows), small_table(spark, items, ITEMS), gram=gram)
+    benchmark = small_table(spark, items, ITEMS)
+    found = find_benchmark_overlap(documents(spark, rows), benchmark, gram=gram)
     spelled_out = (
         (*row[:4], [word for span in row.spans for word in range(*span)]) for row in found.collect()
     )

@@ -24,7 +24,8 @@ def test_gradients_equal_finite_differences():
         return loss
 
     for array, gradient in zip(network.parameters(), network.gradients(windows, labels)):
-        step = draw.normal(size=array.shape) * (network.mask if array is network.filters else 1) / 1e6
+        mask = network.mask if array is network.filters else 1
+        step = draw.normal(size=array.shape) * mask / 1e6
         slope = (loss_after(array, step) - loss_after(array, -step)) / 2
         assert (gradient * step).sum() == pytest.approx(slope, rel=1e-4)
 

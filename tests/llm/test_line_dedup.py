@@ -67,4 +67,5 @@ def test_used_up_documents_go_and_lengths_follow(spark):
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):
-    assert deduplicated_lines(spark, write_corpus(tmp_path, documents=documents(spark, []))).isEmpty()
+    data = write_corpus(tmp_path, documents=documents(spark, []))
+    assert deduplicated_lines(spark, data).isEmpty()

@@ -31,7 +31,8 @@ def groups_by_brute_force(rows, percent):
     group = {doc_id: {doc_id} for doc_id, _ in rows}
     for (a, one), (b, other) in combinations(sets, 2):
         shared = len(one & other)
-        if None not in (a, b) and one and 100 * shared >= percent * (len(one) + len(other) - shared):
+        is_similar = 100 * shared >= percent * (len(one) + len(other) - shared)
+        if None not in (a, b) and one and is_similar:
             united = group[a] | group[b]
             group |= dict.fromkeys(united, united)
     return in_order((i, len(own), min(group[i]), i == min(group[i])) for i, own in sets)
@@ -70,7 +71,8 @@ def test_the_bayesian_test_keeps_pairs_at_the_threshold_and_prunes_distant_ones(
 
     def surviving_share(shared, own):
         pools = draw.integers(-(2**63), 2**63, (300, shared + 2 * own))
-        signatures = [minhash.signature(side) for pool in pools for side in (pool[own:], pool[:-own])]
+        sides = (side for pool in pools for side in (pool[own:], pool[:-own]))
+        signatures = list(map(minhash.signature, sides))
         left = np.arange(0, len(signatures), 2)
         return minhash.plausible(pa.record_batch({"signature": signatures}))(left, left + 1).mean()
 
@@ -81,7 +83,8 @@ def test_the_bayesian_test_keeps_pairs_at_the_threshold_and_prunes_distant_ones(
 
 def test_a_long_shuffled_chain_is_one_component(spark):
     ids = random.Random(0).sample(range(10, 300), 290)
-    links = small_table(spark, [*zip(ids, ids[1:]), (1, 2), (3, 3), (4, None)], "doc_id long, other long")
+    pairs = [*zip(ids, ids[1:]), (1, 2), (3, 3), (4, None)]
+    links = small_table(spark, pairs, "doc_id long, other long")
     with Scratch(spark) as scratch:
         found = tuples(connected_components(links, scratch))
     assert found == [(2, 1), *((doc_id, 10) for doc_id in range(11, 300))]

@@ -70,7 +70,8 @@ def test_words_that_give_an_entity_away_are_generalised_or_removed(spark):
 def test_the_report_counts_and_digests_overlapping_identifiers(spark, tmp_path):
     rows = [(1, "é +4222222222222, 10.0.0.1 a@b.c"), (2, None)]
     listed = "email:27:32,ip:18:26,card:3:16,phone:2:16"
-    assert tuples(personal_data(spark, write_corpus(tmp_path, documents=documents(spark, rows)))) == [
+    data = write_corpus(tmp_path, documents=documents(spark, rows))
+    assert tuples(personal_data(spark, data)) == [
         (1, 1, 1, 1, 1, sha256(listed.encode()).hexdigest(), listed),
         (2, 0, 0, 0, 0, sha256(b"").hexdigest(), ""),
     ]

@@ -26,7 +26,8 @@ class PlainSuffixTree:
             for depth in range(4):
                 self.following[context[:depth]][token] += 1
         self.totals = {context: seen.total() for context, seen in self.following.items()}
-        frequent = [c for c, total in self.totals.items() if c and total >= min_share * self.totals[()]]
+        fewest = min_share * self.totals[()]
+        frequent = {context for context, total in self.totals.items() if total >= fewest} - {()}
         passed = [context for context in frequent if self.divergence(context) >= 0.01]
         self.retained = {(), *(context[:depth] for context in passed for depth in range(4))}
 
@@ -50,7 +51,8 @@ class PlainSuffixTree:
 
     def score(self, text):
         events = self.events(text)
-        states = [max({c[:depth] for depth in range(4)} & self.retained, key=len) for c, _ in events]
+        suffixes = ({context[:depth] for depth in range(4)} for context, _ in events)
+        states = [max(options & self.retained, key=len) for options in suffixes]
         tokens = [token for _, token in events]
         return (
             len(tokens),

@@ -35,7 +35,8 @@ def test_counts_equal_those_of_the_tokenizer_library(name):
 
 def test_odd_rows_are_counted_whole(spark, tmp_path):
     tokenizer = Tokenizer.from_file(str(tokenizer_file()))
-    sizes = [(i, len((text or "").encode()), len(tokenizer.encode(text or ""))) for i, text in ODD_ROWS]
+    texts = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
+    sizes = [(doc_id, len(text.encode()), len(tokenizer.encode(text))) for doc_id, text in texts]
     counted = token_counts(spark, write_corpus(tmp_path, documents=documents(spark, ODD_ROWS)))
     assert tuples(counted) == in_order((*row, row[2] > 2048) for row in sizes)
 
