@@ -107,7 +107,8 @@ def _descend(tree: Tree, values: np.ndarray, starts: Mapping[str, int], size: in
     level, rows = [tree[0]], np.arange(size)
     places = np.zeros_like(rows)
     while any(node.node_kind != "leaf" for node in level):
-        inputs = values.take(np.take([starts.get(node.feature, 0) for node in level], places) + rows)
+        tested = [starts.get(node.feature, 0) for node in level]
+        inputs = values.take(np.take(tested, places) + rows)
         left = inputs <= np.take([node.threshold for node in level], places)
         for place, node in enumerate(level):
             if node.node_kind == "in_set":

@@ -24,7 +24,7 @@ def valid_campaigns(campaigns: DataFrame) -> DataFrame:
 
 
 def campaign_spans(campaigns: DataFrame, lead_days: int = 0) -> DataFrame:
-    """Valid campaigns with the ``first_day``, ``lead_days`` before each, and ``last_day`` to cover."""
+    """Valid campaigns with a ``first_day``, ``lead_days`` before the start, and a ``last_day``."""
     first_day = f"date_sub(start_date, {lead_days})"
     return assign(valid_campaigns(campaigns), first_day=first_day, last_day="end_date")
 
@@ -42,7 +42,9 @@ def spans_to_join(
         return spans, True
     ends = dated.selectExpr("min(unix_date(time_key))", "max(unix_date(time_key))").first()
     low, high = (f"date_from_unix_date({end or 0})" for end in ends)
-    spans = assign(spans, first_day=f"greatest(first_day, {low})", last_day=f"least(last_day, {high})")
+    spans = assign(
+        spans, first_day=f"greatest(first_day, {low})", last_day=f"least(last_day, {high})"
+    )
     spans = spans.where("first_day <= last_day")
     return spans, fits_broadcast(spans, copies=length)
 

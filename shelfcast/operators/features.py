@@ -205,7 +205,11 @@ def _past_from_timeline(history: History, asked: DataFrame) -> DataFrame:
 def _past_from_states(history: History, asked: DataFrame) -> DataFrame:
     states = history.stored_states.withColumnRenamed("sku", "state_sku")
     holds = "sku = state_sku and (since <= time_key or is_first) and nvl(time_key < until, true)"
-    parts = {"of_the_day": "since = time_key", "carried": "since <= time_key", "of_the_series": "true"}
+    parts = {
+        "of_the_day": "since = time_key",
+        "carried": "since <= time_key",
+        "of_the_series": "true",
+    }
     values = {
         name: only_if(applies, f"{part}.{name}")
         for part, applies in parts.items()

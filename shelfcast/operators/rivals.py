@@ -82,7 +82,7 @@ class Market:
                     delta_price=comparisons.price_gap(own, seen[label]),
                     price_missing=flag(f"{seen[label]} is null"),
                     **{f"lag{lag}_price": f"coalesce({old}, 0d)" for lag, old in lagged.items()},
-                    **{f"delta_lag{n}": comparisons.price_gap(own, old) for n, old in lagged.items()},
+                    **{f"delta_lag{lag}": comparisons.price_gap(own, lagged[lag]) for lag in LAGS},
                     is_cheaper=standing[f"is_cheaper_than_{label}"],
                     **{name: standing[name] for name in _OVERALL_STANDING},
                     is_present=self._is_present(seller),

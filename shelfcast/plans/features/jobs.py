@@ -158,7 +158,7 @@ def chain_competitive_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def rival_list_features(
     spark: SparkSession, data_dir: str, *, rivals: RivalLists = RIVAL_LISTS
 ) -> DataFrame:
-    """Build the rival comparisons for any sellers and lists of rivals, one row per rival and day."""
+    """Build the rival comparisons for any sellers and lists of rivals, a row per rival and day."""
     if not rivals or not all(rivals.values()):
         raise ValueError(f"every seller needs at least one rival, got {rivals}")
     rivalries = {

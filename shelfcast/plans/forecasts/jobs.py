@@ -100,7 +100,8 @@ def forecast_with_extra_columns(
     Such an input is the competitor's first known value for the sku on the requested day, else 0.
     """
     history = read_history(spark, data_dir, extra_columns=extra_columns)
-    requests, output = read_table(spark, data_dir, "forecast_requests"), output_folder(spark, output)
+    requests = read_table(spark, data_dir, "forecast_requests")
+    output = output_folder(spark, output)
     return answer_requests(requests, history, models or data_dir, extra_columns, output)
 
 

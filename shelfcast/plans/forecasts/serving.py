@@ -20,7 +20,7 @@ from shelfcast.sources.scratch import Scratch
 def answer_requests(
     requests: DataFrame, history: History, models: str, shown: Sequence[str], output: str
 ) -> DataFrame:
-    """Per valid request and competitor, the ``forecast`` of the stored model and ``shown`` features.
+    """Per valid request and competitor: the ``shown`` features and the stored model's ``forecast``.
 
     The rows are published as ``request_forecasts``, and invalid requests are set aside.
     """

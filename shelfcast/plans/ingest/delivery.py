@@ -42,8 +42,10 @@ def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("error is null").drop("error", "line_text")
 
 
-def load(spark: SparkSession, data_dir: str, feed: str, files: str | None, output: str) -> DataFrame:
-    """Receive a feed, and add its new good rows to ``delivered_<feed>``, numbered by ``src_ord``."""
+def load(
+    spark: SparkSession, data_dir: str, feed: str, files: str | None, output: str
+) -> DataFrame:
+    """Receive a feed and add its new good rows, with a ``src_ord``, to ``delivered_<feed>``."""
     parsed = receive(spark, data_dir, feed, files, output)
     table = Table(spark, f"{output}/delivered_{feed}")
     start = next_position(table.read()) if table.exists() else 0

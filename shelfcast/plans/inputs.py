@@ -45,7 +45,7 @@ def read_history(
 
 
 def set_aside_invalid(requests: DataFrame, output: str) -> None:
-    """Publish the requests without a sku or a real date, with their error, as ``rejected_requests``."""
+    """Publish requests without a sku or a real date, with their error, as ``rejected_requests``."""
     rejected = requests_as_calls(requests).where("error is not null")
     publish(rejected.select(*requests.columns, "error"), f"{output}/rejected_requests")
 

@@ -151,11 +151,15 @@ def apply_ledger_run(
         (reports, "actual_prices", reports_as_calls),
         (calls, "service_calls", parse_calls),
     ]
-    checked = [check(read_table_at(spark, at, data_dir, table)) for at, table, check in sources if at]
+    checked = [
+        check(read_table_at(spark, path, data_dir, table)) for path, table, check in sources if path
+    ]
     if not checked:
         raise ValueError("a run needs requests, reports or calls")
     everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), checked)
-    forecaster = stored_forecaster(spark, data_dir, models or data_dir) if requests or calls else None
+    forecaster = None
+    if requests or calls:
+        forecaster = stored_forecaster(spark, data_dir, models or data_dir)
     desk = Desk(spark, data_dir, ledger, output)
     desk.handle(everything, forecaster, run)
     return desk.ledger_rows(*CALL_NUMBERS)
@@ -169,6 +173,7 @@ def ledger_across_runs(
     Each run keeps its record in the subfolder of its name.
     """
     output = output_folder(spark, output)
+    ledger = f"{output}/ledger"
     runs = {
         "bulk": {"requests": "forecast_requests", "reports": "actual_prices"},
         "calls": {"calls": "service_calls"},
@@ -176,7 +181,7 @@ def ledger_across_runs(
     for run, tables in runs.items():
         inputs = {kind: f"{data_dir}/{table}.parquet" for kind, table in tables.items()}
         rows = apply_ledger_run(
-            spark, data_dir, f"{output}/ledger", run, **inputs, models=models, output=f"{output}/{run}"
+            spark, data_dir, ledger, run, **inputs, models=models, output=f"{output}/{run}"
         )
     return rows
 

@@ -60,7 +60,9 @@ class Commits(Folder):
         skipped, which makes a replayed micro-batch harmless.
         """
         earlier = next(filter(self._finished, self._attempts.get(label, ())), None)
-        return self._path(earlier) if earlier else self._commit(save, "full" if full else "more", label)
+        if earlier:
+            return self._path(earlier)
+        return self._commit(save, "full" if full else "more", label)
 
     def fold(self, save: Callable[[str], None]) -> str:
         """Commit a replacement for all current commits but the oldest."""

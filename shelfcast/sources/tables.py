@@ -26,7 +26,7 @@ class SchemaError(ValueError):
 
 
 def conform(rows: DataFrame, table: str, extras: Sequence[str] = ()) -> DataFrame:
-    """The declared columns of ``table`` and numeric ``extras``, or an error naming every mismatch."""
+    """The declared columns of ``table`` and numeric ``extras``, or an error naming all faults."""
     stored = {name.lower(): kind for name, kind in rows.dtypes}
     declared = TABLE_SCHEMAS[table]
     problems = [

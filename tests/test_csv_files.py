@@ -84,7 +84,8 @@ def test_delivered_files_of_all_three_feeds_reach_the_forecasts(spark, tmp_path)
     inputs = {"requests": f"{data}/forecast_requests.parquet", "models": data, "output": tmp_path}
     prices = deliver(tmp_path / "p", "a.csv", HEADER, f"1,{day(0)},{A},3,", f"1,{day(0)},{B},4,")
     structures = deliver(tmp_path / "s", "a.csv", "sku,structure_level_2", "1,7", "1,8")
-    rows = forecast_from_files(spark, tmp_path, price_files=prices, structure_files=structures, **inputs)
+    files = {"price_files": prices, "structure_files": structures}
+    rows = forecast_from_files(spark, tmp_path, **files, **inputs)
     assert [row[4:] for row in tuples(rows)] == [(0, 7, 4, 0, 9), (0, 7, 3, 0, 9)]
 
     lines = ["competitor,start_date,end_date,chain_campaign", f"{A},{day(1)},{day(5)},A1"]

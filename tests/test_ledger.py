@@ -89,7 +89,10 @@ def test_within_a_run_a_request_goes_before_a_report_with_its_number(spark, tmp_
     reports = [(5, "tie", DAY, 1.0, 1.0), (4, "early", DAY, 1.0, 1.0)]
     requests = [(5, "tie", DAY), (6, "early", DAY)]
     bulk = write_tables(tmp_path / "bulk", forecast_requests=requests, actual_prices=reports)
-    inputs = {"requests": f"{bulk}/forecast_requests.parquet", "reports": f"{bulk}/actual_prices.parquet"}
+    inputs = {
+        "requests": f"{bulk}/forecast_requests.parquet",
+        "reports": f"{bulk}/actual_prices.parquet",
+    }
     rows = apply_ledger_run(spark, data, tmp_path / "ledger", "monday", **inputs, output=tmp_path)
     expected = [("early", "monday", None), ("old", None, None), ("tie", "monday", "monday")]
     assert tuples(rows, "sku", "forecast_run", "actual_run") == expected

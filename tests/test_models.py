@@ -160,7 +160,7 @@ def test_a_label_that_needs_two_features_at_once_is_learned(spark, samples):
 
 
 def test_absolute_loss_ignores_outliers_that_squared_loss_follows(spark):
-    rows = [(peer, 1, 0, peer * (100 if n % 10 == 0 else 1)) for peer in (2.0, 5.0) for n in range(50)]
+    rows = [(peer, 1, 0, peer * (1 if n % 10 else 100)) for peer in (2.0, 5.0) for n in range(50)]
     for loss, factor in {"absolute": 1, "squared": 10.9}.items():
         model = train(split_rows(spark, rows), FEATURE_NAMES, Boosting(loss=loss))[A].model
         assert predictions(model, rows[::50]) == pytest.approx([2 * factor, 5 * factor], rel=1e-3)

@@ -114,7 +114,7 @@ def test_a_calendar_too_long_even_when_clipped_is_joined_with_salt(spark, tmp_pa
         assert "Broadcast" not in plan and "salt#" in plan
 
 
-def test_too_many_wanted_skus_to_broadcast_still_narrow_the_rows(spark, skewed, monkeypatch, capsys):
+def test_too_many_wanted_skus_to_broadcast_still_narrow(spark, skewed, monkeypatch, capsys):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     prices, structures = skewed
     narrowed = joins.narrow_to_skus(prices, structures.where("src_ord < 2"), salt_by="src_ord")
