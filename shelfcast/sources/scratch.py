@@ -45,10 +45,14 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 class Scratch(Folder):
-    """A new private folder, removed when its ``with`` block or else the application ends."""
+    """A new private folder, removed when its ``with`` block or else the application ends.
 
-    def __init__(self, spark: SparkSession) -> None:
+    ``max_files`` keeps tables that are known to be small from being scattered over many files.
+    """
+
+    def __init__(self, spark: SparkSession, max_files: int | None = None) -> None:
         super().__init__(spark, f"{shared_root(spark)}/shelfcast-scratch-{uuid4().hex}")
+        self._max_files = max_files
         self._files.mkdirs(self._handle)
         self._files.deleteOnExit(self._handle)
 
@@ -68,5 +72,5 @@ class Scratch(Folder):
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for several uses, which then see their true size and prune columns."""
         path = self.new_path()
-        rows.write.parquet(path)
+        (rows.coalesce(self._max_files) if self._max_files else rows).write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
