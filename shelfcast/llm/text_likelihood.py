@@ -156,7 +156,7 @@ def _count(
     placed = ((history[:, 0].copy(), contexts.states(history)) for history in sliced)
     for tokens, states in gathered(placed, 2 * _BLOCK_TOKENS):
         columns = Counts(tokens, states, np.ones(len(tokens), np.int8)).columns()
-        for shard, rows in _shard_rows(columns[0], shards):
+        for shard, rows in _rows_by(columns[0] % shards):
             yield _parcel(shard, [column[rows] for column in columns])
 
 
@@ -212,9 +212,9 @@ def _ask(
             yield history[:, 0].copy(), states, rows["row_key"].to_numpy()[owners]
 
     for tokens, states, keys in gathered(placed(), 2 * _BLOCK_TOKENS):
-        for shard, rows in _shard_rows(tokens, len(first_lanes) - 1):
+        shards = tokens % (len(first_lanes) - 1)
+        for lane, rows in _rows_by(first_lanes[shards] + keys % np.diff(first_lanes)[shards]):
             rows = rows[np.argsort(pd.factorize(tokens[rows])[0] << 32 | states[rows])]
-            lane = first_lanes[shard] + keys[0] % (first_lanes[shard + 1] - first_lanes[shard])
             docs = pa.array(keys[rows]).dictionary_encode()
             yield _parcel(lane, [tokens[rows], states[rows], docs])
 
@@ -267,8 +267,8 @@ def _by_lane(parcels: DataFrame, lanes: int, *order: str) -> DataFrame:
     return parcels.repartitionById(lanes, "lane").sortWithinPartitions("lane", *order)
 
 
-def _shard_rows(tokens: np.ndarray, shards: int) -> Iterable[tuple[int, np.ndarray]]:
-    return pd.Series(tokens, copy=False).groupby(tokens % shards).indices.items()
+def _rows_by(lanes: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
+    return pd.Series(lanes, copy=False).groupby(lanes).indices.items()
 
 
 def _parcel(lane: int, columns: Iterable[np.ndarray | pa.Array]) -> pa.RecordBatch:
