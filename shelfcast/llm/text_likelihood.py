@@ -2,13 +2,13 @@
 
 A context must precede a fixed share of all tokens, which bounds their number, so every task holds
 them all. The next-token counts grow with the corpus and stay in a table, sharded by token. Tokens
-travel to their shard in compressed parcels, and only per-document sums come back.
+travel to their shard in compressed parcels, and per-document sums come back the same way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -23,9 +23,12 @@ from shelfcast.llm.staging import DOC_ID, ROW_KEY, stage
 from shelfcast.llm.suffix_tree import END, ROOT, Contexts, Counts, Smoothing, extended, histories
 from shelfcast.operators.frames import aggregate, assign, project, scalar
 from shelfcast.operators.joins import lookup
+from shelfcast.operators.skew import task_count
 from shelfcast.sources.scratch import Scratch
 
 _BLOCK_TOKENS = 2**20
+_BLOCK_SUMS = 2**19
+_SUMS = ("row_key", "ends", "tokens", "known", "base", "score")
 _PARCELS = "lane int, parcel binary"
 _NO_COUNTS = (np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64))
 
@@ -61,18 +64,18 @@ class SuffixTreeModel:
         questions = texts.drop("doc_id").mapInArrow(ask, _PARCELS)
         copies = self.counts.mapInArrow(partial(_copy, first_lanes=first_lanes), _PARCELS)
         parcels = assign(copies, asks="false").unionByName(assign(questions, asks="true"))
-        parts = _by_lane(parcels, int(first_lanes[-1]), "asks").mapInArrow(
-            partial(_answer, smoothing=self.smoothing),
-            "row_key long, ends long, tokens long, known long, base double, score double",
-        )
+        tasks = task_count(docs)
+        answer = partial(_answer, smoothing=self.smoothing, tasks=tasks)
+        answers = _by_lane(parcels, int(first_lanes[-1]), "asks").mapInArrow(answer, _PARCELS)
+        fields = "row_key long, ends long, tokens long, known long, base double, score double"
         # Repeated rows share a key and add up, but each brings exactly one end token.
-        sums = aggregate(
-            parts,
-            ["row_key"],
-            n_tokens="sum(tokens) div sum(ends)",
-            n_known="sum(known) div sum(ends)",
-            base_score="sum(base) / sum(ends)",
-            score="sum(score) / sum(ends)",
+        sums = project(
+            _by_lane(answers, tasks).mapInArrow(_add_answers, fields),
+            "row_key",
+            n_tokens="tokens div ends",
+            n_known="known div ends",
+            base_score="base / ends",
+            score="score / ends",
         )
         return lookup(texts.drop("text"), sums, ["row_key"]).drop("row_key")
 
@@ -226,15 +229,35 @@ def _copy(batches: Iterator[pa.RecordBatch], first_lanes: np.ndarray) -> Iterato
             yield row.set_column(0, "lane", pa.array([lane], pa.int32()))
 
 
-def _answer(batches: Iterator[pa.RecordBatch], smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
-    """A lane's counts arrive first, unless its shard has none, and then its questions."""
+def _answer(
+    batches: Iterator[pa.RecordBatch], smoothing: Smoothing, tasks: int
+) -> Iterator[pa.RecordBatch]:
+    """Send each document's sums for this lane to the one of ``tasks`` that adds them up.
+
+    A lane's counts arrive first, unless its shard has none, and then its questions.
+    """
+
+    def answered() -> Iterator[list[np.ndarray]]:
+        for _, parcels in _lanes(batches):
+            counts = Counts(*_NO_COUNTS)
+            for parcel in parcels:
+                if isinstance(parcel[2], pa.DictionaryArray):
+                    yield _document_sums(*_arrays(parcel[:2]), parcel[2], counts, smoothing)
+                else:
+                    counts = Counts(*_arrays(parcel))
+
+    for columns in gathered(answered(), _BLOCK_SUMS):
+        for task, rows in _rows_by(columns[0] % tasks):
+            yield _parcel(task, [column[rows] for column in columns])
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, parcels in _lanes(batches):
-        counts = Counts(*_NO_COUNTS)
-        for parcel in parcels:
-            if isinstance(parcel[2], pa.DictionaryArray):
-                yield _document_sums(*_arrays(parcel[:2]), parcel[2], counts, smoothing)
-            else:
-                counts = Counts(*_arrays(parcel))
+        sums = None
+        for columns in gathered(map(_arrays, parcels), _BLOCK_SUMS):
+            parts = pd.concat([sums, pd.DataFrame(dict(zip(_SUMS, columns)))])
+            sums = parts.groupby("row_key", as_index=False, sort=False).sum()
+        yield pa.RecordBatch.from_pandas(sums, preserve_index=False)
 
 
 def _document_sums(
@@ -243,7 +266,8 @@ def _document_sums(
     docs: pa.DictionaryArray,
     counts: Counts,
     smoothing: Smoothing,
-) -> pa.RecordBatch:
+) -> list[np.ndarray]:
+    """The columns ``_SUMS`` for the documents of one parcel of questions."""
     first = run_starts(tokens) | run_starts(states)
     tokens, states, question = tokens[first], states[first], np.cumsum(first) - 1
     owners, seen = docs.indices.to_numpy().astype(np.intp), counts.of(tokens, 0)
@@ -251,16 +275,14 @@ def _document_sums(
     def summed(values: np.ndarray) -> np.ndarray:
         return np.bincount(owners, values[question])
 
-    return pa.record_batch(
-        {
-            "row_key": docs.dictionary,
-            "ends": summed(tokens == END).astype(np.int64),
-            "tokens": np.bincount(owners),
-            "known": summed(seen > 0).astype(np.int64),
-            "base": summed(np.log10(smoothing.unigram(seen))),
-            "score": summed(np.log10(smoothing.probability(counts, tokens, states))),
-        }
-    )
+    return [
+        docs.dictionary.to_numpy(),
+        summed(tokens == END).astype(np.int64),
+        np.bincount(owners),
+        summed(seen > 0).astype(np.int64),
+        summed(np.log10(smoothing.unigram(seen))),
+        summed(np.log10(smoothing.probability(counts, tokens, states))),
+    ]
 
 
 def _by_lane(parcels: DataFrame, lanes: int, *order: str) -> DataFrame:
@@ -271,9 +293,9 @@ def _rows_by(lanes: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
     return pd.Series(lanes, copy=False).groupby(lanes).indices.items()
 
 
-def _parcel(lane: int, columns: Iterable[np.ndarray | pa.Array]) -> pa.RecordBatch:
-    """One row that holds three compressed columns: tokens, states, and counts or documents."""
-    content = pa.record_batch(list(columns), ["token", "state", "value"])
+def _parcel(lane: int, columns: Sequence[np.ndarray | pa.Array]) -> pa.RecordBatch:
+    """One row that holds whole columns, compressed."""
+    content = pa.record_batch({str(place): column for place, column in enumerate(columns)})
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, content.schema, options=options) as stream:
