@@ -67,7 +67,9 @@ def _group(docs: DataFrame, minhash: MinHash, tiling: Tiling) -> tuple[DataFrame
     texts = project(docs, "text", doc_id=DOC_ID, row_key=ROW_KEY)
     fields = "doc_id long, row_key long, n_shingles long, set_key binary, signature binary"
     sketches = stage(texts.mapInArrow(partial(_sketch, minhash=minhash), fields))
-    with Scratch(docs.sparkSession) as scratch:
+    # None of the many tables below is much larger than the corpus, so none needs more files.
+    files = max(len(sketches.inputFiles()), docs.sparkSession.sparkContext.defaultParallelism)
+    with Scratch(docs.sparkSession, max_files=files) as scratch:
         linkable = sketches.where("n_shingles > 0 and doc_id is not null")
         firsts = {"doc_id": "min(doc_id)", "signature": "first(signature)", "copies": "count(*)"}
         distinct = scratch.stage(aggregate(linkable, ["set_key"], **firsts))
