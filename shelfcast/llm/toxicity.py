@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import gathered, list_array, strings, tally, text_function, text_slices
 from shelfcast.llm.staging import DOC_ID, unwrap
-from shelfcast.llm.toxicity_features import TIERS, Lexicon, Reading, term_strength
-from shelfcast.llm.words import distinct_per_text
+from shelfcast.llm.toxicity_features import MAX_VOTES, TIERS, Lexicon, Reading, term_strength
 from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.sources.scratch import Scratch
 
 TOXIC_FROM = 0.3
 
 _CALIBRATES = "pmod(text_key, 4) = 0"
-_TERMS_PER_TALLY = 2**22
+_TERMS_PER_TALLY = 2**21
 _ROWS_PER_TRAINING_TASK = 10_000
 # Isotonic steps tie many scores; this share of the trees' own probability keeps their order.
 _TIE_BREAK = 0.001
@@ -69,12 +68,15 @@ def fit_toxicity_model(
     max_lexicon_terms: int = 100_000,
     n_trees: int = 20,
     max_depth: int = 3,
+    min_leaf_docs: int = 5,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic) marks with 1 or 0.
 
     At most ``max_training_docs`` labelled ids are used, chosen by hash. They give the lexicon, of
     which the ``max_lexicon_terms`` strongest terms are kept. Three quarters of them grow the trees
-    and the rest calibrate; where either part would lack a class, all do both.
+    and the rest calibrate; where either part would lack a class, all do both. So that wrong labels
+    are not learned by heart, each split sees a third of the features and each leaf holds
+    ``min_leaf_docs`` texts, or half of the rarer class if that is less.
 
     Labels with a null id or value are skipped. Equal texts count once, as toxic if any label says
     so. With only one class the model scores every text as that class, and without labels as 0.
@@ -94,8 +96,15 @@ def fit_toxicity_model(
 
         # A fixed order makes the trees independent of how the input was partitioned.
         growing = growing.orderBy("text_key").limit(count)
+        rarer_class = round(count * min(toxic_share, 1 - toxic_share))
         booster = GBTClassifier(
-            maxIter=n_trees, maxDepth=max_depth, stepSize=0.2, maxBins=128, seed=0
+            maxIter=n_trees,
+            maxDepth=max_depth,
+            minInstancesPerNode=max(min(min_leaf_docs, rarer_class // 2), 1),
+            featureSubsetStrategy="onethird",
+            stepSize=0.2,
+            maxBins=128,
+            seed=0,
         )
         trees = booster.fit(growing.repartition(math.ceil(count / _ROWS_PER_TRAINING_TASK)))
         calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="calibrated")
@@ -117,21 +126,23 @@ def _learn_lexicon(sample: DataFrame, toxic_share: float, limit: int) -> Lexicon
     tallies = sample.drop("text_key").mapInArrow(_term_tallies, "term long, label int, n long")
     terms = aggregate(tallies, ["term"], toxic="sum(n * label)", clean="sum(n * (1 - label))")
     # A clean training text sees its terms without itself, and so a little stronger.
-    strength = term_strength(F.col("toxic"), F.expr("greatest(clean - 1, 0)"), toxic_share)
+    other_clean = F.expr(f"greatest(clean - {MAX_VOTES}, 0)")
+    strength = term_strength(F.col("toxic"), other_clean, toxic_share)
     kept = terms.where(strength >= TIERS[0]).orderBy(strength.desc(), "term").limit(limit).toArrow()
     term, toxic, clean = (column.to_numpy() for column in kept.columns)
     return Lexicon(pd.Index(term), toxic, clean, toxic_share)
 
 
 def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's documents of either class each term occurs."""
+    """The votes that each term gets from a task's documents of either class."""
 
     def held() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows, texts in text_slices(batches):
             reading, labels = Reading(texts), rows["label"].to_numpy().astype(np.int8)
-            for terms in reading.terms():
-                distinct, offsets = distinct_per_text(terms, reading.words.offsets)
-                yield distinct, np.repeat(labels, np.diff(offsets))
+            for at, terms in reading.terms():
+                votes, first = reading.votes(at, terms)
+                cast = np.repeat(np.flatnonzero(first), votes[first])
+                yield terms[cast], labels[reading.words.owners_of(at[cast])]
 
     for terms, labels in gathered(held(), _TERMS_PER_TALLY):
         for label in (0, 1):

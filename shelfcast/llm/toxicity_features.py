@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
 from shelfcast.llm.batches import count_between, offsets_of
-from shelfcast.llm.words import LETTERS_AND_DIGITS, Words, code_points
+from shelfcast.llm.words import LETTERS_AND_DIGITS, Words, chain, code_points
 
 # Common English insults and profanity. Labelled documents add the words of the corpus at hand.
 SEED_WORDS = """
@@ -30,11 +30,15 @@ LOOKALIKES = {
     "@": "a",
 }
 
-STEM_LENGTHS = (3, 4, 5, 6)
+# A stem is the beginning of a longer word, so a short harmless word does not share its blame.
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+# A text votes for a term once per distinct word that has it, but no more often than this. Several
+# forms of one stem in a text are rarely chance, which lets a few labels teach a whole word family.
+MAX_VOTES = 3
 # A word's strength runs from 0 (as common in clean documents) to 1 (only ever in toxic ones).
 TIERS = (0.45, 0.58, 0.7, 0.85)
-# A term's share of toxic documents is smoothed by this many documents of average toxicity.
-PRIOR_DOCS = 2
+# A term's share of toxic votes is smoothed by this many votes of average toxicity.
+PRIOR_VOTES = 2
 FEATURES = (
     *(f"lexicon_density_{tier}" for tier in TIERS),
     "second_person_density",
@@ -69,14 +73,27 @@ class Reading:
         self.codes[self.lookalikes] = _LETTER_FOR[self.codes[self.lookalikes]]
         self.words = Words(self.codes, starts, LETTERS_AND_DIGITS)
 
-    def terms(self) -> list[np.ndarray]:
-        """The hashes of the words, and of their stems of each length."""
-        return [self.words.hashes, *(self.words.stems(length) for length in STEM_LENGTHS)]
+    def terms(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Word positions and their terms' hashes: of whole words, then of stems of each length."""
+        words = self.words
+        yield np.arange(len(words.hashes)), words.hashes
+        for length in STEM_LENGTHS:
+            at = np.flatnonzero(words.ends - words.starts > length)
+            yield at, words.stems(length)[at]
+
+    def votes(self, at: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per given word: its text's votes for its term, and whether it is the first to have it."""
+        texts = self.words.owners_of(at)
+        ballots = pd.Index(chain(terms, texts))
+        numbers, _ = ballots.factorize()
+        new_form = ~pd.Index(chain(self.words.hashes[at], texts)).duplicated()
+        forms = np.bincount(numbers[new_form])
+        return np.minimum(forms, MAX_VOTES)[numbers], ~ballots.duplicated()
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and stems, with the numbers of toxic and clean training documents that hold each."""
+    """Words and stems, with the votes that each got from toxic and from clean training texts."""
 
     terms: pd.Index
     toxic: np.ndarray
@@ -116,20 +133,21 @@ class Lexicon:
         """Per word, the greatest strength among itself and its stems."""
         words = reading.words
         strength = np.isin(words.hashes, _SEED_HASHES).astype(np.float64)
-        for terms in reading.terms():
+        for positions, terms in reading.terms():
             entries = self.terms.get_indexer(terms)
-            at = np.flatnonzero(entries >= 0)
-            toxic, clean = self.toxic[entries[at]], self.clean[entries[at]]
+            known = np.flatnonzero(entries >= 0)
+            at, entries = positions[known], entries[known]
+            toxic, clean = self.toxic[entries], self.clean[entries]
             if labels is not None:
-                own = labels[words.owners_of(at)]
-                toxic, clean = toxic - own, clean - (1 - own)
+                own, (votes, _) = labels[words.owners_of(at)], reading.votes(at, terms[known])
+                toxic, clean = toxic - votes * own, clean - votes * (1 - own)
             strength[at] = np.maximum(strength[at], term_strength(toxic, clean, self.toxic_share))
         return strength
 
 
 def term_strength[Counts](toxic: Counts, clean: Counts, toxic_share: float) -> Counts:
-    """How far a term's smoothed share of toxic documents lies from the average towards 1."""
-    return (toxic - clean * (toxic_share / (1 - toxic_share))) / (toxic + clean + PRIOR_DOCS)
+    """How far a term's smoothed share of toxic votes lies from the average towards 1."""
+    return (toxic - clean * (toxic_share / (1 - toxic_share))) / (toxic + clean + PRIOR_VOTES)
 
 
 def _near(marks: np.ndarray, targets: np.ndarray, words: Words) -> np.ndarray:

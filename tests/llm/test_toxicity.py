@@ -5,9 +5,11 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfcast.llm.toxicity import fit_toxicity_model
-from shelfcast.llm.toxicity_features import FEATURES, Lexicon
+from shelfcast.llm.toxicity_features import FEATURES, MAX_VOTES, STEM_LENGTHS, Lexicon, Reading
 from shelfcast.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, assert_carries_columns, documents, in_order, prose
 from tests.tables import tuples
@@ -35,6 +37,30 @@ def test_features_see_disguised_and_addressed_insults():
     assert not rows.loc[3].any()
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=6), max_size=25), max_size=3))
+def test_a_text_votes_once_for_each_form_of_a_stem(texts):
+    reading = Reading([" ".join(words) for words in texts])
+    for length, (at, terms) in zip(STEM_LENGTHS, list(reading.terms())[1:], strict=True):
+        longer = [[word for word in words if len(word) > length] for words in texts]
+        expected = [
+            min(len({other for other in words if other[:length] == word[:length]}), MAX_VOTES)
+            for words in longer
+            for word in words
+        ]
+        votes, first = reading.votes(at, terms)
+        assert votes.tolist() == expected
+        assert first.sum() == sum(len({word[:length] for word in words}) for words in longer)
+
+
+def test_wrong_labels_do_not_carry_over_to_unseen_posts(spark):
+    docs = documents(spark, [(number, post(number)) for number in range(400)])
+    labels = [(number, int((number % 4 == 0) != (number % 29 == 0))) for number in range(300)]
+    kept = fit_toxicity_model(docs, small_table(spark, labels, LABELS)).drop_toxic(docs)
+    unseen = {number for (number,) in tuples(kept.where("doc_id >= 300"), "doc_id")}
+    assert len(unseen ^ {number for number in range(300, 400) if number % 4}) <= 3
+
+
 def test_unseen_posts_are_told_apart_and_odd_rows_are_scored(spark):
     rows = [(number, post(number)) for number in range(300)]
     labels = [(number, int(number % 4 == 0)) for number in range(200)]
