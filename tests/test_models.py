@@ -5,7 +5,7 @@ from math import inf
 import numpy as np
 import pytest
 
-from shelfcast.models import passes
+from shelfcast.models import boosting, passes
 from shelfcast.models.evaluation import with_early_stop
 from shelfcast.models.params import Boosting
 from shelfcast.models.scoring import prediction
@@ -141,6 +141,19 @@ def test_boosting_from_histograms_equals_boosting_row_by_row(spark, samples):
     assert predictions(model, samples) == pytest.approx(boost_row_by_row(samples, params), abs=1e-6)
 
 
+@pytest.mark.parametrize("n_rows", [0, 10, 2_000, 50_000])
+def test_features_counted_together_get_the_histograms_they_get_alone(n_rows):
+    draw, sizes = np.random.default_rng(0), [3, 40, 1, 2, 129, 7, 3]
+    bins = np.array([draw.integers(0, size, n_rows) for size in sizes], np.uint16)
+    block = boosting.Block(bins, draw.integers(-99, 99, n_rows) * 1.0, draw.random(n_rows) < 0.9)
+    expected = np.zeros((2, 1, len(sizes), max(sizes)))
+    for feature, own in enumerate(bins[:, block.trains]):
+        np.add.at(expected[0, 0, feature], own, 1)
+        np.add.at(expected[1, 0, feature], own, block.residuals[block.trains])
+    cells = boosting._histograms(block, [], np.zeros(1, int), sizes, unit=1, loss="squared")
+    assert np.array_equal(cells, expected)
+
+
 def test_rows_spread_over_tasks_give_the_same_trees(spark, samples, monkeypatch):
     rows = split_rows(spark, samples[:500], samples[500:]).repartition(3)
     params = Boosting(max_rounds=3, max_depth=2, learning_rate=0.5)
