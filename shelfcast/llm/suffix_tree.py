@@ -1,4 +1,7 @@
-"""The parts of a probabilistic suffix tree that tasks hold: its contexts, and a shard of counts."""
+"""The part of a probabilistic suffix tree that one task holds: some branches, level by level.
+
+Counts are lists of columns: the words of a context, nearest first, the next token, and how often.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,6 @@ import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfcast.llm.batches import run_starts
 from shelfcast.llm.words import NON_SPACE, Words, chain, mix
 
 # The hash of the token that ends every text, and of whatever precedes a text.
@@ -28,110 +30,116 @@ def histories(texts: Sequence[str], depth: int) -> tuple[np.ndarray, np.ndarray]
     return windows[np.arange(len(owners)) + (depth - 1) * owners], owners
 
 
-def extended(contexts: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    """The hashes of contexts that reach one token further back."""
-    return mix(chain(contexts, earlier))
-
-
-class Contexts:
-    """A set of contexts closed under suffixes. Each is a state, numbered by depth from the root."""
-
-    def __init__(self, hashes: np.ndarray, suffixes: np.ndarray, depths: np.ndarray) -> None:
-        self._index = pd.Index(hashes)
-        self.parents = self._index.get_indexer(suffixes)
-        self.depths = depths
-        self.max_depth = max(int(depths.max()), 1)
-        # By depth, each state's suffix that is no longer than that.
-        self.cut_to = [self.longest_suffixes(depths <= most) for most in range(self.max_depth + 1)]
-
-    def __len__(self) -> int:
-        return len(self.depths)
-
-    def states(self, history: np.ndarray) -> np.ndarray:
-        """The longest context that each token's history ends in."""
-        states = np.zeros(len(history), np.int32)
-        rows, contexts = np.arange(len(history)), np.full(len(history), ROOT)
-        for depth in range(1, self.max_depth + 1):
-            contexts = extended(contexts, history[rows, depth])
-            found = self._index.get_indexer(contexts)
-            known = np.flatnonzero(found >= 0)
-            rows, contexts = rows[known], contexts[known]
-            states[rows] = found[known]
-        return states
-
-    def longest_suffixes(self, allowed: np.ndarray) -> np.ndarray:
-        """For each state, the longest of its suffixes, itself included, that is allowed."""
-        states = np.arange(len(self), dtype=np.int32)
-        for _ in range(self.max_depth):
-            states[~allowed[states]] = self.parents[states[~allowed[states]]]
-        return states
-
-    def with_suffixes(self, chosen: np.ndarray) -> np.ndarray:
-        closed = chosen | (self.depths == 0)
-        for _ in range(self.max_depth):
-            closed[self.parents[closed]] = True
-        return closed
-
-
-class Counts:
-    """How often each of some tokens followed each state, ordered by token and then state."""
-
-    def __init__(self, tokens: np.ndarray, states: np.ndarray, counts: np.ndarray) -> None:
-        """Add up entries, which may repeat and come in any order."""
-        numbers, distinct = pd.factorize(tokens)
-        keys = numbers << 32 | states
-        order = np.argsort(keys)
-        starts = np.flatnonzero(run_starts(keys[order]))
-        self._tokens = pd.Index(distinct)
-        self._keys = keys[order[starts]]
-        self.counts = np.add.reduceat(counts[order], starts, dtype=np.int64)
-
-    def columns(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self._tokens.to_numpy()[self._keys >> 32], self._keys.astype(np.int32), self.counts
-
-    def of(self, tokens: np.ndarray, states: np.ndarray | int) -> np.ndarray:
-        if not len(self._keys):
-            return np.zeros(len(tokens), np.int64)
-        keys = self._tokens.get_indexer(tokens) << 32 | states
-        at = np.minimum(self._keys.searchsorted(keys), len(self._keys) - 1)
-        return np.where(self._keys[at] == keys, self.counts[at], 0)
-
-    def with_suffixes(self, contexts: Contexts) -> Counts:
-        """Count every occurrence for all suffixes of its state too."""
-        levels = [self.columns()]
-        for _ in range(contexts.max_depth):
-            tokens, states, counts = levels[-1]
-            inner = states > 0
-            levels.append((tokens[inner], contexts.parents[states[inner]], counts[inner]))
-        return Counts(*map(np.concatenate, zip(*levels)))
+def hashed(words: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash for each row of some columns of words."""
+    hashes = np.full(len(words[0]), ROOT)
+    for column in words:
+        hashes = mix(chain(hashes, column))
+    return hashes
+
+
+def added_up(counts: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The counts with one row for each context and token."""
+    *words, seen = counts
+    numbers, distinct = pd.factorize(hashed(words))
+    rows = np.empty(len(distinct), np.intp)
+    rows[numbers] = np.arange(len(numbers))
+    return [*(column[rows] for column in words), np.bincount(numbers, seen).astype(np.int64)]
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Witten-Bell interpolation: each state mixes its own counts with its suffix's distribution.
+    """Witten-Bell interpolation: each context mixes its own counts with its suffix's distribution.
 
-    ``totals`` and ``variety`` are the tokens, and the distinct tokens, that followed each state.
-    The suffix weighs as much as ``strength`` times the variety.
+    The suffix weighs as much as ``strength`` times the distinct tokens that followed the context.
+    ``total`` and ``variety`` are the tokens, and the distinct tokens, of the whole corpus.
     """
 
-    contexts: Contexts
-    totals: np.ndarray
-    variety: np.ndarray
+    total: int
+    variety: int
     strength: float
 
     def unigram(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-        mass = self.totals[0] - left_out + PSEUDO_COUNT * (self.variety[0] + 1)
+        mass = self.total - left_out + PSEUDO_COUNT * (self.variety + 1)
         return (counts - left_out + PSEUDO_COUNT) / mass
 
-    def probability(
-        self, counts: Counts, tokens: np.ndarray, states: np.ndarray, left_out: int = 0
-    ) -> np.ndarray:
-        """Of each token after its state, had it been seen there ``left_out`` times less."""
-        chance = self.unigram(counts.of(tokens, 0), left_out)
-        for depth in range(1, self.contexts.max_depth + 1):
-            at = np.flatnonzero(self.contexts.depths[states] >= depth)
-            suffixes = self.contexts.cut_to[depth][states[at]]
-            prior = self.strength * self.variety[suffixes]
-            seen = counts.of(tokens[at], suffixes) - left_out
-            chance[at] = (seen + prior * chance[at]) / (self.totals[suffixes] - left_out + prior)
-        return chance
+
+class Level:
+    """Some contexts of one depth, each with all its counts. An entry is one row of the counts."""
+
+    def __init__(self, counts: Sequence[np.ndarray], strength: float) -> None:
+        *context, _, self._seen = counts
+        self.owners, distinct = pd.factorize(hashed(context))
+        self.totals = np.bincount(self.owners, self._seen)
+        self._priors = strength * np.bincount(self.owners)
+        self._contexts, self._entries = pd.Index(distinct), hashed(counts[:-1])
+
+    def contexts_of(self, context: Sequence[np.ndarray]) -> np.ndarray:
+        """The numbers of some contexts, -1 for those that are not here."""
+        return self._contexts.get_indexer(hashed(context))
+
+    def entries_of(self, context: Sequence[np.ndarray], tokens: np.ndarray) -> np.ndarray:
+        return pd.Index(self._entries).get_indexer(hashed([*context, tokens]))
+
+    def chances(self, shorter: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """Of each entry, had it been seen ``left_out`` times less, from that after the suffix."""
+        priors, totals = self._priors[self.owners], self.totals[self.owners]
+        return (self._seen - left_out + priors * shorter) / (totals - left_out + priors)
+
+    def divergences(self, ratios: np.ndarray) -> np.ndarray:
+        """Per context, the mean logarithm of a ratio over the tokens that followed it."""
+        return np.bincount(self.owners, self._seen * np.log(ratios)) / self.totals
+
+    def unseen_ratios(self) -> np.ndarray:
+        """Per context, what it leaves of the chance of a token that never followed it."""
+        return self._priors / (self.totals + self._priors)
+
+
+def retained_entries(
+    levels: Sequence[Sequence[np.ndarray]],
+    unigrams: np.ndarray,
+    smoothing: Smoothing,
+    min_count: int,
+    min_divergence: float,
+) -> list[np.ndarray]:
+    """Per depth, which counts belong to a context that diverges, or to a suffix of one.
+
+    ``unigrams`` is how often the corpus holds the token of each entry of the first level.
+    """
+    tree = [Level(counts, smoothing.strength) for counts in levels]
+    chances, retained = smoothing.unigram(unigrams, left_out=1), []
+    for depth, (level, (*context, tokens, _)) in enumerate(zip(tree, levels)):
+        shorter = chances[tree[depth - 1].entries_of(context[:-1], tokens)] if depth else chances
+        chances = level.chances(shorter, left_out=1)
+        diverges = level.divergences(chances / shorter) >= min_divergence
+        retained.append(diverges & (level.totals >= min_count))
+    for depth in range(len(tree) - 1, 0, -1):
+        rows = retained[depth][tree[depth].owners]
+        suffixes = tree[depth - 1].contexts_of([words[rows] for words in levels[depth][:depth]])
+        retained[depth - 1][suffixes] = True
+    return [chosen[level.owners] for chosen, level in zip(retained, tree)]
+
+
+class Branches:
+    """Retained contexts, with the factor by which each changes the chances after its suffix."""
+
+    def __init__(
+        self, levels: Sequence[Sequence[np.ndarray]], unigrams: np.ndarray, smoothing: Smoothing
+    ) -> None:
+        tree = [Level(counts, smoothing.strength) for counts in levels]
+        chances, self._steps = smoothing.unigram(unigrams), []
+        for depth, (level, (*context, tokens, _)) in enumerate(zip(tree, levels)):
+            before = chances[tree[depth - 1].entries_of(context[:-1], tokens)] if depth else chances
+            chances = level.chances(before)
+            self._steps.append((level, np.log10(chances / before), np.log10(level.unseen_ratios())))
+
+    def gains(self, context: Sequence[np.ndarray], tokens: np.ndarray) -> np.ndarray:
+        """What the longest retained context before each token adds to its log10 probability."""
+        gains, rows = np.zeros(len(tokens)), np.arange(len(tokens))
+        for depth, (level, if_seen, if_unseen) in enumerate(self._steps, 1):
+            found = level.contexts_of([words[rows] for words in context[:depth]])
+            rows, step = rows[found >= 0], if_unseen[found[found >= 0]]
+            entries = level.entries_of([words[rows] for words in context[:depth]], tokens[rows])
+            step[entries >= 0] = if_seen[entries[entries >= 0]]
+            gains[rows] += step
+        return gains

@@ -1,13 +1,15 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A context must precede a fixed share of all tokens, which bounds their number, so every task holds
-them all. The next-token counts grow with the corpus and stay in a table, sharded by token. Tokens
-travel to their shard in compressed parcels, and per-document sums come back the same way.
+The tree grows with the corpus and stays in a table, sharded by the nearest word of each context.
+A shard with very frequent words is split into lanes by the word before, and one task grows and
+prunes the branches of one lane. Tokens travel to their context's lane in compressed parcels, and
+per-document sums come back the same way.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,34 +19,106 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.batches import gathered, offsets_of, run_starts, text_slices
+from shelfcast.llm.batches import gathered, offsets_of, tally, text_slices
+from shelfcast.llm.packing import pack, unpack
 from shelfcast.llm.staging import DOC_ID, ROW_KEY, stage
-from shelfcast.llm.suffix_tree import END, ROOT, Contexts, Counts, Smoothing, extended, histories
-from shelfcast.operators.frames import aggregate, assign, project, scalar
+from shelfcast.llm.suffix_tree import (
+    END,
+    Branches,
+    Smoothing,
+    added_up,
+    hashed,
+    histories,
+    retained_entries,
+)
+from shelfcast.llm.words import mix
+from shelfcast.operators.frames import aggregate, project, scalar
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.skew import task_count
 from shelfcast.sources.scratch import Scratch
 
-_BLOCK_TOKENS = 2**20
+_BLOCK_TOKENS = 2**19
 _BLOCK_SUMS = 2**19
-_SUMS = ("row_key", "ends", "tokens", "known", "base", "score")
-_PARCELS = "lane int, parcel binary"
-_NO_COUNTS = (np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64))
+_SHARD_TOKENS = 2**20
+# This many of the commonest words travel as their rank, which packs better than a hash.
+_RANKED_WORDS = 2**18
+_SUMS = ("row_key", "ends", "tokens", "known", "base", "gain")
+# Logarithms travel as whole multiples of this, so that their sums do not depend on the order.
+_LOG_UNIT = 2.0**-30
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# What a parcel holds, in the order in which a lane needs it: the counts of a shard's one-word
+# contexts, the retained ones of those words, the counts of longer contexts, and rows to work on.
+_PAIRS, _RETAINED, _COUNTS, _ROWS = range(4)
+_PARCEL = pa.schema(
+    {
+        "lane": pa.int32(),
+        "kind": pa.int32(),
+        "width": pa.int32(),
+        "length": pa.int64(),
+        "parcel": pa.binary(),
+    }
+)
+_PARCELS = from_arrow_schema(_PARCEL)
+
+type _Columns = list[np.ndarray]
+
+
+@dataclass(frozen=True)
+class Routing:
+    """How words are written in parcels, and which lane holds a context. No score depends on it."""
+
+    ranked: np.ndarray
+    first_lanes: np.ndarray
+
+    @property
+    def shards(self) -> int:
+        return len(self.first_lanes) - 1
+
+    @property
+    def lanes(self) -> int:
+        return int(self.first_lanes[-1])
+
+    def lanes_of(self, context: Sequence[np.ndarray]) -> np.ndarray:
+        shards = context[0] % self.shards
+        return self.first_lanes[shards] + hashed(context[:2]) % np.diff(self.first_lanes)[shards]
+
+    def events(
+        self, batches: Iterator[pa.RecordBatch], depth: int, *carried: str
+    ) -> Iterator[_Columns]:
+        """Blocks of the words before each token, the token, and some columns of its document."""
+        ranked = pd.Index(self.ranked)
+
+        def sliced() -> Iterator[_Columns]:
+            for rows, texts in text_slices(batches):
+                history, owners = histories(texts, depth)
+                tokens, *context = (_coded(words, ranked) for words in history.T)
+                yield [*context, tokens, *(rows[name].to_numpy()[owners] for name in carried)]
+
+        return gathered(sliced(), _BLOCK_TOKENS)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``counts`` has one parcel per shard, and ``retained`` marks the states used for scoring."""
+    """``tree`` holds the contexts and their counts in parcels, by shard or by lane."""
 
     smoothing: Smoothing
-    retained: np.ndarray
-    counts: DataFrame
+    max_depth: int
+    routing: Routing
+    tree: DataFrame
     shard_tokens: np.ndarray
 
     @property
     def train_tokens(self) -> int:
-        return int(self.smoothing.totals[0])
+        return self.smoothing.total
+
+    def contexts(self) -> DataFrame:
+        """The ``depth`` and a hash, ``context``, of each retained context but the empty one."""
+        retained = self.tree.where(f"kind != {_PAIRS}")
+        return retained.mapInArrow(_list_contexts, "depth long, context long").distinct()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -55,27 +129,21 @@ class SuffixTreeModel:
         contexts. Repeated rows and null ids each get their own result. Other columns are ignored,
         and no rows give no rows.
         """
-        # A shard with very frequent tokens is served by several lanes, each with its own copy.
-        shares = self.shard_tokens / max(self.shard_tokens.mean(), 1)
-        first_lanes = offsets_of(np.maximum(shares.round(), 1).astype(np.int64))
         texts = project(docs, "text", doc_id=DOC_ID, row_key=ROW_KEY)
-        contexts = self.smoothing.contexts
-        ask = partial(_ask, contexts=contexts, retained=self.retained, first_lanes=first_lanes)
+        ask = partial(_ask, routing=self.routing, depth=self.max_depth)
         questions = texts.drop("doc_id").mapInArrow(ask, _PARCELS)
-        copies = self.counts.mapInArrow(partial(_copy, first_lanes=first_lanes), _PARCELS)
-        parcels = assign(copies, asks="false").unionByName(assign(questions, asks="true"))
         tasks = task_count(docs)
         answer = partial(_answer, smoothing=self.smoothing, tasks=tasks)
-        answers = _by_lane(parcels, int(first_lanes[-1]), "asks").mapInArrow(answer, _PARCELS)
-        fields = "row_key long, ends long, tokens long, known long, base double, score double"
+        answers = _with_tree(questions, self.tree, self.routing).mapInArrow(answer, _PARCELS)
+        fields = "row_key long, ends long, tokens long, known long, base double, gain double"
         # Repeated rows share a key and add up, but each brings exactly one end token.
         sums = project(
             _by_lane(answers, tasks).mapInArrow(_add_answers, fields),
             "row_key",
             n_tokens="tokens div ends",
             n_known="known div ends",
-            base_score="base / ends",
-            score="score / ends",
+            base_score=f"base / ends * {_LOG_UNIT}d",
+            score=f"(base + gain) / ends * {_LOG_UNIT}d",
         )
         return lookup(texts.drop("text"), sums, ["row_key"]).drop("row_key")
 
@@ -84,233 +152,268 @@ def fit_suffix_tree(
     docs: DataFrame,
     *,
     max_depth: int = 3,
-    min_share: float = 5e-5,
+    min_count: int = 2,
     min_divergence: float = 0.01,
     smoothing_strength: float = 4.0,
     shards: int | None = None,
 ) -> SuffixTreeModel:
     """Count all tokens of all texts, and keep the contexts that tell something about the next one.
 
-    A context of up to ``max_depth`` tokens is retained, together with its suffixes, if it precedes
-    ``min_share`` of all tokens and its next-token distribution diverges from its suffix's by
+    A context of up to ``max_depth`` tokens is retained, together with its suffixes, if it occurs
+    ``min_count`` times and its next-token distribution diverges from its suffix's by
     ``min_divergence`` nats. The divergence is taken with each token left out of the counts in turn,
-    so chance differences do not pass. By default ``shards`` grows as vocabularies tend to; it does
-    not affect any score. A model of no texts gives every token probability 1.
+    so that of a context seen once is 0, and by default the divergence alone decides. ``shards``
+    grows with the corpus unless given; it does not affect the tree. A model of no texts gives every
+    token probability 1.
     """
-    if max_depth < 1 or not 0 < min_share <= 1 or smoothing_strength <= 0:
-        raise ValueError("max_depth and smoothing_strength must be positive, min_share in (0, 1]")
+    if max_depth < 1 or min_count < 1 or smoothing_strength <= 0:
+        raise ValueError("max_depth, min_count and smoothing_strength must be positive")
     texts = docs.select("text")
-    contexts, n_tokens = _frequent_contexts(texts, max_depth, min_share)
-    shards = shards or max(math.ceil(n_tokens**0.6 / 2000), 1)
-    parcels = texts.mapInArrow(partial(_count, contexts=contexts, shards=shards), _PARCELS)
-    merge = partial(_merge, contexts=contexts)
-    counts = stage(_by_lane(parcels, shards).mapInArrow(merge, f"{_PARCELS}, tokens long"))
-
-    sizes = counts.mapInArrow(_state_sizes, "state int, total long, variety long")
-    smoothing = Smoothing(contexts, *_dense_sums(sizes, len(contexts)), smoothing_strength)
-    gains = counts.mapInArrow(partial(_state_gains, smoothing=smoothing), "state int, gain double")
-    diverges = _dense_sums(gains, len(contexts))[0] >= min_divergence * smoothing.totals
-    retained = contexts.with_suffixes(diverges & (smoothing.totals >= min_share * n_tokens))
-    (shard_tokens,) = _dense_sums(counts.select("lane", "tokens"), shards)
-    return SuffixTreeModel(smoothing, retained, counts.drop("tokens"), shard_tokens)
-
-
-def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[Contexts, int]:
-    """All contexts that may reach ``min_share``, and the number of tokens.
-
-    Each block reports what reaches half the share within it, so less than half goes unreported
-    overall. No frequent context is missed, and at most ``2 / min_share`` per depth are collected.
-    """
-    report = partial(_locally_frequent, depth=depth, share=min_share / 2)
-    reports = texts.mapInArrow(report, "context long, suffix long, depth long, n long")
-    with Scratch(texts.sparkSession) as scratch:
-        sums = scratch.stage(aggregate(reports, ["context", "suffix", "depth"], n="sum(n)"))
-        n_tokens = scalar(sums.where("depth = 0"), "nvl(sum(n), 0)")
-        found = sums.where(f"depth > 0 and n >= {n_tokens * min_share / 2}").drop("n").toArrow()
-    columns = found.sort_by([("depth", "ascending"), ("context", "ascending")]).columns
-    with_root = (np.append(root, column) for root, column in zip((ROOT, ROOT, 0), columns))
-    return Contexts(*with_root), n_tokens
+    ranked, shard_tokens, variety = _vocabulary(texts, shards)
+    smoothing = Smoothing(int(shard_tokens.sum()), variety, smoothing_strength)
+    shares = shard_tokens / max(shard_tokens.mean(), 1)
+    routing = Routing(ranked, offsets_of(np.maximum(shares.round(), 1).astype(np.int64)))
 
+    pairs = texts.mapInArrow(partial(_count_pairs, routing=routing), _PARCELS)
+    for step in (partial(_add_unigrams, shards=routing.shards), _join_pairs):
+        pairs = _by_lane(pairs, routing.shards).mapInArrow(step, _PARCELS)
+    pairs = _stage_and_release(pairs)
 
-def _locally_frequent(
-    batches: Iterator[pa.RecordBatch], depth: int, share: float
-) -> Iterator[pa.RecordBatch]:
-    sliced = (histories(texts, depth)[:1] for _, texts in text_slices(batches))
-    for (history,) in gathered(sliced, _BLOCK_TOKENS):
-        root = {"context": ROOT, "suffix": ROOT, "depth": 0, "n": len(history)}
-        yield pa.RecordBatch.from_pylist([root])
-        rows, suffixes = np.arange(len(history)), np.full(len(history), ROOT)
-        for level in range(1, depth + 1):
-            contexts = extended(suffixes, history[rows, level])
-            numbers, distinct = pd.factorize(contexts)
-            counts, parents = np.bincount(numbers), np.empty_like(distinct)
-            parents[numbers] = suffixes
-            frequent = counts >= share * len(history)
-            columns = [distinct, parents, np.full(len(counts), level), counts]
-            yield pa.record_batch(columns, ["context", "suffix", "depth", "n"]).filter(frequent)
-            rows, suffixes = rows[frequent[numbers]], contexts[frequent[numbers]]
+    counts = texts.mapInArrow(partial(_count, routing=routing, depth=max_depth), _PARCELS)
+    grow = partial(_grow, smoothing=smoothing, min_count=min_count, min_divergence=min_divergence)
+    branches = _stage_and_release(_with_tree(counts, pairs, routing).mapInArrow(grow, _PARCELS))
+    return SuffixTreeModel(smoothing, max_depth, routing, pairs.union(branches), shard_tokens)
 
 
-def _count(
-    batches: Iterator[pa.RecordBatch], contexts: Contexts, shards: int
-) -> Iterator[pa.RecordBatch]:
-    """Count each token under its longest context only; its shard adds the shorter ones."""
-    sliced = (histories(texts, contexts.max_depth)[0] for _, texts in text_slices(batches))
-    placed = ((history[:, 0].copy(), contexts.states(history)) for history in sliced)
-    for tokens, states in gathered(placed, 2 * _BLOCK_TOKENS):
-        columns = Counts(tokens, states, np.ones(len(tokens), np.int8)).columns()
-        for shard, rows in _rows_by(columns[0] % shards):
-            yield _parcel(shard, [column[rows] for column in columns])
+def _vocabulary(texts: DataFrame, shards: int | None) -> tuple[np.ndarray, np.ndarray, int]:
+    """The end token and the commonest words, the tokens per shard, and the distinct tokens."""
+    with Scratch(texts.sparkSession) as scratch:
+        tallies = texts.mapInArrow(_tally_tokens, "token long, n long")
+        words = scratch.stage(aggregate(tallies, ["token"], n="sum(n)"))
+        shards = shards or math.ceil(scalar(words, "nvl(sum(n), 1)") / _SHARD_TOKENS)
+        commonest = words.where(f"token != {END}").orderBy(F.desc("n"), "token")
+        ranked = np.append(END, commonest.limit(_RANKED_WORDS).toArrow()["token"].to_numpy())
+        measure = partial(_shard_sizes, ranked=ranked, shards=shards)
+        sizes = aggregate(words.mapInArrow(measure, "shard long, n long"), ["shard"], n="sum(n)")
+        numbers, tokens = (column.to_numpy() for column in sizes.toArrow().columns)
+        return ranked, np.bincount(numbers, tokens, shards), words.count()
 
 
-def _merge(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[pa.RecordBatch]:
-    for shard, parcels in _lanes(batches):
-        counts = Counts(*_NO_COUNTS)
-        for columns in gathered(map(_arrays, parcels), _BLOCK_TOKENS):
-            counts = Counts(*map(np.concatenate, zip(counts.columns(), columns)))
-        merged = _parcel(shard, counts.with_suffixes(contexts).columns())
-        yield merged.append_column("tokens", pa.array([counts.counts.sum()]))
+def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sliced = ([histories(texts, 1)[0][:, 0].copy()] for _, texts in text_slices(batches))
+    for (tokens,) in gathered(sliced, 4 * _BLOCK_TOKENS):
+        yield pa.record_batch(list(tally(tokens)), ["token", "n"])
 
 
-def _state_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, (parcel,) in _lanes(batches):
-        _, states, counts = _arrays(parcel)
-        yield _state_sums(states, total=counts, variety=np.ones_like(counts))
+def _shard_sizes(
+    batches: Iterator[pa.RecordBatch], ranked: np.ndarray, shards: int
+) -> Iterator[pa.RecordBatch]:
+    index = pd.Index(ranked)
+    for batch in batches:
+        words = _coded(batch["token"].to_numpy(), index)
+        yield pa.record_batch({"shard": words % shards, "n": batch["n"]})
 
 
-def _state_gains(
-    batches: Iterator[pa.RecordBatch], smoothing: Smoothing
-) -> Iterator[pa.RecordBatch]:
-    for _, (parcel,) in _lanes(batches):
-        tokens, states, seen = _arrays(parcel)
-        chance = partial(smoothing.probability, Counts(tokens, states, seen), tokens, left_out=1)
-        ratio = chance(states) / chance(smoothing.contexts.parents[states])
-        yield _state_sums(states, gain=seen * np.log(ratio))
+def _coded(words: np.ndarray, ranked: pd.Index) -> np.ndarray:
+    """Each word's rank or else its hash, scrambled, since a word of NULs has a tiny one."""
+    codes = ranked.get_indexer(words)
+    unranked = np.flatnonzero(codes < 0)
+    codes[unranked] = mix(words[unranked])
+    return codes
 
 
-def _state_sums(states: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    sums = pd.DataFrame({"state": states, **values}).groupby("state", as_index=False).sum()
-    return pa.RecordBatch.from_pandas(sums, preserve_index=False)
+def _count_pairs(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:
+    """Pairs go to the shard of their second word first, which learns from them how common it is."""
+    for words in routing.events(batches, 1):
+        counts = _ordered(added_up([*words, np.ones_like(words[0])]))
+        yield from _parcels(counts[1] % routing.shards, _ROWS, counts)
 
 
-def _dense_sums(parts: DataFrame, size: int) -> list[np.ndarray]:
-    """Sum the other columns by the first, a number below ``size``, into one array each."""
-    index, *columns = parts.groupBy(parts.columns[0]).sum(*parts.columns[1:]).toArrow().columns
-    return [np.bincount(index.to_numpy(), column.to_numpy(), size) for column in columns]
+def _add_unigrams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for _, _, rows in _lanes(batches):
+        words, tokens, seen = _ordered(_merged(rows))
+        numbers = pd.factorize(tokens)[0]
+        unigrams = np.bincount(numbers, seen).astype(np.int64)[numbers]
+        yield from _parcels(words % shards, _ROWS, [words, tokens, seen, unigrams])
 
 
-def _ask(
-    batches: Iterator[pa.RecordBatch],
-    contexts: Contexts,
-    retained: np.ndarray,
-    first_lanes: np.ndarray,
+def _join_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, _, rows in _lanes(batches):
+        words, tokens, *rest = map(np.concatenate, zip(*rows))
+        tokens, words, *rest = _ordered([tokens, words, *rest])
+        yield _parcel(shard, _PAIRS, [words, tokens, *rest])
+
+
+def _count(
+    batches: Iterator[pa.RecordBatch], routing: Routing, depth: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send every token, with its state and document, to a lane of its shard."""
-    scoring_states = contexts.longest_suffixes(retained)
+    """Count each token under its longest context only; its lane adds the shorter ones."""
+    for words in routing.events(batches, depth):
+        counts = _ordered(added_up([*words, np.ones_like(words[0])]))
+        yield from _parcels(routing.lanes_of(counts[:depth]), _ROWS, counts)
 
-    def placed() -> Iterator[tuple[np.ndarray, ...]]:
-        for rows, texts in text_slices(batches):
-            history, owners = histories(texts, contexts.max_depth)
-            states = scoring_states[contexts.states(history)]
-            yield history[:, 0].copy(), states, rows["row_key"].to_numpy()[owners]
 
-    for tokens, states, keys in gathered(placed(), 2 * _BLOCK_TOKENS):
-        shards = tokens % (len(first_lanes) - 1)
-        for lane, rows in _rows_by(first_lanes[shards] + keys % np.diff(first_lanes)[shards]):
-            rows = rows[np.argsort(pd.factorize(tokens[rows])[0] << 32 | states[rows])]
-            docs = pa.array(keys[rows]).dictionary_encode()
-            yield _parcel(lane, [tokens[rows], states[rows], docs])
+def _grow(
+    batches: Iterator[pa.RecordBatch], smoothing: Smoothing, min_count: int, min_divergence: float
+) -> Iterator[pa.RecordBatch]:
+    for lane, held, rows in _lanes(batches):
+        ((*pairs, unigrams),) = held[_PAIRS]
+        levels, counts = [pairs], _merged(rows)
+        for depth in range(len(counts) - 2, 1, -1):
+            if len(levels) > 1:
+                counts = added_up([*counts[:depth], *counts[-2:]])
+            levels.insert(1, counts)
+        first, *deeper = retained_entries(levels, unigrams, smoothing, min_count, min_divergence)
+        yield _parcel(lane, _RETAINED, [np.unique(pairs[0][first])])
+        for counts, kept in zip(levels[1:], deeper):
+            yield _parcel(lane, _COUNTS, _ordered([column[kept] for column in counts]))
+
+
+def _list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, kind, columns in _opened(batches):
+        context = columns if kind == _RETAINED else columns[:-2]
+        hashes = pd.unique(hashed(context))
+        yield pa.record_batch({"depth": np.full(len(hashes), len(context)), "context": hashes})
 
 
-def _copy(batches: Iterator[pa.RecordBatch], first_lanes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        shard = row["lane"][0].as_py()
-        for lane in range(first_lanes[shard], first_lanes[shard + 1]):
-            yield row.set_column(0, "lane", pa.array([lane], pa.int32()))
+def _ask(
+    batches: Iterator[pa.RecordBatch], routing: Routing, depth: int
+) -> Iterator[pa.RecordBatch]:
+    """Send every token, with the words before it and its document, to the lane of that context."""
+    for columns in routing.events(batches, depth, "row_key"):
+        yield from _parcels(routing.lanes_of(columns[:depth]), _ROWS, columns)
 
 
 def _answer(
     batches: Iterator[pa.RecordBatch], smoothing: Smoothing, tasks: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send each document's sums for this lane to the one of ``tasks`` that adds them up.
-
-    A lane's counts arrive first, unless its shard has none, and then its questions.
-    """
-
-    def answered() -> Iterator[list[np.ndarray]]:
-        for _, parcels in _lanes(batches):
-            counts = Counts(*_NO_COUNTS)
-            for parcel in parcels:
-                if isinstance(parcel[2], pa.DictionaryArray):
-                    yield _document_sums(*_arrays(parcel[:2]), parcel[2], counts, smoothing)
-                else:
-                    counts = Counts(*_arrays(parcel))
+    """Send each document's sums for this lane to the one of ``tasks`` that adds them up."""
+
+    def answered() -> Iterator[_Columns]:
+        for _, held, rows in _lanes(batches):
+            (pairs,) = held[_PAIRS] or [np.zeros((4, 0), np.int64)]
+            uses = pd.Series(pairs[2]).groupby(pairs[0]).sum()
+            kept = np.zeros(len(pairs[0]), bool)
+            for (words,) in held[_RETAINED]:
+                kept |= pd.Index(pairs[0]).isin(words)
+            *first, unigrams = (column[kept] for column in pairs)
+            branches = Branches([first, *sorted(held[_COUNTS], key=len)], unigrams, smoothing)
+            for questions in gathered(rows, _BLOCK_TOKENS):
+                yield _document_sums(questions, uses, branches, smoothing)
 
     for columns in gathered(answered(), _BLOCK_SUMS):
-        for task, rows in _rows_by(columns[0] % tasks):
-            yield _parcel(task, [column[rows] for column in columns])
+        yield from _parcels(columns[0] % tasks, _ROWS, columns)
 
 
 def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, parcels in _lanes(batches):
+    for _, _, rows in _lanes(batches):
         sums = None
-        for columns in gathered(map(_arrays, parcels), _BLOCK_SUMS):
-            parts = pd.concat([sums, pd.DataFrame(dict(zip(_SUMS, columns)))])
-            sums = parts.groupby("row_key", as_index=False, sort=False).sum()
+        for columns in gathered(rows, _BLOCK_SUMS):
+            parts = pd.DataFrame(dict(zip(_SUMS, columns))).astype({"base": float, "gain": float})
+            sums = pd.concat([sums, parts]).groupby("row_key", as_index=False, sort=False).sum()
         yield pa.RecordBatch.from_pandas(sums, preserve_index=False)
 
 
 def _document_sums(
-    tokens: np.ndarray,
-    states: np.ndarray,
-    docs: pa.DictionaryArray,
-    counts: Counts,
-    smoothing: Smoothing,
-) -> list[np.ndarray]:
-    """The columns ``_SUMS`` for the documents of one parcel of questions."""
-    first = run_starts(tokens) | run_starts(states)
-    tokens, states, question = tokens[first], states[first], np.cumsum(first) - 1
-    owners, seen = docs.indices.to_numpy().astype(np.intp), counts.of(tokens, 0)
+    questions: _Columns, uses: pd.Series, branches: Branches, smoothing: Smoothing
+) -> _Columns:
+    """The columns ``_SUMS`` for the documents of some questions.
+
+    Each word of a text precedes exactly one token, and its start stands for its end. So the sums
+    without contexts are taken over the preceding words, whose ``uses`` this lane knows.
+    """
+    *context, tokens, keys = questions
+    owners, docs = pd.factorize(keys)
+    seen = uses.reindex(context[0], fill_value=0).to_numpy()
 
     def summed(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, values[question])
+        return np.bincount(owners, values).round().astype(np.int64)
 
     return [
-        docs.dictionary.to_numpy(),
-        summed(tokens == END).astype(np.int64),
+        docs,
+        summed(tokens == END),
         np.bincount(owners),
-        summed(seen > 0).astype(np.int64),
-        summed(np.log10(smoothing.unigram(seen))),
-        summed(np.log10(smoothing.probability(counts, tokens, states))),
+        summed(seen > 0),
+        summed(np.log10(smoothing.unigram(seen)) / _LOG_UNIT),
+        summed(branches.gains(context, tokens) / _LOG_UNIT),
     ]
 
 
-def _by_lane(parcels: DataFrame, lanes: int, *order: str) -> DataFrame:
-    return parcels.repartitionById(lanes, "lane").sortWithinPartitions("lane", *order)
+def _with_tree(rows: DataFrame, tree: DataFrame, routing: Routing) -> DataFrame:
+    """Bring parcels of rows together with their lane's part of the tree."""
+    copies = tree.mapInArrow(partial(_copy, first_lanes=routing.first_lanes), _PARCELS)
+    return _by_lane(copies.union(rows), routing.lanes)
+
+
+def _copy(batches: Iterator[pa.RecordBatch], first_lanes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All lanes of a shard share its one-word contexts, whichever of them retained one."""
+    for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        number, kind = row["lane"][0].as_py(), row["kind"][0].as_py()
+        if kind == _COUNTS:
+            yield row
+            continue
+        shard = number if kind == _PAIRS else first_lanes.searchsorted(number, "right") - 1
+        for lane in range(first_lanes[shard], first_lanes[shard + 1]):
+            yield row.set_column(0, "lane", pa.array([lane], pa.int32()))
+
+
+def _stage_and_release(rows: DataFrame) -> DataFrame:
+    """Stage rows, and have Spark free their shuffles then, not at some later garbage collection."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return stage(rows)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+
 
+def _by_lane(parcels: DataFrame, lanes: int) -> DataFrame:
+    return parcels.repartitionById(lanes, "lane").sortWithinPartitions("lane", "kind")
 
-def _rows_by(lanes: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
-    return pd.Series(lanes, copy=False).groupby(lanes).indices.items()
 
+def _merged(parts: Iterable[_Columns]) -> _Columns:
+    counts = None
+    for columns in gathered(parts, 2 * _SHARD_TOKENS):
+        counts = added_up(list(map(np.concatenate, zip(counts, columns))) if counts else columns)
+    return counts
 
-def _parcel(lane: int, columns: Sequence[np.ndarray | pa.Array]) -> pa.RecordBatch:
+
+def _ordered(columns: _Columns) -> _Columns:
+    """The rows with equal words side by side, where they compress best."""
+    order = np.argsort(columns[0] << 40 ^ (columns[1] & 0xFFFFF) << 20 ^ columns[2] & 0xFFFFF)
+    return [column[order] for column in columns]
+
+
+def _parcels(lanes: np.ndarray, kind: int, columns: _Columns) -> Iterator[pa.RecordBatch]:
+    groups = pd.Series(lanes, copy=False).groupby(lanes).indices.items()
+    yield pa.concat_batches(
+        [_parcel(lane, kind, [column[rows] for column in columns]) for lane, rows in groups]
+    )
+
+
+def _parcel(lane: int, kind: int, columns: _Columns) -> pa.RecordBatch:
     """One row that holds whole columns, compressed."""
-    content = pa.record_batch({str(place): column for place, column in enumerate(columns)})
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, content.schema, options=options) as stream:
-        stream.write_batch(content)
-    lanes = pa.array([lane], pa.int32())
-    return pa.record_batch({"lane": lanes, "parcel": [sink.getvalue().to_pybytes()]})
+    fields = (lane, kind, len(columns), len(columns[0]), pack(columns))
+    return pa.record_batch([[value] for value in fields], schema=_PARCEL)
 
 
-def _lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[list[pa.Array]]]]:
-    """Each lane with the columns of its parcels, opened one at a time."""
-    rows = (row for batch in batches for row in zip(batch["lane"].to_pylist(), batch["parcel"]))
-    for lane, parcels in groupby(rows, key=lambda row: row[0]):
-        opened = (pa.ipc.open_stream(parcel.as_buffer()) for _, parcel in parcels)
-        yield lane, (stream.read_next_batch().columns for stream in opened)
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, _Columns]]:
+    for batch in batches:
+        *labels, parcels = batch.columns
+        for lane, kind, width, length, parcel in zip(*(one.to_pylist() for one in labels), parcels):
+            yield lane, kind, unpack(parcel.as_buffer(), width, length)
 
 
-def _arrays(columns: Iterable[pa.Array]) -> list[np.ndarray]:
-    return [column.to_numpy() for column in columns]
+def _lanes(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[int, dict[int, list[_Columns]], Iterator[_Columns]]]:
+    """Each lane that has rows, with its other parcels by kind, and the rows a parcel at a time."""
+    for lane, parcels in groupby(_opened(batches), key=lambda parcel: parcel[0]):
+        held = defaultdict(list)
+        for kind, same in groupby(parcels, key=lambda parcel: parcel[1]):
+            contents = (columns for _, _, columns in same)
+            if kind == _ROWS:
+                yield lane, held, contents
+            else:
+                held[kind] = list(contents)

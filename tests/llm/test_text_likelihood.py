@@ -5,6 +5,7 @@ from zlib import crc32
 
 import pytest
 
+from shelfcast.llm import text_likelihood
 from shelfcast.llm.queries import text_likelihoods
 from shelfcast.llm.text_likelihood import fit_suffix_tree
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, write_corpus
@@ -20,14 +21,14 @@ def sentence(seed):
 class PlainSuffixTree:
     """The same model in dictionaries."""
 
-    def __init__(self, texts, min_share):
+    def __init__(self, texts, fewest):
         self.following = defaultdict(Counter)
         for context, token in (event for text in texts for event in self.events(text)):
             for depth in range(4):
                 self.following[context[:depth]][token] += 1
         self.totals = {context: seen.total() for context, seen in self.following.items()}
-        fewest = min_share * self.totals[()]
         frequent = {context for context, total in self.totals.items() if total >= fewest} - {()}
+        self.candidates = {(), *frequent}
         passed = [context for context in frequent if self.divergence(context) >= 0.01]
         self.retained = {(), *(context[:depth] for context in passed for depth in range(4))}
 
@@ -65,15 +66,35 @@ class PlainSuffixTree:
 def test_scores_equal_those_of_a_plain_tree_when_hot_tokens_take_several_lanes(spark):
     training = [(number, sentence(number)) for number in range(150)] + [(150, None), (150, None)]
     rows = [(number, sentence(number)) for number in range(140, 170)] + ODD_ROWS
-    model = fit_suffix_tree(documents(spark, training).repartition(3), min_share=0.005, shards=9)
-    plain = PlainSuffixTree([text for _, text in training], min_share=0.005)
+    fewest = math.ceil(0.005 * sum(len(PlainSuffixTree.events(text)) for _, text in training))
+    model = fit_suffix_tree(documents(spark, training).repartition(3), min_count=fewest, shards=9)
+    plain = PlainSuffixTree([text for _, text in training], fewest)
     assert (b"of", b"cup") in plain.retained
-    assert model.retained.sum() == len(plain.retained) < len(model.retained)
+    assert model.contexts().count() + 1 == len(plain.retained) < len(plain.candidates)
     assert model.shard_tokens.max() > 1.5 * model.shard_tokens.mean()
     expected = in_order((doc_id, *plain.score(text)) for doc_id, text in rows)
     assert tuples(model.score(documents(spark, rows))) == list(map(pytest.approx, expected))
 
 
+def test_a_telling_context_is_kept_however_small_its_share_of_the_corpus(spark):
+    filler = [(number, "so " * 10_000) for number in range(20)]
+    model = fit_suffix_tree(documents(spark, [*filler, *[(20, "so earl grey so")] * 3]))
+    usual, reverse = tuples(model.score(documents(spark, [(1, "earl grey"), (2, "grey earl")])))
+    assert usual[3] == pytest.approx(reverse[3])
+    assert usual[4] > reverse[4] + 4
+
+
+def test_by_default_the_divergence_alone_picks_the_tree(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "_RANKED_WORDS", 20)
+    rows = [(number, f"{sentence(number)} {prose(number % 70, 30)}") for number in range(120)]
+    model = fit_suffix_tree(documents(spark, rows[:100]).repartition(3), shards=16)
+    plain = PlainSuffixTree([text for _, text in rows[:100]], fewest=1)
+    assert model.routing.lanes > model.routing.shards
+    assert model.contexts().count() + 1 == len(plain.retained)
+    expected = [(doc_id, *plain.score(text)) for doc_id, text in rows]
+    assert tuples(model.score(documents(spark, rows))) == list(map(pytest.approx, expected))
+
+
 def test_contexts_help_on_held_out_documents(spark, tmp_path):
     docs = documents(spark, [(number, sentence(number)) for number in range(100)])
     rows = text_likelihoods(spark, write_corpus(tmp_path, documents=docs)).toPandas()
