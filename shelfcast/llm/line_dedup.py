@@ -1,17 +1,20 @@
 """Removing blocks of lines that an earlier document already holds, by pairwise alignment.
 
-Every stretch of already-seen lines that is long enough to be a block names its rarest line, and
-the document is paired with that line's earliest holder. Rarity is relative, so a passage with a
-million copies is still found, while a common footer pairs nothing, and there are never more pairs
-than lines. Each pair is aligned by patience diff on line hashes; texts are not compared.
+A stretch is a shortest run of lines, from or up to some line, that is long enough to be a block.
+For each stretch of already-seen lines, a document is paired with the earliest holder of its rarest
+line and with the earliest holder of the whole stretch. So every repeated block is found, however
+many copies it or its lines have, while a short common footer pairs nothing, and there are at most
+four pairs to a line. Each pair is aligned by patience diff on line hashes; texts are not compared.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, groupby
+from hashlib import blake2b
+from itertools import accumulate, batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +28,8 @@ from shelfcast.sources.scratch import Scratch
 
 _LINES = r"split(text, '\n')"
 _DOCS_PER_BATCH = 256
+_STRETCHES_PER_BATCH = 8192
+_STRETCH = pa.schema(dict.fromkeys(("later_key", "later_id", "stretch", "line_holder"), pa.int64()))
 
 
 def remove_repeated_blocks(docs: DataFrame, *, min_block_chars: int = 100) -> DataFrame:
@@ -58,10 +63,7 @@ def _cut(docs: DataFrame, min_block_chars: int) -> DataFrame:
     """Each row as ``doc``, with its new ``text`` and the lines ``removed``, null if none."""
     with Scratch(docs.sparkSession) as scratch:
         outlines = scratch.stage(_outlines(docs))
-        pairs = _seen_lines(outlines, scratch).mapInArrow(
-            partial(_pair_up, min_chars=min_block_chars),
-            "later_key long, later_id long, doc_id long",
-        )
+        pairs = _pairs(_shared_lines(outlines, scratch), min_block_chars, scratch)
         sides = lookup(scratch.stage(pairs), outlines, ["doc_id"], "inner", salt_by="later_key")
         sides = sides.where("doc_id < later_id or row_key = later_key").repartition("later_key")
         ordered = sides.sortWithinPartitions("later_key", F.desc("doc_id"))
@@ -86,45 +88,70 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return project(rows, "doc_id", row_key=ROW_KEY, lines=lines).dropDuplicates(["row_key"])
 
 
-def _seen_lines(outlines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per row, the lines that an earlier document holds, with their rarity and first holder."""
+def _shared_lines(outlines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per row, the lines that another one holds too, with their rarity and first holder."""
     held = project(outlines, "doc_id", hash="explode(array_distinct(lines.hash))")
     holders = aggregate(held, ["hash"], n_docs="count(*)", first_id="min(doc_id)")
     lines = outlines.selectExpr("doc_id", "row_key", "posexplode(lines) as (place, line)")
     lines = lines.select("doc_id", "row_key", "place", "line.hash", "line.size")
     shared = scratch.stage(holders.where("n_docs > 1"))
-    seen = join_staged(lines, shared, ["hash"], "inner", "row_key").where("first_id < doc_id")
-    listed = "sort_array(collect_list(struct(place, size, n_docs, first_id)))"
-    return aggregate(seen, ["row_key", "doc_id"], lines=listed)
+    lines = join_staged(lines, shared, ["hash"], "inner", "row_key")
+    listed = "sort_array(collect_list(struct(place, hash, size, n_docs, first_id)))"
+    return aggregate(lines, ["row_key", "doc_id"], lines=listed)
 
 
-def _pair_up(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+def _pairs(shared_lines: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
     """Pair documents with their partners and, to fetch their own outline too, with themselves."""
-    schema = pa.schema({name: pa.int64() for name in ("later_key", "later_id", "doc_id")})
-    for docs in batched(_rows(batches), _DOCS_PER_BATCH):
-        pairs = [
-            {"later_key": doc["row_key"], "later_id": doc["doc_id"], "doc_id": doc_id}
-            for doc in docs
-            if (partners := _partners(doc["lines"], min_chars))
-            for doc_id in (doc["doc_id"], *partners)
-        ]
-        yield pa.RecordBatch.from_pylist(pairs, schema)
-
-
-def _partners(lines: Sequence[dict], min_chars: int) -> set[int]:
-    """The first holder of the rarest line of each shortest stretch that could be a block."""
-    partners = set()
-    for start, first in enumerate(lines):
-        size = 0
-        for end in range(start, len(lines)):
-            if lines[end]["place"] - first["place"] != end - start:
-                break
-            size += lines[end]["size"]
-            if size >= min_chars:
-                rarest = min(lines[start : end + 1], key=lambda x: (x["n_docs"], -x["first_id"]))
-                partners.add(rarest["first_id"])
-                break
-    return partners
+    fields = ", ".join(f"{name} long" for name in _STRETCH.names)
+    describe = partial(_describe_stretches, min_chars=min_chars)
+    stretches = scratch.stage(shared_lines.mapInArrow(describe, fields))
+    holders = aggregate(stretches, ["stretch"], first_id="min(later_id)", last_id="max(later_id)")
+    repeated = scratch.stage(holders.where("first_id < last_id").drop("last_id"))
+    stretches = join_staged(
+        stretches.where("line_holder is not null"), repeated, ["stretch"], "left", "later_key"
+    )
+    sides = "explode(array(later_id, line_holder, first_id))"
+    return project(stretches, "later_key", "later_id", doc_id=sides).dropna().distinct()
+
+
+def _describe_stretches(
+    batches: Iterator[pa.RecordBatch], min_chars: int
+) -> Iterator[pa.RecordBatch]:
+    """Each stretch's hash and, if none of its lines is new, the first holder of the rarest."""
+
+    def described() -> Iterator[dict]:
+        for doc in _rows(batches):
+            for _, run in groupby(enumerate(doc["lines"]), key=lambda x: x[1]["place"] - x[0]):
+                lines = [line for _, line in run]
+                for hashes, places in _stretches(lines, min_chars).items():
+                    stretch = lines[places[0] : places[0] + len(hashes)]
+                    rarest = min(stretch, key=lambda x: (x["n_docs"], -x["first_id"]))
+                    seen = all(line["first_id"] < doc["doc_id"] for line in stretch)
+                    digest = blake2b(repr(hashes).encode(), digest_size=8).digest()
+                    yield {
+                        "later_key": doc["row_key"],
+                        "later_id": doc["doc_id"],
+                        "stretch": int.from_bytes(digest, signed=True),
+                        "line_holder": rarest["first_id"] if seen else None,
+                    }
+
+    for rows in batched(described(), _STRETCHES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(rows), _STRETCH)
+
+
+def _stretches(lines: Sequence[dict], min_chars: int) -> dict[tuple[int, ...], list[int]]:
+    """The line hashes of each stretch of some successive lines, and the places where it starts.
+
+    Stretches that run up to a line are needed too, as only they reach the end of every block.
+    """
+    ends, least = [0, *accumulate(line["size"] for line in lines)], max(min_chars, 1)
+    spans = {(at, bisect_left(ends, end + least)) for at, end in enumerate(ends)}
+    spans |= {(bisect_right(ends, end - least) - 1, at) for at, end in enumerate(ends)}
+    hashes, starts_of = tuple(line["hash"] for line in lines), defaultdict(list)
+    for start, stop in spans:
+        if start >= 0 and stop <= len(lines):
+            starts_of[hashes[start:stop]].append(start)
+    return starts_of
 
 
 def _align(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
@@ -145,7 +172,7 @@ def _repeated_lines(
     places_of = defaultdict(list)
     for place, line in enumerate(own):
         places_of[line["hash"]].append(place)
-    removed = set()
+    removed, stretches = set(), _stretches(own, min_chars)
     for partner in partners:
         earlier = [line["hash"] for line in partner]
         # Each run of lines that the partner lacks shrinks to one None, which matches nothing.
@@ -153,8 +180,12 @@ def _repeated_lines(
         for place in sorted(place for key in set(earlier) for place in places_of.get(key, ())):
             places += [place] if places[-1:] == [place - 1] else [None, place]
         later = [None if place is None else own[place]["hash"] for place in places]
-        for start, length in _all_blocks(later, earlier):
-            block = own[places[start] : places[start] + length]
+        # An alignment may cut a shared stretch into pieces that are each too short.
+        shared = stretches.keys() & _stretches(partner, min_chars).keys()
+        whole = ((start, len(hashes)) for hashes in shared for start in stretches[hashes])
+        aligned = ((places[start], length) for start, length in _all_blocks(later, earlier))
+        for start, length in chain(whole, aligned):
+            block = own[start : start + length]
             if sum(line["size"] for line in block) >= min_chars:
                 removed.update(range(block[0]["number"], block[-1]["number"] + 1))
     return removed

@@ -59,6 +59,14 @@ def test_blocks_leave_the_later_document_and_short_coincidences_stay(spark):
     assert_carries_columns(result)
 
 
+def test_a_block_is_found_although_each_of_its_lines_first_appeared_apart(spark):
+    first = [*zip("abcdefAg", "abcdefAg"), ("abcdef", "abcdef"), ("Ag", "g")]
+    cases = [*first, ("xabcdef", "x"), ("abcdefy", "y"), ("zcde", "z"), ("Agw", "w")]
+    rows = [(number, text(before)) for number, (before, _) in enumerate(cases)]
+    expected = [(number, text(after)) for number, (_, after) in enumerate(cases)]
+    assert tuples(remove_repeated_blocks(documents(spark, rows)), "doc_id", "text") == expected
+
+
 def test_used_up_documents_go_and_lengths_follow(spark):
     docs = documents(spark, [(1, text("A")), (2, text("A")), (3, text("aA")), (4, ""), (5, None)])
     kept = drop_repeated_blocks(docs)
