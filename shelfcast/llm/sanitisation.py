@@ -2,8 +2,8 @@
 
 Every distinct identifier is a protected entity c, and carries the information -log p(c), where
 p(c) is the share of documents that mention it. A term t discloses log(p(c, t) / (p(c) p(t))) of
-that, where p(c, t) is the share of documents that have t close to c. At a ratio of 1 the term
-occurs only beside the entity, and masking the entity alone hides nothing.
+that, where p(c, t) is the share of documents that have both, however far apart. At a ratio of 1 the
+term occurs only with the entity, and masking the entity alone hides nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from shelfcast.llm.batches import gathered, strings, tally, text_function, text_
 from shelfcast.llm.identifiers import Span, canonical, find_identifiers
 from shelfcast.llm.staging import ROW_KEY, join_staged, stage, unwrap, with_findings
 from shelfcast.llm.words import LETTERS_AND_DIGITS, Words, distinct_per_text
-from shelfcast.operators.frames import aggregate, assign, project
+from shelfcast.operators.frames import aggregate, project
+from shelfcast.operators.joins import lookup
 from shelfcast.sources.scratch import Scratch
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -30,7 +31,7 @@ _TERMS_PER_TALLY = 2**22
 _MENTIONS = pa.schema(
     {
         "row_key": pa.int64(),
-        "entity": pa.string(),
+        "entities": pa.list_(pa.string()),
         "context": pa.list_(pa.struct({"word": pa.int64(), "stem": pa.int64()})),
     }
 )
@@ -40,13 +41,12 @@ _MENTIONS = pa.schema(
 class Sanitiser:
     """A term is unsafe if it discloses at least ``threshold`` of an entity's information.
 
-    It must lie within ``context_words`` of the entity in at least ``min_support`` documents, since
+    It must occur anywhere in the text with the entity in at least ``min_support`` documents, since
     one meeting says nothing. An unsafe word is generalised to its first ``stem_length`` characters
     if that stem is safe by the same test, and is removed otherwise.
     """
 
     threshold: float = 0.9
-    context_words: int = 10
     min_support: int = 2
     stem_length: int = 3
 
@@ -54,29 +54,33 @@ class Sanitiser:
         """Add ``spans`` (kind, start, end, in code points) and the ``sanitised`` text.
 
         Spans are ordered by kind (email, ip, card, phone, generalised, removed), then start. A word
-        that is unsafe beside an entity is treated throughout that document; documents without any
+        that is unsafe for an entity is treated throughout its documents; documents without any
         identifier never change. Null and empty texts have no spans and stay as they are. Every row
         counts as a document, also if repeated or with a null id. An empty table stays empty.
         """
         texts = project(docs, "text", row_key=ROW_KEY)
         with Scratch(docs.sparkSession) as scratch:
-            mentions = texts.mapInArrow(self._mentions, from_arrow_schema(_MENTIONS))
-            mentions = scratch.stage(assign(mentions, entity="xxhash64(entity)"))
+            mentions = self._recurring_mentions(texts, scratch)
             unsafe = scratch.stage(self._unsafe_terms(texts, mentions, scratch))
             to_mask = stage(_terms_to_mask(mentions, unsafe))
         fields = "spans array<struct<kind: string, start: long, end: long>>, sanitised string"
         rewritten = text_function(self._rewrite, fields)("doc.text", "unsafe_words", "unsafe_stems")
         return unwrap(with_findings(docs, to_mask, "left", row_key=ROW_KEY), rewritten)
 
+    def _recurring_mentions(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """Per document and ``entity`` with enough support, ``n_entity`` and the ``context``."""
+        found = scratch.stage(texts.mapInArrow(self._mentions, from_arrow_schema(_MENTIONS)))
+        named = project(found, "row_key", entity="explode(transform(entities, e -> xxhash64(e)))")
+        entities = aggregate(named, ["entity"], n_entity="count(*)")
+        entities = scratch.stage(entities.where(f"n_entity >= {self.min_support}"))
+        named = join_staged(named, entities, ["entity"], "inner", salt_by="row_key")
+        contexts = found.select("row_key", "context").dropDuplicates(["row_key"])
+        return lookup(named, contexts, ["row_key"], "inner", small=False)
+
     def _unsafe_terms(self, texts: DataFrame, mentions: DataFrame, scratch: Scratch) -> DataFrame:
         """The pairs of ``entity`` and ``term`` (a word or a stem) that disclose too much."""
-        entities = aggregate(mentions, ["entity"], n_entity="count(*)")
-        entities = scratch.stage(entities.where(f"n_entity >= {self.min_support}"))
         meetings = project(
-            join_staged(mentions, entities, ["entity"], "inner", salt_by="row_key"),
-            "entity",
-            "n_entity",
-            term="explode(array_union(context.word, context.stem))",
+            mentions, "entity", "n_entity", term="explode(array_union(context.word, context.stem))"
         )
         pairs = aggregate(meetings, ["entity", "n_entity", "term"], n_both="count(*)")
         pairs = scratch.stage(pairs.where(f"n_both >= {self.min_support}"))
@@ -92,26 +96,24 @@ class Sanitiser:
         return join_staged(pairs, terms, ["term"], "inner", salt_by="entity").where(unsafe)
 
     def _mentions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document and entity, the words near it that are no part of an identifier."""
+        """Per document with identifiers, its distinct entities and their shared context."""
         for rows, texts in text_slices(batches):
             found = [
-                {"row_key": key, "entity": entity, "context": sorted(context)}
+                {
+                    "row_key": key,
+                    "entities": sorted({canonical(text, span) for span in spans}),
+                    "context": self._context(text, spans),
+                }
                 for key, text in zip(rows["row_key"].to_pylist(), texts)
-                for entity, context in self._contexts(text).items()
+                if (spans := find_identifiers(text))
             ]
             yield pa.RecordBatch.from_pylist(found, _MENTIONS)
 
-    def _contexts(self, text: str) -> dict[str, set[tuple[int, int]]]:
-        contexts = defaultdict(set)
-        if spans := find_identifiers(text):
-            words = Words.of([text], LETTERS_AND_DIGITS)
-            free = np.flatnonzero(_outside(words, spans))
-            terms = np.column_stack([words.hashes, words.stems(self.stem_length)])[free]
-            places = np.searchsorted(words.starts[free], [span.start for span in spans])
-            for span, at in zip(spans, places):
-                near = terms[max(at - self.context_words, 0) : at + self.context_words]
-                contexts[canonical(text, span)].update(map(tuple, near.tolist()))
-        return contexts
+    def _context(self, text: str, spans: Sequence[Span]) -> list[tuple[int, int]]:
+        """The distinct words of a text that are no part of an identifier, with their stems."""
+        words = Words.of([text], LETTERS_AND_DIGITS)
+        terms = np.column_stack([words.hashes, words.stems(self.stem_length)])
+        return sorted(set(map(tuple, terms[_outside(words, spans)].tolist())))
 
     def _term_tallies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many of a task's documents each word and each stem occurs."""
@@ -160,11 +162,11 @@ def _terms_to_mask(mentions: DataFrame, unsafe: DataFrame) -> DataFrame:
     """Per document, its unsafe words, and those of their stems that are unsafe too."""
     words = project(unsafe, "entity", word="term")
     stems = project(unsafe, "entity", stem="term", unsafe_stem="term")
-    near = mentions.selectExpr("row_key", "entity", "inline(context)")
-    near = join_staged(near, words, ["entity", "word"], "left_semi", salt_by="row_key")
-    near = join_staged(near, stems, ["entity", "stem"], "left", salt_by="row_key")
+    held = mentions.selectExpr("row_key", "entity", "inline(context)")
+    held = join_staged(held, words, ["entity", "word"], "left_semi", salt_by="row_key")
+    held = join_staged(held, stems, ["entity", "stem"], "left", salt_by="row_key")
     return aggregate(
-        near, ["row_key"], unsafe_words="collect_set(word)", unsafe_stems="collect_set(unsafe_stem)"
+        held, ["row_key"], unsafe_words="collect_set(word)", unsafe_stems="collect_set(unsafe_stem)"
     )
 
 

@@ -67,6 +67,15 @@ def test_words_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert_carries_columns(result, replaced=["spans"])
 
 
+def test_a_name_in_the_heading_gives_away_the_address_in_the_signature(spark):
+    body = " the" * 200
+    letters = [(1, f"Zyxwell{body} ann@example.org"), (2, f"{body} Zyxwell ann@example.org")]
+    others = [(10 + number, "the town") for number in range(40)]
+    result = Sanitiser().sanitise(documents(spark, [*letters, *others]))
+    masked = [(1, f"[removed]{body} [email]"), (2, f"{body} [removed] [email]")]
+    assert tuples(result, "doc_id", "sanitised") == [*masked, *others]
+
+
 def test_the_report_counts_and_digests_overlapping_identifiers(spark, tmp_path):
     rows = [(1, "é +4222222222222, 10.0.0.1 a@b.c"), (2, None)]
     listed = "email:27:32,ip:18:26,card:3:16,phone:2:16"
