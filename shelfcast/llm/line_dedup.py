@@ -36,6 +36,7 @@ def remove_repeated_blocks(docs: DataFrame, *, min_block_chars: int = 100) -> Da
     """Delete from ``text`` the blocks it shares with documents of smaller ``doc_id``.
 
     A block is a run of whole lines, successive in both documents, of ``min_block_chars`` or more.
+    Once a partner shares such a block, the shorter runs in common with it are deleted as well.
     Lines are compared without their outer white space; blank ones are skipped, and go with the
     block that encloses them. Adds ``removed_lines``, the numbers from 0 of the deleted lines.
 
@@ -174,20 +175,20 @@ def _repeated_lines(
         places_of[line["hash"]].append(place)
     removed, stretches = set(), _stretches(own, min_chars)
     for partner in partners:
+        shared = stretches.keys() & _stretches(partner, min_chars).keys()
+        if not shared:
+            continue
         earlier = [line["hash"] for line in partner]
         # Each run of lines that the partner lacks shrinks to one None, which matches nothing.
         places = []
         for place in sorted(place for key in set(earlier) for place in places_of.get(key, ())):
             places += [place] if places[-1:] == [place - 1] else [None, place]
         later = [None if place is None else own[place]["hash"] for place in places]
-        # An alignment may cut a shared stretch into pieces that are each too short.
-        shared = stretches.keys() & _stretches(partner, min_chars).keys()
+        # An alignment may cut a shared stretch into pieces, which would spare its blank lines.
         whole = ((start, len(hashes)) for hashes in shared for start in stretches[hashes])
         aligned = ((places[start], length) for start, length in _all_blocks(later, earlier))
         for start, length in chain(whole, aligned):
-            block = own[start : start + length]
-            if sum(line["size"] for line in block) >= min_chars:
-                removed.update(range(block[0]["number"], block[-1]["number"] + 1))
+            removed.update(range(own[start]["number"], own[start + length - 1]["number"] + 1))
     return removed
 
 

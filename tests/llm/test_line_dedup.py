@@ -39,7 +39,7 @@ def test_unique_items_anchor_the_alignment_before_frequent_ones():
 def test_blocks_leave_the_later_document_and_short_coincidences_stay(spark):
     cases = [
         ("fabcdegh", "fabcdegh"),
-        ("fiabcj", "fij"),
+        ("fiabcj", "ij"),
         ("kabl", "kabl"),
         ("m_a_bc_n", "m__n"),
         ("eghoabc", "o"),
@@ -67,6 +67,13 @@ def test_a_block_is_found_although_each_of_its_lines_first_appeared_apart(spark)
     assert tuples(remove_repeated_blocks(documents(spark, rows)), "doc_id", "text") == expected
 
 
+def test_short_runs_go_only_between_documents_that_share_a_block(spark):
+    cases = [("aAbcd", "aAbcd"), ("dxAyaz", "xyz"), ("dcbw", "dcbw")]
+    rows = [(number, text(before)) for number, (before, _) in enumerate(cases)]
+    expected = [(number, text(after)) for number, (_, after) in enumerate(cases)]
+    assert tuples(remove_repeated_blocks(documents(spark, rows)), "doc_id", "text") == expected
+
+
 def test_used_up_documents_go_and_lengths_follow(spark):
     docs = documents(spark, [(1, text("A")), (2, text("A")), (3, text("aA")), (4, ""), (5, None)])
     kept = drop_repeated_blocks(docs)
