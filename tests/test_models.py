@@ -202,3 +202,18 @@ def test_early_stopping_keeps_the_model_of_the_best_round(spark, samples):
     assert models[A].rounds[-1] == best.round_no
     scored = rows.where("is_validation").select("pvp_was", prediction(models[A])).collect()
     assert np.abs(np.diff(scored)).mean() == pytest.approx(best.validation_mae)
+
+
+def test_a_round_over_spread_rows_takes_one_job_per_level(spark, samples, monkeypatch):
+    monkeypatch.setattr(passes, "TASK_ROWS", 300)
+    rows = small_table(spark, samples, ROW_SCHEMA).selectExpr("pvp_was", "true", "pvp_was_peer")
+    binning = boosting.Binning(COLUMNS[:1], [np.arange(1.0, 12)])
+    params = Boosting(max_rounds=6, max_depth=2)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "spread fit")
+    try:
+        trees, _ = passes.fit_trees(rows, len(samples), binning, 5.0, params)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("spread fit")
+    assert len(trees) == params.max_rounds
+    assert len(jobs) <= params.max_rounds * params.max_depth + 6
