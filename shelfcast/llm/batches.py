@@ -29,10 +29,12 @@ def strings(column: pa.Array) -> list[str]:
     return [(raw or b"").decode(errors="replace") for raw in column.cast(pa.binary()).to_pylist()]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """A task's rows in small slices, each with the strings of its ``text`` column."""
     for batch in batches:
-        for rows in slices(batch["text"]):
+        for rows in slices(batch["text"], limit):
             yield batch[rows], strings(batch["text"][rows])
 
 

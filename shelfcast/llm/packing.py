@@ -28,6 +28,10 @@ def unpack(packed: bytes | pa.Buffer, width: int, length: int) -> list[np.ndarra
     n_wide, size = int.from_bytes(packed[:_HEADER_BYTES]), width * length
     content = pa.decompress(packed[_HEADER_BYTES:], 8 * n_wide + 3 * size, _CODEC, asbytes=True)
     low, middle, high = np.frombuffer(content, np.uint8)[8 * n_wide :].reshape(3, size)
-    values = high.astype(np.int64) << 16 | middle.astype(np.uint16) << 8 | low
-    values[values == _WIDE] = np.frombuffer(content, np.int64, n_wide)
+    narrow = high.astype(np.uint32)
+    for plane in (middle, low):
+        narrow <<= 8
+        narrow |= plane
+    values = narrow.astype(np.int64)
+    values[np.flatnonzero(narrow == _WIDE)] = np.frombuffer(content, np.int64, n_wide)
     return list(values.reshape(width, length))

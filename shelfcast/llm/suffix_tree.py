@@ -10,9 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfcast.llm.words import NON_SPACE, Words, chain, mix
+from shelfcast.llm.batches import offsets_of, run_starts
+from shelfcast.llm.words import non_space_hashes
 
 # The hash of the token that ends every text, and of whatever precedes a text.
 END = 0
@@ -21,30 +21,71 @@ ROOT = 1
 # Added to the count of every known token, and of one more that stands for all unknown ones.
 PSEUDO_COUNT = 0.1
 
+_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
-def histories(texts: Sequence[str], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per token: itself and the ``depth`` before it, nearest first; and the number of its text."""
-    words = Words.of(texts, NON_SPACE)
-    owners = np.repeat(np.arange(len(texts)), words.counts + 1)
-    windows = sliding_window_view(words.spaced(depth)[0], depth + 1)[:, ::-1]
-    return windows[np.arange(len(owners)) + (depth - 1) * owners], owners
+
+def tokens_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' words, each text closed by ``END``, and the tokens per text."""
+    hashes, counts = non_space_hashes(texts)
+    return np.insert(hashes, counts.cumsum(), END), counts + 1
+
+
+def preceding(tokens: np.ndarray, counts: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The ``depth`` tokens before each token in its text, nearest first."""
+    columns, firsts = [tokens], offsets_of(counts)[:-1]
+    for _ in range(depth):
+        columns.append(np.roll(columns[-1], 1))
+        columns[-1][firsts] = END
+    return columns[1:]
 
 
 def hashed(words: Sequence[np.ndarray]) -> np.ndarray:
     """One hash for each row of some columns of words."""
-    hashes = np.full(len(words[0]), ROOT)
+    hashes = np.full(len(words[0]), ROOT, np.uint64)
+    upper = np.empty_like(hashes)
     for column in words:
-        hashes = mix(chain(hashes, column))
-    return hashes
+        hashes += column.view(np.uint64)
+        hashes *= _MULTIPLIER
+        hashes ^= np.right_shift(hashes, 32, out=upper)
+    return hashes.view(np.int64)
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of keys but for their last bits, which carry the row numbers through the sort."""
+    numbers = 2 ** len(keys).bit_length() - 1
+    packed = keys & ~numbers
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= numbers
+    return packed
 
 
 def added_up(counts: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The counts with one row for each context and token."""
     *words, seen = counts
-    numbers, distinct = pd.factorize(hashed(words))
-    rows = np.empty(len(distinct), np.intp)
-    rows[numbers] = np.arange(len(numbers))
-    return [*(column[rows] for column in words), np.bincount(numbers, seen).astype(np.int64)]
+    order, starts = _grouped(hashed(words))
+    rows = order.take(starts)
+    totals = np.diff(offsets_of(seen.take(order)).take(starts), append=seen.sum())
+    return [*(column.take(rows) for column in words), totals]
+
+
+def _grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal hashes together, and where each run of them starts in it."""
+    order = rough_order(hashes)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(ordered.argsort(kind="stable"))
+        ordered = hashes.take(order)
+    return order, np.flatnonzero(run_starts(ordered))
+
+
+def frequent(counts: Sequence[np.ndarray], min_count: int) -> list[np.ndarray]:
+    """The counts of the contexts that occur ``min_count`` times; no rarer one can be retained."""
+    order, starts = _grouped(hashed(counts[:-2]))
+    borders = np.append(starts, len(order))
+    totals = np.diff(offsets_of(counts[-1].take(order)).take(borders))
+    rows = order.compress((totals >= min_count).repeat(np.diff(borders)))
+    return [column.take(rows) for column in counts]
 
 
 @dataclass(frozen=True)
@@ -72,14 +113,14 @@ class Level:
         self.owners, distinct = pd.factorize(hashed(context))
         self.totals = np.bincount(self.owners, self._seen)
         self._priors = strength * np.bincount(self.owners)
-        self._contexts, self._entries = pd.Index(distinct), hashed(counts[:-1])
+        self._contexts, self._entries = pd.Index(distinct), pd.Index(hashed(counts[:-1]))
 
     def contexts_of(self, context: Sequence[np.ndarray]) -> np.ndarray:
         """The numbers of some contexts, -1 for those that are not here."""
         return self._contexts.get_indexer(hashed(context))
 
     def entries_of(self, context: Sequence[np.ndarray], tokens: np.ndarray) -> np.ndarray:
-        return pd.Index(self._entries).get_indexer(hashed([*context, tokens]))
+        return self._entries.get_indexer(hashed([*context, tokens]))
 
     def chances(self, shorter: np.ndarray, left_out: int = 0) -> np.ndarray:
         """Of each entry, had it been seen ``left_out`` times less, from that after the suffix."""

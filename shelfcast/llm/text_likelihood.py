@@ -3,7 +3,8 @@
 The tree grows with the corpus and stays in a table, sharded by the nearest word of each context.
 A shard with very frequent words is split into lanes by the word before, and one task grows and
 prunes the branches of one lane. Tokens travel to their context's lane in compressed parcels, and
-per-document sums come back the same way.
+per-document sums come back the same way. Lanes are scored in turns, so that only one turn's parcels
+lie on disk at a time.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
+from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.batches import gathered, offsets_of, tally, text_slices
+from shelfcast.llm.batches import gathered, offsets_of, run_starts, tally, text_slices
 from shelfcast.llm.packing import pack, unpack
 from shelfcast.llm.staging import DOC_ID, ROW_KEY, stage
 from shelfcast.llm.suffix_tree import (
@@ -30,9 +31,12 @@ from shelfcast.llm.suffix_tree import (
     Branches,
     Smoothing,
     added_up,
+    frequent,
     hashed,
-    histories,
+    preceding,
     retained_entries,
+    rough_order,
+    tokens_of,
 )
 from shelfcast.llm.words import mix
 from shelfcast.operators.frames import aggregate, project, scalar
@@ -40,9 +44,14 @@ from shelfcast.operators.joins import lookup
 from shelfcast.operators.skew import task_count
 from shelfcast.sources.scratch import Scratch
 
+_SLICE_BYTES = 2**17
 _BLOCK_TOKENS = 2**19
+_BLOCK_QUESTIONS = 2**16
 _BLOCK_SUMS = 2**19
 _SHARD_TOKENS = 2**20
+_SCORING_TURNS = 2
+# Once every core has work, a task takes several lanes, one after the other.
+_LANES_PER_TASK = 3
 # This many of the commonest words travel as their rank, which packs better than a hash.
 _RANKED_WORDS = 2**18
 _SUMS = ("row_key", "ends", "tokens", "known", "base", "gain")
@@ -84,21 +93,29 @@ class Routing:
 
     def lanes_of(self, context: Sequence[np.ndarray]) -> np.ndarray:
         shards = context[0] % self.shards
-        return self.first_lanes[shards] + hashed(context[:2]) % np.diff(self.first_lanes)[shards]
+        lanes, widths = self.first_lanes.take(shards), np.diff(self.first_lanes)
+        split = np.flatnonzero((widths > 1).take(shards))
+        lanes[split] += hashed([words[split] for words in context[:2]]) % widths[shards[split]]
+        return lanes
 
     def events(
-        self, batches: Iterator[pa.RecordBatch], depth: int, *carried: str
+        self,
+        batches: Iterator[pa.RecordBatch],
+        depth: int,
+        *carried: str,
+        size: int = _BLOCK_TOKENS,
     ) -> Iterator[_Columns]:
         """Blocks of the words before each token, the token, and some columns of its document."""
         ranked = pd.Index(self.ranked)
 
         def sliced() -> Iterator[_Columns]:
-            for rows, texts in text_slices(batches):
-                history, owners = histories(texts, depth)
-                tokens, *context = (_coded(words, ranked) for words in history.T)
-                yield [*context, tokens, *(rows[name].to_numpy()[owners] for name in carried)]
+            for rows, texts in text_slices(batches, _SLICE_BYTES):
+                hashes, counts = tokens_of(texts)
+                tokens = _coded(hashes, ranked)
+                of_text = (rows[name].to_numpy().repeat(counts) for name in carried)
+                yield [*preceding(tokens, counts, depth), tokens, *of_text]
 
-        return gathered(sliced(), _BLOCK_TOKENS)
+        return gathered(sliced(), size)
 
 
 @dataclass(frozen=True)
@@ -130,15 +147,13 @@ class SuffixTreeModel:
         and no rows give no rows.
         """
         texts = project(docs, "text", doc_id=DOC_ID, row_key=ROW_KEY)
-        ask = partial(_ask, routing=self.routing, depth=self.max_depth)
-        questions = texts.drop("doc_id").mapInArrow(ask, _PARCELS)
-        tasks = task_count(docs)
-        answer = partial(_answer, smoothing=self.smoothing, tasks=tasks)
-        answers = _with_tree(questions, self.tree, self.routing).mapInArrow(answer, _PARCELS)
-        fields = "row_key long, ends long, tokens long, known long, base double, gain double"
+        size = math.ceil(self.routing.lanes / _SCORING_TURNS)
+        lanes = range(self.routing.lanes)
+        turns = (self._sums(texts, lanes[first : first + size]) for first in lanes[::size])
+        totals = {name: f"sum({name})" for name in _SUMS[1:]}
         # Repeated rows share a key and add up, but each brings exactly one end token.
         sums = project(
-            _by_lane(answers, tasks).mapInArrow(_add_answers, fields),
+            aggregate(reduce(DataFrame.union, turns), ["row_key"], **totals),
             "row_key",
             n_tokens="tokens div ends",
             n_known="known div ends",
@@ -147,6 +162,16 @@ class SuffixTreeModel:
         )
         return lookup(texts.drop("text"), sums, ["row_key"]).drop("row_key")
 
+    def _sums(self, texts: DataFrame, lanes: range) -> DataFrame:
+        """Per document, the sums over the tokens whose context lies in some lanes."""
+        ask = partial(_ask, routing=self.routing, depth=self.max_depth, lanes=lanes)
+        questions = texts.drop("doc_id").mapInArrow(ask, _PARCELS)
+        tasks = min(task_count(texts), len(lanes))
+        answer = partial(_answer, smoothing=self.smoothing, tasks=tasks)
+        answers = _with_tree(questions, self.tree, self.routing, lanes).mapInArrow(answer, _PARCELS)
+        fields = "row_key long, ends long, tokens long, known long, base double, gain double"
+        return _stage_and_release(_by_lane(answers, tasks).mapInArrow(_add_answers, fields))
+
 
 def fit_suffix_tree(
     docs: DataFrame,
@@ -181,7 +206,8 @@ def fit_suffix_tree(
 
     counts = texts.mapInArrow(partial(_count, routing=routing, depth=max_depth), _PARCELS)
     grow = partial(_grow, smoothing=smoothing, min_count=min_count, min_divergence=min_divergence)
-    branches = _stage_and_release(_with_tree(counts, pairs, routing).mapInArrow(grow, _PARCELS))
+    lanes = _with_tree(counts, pairs, routing, range(routing.lanes))
+    branches = _stage_and_release(lanes.mapInArrow(grow, _PARCELS))
     return SuffixTreeModel(smoothing, max_depth, routing, pairs.union(branches), shard_tokens)
 
 
@@ -200,7 +226,7 @@ def _vocabulary(texts: DataFrame, shards: int | None) -> tuple[np.ndarray, np.nd
 
 
 def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sliced = ([histories(texts, 1)[0][:, 0].copy()] for _, texts in text_slices(batches))
+    sliced = (tokens_of(texts)[:1] for _, texts in text_slices(batches, _SLICE_BYTES))
     for (tokens,) in gathered(sliced, 4 * _BLOCK_TOKENS):
         yield pa.record_batch(list(tally(tokens)), ["token", "n"])
 
@@ -225,7 +251,7 @@ def _coded(words: np.ndarray, ranked: pd.Index) -> np.ndarray:
 def _count_pairs(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:
     """Pairs go to the shard of their second word first, which learns from them how common it is."""
     for words in routing.events(batches, 1):
-        counts = _ordered(added_up([*words, np.ones_like(words[0])]))
+        counts = _counted(words)
         yield from _parcels(counts[1] % routing.shards, _ROWS, counts)
 
 
@@ -249,7 +275,7 @@ def _count(
 ) -> Iterator[pa.RecordBatch]:
     """Count each token under its longest context only; its lane adds the shorter ones."""
     for words in routing.events(batches, depth):
-        counts = _ordered(added_up([*words, np.ones_like(words[0])]))
+        counts = _counted(words)
         yield from _parcels(routing.lanes_of(counts[:depth]), _ROWS, counts)
 
 
@@ -258,11 +284,9 @@ def _grow(
 ) -> Iterator[pa.RecordBatch]:
     for lane, held, rows in _lanes(batches):
         ((*pairs, unigrams),) = held[_PAIRS]
-        levels, counts = [pairs], _merged(rows)
-        for depth in range(len(counts) - 2, 1, -1):
-            if len(levels) > 1:
-                counts = added_up([*counts[:depth], *counts[-2:]])
-            levels.insert(1, counts)
+        levels, counts = [pairs], _pooled(rows)
+        for depth in range(2, len(counts) - 1):
+            levels.append(added_up(frequent([*counts[:depth], *counts[-2:]], min_count)))
         first, *deeper = retained_entries(levels, unigrams, smoothing, min_count, min_divergence)
         yield _parcel(lane, _RETAINED, [np.unique(pairs[0][first])])
         for counts, kept in zip(levels[1:], deeper):
@@ -277,11 +301,18 @@ def _list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _ask(
-    batches: Iterator[pa.RecordBatch], routing: Routing, depth: int
+    batches: Iterator[pa.RecordBatch], routing: Routing, depth: int, lanes: range
 ) -> Iterator[pa.RecordBatch]:
-    """Send every token, with the words before it and its document, to the lane of that context."""
-    for columns in routing.events(batches, depth, "row_key"):
-        yield from _parcels(routing.lanes_of(columns[:depth]), _ROWS, columns)
+    """Send ``lanes`` the tokens after their contexts, each with its context and its document."""
+
+    def addressed() -> Iterator[_Columns]:
+        for columns in routing.events(batches, depth, "row_key", size=1):
+            targets = routing.lanes_of(columns[:depth])
+            rows = np.flatnonzero((targets >= lanes.start) & (targets < lanes.stop))
+            yield [column.take(rows) for column in (targets, *columns)]
+
+    for targets, *columns in gathered(addressed(), _BLOCK_TOKENS // _SCORING_TURNS):
+        yield from _parcels(targets, _ROWS, columns)
 
 
 def _answer(
@@ -298,7 +329,7 @@ def _answer(
                 kept |= pd.Index(pairs[0]).isin(words)
             *first, unigrams = (column[kept] for column in pairs)
             branches = Branches([first, *sorted(held[_COUNTS], key=len)], unigrams, smoothing)
-            for questions in gathered(rows, _BLOCK_TOKENS):
+            for questions in gathered(rows, _BLOCK_QUESTIONS):
                 yield _document_sums(questions, uses, branches, smoothing)
 
     for columns in gathered(answered(), _BLOCK_SUMS):
@@ -323,7 +354,8 @@ def _document_sums(
     without contexts are taken over the preceding words, whose ``uses`` this lane knows.
     """
     *context, tokens, keys = questions
-    owners, docs = pd.factorize(keys)
+    starts = run_starts(keys)
+    owners, docs = starts.cumsum() - 1, keys.compress(starts)
     seen = uses.reindex(context[0], fill_value=0).to_numpy()
 
     def summed(values: np.ndarray) -> np.ndarray:
@@ -339,10 +371,11 @@ def _document_sums(
     ]
 
 
-def _with_tree(rows: DataFrame, tree: DataFrame, routing: Routing) -> DataFrame:
-    """Bring parcels of rows together with their lane's part of the tree."""
+def _with_tree(rows: DataFrame, tree: DataFrame, routing: Routing, lanes: range) -> DataFrame:
+    """Bring parcels of rows for ``lanes`` together with their lane's part of the tree."""
     copies = tree.mapInArrow(partial(_copy, first_lanes=routing.first_lanes), _PARCELS)
-    return _by_lane(copies.union(rows), routing.lanes)
+    copies = copies.where(f"lane >= {lanes.start} and lane < {lanes.stop}")
+    return _by_lane(copies.union(rows), len(lanes))
 
 
 def _copy(batches: Iterator[pa.RecordBatch], first_lanes: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -369,26 +402,43 @@ def _stage_and_release(rows: DataFrame) -> DataFrame:
 
 
 def _by_lane(parcels: DataFrame, lanes: int) -> DataFrame:
-    return parcels.repartitionById(lanes, "lane").sortWithinPartitions("lane", "kind")
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(lanes, cores), math.ceil(lanes / _LANES_PER_TASK))
+    return parcels.repartitionById(tasks, "lane").sortWithinPartitions("lane", "kind")
 
 
 def _merged(parts: Iterable[_Columns]) -> _Columns:
-    counts = None
-    for columns in gathered(parts, 2 * _SHARD_TOKENS):
-        counts = added_up(list(map(np.concatenate, zip(counts, columns))) if counts else columns)
-    return counts
+    return added_up(_pooled(parts))
+
+
+def _pooled(parts: Iterable[_Columns]) -> _Columns:
+    """All counts in one piece, added up only as far as it takes to keep that piece small."""
+    blocks = gathered(parts, 2 * _SHARD_TOKENS)
+    return reduce(lambda *both: added_up(list(map(np.concatenate, zip(*both)))), blocks)
+
+
+def _counted(words: _Columns) -> _Columns:
+    """Rows in packing order, with equal neighbours counted. The lane adds up what stays apart."""
+    key = words[0] << 48 ^ (words[1] & 0xFFFF) << 32 ^ hashed(words) & 0xFFFFFFFF
+    order = rough_order(key)
+    words = [column.take(order) for column in words]
+    starts = np.flatnonzero(reduce(np.logical_or, map(run_starts, words)))
+    return [*(column.take(starts) for column in words), np.diff(starts, append=len(order))]
 
 
 def _ordered(columns: _Columns) -> _Columns:
     """The rows with equal words side by side, where they compress best."""
-    order = np.argsort(columns[0] << 40 ^ (columns[1] & 0xFFFFF) << 20 ^ columns[2] & 0xFFFFF)
-    return [column[order] for column in columns]
+    key = columns[0] << 46 ^ (columns[1] & 0x3FFFF) << 28 ^ (columns[2] & 0xFFFF) << 12
+    order = rough_order(key)
+    return [column.take(order) for column in columns]
 
 
 def _parcels(lanes: np.ndarray, kind: int, columns: _Columns) -> Iterator[pa.RecordBatch]:
-    groups = pd.Series(lanes, copy=False).groupby(lanes).indices.items()
+    order = rough_order(lanes << 32)
+    lanes, *columns = (column.take(order) for column in (lanes, *columns))
+    groups = pairwise([*np.flatnonzero(run_starts(lanes)), len(lanes)])
     yield pa.concat_batches(
-        [_parcel(lane, kind, [column[rows] for column in columns]) for lane, rows in groups]
+        [_parcel(lanes[at], kind, [column[at:end] for column in columns]) for at, end in groups]
     )
 
 

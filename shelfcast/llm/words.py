@@ -14,6 +14,7 @@ from shelfcast.llm.batches import offsets_of, run_starts
 # The golden-ratio constant and the two finalising multipliers of SplitMix64.
 _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,32 @@ class Words:
         return chain(mix(polynomial.view(np.int64)), ends - self.starts)
 
 
+def non_space_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``NON_SPACE`` word, and the number of words in each text.
+
+    It reads eight bytes at a step and finds no positions, so it is faster than ``Words``, whose
+    hashes are different ones.
+    """
+    encoded = [text.encode() for text in texts]
+    joined = b"\n".join([b"", *encoded, b" " * 8]).lower()
+    codes = np.frombuffer(joined, np.uint8)
+    edges = np.flatnonzero(np.diff((codes == 32) | (codes - 9 < 5)))
+    starts, lengths = edges[0::2] + 1, edges[1::2] - edges[0::2]
+    octets = np.ndarray(len(joined) - 7, "<i8", joined, strides=1)
+
+    def piece(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return chain(mix(octets[places] & _FIRST_BYTES.take(left, mode="clip")), left)
+
+    hashes, long = piece(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    firsts, owners = offsets_of(further)[:-1], long.repeat(further)
+    skipped = 8 * (np.arange(1, len(owners) + 1) - firsts.repeat(further))
+    rest = mix(piece(starts[owners] + skipped, lengths[owners] - skipped))
+    hashes[long] += np.add.reduceat(rest, firsts)
+    text_starts = 1 + offsets_of([len(text) + 1 for text in encoded])
+    return hashes, np.diff(starts.searchsorted(text_starts))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
     bits = values.view(np.uint64)

@@ -107,3 +107,21 @@ def test_a_model_of_nothing_scores_zero(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert tuples(model.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
     assert model.score(documents(spark, [])).collect() == []
+
+
+def test_scoring_shuffles_some_lanes_at_a_time_and_each_only_once(spark, monkeypatch):
+    rows = [(number, f"{sentence(number)} {prose(number, 30)}") for number in range(20)]
+    model, turns = fit_suffix_tree(documents(spark, rows), shards=4), []
+    with_tree = text_likelihood._with_tree
+
+    def noting_lanes(*arguments):
+        parcels = with_tree(*arguments)
+        turns.append({lane for (lane,) in tuples(parcels, "lane")})
+        return parcels
+
+    monkeypatch.setattr(text_likelihood, "_with_tree", noting_lanes)
+    plain = PlainSuffixTree([text for _, text in rows], fewest=2)
+    expected = [(doc_id, *plain.score(text)) for doc_id, text in rows]
+    assert tuples(model.score(documents(spark, rows))) == list(map(pytest.approx, expected))
+    assert sorted(lane for turn in turns for lane in turn) == list(range(model.routing.lanes))
+    assert max(map(len, turns)) <= math.ceil(model.routing.lanes / 2)
