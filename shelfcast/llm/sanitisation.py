@@ -87,8 +87,10 @@ class Sanitiser:
 
         tallies = texts.select("text").mapInArrow(self._term_tallies, "term long, n_term long")
         wanted = scratch.stage(pairs.select("term").distinct())
-        tallies = join_staged(tallies, wanted, ["term"], "left_semi")
-        terms = scratch.stage(aggregate(tallies, ["term"], n_term="sum(n_term)"))
+        # Every task tallies the common terms, so they are added up first and each is joined once.
+        # Spark would move a semi join back below the sum.
+        totals = aggregate(tallies, ["term"], n_term="sum(n_term)")
+        terms = scratch.stage(join_staged(totals, wanted, ["term"], "inner"))
 
         total = texts.count()
         disclosed = f"ln({total}d * n_both / n_term / n_entity)"

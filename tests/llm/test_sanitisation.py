@@ -6,9 +6,11 @@ from hashlib import sha256
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.llm import sanitisation
 from shelfcast.llm.identifiers import find_identifiers
 from shelfcast.llm.queries import personal_data
 from shelfcast.llm.sanitisation import Sanitiser
+from shelfcast.llm.staging import join_staged
 from tests.llm.corpus import ODD_ROWS, assert_carries_columns, documents, in_order, write_corpus
 from tests.tables import tuples
 
@@ -88,3 +90,18 @@ def test_the_report_counts_and_digests_overlapping_identifiers(spark, tmp_path):
 
 def test_no_documents_give_no_rows(spark):
     assert Sanitiser().sanitise(documents(spark, [])).collect() == []
+
+
+def test_a_term_is_looked_up_once_however_many_tasks_saw_it(spark, monkeypatch):
+    terms = []
+
+    def noting_terms(*arguments, **options):
+        joined = join_staged(*arguments, **options)
+        if joined.columns == ["term", "n_term"]:
+            terms.extend(tuples(joined, "term"))
+        return joined
+
+    monkeypatch.setattr(sanitisation, "join_staged", noting_terms)
+    letters = [(number, "the baker wrote ann@example.org") for number in range(12)]
+    Sanitiser().sanitise(documents(spark, letters).repartition(4))
+    assert len(terms) == len(set(terms)) > 0
