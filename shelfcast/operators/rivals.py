@@ -22,6 +22,7 @@ from shelfcast.functions.values import (
 from shelfcast.functions.windows import Ordered
 from shelfcast.operators.daily import observations
 from shelfcast.operators.frames import aggregate, assign, project
+from shelfcast.operators.skew import per_sku
 from shelfcast.sellers import Rivalries
 
 # How many observed days back the lagged prices reach.
@@ -160,7 +161,7 @@ class Market:
 
     def _from_prices(self, prices: DataFrame) -> DataFrame:
         rows = assign(observations(prices, self.sellers), first_row_price="pvp_was", n_rows="1L")
-        return self.with_past(self.days(rows))
+        return per_sku(rows, lambda some: self.with_past(self.days(some)))
 
     def _seen_price(self, seller: str, label: str) -> str:
         today = self.column(self.rivalries[seller][label], "pvp_was")

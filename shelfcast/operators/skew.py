@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,31 @@ _SMALLEST_HOT_SHARE = 1e-4
 _FEWEST_HOT_ROWS = 256
 # Sketches are merged in this many groups first, so that no task merges them all.
 _SKETCH_GROUPS = 256
+# A task groups and sorts this many price rows in about 200 MB.
+ROWS_PER_TASK = 500_000
 
 
 def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks that none gets more rows as the table grows. It counts the rows."""
+    return max(task_count(rows), math.ceil(rows.count() / ROWS_PER_TASK))
+
+
+def per_sku(rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work``, which groups by sku and day first and never mixes skus, in bounded tasks.
+
+    An ordinary sku has about one row per group, so combining before the shuffle would only hold
+    a whole input split in memory. Those rows are shuffled first. Hot skus do combine first.
+    """
+    tasks = tasks_for(rows)
+    ordinary, hot = split_hot_skus(rows, tasks)
+    done = work(ordinary.repartition(tasks, "sku"))
+    return done if hot is None else done.union(work(hot))
+
+
 def by_sku(rows: DataFrame) -> DataFrame:
     """Partition by sku. The count is fixed so that a union of such frames stays partitioned."""
     return rows.repartition(task_count(rows), "sku")
@@ -52,12 +72,12 @@ def frequent_values(rows: DataFrame, value: str, share: float, error: float) ->
     return project(merged, counts, "total_rows").where(f"n_rows / total_rows >= {share}d")
 
 
-def hot_values(rows: DataFrame, value: str) -> dict[str | int, float]:
+def hot_values(rows: DataFrame, value: str, tasks: int | None = None) -> dict[str | int, float]:
     """The values that alone would fill an average shuffle partition, and how many they would fill.
 
     The hottest comes first. There are at most 15,000, whatever the size of the table.
     """
-    tasks = task_count(rows)
+    tasks = tasks or task_count(rows)
     share = max(1 / tasks, _SMALLEST_HOT_SHARE)
     frequent = frequent_values(rows, value, share, error=share / 3)
     found = frequent.where(f"n_rows >= {_FEWEST_HOT_ROWS}").collect()
@@ -65,9 +85,9 @@ def hot_values(rows: DataFrame, value: str) -> dict[str | int, float]:
     return {row.value: tasks * row.n_rows / row.total_rows for row in hottest_first}
 
 
-def split_hot_skus(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_skus(rows: DataFrame, tasks: int | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows that have a sku: those safe to shuffle by sku, and those of hot skus, if any."""
-    hot = sorted(hot_values(rows, "sku"))
+    hot = sorted(hot_values(rows, "sku", tasks))
     if not hot:
         return rows, None
     is_hot = F.col("sku").isin(hot)

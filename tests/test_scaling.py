@@ -3,15 +3,16 @@
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.operators import joins
+from shelfcast.operators import joins, skew
 from shelfcast.operators.categories import categorise_observations, first_categories
 from shelfcast.operators.daily import observations
 from shelfcast.operators.digests import digest
 from shelfcast.operators.features import target_rows, training_rows
 from shelfcast.operators.requests import distinct_keys, valid_requests
 from shelfcast.operators.skew import split_hot_skus
+from shelfcast.plans.features import jobs as feature_jobs
 from shelfcast.plans.features.jobs import campaign_features
-from shelfcast.plans.history.jobs import ordered_price_series
+from shelfcast.plans.history.jobs import duplicate_price_keys, ordered_price_series, price_lags
 from shelfcast.plans.inputs import cutoff_day, read_history
 from shelfcast.plans.market.jobs import campaign_price_effect
 from shelfcast.plans.requests.jobs import request_features
@@ -135,3 +136,17 @@ def test_the_ordered_export_is_spread_over_files_that_follow_each_other(spark, o
     parts = [pq.read_table(file)["file_position"] for file in files]
     assert max(map(len, parts)) < n_rows / 2
     assert [position for part in parts for position in part.to_pylist()] == list(range(n_rows))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        feature_jobs.price_position,
+    ],
+)
+def test_more_prices_are_grouped_in_more_tasks(spark, tmp_path, monkeypatch, capsys, job):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    prices = numbered((str(sku), day(0), A, 1.0, None) for sku in range(130))
+    plan = plan_of(job(spark, write_tables(tmp_path, product_prices=prices)), capsys)
+    first_shuffle = plan[plan.rindex("Exchange") :]
+    assert ", 13), REPARTITION_BY_NUM" in first_shuffle and "Aggregate" not in first_shuffle
