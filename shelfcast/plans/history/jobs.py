@@ -30,6 +30,7 @@ from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.ordering import number_rows, with_series_position
 from shelfcast.operators.requests import REQUEST_DAY
 from shelfcast.operators.rivals import LAGS
+from shelfcast.operators.skew import per_sku
 from shelfcast.operators.volatility import observation_deviations
 from shelfcast.sources.publishing import publish
 from shelfcast.sources.scratch import output_folder
@@ -43,12 +44,9 @@ def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per seller, the days observed more than once and those whose prices disagree."""
-    days = aggregate(
-        _observations(spark, data_dir),
-        DAILY_KEY,
-        copies="count(*)",
-        conflicts="min(pvp_was) < max(pvp_was)",
-    )
+    totals = {"copies": "count(*)", "conflicts": "min(pvp_was) < max(pvp_was)"}
+    observed = _observations(spark, data_dir)
+    days = per_sku(observed, lambda rows: aggregate(rows, DAILY_KEY, **totals))
     return aggregate(
         days,
         ["competitor"],
