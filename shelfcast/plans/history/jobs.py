@@ -78,7 +78,10 @@ def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each day's first price the first prices one and seven observed days earlier."""
     lags = {f"lag{lag}_price": f"lag(first_row_price, {lag}) {SERIES_DAYS.over}" for lag in LAGS}
-    return project(daily_prices(spark, data_dir), *DAILY_KEY, pvp_was="first_row_price", **lags)
+    return per_sku(
+        _observations(spark, data_dir),
+        lambda rows: project(collapse_days(rows), *DAILY_KEY, pvp_was="first_row_price", **lags),
+    )
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,6 +148,7 @@ def test_the_ordered_export_is_spread_over_files_that_follow_each_other(spark, o
         feature_jobs.chain_competitive_features,
         feature_jobs.rival_list_features,
         duplicate_price_keys,
+        price_lags,
     ],
 )
 def test_more_prices_are_grouped_in_more_tasks(spark, tmp_path, monkeypatch, capsys, job):
