@@ -18,6 +18,7 @@ from shelfcast.functions.values import (
     listed,
     literal,
     one_row_per_struct,
+    only_if,
     struct,
 )
 from shelfcast.functions.windows import Ordered
@@ -26,9 +27,11 @@ from shelfcast.operators.categories import CATEGORY, categorise_observations, wi
 from shelfcast.operators.daily import DAILY_KEY, observations
 from shelfcast.operators.features import FEATURES, training_rows
 from shelfcast.operators.frames import aggregate, assign, project
+from shelfcast.operators.joins import narrow_to_skus
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.requests import features_per_request
 from shelfcast.operators.rivals import Market
+from shelfcast.operators.skew import by_sku
 from shelfcast.plans.ingest.delivery import good_rows, next_position, receive
 from shelfcast.plans.inputs import read_history
 from shelfcast.sellers import COMPETITORS, RIVAL_LISTS, SELLERS, RivalLists, Sellers
@@ -94,15 +97,24 @@ def refresh_training_features(
         history = history.extended_by(conform(absorbed.read(), "product_prices"))
     if not table.exists():
         table.replace(training_rows(history))
-    known = project(table.read(), *DAILY_KEY, is_new="false")
+    stored, scratch = table.read(), Scratch(spark)
 
     lines = absorbed.lacking(good_rows(receive(spark, data_dir, "prices", files, output)), LINE_ID)
     next_ord = next_position(history.prices)
-    arrived = Scratch(spark).stage(number_rows(lines, LINE_KEY, "src_ord", start=next_ord))
+    arrived = scratch.stage(number_rows(lines, LINE_KEY, "src_ord", start=next_ord))
     history = history.narrowed_to(arrived).extended_by(conform(arrived, "product_prices"))
-    table.add(training_rows(history))
+    rebuilt = scratch.stage(_with_novelty(training_rows(history), stored))
+    table.add(rebuilt.drop("is_new"))
     absorbed.add(arrived)
-    return assign(table.read().join(known, DAILY_KEY, "left"), is_new="coalesce(is_new, true)")
+
+    # Keys alone show which skus keep stored rows, so the replaced features are never shuffled.
+    replaced = rebuilt.select(*DAILY_KEY)
+    remaining = stored.join(replaced, DAILY_KEY, "left_anti").select("sku")
+    remaining = scratch.stage(remaining.distinct())
+    kept = narrow_to_skus(stored, remaining).join(
+        narrow_to_skus(replaced, remaining), DAILY_KEY, "left_anti"
+    )
+    return rebuilt.unionByName(assign(kept, is_new="false"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,5 +258,17 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("place").fillna(0, ["n_train", "n_serve"])
 
 
+def _with_novelty(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``is_new`` where ``stored`` lacks the key. Rows partitioned by sku stay in place."""
+    lists = {name: f"stored_days_{number}" for number, name in enumerate(COMPETITORS)}
+    days = {
+        column: f"collect_list({only_if(f'competitor = {literal(name)}', 'time_key')})"
+        for name, column in lists.items()
+    }
+    known = aggregate(by_sku(stored.select(*DAILY_KEY)), ["sku"], **days)
+    is_new = f"not coalesce(array_contains({choose('competitor', lists)}, time_key), false)"
+    return project(rows.join(known.hint("merge"), "sku", "left"), *rows.columns, is_new=is_new)
+
+
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_prices")

@@ -140,3 +140,14 @@ def test_the_export_keeps_every_sku_and_replaces_the_one_before(spark, tmp_path)
         records += rows
     fields = ["20240501", "0.30000000000000004", "-Infinity", "", ""]
     assert sorted(records) == sorted([sku, *fields] for sku in skus)
+
+
+def test_reading_refreshed_features_shuffles_no_rebuilt_rows(spark, tmp_path, capsys):
+    old = [(sku, day(0), A, 1.0, None) for sku in "12"]
+    data = write_tables(tmp_path / "data", product_prices=numbered(old))
+    files = deliver(tmp_path / "in", "a.csv", HEADER, f"1,{day(0)},{B},7,", f"3,{day(0)},{A},8,")
+    refreshed = refresh_training_features(spark, data, files=files, output=tmp_path)
+    refreshed.explain()
+    assert "Exchange hashpartitioning(competitor" not in capsys.readouterr().out
+    expected = [(A, "1", False), (A, "2", False), (A, "3", True), (B, "1", True)]
+    assert tuples(refreshed, "competitor", "sku", "is_new") == expected
