@@ -182,7 +182,13 @@ class KeyedTable(Table):
         if among is not None:
             shared = [name for name in self.key if name in among.columns]
             rows = self._scan(paths).where(days_of(among) if _DAY in shared else "true")
-            rows = lookup(rows, project(among, *shared).distinct(), shared, "left_semi")
+            wanted = project(among, *shared).distinct()
+            if shared == self.key:
+                # A whole key has one row per commit and cannot be hot. Joining on its plain columns
+                # lets the choice of the newest row reuse the join's partitions and order.
+                rows = rows.join(wanted, shared, "left_semi").select(*rows.columns)
+            else:
+                rows = lookup(rows, wanted, shared, "left_semi")
             return self._newest(rows) if len(paths) > 1 else rows.drop("commit")
         base = self._scan(paths[:1]).drop("commit")
         if len(paths) == 1:

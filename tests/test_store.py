@@ -7,7 +7,7 @@ from shelfcast.sources.publishing import publish
 from shelfcast.sources.scratch import Scratch, shared_root
 from shelfcast.sources.store import KeyedTable, Table, days_of
 from shelfcast.sources.tables import small_table
-from tests.tables import tuples
+from tests.tables import settings, tuples
 
 
 def rows_of(spark, *rows):
@@ -99,3 +99,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_lookup_by_whole_keys_shuffles_each_side_once(spark, tmp_path, capsys):
+    table = KeyedTable(spark, tmp_path, ["sku", "time_key"])
+    table.add(rows_of(spark, ("a", 1, 1.0), ("b", 1, 2.0)))
+    table.add(rows_of(spark, ("a", 1, 3.0)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read(among=rows_of(spark, ("a", 1, 0.0), ("a", 1, 9.0), (None, 1, 0.0)))
+        found.explain()
+        assert tuples(found) == [("a", 1, 3.0)]
+    assert capsys.readouterr().out.count("Exchange") == 2
