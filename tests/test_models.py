@@ -1,6 +1,7 @@
 """Scoring, storage and boosting, on rows built here."""
 
 from math import inf
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -217,3 +218,19 @@ def test_a_round_over_spread_rows_takes_one_job_per_level(spark, samples, monkey
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("spread fit")
     assert len(trees) == params.max_rounds
     assert len(jobs) <= params.max_rounds * params.max_depth + 6
+
+
+def test_a_spread_refit_runs_beside_its_trial_and_ends_at_its_best(spark, samples, monkeypatch):
+    rows = split_rows(spark, samples, [(*row[:3], (row[3] + 5) / 2) for row in samples])
+    params = Boosting(0.2, max_rounds=40, patience=3, max_depth=1)
+    in_turn = train_on_all(rows, FEATURE_NAMES, params)
+    both_running = Barrier(2, timeout=60)
+
+    def boost_together(*arguments):
+        both_running.wait()
+        return boosting.boost(*arguments)
+
+    monkeypatch.setattr(passes, "TASK_ROWS", 600)
+    monkeypatch.setattr(passes, "boost", boost_together)
+    assert train_on_all(rows, FEATURE_NAMES, params) == in_turn
+    assert 1 < len(in_turn[A].trees) < params.max_rounds
