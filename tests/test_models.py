@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from shelfcast.models import boosting, passes
+from shelfcast.models.block_files import open_block, save_block
 from shelfcast.models.evaluation import with_early_stop
 from shelfcast.models.params import Boosting
 from shelfcast.models.scoring import prediction
@@ -15,6 +16,7 @@ from shelfcast.models.training import recorded_errors, train, train_on_all
 from shelfcast.models.trees import ModelColumn, ModelError, Node, TreeModel
 from shelfcast.plans.forecasts.jobs import score_requests
 from shelfcast.plans.requests.jobs import align_model_inputs
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import small_table
 from tests.tables import A, B, tuples, write_tables
 
@@ -234,3 +236,28 @@ def test_a_spread_refit_runs_beside_its_trial_and_ends_at_its_best(spark, sample
     monkeypatch.setattr(passes, "boost", boost_together)
     assert train_on_all(rows, FEATURE_NAMES, params) == in_turn
     assert 1 < len(in_turn[A].trees) < params.max_rounds
+
+
+def test_a_repeated_pass_applies_its_tree_once_and_old_residuals_go(tmp_path):
+    block = boosting.Block(np.array([[0, 1, 1]], np.uint8), np.full(3, 10.0), np.ones(3, bool))
+    level = boosting.Level(np.zeros(1, int), np.array([[False, True]]))
+    tree, folder = boosting.BinnedTree([level], np.array([1.0, 2.0])), save_block(block, tmp_path)
+    for version in (0, 0, 1, 2, 2):
+        open_block(folder, version, [tree])
+    assert open_block(folder, 3, []).residuals.tolist() == [7.0, 4.0, 4.0]
+    files = sorted(file.name for file in tmp_path.glob("*/*"))
+    assert files == ["bins", "residuals-2", "residuals-3", "trains"]
+
+
+def test_a_shared_folder_that_is_not_mounted_gives_the_same_trees(spark, samples, monkeypatch):
+    monkeypatch.setattr(passes, "TASK_ROWS", 100)
+    monkeypatch.setattr(passes, "_ROUNDS_PER_WRITE", 2)
+    rows = split_rows(spark, samples[:500], samples[500:]).repartition(3)
+    params = Boosting(max_rounds=3, max_depth=2, learning_rate=0.5)
+    with monkeypatch.context() as patch:
+        patch.delattr(passes, "_SpreadRows")
+        mapped = train(rows, FEATURE_NAMES, params)[A]
+    monkeypatch.setattr(Folder, "mounted_path", lambda folder: None)
+    cached = train(rows, FEATURE_NAMES, params)[A]
+    assert cached.model == mapped.model
+    assert np.array(cached.errors) == pytest.approx(np.array(mapped.errors))
