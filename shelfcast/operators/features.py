@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from shelfcast.operators.digests import DEVIATIONS
 from shelfcast.operators.frames import aggregate, assign, project
 from shelfcast.operators.joins import narrow_to_skus
 from shelfcast.operators.rivals import TIMELINE, Market
-from shelfcast.operators.skew import by_sku
+from shelfcast.operators.skew import by_sku, task_count, tasks_for
 from shelfcast.operators.volatility import NEXT_DEVIATIONS, deviations_at_day_edges
 from shelfcast.sellers import SELLERS, Sellers
 from shelfcast.sources.scratch import Scratch
@@ -59,6 +60,8 @@ class History:
 
     ``extras`` are further columns of the prices that serve as features. ``stored_days`` and
     ``stored_states`` are earlier results of ``days()`` and ``day_states`` to use in their place.
+    ``tasks`` is the number of parts into which skus are divided. By default it follows the number
+    of prices, in whole multiples of the session's shuffle partitions.
     """
 
     prices: DataFrame
@@ -68,10 +71,14 @@ class History:
     extras: tuple[str, ...] = ()
     stored_days: DataFrame | None = None
     stored_states: DataFrame | None = None
+    tasks: int | None = None
 
     def __post_init__(self) -> None:
         if len({name.lower() for name in self.features}) < len(self.features):
             raise ValueError(f"extra columns must be named unlike any feature, got {self.extras}")
+        if self.tasks is None:
+            step = task_count(self.prices)
+            object.__setattr__(self, "tasks", step * math.ceil(tasks_for(self.prices) / step))
 
     @property
     def features(self) -> list[str]:
@@ -83,7 +90,7 @@ class History:
 
     def until(self, cutoff: str) -> History:
         """The history without any seller's prices after a SQL date. Campaigns are known ahead."""
-        return self._of(self.prices.where(f"time_key <= {cutoff}"))
+        return self._of(self.prices.where(f"time_key <= {cutoff}"), self.tasks)
 
     def extended_by(self, prices: DataFrame) -> History:
         """The history with more price rows."""
@@ -104,12 +111,12 @@ class History:
         if self.stored_days is not None:
             return self.stored_days
         observed = observations(self.prices, self.sellers.everyone)
-        rows = deviations_at_day_edges(observed, self.sellers.competitors)
+        rows = deviations_at_day_edges(observed, self.sellers.competitors, self.tasks)
         closing = [*NEXT_DEVIATIONS.values(), "series_std"]
         return self.market.days(rows, opening=_OF_FIRST_ROW, closing=closing)
 
-    def _of(self, prices: DataFrame) -> History:
-        return replace(self, prices=prices, stored_days=None, stored_states=None)
+    def _of(self, prices: DataFrame, tasks: int | None = None) -> History:
+        return replace(self, prices=prices, stored_days=None, stored_states=None, tasks=tasks)
 
 
 def training_rows(history: History) -> DataFrame:
@@ -117,8 +124,8 @@ def training_rows(history: History) -> DataFrame:
 
     Days without a price still take window slots and carry rival prices; they are dropped last.
     """
-    market = history.market
-    rows = market.per_seller(market.with_past(by_sku(history.days())), _OF_FIRST_ROW)
+    market, days = history.market, by_sku(history.days(), history.tasks)
+    rows = market.per_seller(market.with_past(days), _OF_FIRST_ROW)
     return _complete(rows.where(f"{LABEL} is not null"), history, dated=history.prices)
 
 
@@ -151,7 +158,7 @@ def day_states(history: History) -> DataFrame:
     ``of_the_series`` also to days before the state that ``is_first``.
     """
     days, (carried, of_the_series) = history.days(), _inherited(history)
-    rows = history.market.with_past(by_sku(days), **carried, **of_the_series)
+    rows = history.market.with_past(by_sku(days, history.tasks), **carried, **of_the_series)
     past = [name for name in rows.columns if name not in days.columns]
     return project(
         rows,
@@ -189,8 +196,8 @@ def _of_the_day(days: DataFrame, history: History) -> list[str]:
 def _past_from_timeline(history: History, asked: DataFrame) -> DataFrame:
     """Keys join the market days as rows without values, which read from their neighbours."""
     days, (carried, of_the_series) = history.days(), _inherited(history)
-    asked = by_sku(assign(asked, is_observed="false"))
-    timeline = by_sku(days).unionByName(asked, allowMissingColumns=True)
+    asked = by_sku(assign(asked, is_observed="false"), history.tasks)
+    timeline = by_sku(days, history.tasks).unionByName(asked, allowMissingColumns=True)
 
     # The observed row of the same date, if there is one, follows the key directly.
     of_the_day = _of_the_day(days, history)

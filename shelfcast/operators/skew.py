@@ -41,9 +41,9 @@ def per_sku(rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFram
     return done if hot is None else done.union(work(hot))
 
 
-def by_sku(rows: DataFrame) -> DataFrame:
+def by_sku(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Partition by sku. The count is fixed so that a union of such frames stays partitioned."""
-    return rows.repartition(task_count(rows), "sku")
+    return rows.repartition(tasks or task_count(rows), "sku")
 
 
 def frequent_values(rows: DataFrame, value: str, share: float, error: float) -> DataFrame:

@@ -64,7 +64,9 @@ def observation_deviations(observations: DataFrame) -> DataFrame:
     return whole_series.union(project(cut_series, *columns))
 
 
-def deviations_at_day_edges(observations: DataFrame, sellers: Sequence[str]) -> DataFrame:
+def deviations_at_day_edges(
+    observations: DataFrame, sellers: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """Rows partitioned by sku, with ``sellers``' deviations at each day's first and last row.
 
     That is all that daily features read, so a hot sku's days are reduced to their first row and
@@ -74,7 +76,7 @@ def deviations_at_day_edges(observations: DataFrame, sellers: Sequence[str]) ->
     Other sellers' days come along, each as a series of its own, which costs the windows little.
     """
     rows = project(observations, *DAY_KEY, "src_ord", "pvp_was", leaflet=leaflet_code("leaflet"))
-    ordinary, hot = split_hot_skus(rows)
+    ordinary, hot = split_hot_skus(rows, tasks)
     rows = _as_whole_series(assign(ordinary, first_row_price="pvp_was", n_rows="1L"))
     is_measured = one_of("competitor", sellers)
     if hot is not None:
@@ -82,7 +84,7 @@ def deviations_at_day_edges(observations: DataFrame, sellers: Sequence[str]) ->
         other_days = assign(collapse_days(hot.where(f"not {is_measured}")), src_ord="0L")
         rows = rows.unionByName(_day_edges(hot.where(is_measured)))
         rows = rows.unionByName(other_days, allowMissingColumns=True)
-    rows = assign(by_sku(rows), lone_day=only_if(f"not {is_measured}", "time_key"))
+    rows = assign(by_sku(rows, tasks), lone_day=only_if(f"not {is_measured}", "time_key"))
     return _with_deviations(rows, Ordered([*SERIES_KEY, "lone_day"], SERIES_ORDER))
 
 

@@ -15,7 +15,6 @@ from shelfcast.functions.promotions import leaflet_code
 from shelfcast.functions.values import (
     choose,
     finite,
-    listed,
     literal,
     one_row_per_struct,
     only_if,
@@ -103,7 +102,7 @@ def refresh_training_features(
     next_ord = next_position(history.prices)
     arrived = scratch.stage(number_rows(lines, LINE_KEY, "src_ord", start=next_ord))
     history = history.narrowed_to(arrived).extended_by(conform(arrived, "product_prices"))
-    rebuilt = scratch.stage(_with_novelty(training_rows(history), stored))
+    rebuilt = scratch.stage(_with_novelty(training_rows(history), stored, history.tasks))
     table.add(rebuilt.drop("is_new"))
     absorbed.add(arrived)
 
@@ -242,30 +241,44 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = read_history(spark, data_dir).staged()
     served = features_per_request(read_table(spark, data_dir, "forecast_requests"), history)
-    grid = [(name, *feature) for name in COMPETITORS for feature in enumerate(FEATURES)]
-    report = small_table(spark, grid, "competitor string, place int, feature string")
-    values = listed(f"double({name})" for name in FEATURES)
-    value = finite("value")
+    grid = [(name, feature) for name in COMPETITORS for feature in FEATURES]
+    report = small_table(spark, grid, "competitor string, feature string")
     for side, rows in {"train": training_rows(history), "serve": served}.items():
-        totals = {
-            f"n_{side}": f"count({value})",
-            f"{side}_mean": f"avg({value})",
-            f"{side}_zero_share": f"avg(int(abs({value}) < 1e-9))",
+        report = report.join(_feature_totals(rows, side), ["competitor", "feature"], "left")
+    return report.fillna(0, ["n_train", "n_serve"])
+
+
+def _feature_totals(rows: DataFrame, side: str) -> DataFrame:
+    """Per competitor and feature: the number of finite values, their mean and share of zeros.
+
+    The features are added up side by side, and only their totals are turned into rows.
+    """
+    totals, views = {}, []
+    for name in FEATURES:
+        value = finite(f"double({name})")
+        totals |= {
+            f"n_{name}": f"count({value})",
+            f"sum_{name}": f"sum({value})",
+            f"zeros_{name}": f"count({only_if(f'abs(double({name})) < 1e-9d', '1')})",
+        }
+        view = {
+            f"n_{side}": f"n_{name}",
+            f"{side}_mean": f"try_divide(sum_{name}, n_{name})",
+            f"{side}_zero_share": f"try_divide(zeros_{name}, n_{name})",
         }
-        stacked = project(rows, "competitor", f"posexplode(array({values})) as (place, value)")
-        key = ["competitor", "place"]
-        report = report.join(aggregate(stacked, key, **totals), key, "left")
-    return report.drop("place").fillna(0, ["n_train", "n_serve"])
+        views.append(struct(feature=literal(name), **view))
+    wide = aggregate(rows, ["competitor"], **totals)
+    return project(wide, "competitor", one_row_per_struct(views))
 
 
-def _with_novelty(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def _with_novelty(rows: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
     """Add ``is_new`` where ``stored`` lacks the key. Rows partitioned by sku stay in place."""
     lists = {name: f"stored_days_{number}" for number, name in enumerate(COMPETITORS)}
     days = {
         column: f"collect_list({only_if(f'competitor = {literal(name)}', 'time_key')})"
         for name, column in lists.items()
     }
-    known = aggregate(by_sku(stored.select(*DAILY_KEY)), ["sku"], **days)
+    known = aggregate(by_sku(stored.select(*DAILY_KEY), tasks), ["sku"], **days)
     is_new = f"not coalesce(array_contains({choose('competitor', lists)}, time_key), false)"
     return project(rows.join(known.hint("merge"), "sku", "left"), *rows.columns, is_new=is_new)
 

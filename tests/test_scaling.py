@@ -157,3 +157,28 @@ def test_more_prices_are_grouped_in_more_tasks(spark, tmp_path, monkeypatch, cap
     plan = plan_of(job(spark, write_tables(tmp_path, product_prices=prices)), capsys)
     first_shuffle = plan[plan.rindex("Exchange") :]
     assert ", 13), REPARTITION_BY_NUM" in first_shuffle and "Aggregate" not in first_shuffle
+
+
+def test_features_of_more_prices_get_more_tasks_but_no_more_shuffles(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    prices = numbered((str(sku), day(0), A, 1.0, None) for sku in range(130))
+    data = write_tables(tmp_path, product_prices=prices, forecast_requests=[(1, "7", 20240902)])
+    history = read_history(spark, data)
+    keys = distinct_keys(read_table(spark, data, "forecast_requests"))
+    with settings(spark, NO_BROADCASTS):
+        for rows in (training_rows(history), target_rows(history, keys)):
+            above_first_price_scan = plan_of(rows, capsys).partition("FileScan")[0]
+            assert above_first_price_scan.count("Exchange") == 1
+            assert ", 16), REPARTITION_BY_NUM" in above_first_price_scan
+
+
+def test_feature_totals_are_taken_before_features_become_rows(spark, tmp_path, capsys):
+    prices = numbered(("1", day(at), A, 1.0, None) for at in range(3))
+    report = feature_jobs.train_serve_skew(spark, write_tables(tmp_path, product_prices=prices))
+    assert "posexplode" not in plan_of(report, capsys)
+    assert tuples(report.where("feature = 'day_of_month'").drop("feature")) == [
+        (A, 3, 2.0, 0.0, 0, None, None),
+        ("competitorB", 0, None, None, 0, None, None),
+    ]
