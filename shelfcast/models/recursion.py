@@ -44,11 +44,13 @@ def _column(name: str, competitor: str) -> str:
 
 
 def _opening_state(keys: DataFrame, history: History) -> DataFrame:
-    """Per sku and competitor: the features of the days ``ahead``, ``recent`` prices, a summary."""
-    day = f"struct(time_key, {listed(FEATURES)})"
-    ahead = aggregate(
-        target_rows(history, keys), SERIES_KEY, ahead=f"sort_array(collect_list({day}))"
-    )
+    """Per sku and competitor: the features of the days ``ahead``, ``recent`` prices, a summary.
+
+    All deviations follow from the last two, so none are worked out along the past days.
+    """
+    day = f"struct(time_key, {listed(name for name in FEATURES if name not in DEVIATIONS)})"
+    days = target_rows(history, keys, with_deviations=False)
+    ahead = aggregate(days, SERIES_KEY, ahead=f"sort_array(collect_list({day}))")
     past = digest(observations(history.prices, COMPETITORS), SERIES_KEY)
     parts = {
         "ahead": "ahead",
@@ -66,12 +68,12 @@ def _opening_state(keys: DataFrame, history: History) -> DataFrame:
 def _features(competitor: str, follows_forecast: bool) -> dict[str, str]:
     features = {name: f"{_column('ahead', competitor)}[0].{name}" for name in FEATURES}
     if follows_forecast:
-        recent, summary = _column("recent", competitor), _column("summary", competitor)
         peer = SELLERS.competitor_rivalries[competitor]["peer"]
         features |= {"pvp_was_peer": FORECAST_COLUMNS[peer], "peer_price_missing": "0"}
-        # The day being forecast has no price yet, but takes the last slot of each window.
-        for name, size in DEVIATIONS.items():
-            features[name] = closing_deviation(recent, summary, size - 1)
+    recent, summary = _column("recent", competitor), _column("summary", competitor)
+    # The day being forecast has no price yet, but takes the last slot of each window.
+    for name, size in DEVIATIONS.items():
+        features[name] = closing_deviation(recent, summary, size - 1)
     return features
 
 

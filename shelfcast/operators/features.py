@@ -129,11 +129,12 @@ def training_rows(history: History) -> DataFrame:
     return _complete(rows.where(f"{LABEL} is not null"), history, dated=history.prices)
 
 
-def target_rows(history: History, keys: DataFrame) -> DataFrame:
+def target_rows(history: History, keys: DataFrame, with_deviations: bool = True) -> DataFrame:
     """Both competitors' features for distinct ``keys``: a sku and a real yyyyMMdd ``time_key``.
 
     An observed day gets its history row. Any other day is treated as if it alone were added to
-    the series without a price, so keys never affect each other.
+    the series without a price, so keys never affect each other. A caller that has the deviations
+    from elsewhere can leave them out.
     """
     market = history.market
     asked = project(keys, "sku", time_key=date_of_key("time_key"))
@@ -144,10 +145,11 @@ def target_rows(history: History, keys: DataFrame) -> DataFrame:
     for seller in history.sellers.competitors:
         for name, next_name in NEXT_DEVIATIONS.items():
             choices = [market.column(seller, one) for one in (name, next_name, "series_std")]
-            deviations[choices[0]] = f"coalesce({listed(choices)})"
+            deviations[choices[0]] = f"coalesce({listed(choices)})" if with_deviations else "0d"
 
     rows = market.per_seller(assign(find_past(history, asked), **deviations), _OF_FIRST_ROW)
-    return assign(_complete(rows, history, dated=asked).drop(LABEL), time_key=date_key("time_key"))
+    rows = assign(_complete(rows, history, dated=asked).drop(LABEL), time_key=date_key("time_key"))
+    return rows if with_deviations else rows.drop(*DEVIATIONS)
 
 
 def day_states(history: History) -> DataFrame:
@@ -199,13 +201,15 @@ def _past_from_timeline(history: History, asked: DataFrame) -> DataFrame:
     asked = by_sku(assign(asked, is_observed="false"), history.tasks)
     timeline = by_sku(days, history.tasks).unionByName(asked, allowMissingColumns=True)
 
-    # The observed row of the same date, if there is one, follows the key directly.
-    of_the_day = _of_the_day(days, history)
-    next_row = f"lead(struct(time_key, {listed(of_the_day)})) {TIMELINE.over}"
-    same_day = {
-        name: only_if("next_row.time_key = time_key", f"next_row.{name}") for name in of_the_day
-    }
-    rows = history.market.with_past(timeline, next_row=next_row, **carried, **of_the_series)
+    # The observed row of the same date, if there is one, follows the key directly. Its deviations
+    # are fetched apart, so that Spark skips their costly windows for a job that reads none.
+    parts, same_day = {"next_row": ["time_key"], "next_deviations": []}, {}
+    for name in _of_the_day(days, history):
+        part = "next_deviations" if name.endswith(tuple(DEVIATIONS)) else "next_row"
+        parts[part].append(name)
+        same_day[name] = only_if("next_row.time_key = time_key", f"{part}.{name}")
+    leads = {part: f"lead(struct({listed(own)})) {TIMELINE.over}" for part, own in parts.items()}
+    rows = history.market.with_past(timeline, **leads, **carried, **of_the_series)
     return assign(rows.where("not is_observed"), **same_day)
 
 

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.models import recursion
 from shelfcast.operators import joins, skew
 from shelfcast.operators.categories import categorise_observations, first_categories
 from shelfcast.operators.daily import observations
@@ -182,3 +183,12 @@ def test_feature_totals_are_taken_before_features_become_rows(spark, tmp_path, c
         (A, 3, 2.0, 0.0, 0, None, None),
         ("competitorB", 0, None, None, 0, None, None),
     ]
+
+
+def test_rolling_forward_works_out_no_deviation_of_a_past_day(spark, tmp_path, capsys):
+    prices = numbered(("1", day(at), A, 1.0 + at, None) for at in range(3))
+    data = write_tables(tmp_path, product_prices=prices, forecast_requests=[(1, "1", 20240904)])
+    keys = distinct_keys(read_table(spark, data, "forecast_requests"))
+    state = recursion._opening_state(keys, read_history(spark, data))
+    assert "stddev" not in plan_of(state, capsys)
+    assert state.first().recent_0 == [1.0, 2.0, 3.0]
