@@ -261,3 +261,21 @@ def test_a_shared_folder_that_is_not_mounted_gives_the_same_trees(spark, samples
     cached = train(rows, FEATURE_NAMES, params)[A]
     assert cached.model == mapped.model
     assert np.array(cached.errors) == pytest.approx(np.array(mapped.errors))
+
+
+def test_rows_from_many_small_partitions_make_one_block_per_task(spark, samples, monkeypatch):
+    def count_blocks_and_rows(rows, *settings):
+        return rows.total(lambda block: np.array([1, len(block.trains)])).tolist()
+
+    monkeypatch.setattr(passes, "TASK_ROWS", 300)
+    monkeypatch.setattr(passes, "boost", count_blocks_and_rows)
+    rows = small_table(spark, samples, ROW_SCHEMA).selectExpr("pvp_was", "true", "pvp_was_peer")
+    binning = boosting.Binning(COLUMNS[:1], [np.arange(1.0, 12)])
+    assert passes.fit_trees(rows.repartition(12), 600, binning, 5.0, Boosting()) == [2, 600]
+
+
+@pytest.mark.parametrize("gradient", [-3.0, 2.0**20, -(2.0**41)])
+def test_rows_and_gradients_of_any_size_are_added_up_exactly(gradient):
+    block = boosting.Block(np.ones((1, 3000), np.uint8), np.full(3000, gradient), np.ones(3000) > 0)
+    cells = boosting._histograms(block, [], np.zeros(1, int), [2], unit=1, loss="squared")
+    assert cells[:, 0, 0].tolist() == [[0, 3000], [0, 3000 * gradient]]
