@@ -1,5 +1,6 @@
 """Scoring, storage and boosting, on rows built here."""
 
+import tracemalloc
 from math import inf
 from threading import Barrier
 
@@ -279,3 +280,18 @@ def test_rows_and_gradients_of_any_size_are_added_up_exactly(gradient):
     block = boosting.Block(np.ones((1, 3000), np.uint8), np.full(3000, gradient), np.ones(3000) > 0)
     cells = boosting._histograms(block, [], np.zeros(1, int), [2], unit=1, loss="squared")
     assert cells[:, 0, 0].tolist() == [[0, 3000], [0, 3000 * gradient]]
+
+
+def test_residuals_are_counted_for_medians_without_copying_them_all():
+    numbers = np.arange(300_000)
+    block = boosting.Block(np.uint8([numbers % 2]), numbers % 2 * -1.0, numbers < 200_000)
+    level = boosting.Level(np.zeros(1, int), np.array([[False, True]]))
+    tracemalloc.start()
+    try:
+        counts = boosting._residual_buckets(block, [level], unit=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.argwhere(counts).tolist() == [[0, 2048], [1, 2048 - 56]]
+    assert counts.sum(axis=1).tolist() == [100_000, 100_000]
+    assert peak < block.residuals.nbytes
