@@ -295,3 +295,20 @@ def test_residuals_are_counted_for_medians_without_copying_them_all():
     assert np.argwhere(counts).tolist() == [[0, 2048], [1, 2048 - 56]]
     assert counts.sum(axis=1).tolist() == [100_000, 100_000]
     assert peak < block.residuals.nbytes
+
+
+def test_small_trees_are_scored_without_gathering_and_as_large_ones_are(monkeypatch):
+    draw = np.random.default_rng(0)
+    batch = {name: draw.choice([np.nan, -inf, inf, 0, 2, 3, 9], 500) for name, *_ in MODEL.columns}
+    uneven = {
+        **MODEL.trees[1],
+        2: Node("in_set", "leaflet", categories=(0, 3), null_left=True, left_node=4, right_node=3),
+        3: Node("leaf", leaf_value=0.25),
+        4: Node("leaf", leaf_value=0.5),
+    }
+    model = MODEL._replace(trees={**MODEL.trees, 5: uneven, 6: {0: Node("leaf", leaf_value=7.0)}})
+    with monkeypatch.context() as patch:
+        patch.delattr("shelfcast.models.trees._descend")
+        as_small = model.predict(batch, 500)
+    monkeypatch.setattr("shelfcast.models.trees._SMALL_TREE_NODES", 0)
+    assert np.array_equal(as_small, model.predict(batch, 500))
